@@ -1,0 +1,63 @@
+"""Stored tables that batch loads keep current, safely across restarts and repeated deliveries."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillcast.functions.amounts import net_sum
+from tillcast.functions.months import in_month, month_key, month_of
+from tillcast.operators.scores import is_usable
+from tillcast.operators.spend import PURCHASE_SPAN, from_lines, from_parts, monthly_spend
+from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.outputs import write_table
+
+
+def monthly_batches(rows: DataFrame, arrival: str) -> dict[str, DataFrame]:
+    """The rows divided by the calendar month of their ``arrival`` time, oldest first."""
+    months = rows.select(month_of(arrival).alias("month")).distinct().select(month_key("month")).collect()
+    return {month: rows.where(in_month(arrival, month)) for (month,) in sorted(months)}
+
+
+class MonthlySpendTable(KeyedTable):
+    """Spend by customer and month of sale. A late line updates the month it is dated in."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = (
+            "customer_id bigint, year_month string, spend decimal(28,2), line_count bigint, "
+            "first_purchase timestamp_ntz, last_purchase timestamp_ntz, last_loaded_at timestamp_ntz"
+        )
+        super().__init__(spark, folder, schema, keys=["customer_id", "year_month"])
+
+    def load(self, batch: str, lines: DataFrame) -> None:
+        """Add a batch of order lines, unless a batch of that name is already in."""
+        last_loaded = F.max("loaded_at").alias("last_loaded_at")
+        monthly = monthly_spend(lines, F.count("*").alias("line_count"), *from_lines(*PURCHASE_SPAN), last_loaded)
+        combine = [
+            net_sum("spend").alias("spend"),
+            F.sum("line_count").alias("line_count"),
+            *from_parts(*PURCHASE_SPAN),
+            F.max("last_loaded_at").alias("last_loaded_at"),
+        ]
+        self.merge(batch, monthly.withColumn("year_month", month_key("month")), combine)
+
+
+class CurrentScoreTable(KeyedTable):
+    """Each customer's current score per model: of the latest month, then the latest save, then the highest.
+
+    A rerun of an old month therefore never replaces a newer month's score, in whatever order the batches come.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = "customer_id bigint, model_name string, target_month string, saved_at timestamp_ntz, probability double"
+        super().__init__(spark, folder, schema, keys=["customer_id", "model_name"])
+        self.quarantine = f"{folder}/quarantine"
+
+    def load(self, batch: str, saved: DataFrame) -> None:
+        """Merge a batch of saved scores, setting its unusable rows aside under ``quarantine``."""
+        if batch in self.applied_batches():
+            return
+        write_table(saved.where(~is_usable()), f"{self.quarantine}/batch={batch}")
+        precedence = ("target_month", "saved_at", "probability")
+        winner = [F.max(F.struct(*precedence))[name].alias(name) for name in precedence]
+        self.merge(batch, saved.where(is_usable()).groupBy(*self.keys).agg(*winner), winner)

@@ -1,0 +1,99 @@
+"""Exactly-once upserts into plain Parquet, for incremental and streaming jobs.
+
+A batch writes only the rows it changes, to a folder of its own, and then an empty marker file. Readers see marked
+folders only and take each key's latest row. So a batch that stops half way leaves no trace, and one that is delivered
+again is recognised by its marker. A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Sequence
+from itertools import takewhile
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillcast import workspace
+
+# Every so many batches the whole table is written out, which bounds the folders a read opens and the rows per key.
+FULL_COPY_EVERY = 16
+
+_BATCH_NAME = re.compile(r"[A-Za-z0-9-]+")
+
+
+class _Version(NamedTuple):
+    number: int
+    batch: str
+    folder: str
+
+
+class KeyedTable:
+    """A stored table with one row per key, changed by named batches."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
+        self._spark = spark
+        self._folder = folder
+        self._schema = StructType.fromDDL(schema)
+        self._stored_schema = StructType.fromDDL(f"{schema}, _removed boolean, _version int")
+        self.keys = list(keys)
+
+    def applied_batches(self) -> list[str]:
+        """Names of the finished batches, oldest first."""
+        return [version.batch for version in self._versions()]
+
+    def read(self, matching: DataFrame | None = None, before: str | None = None) -> DataFrame:
+        """The current rows.
+
+        ``matching`` holds some of the key columns and narrows the read to those keys before versions are compared.
+        ``before`` gives the table as that batch found it, whether or not the batch has been applied since.
+        """
+        versions = list(takewhile(lambda version: version.batch != before, self._versions()))
+        live = versions[(len(versions) - 1) // FULL_COPY_EVERY * FULL_COPY_EVERY :]
+        if live:
+            rows = self._spark.read.schema(self._stored_schema).parquet(*[version.folder for version in live])
+        else:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema]
+            rows = self._spark.range(0).select(*nulls).where(F.lit(False))
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if len(live) > 1:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
+        return rows.where(~F.col("_removed")).select(*self._schema.names)
+
+    def upsert(self, batch: str, rows: DataFrame, remove: Column | None = None) -> None:
+        """Insert or replace one row per key, or take the key out where ``remove`` holds. A repeat does nothing."""
+        if not _BATCH_NAME.fullmatch(batch):
+            raise ValueError(f"A batch name may hold letters, digits and hyphens only, got {batch!r}")
+        applied = self.applied_batches()
+        if batch in applied:
+            return
+        removed = F.lit(False) if remove is None else F.coalesce(remove, F.lit(False))
+        typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
+        changes = rows.select(*typed, removed.alias("_removed"))
+        if applied and len(applied) % FULL_COPY_EVERY == 0:
+            unchanged = self.read().join(changes, self.keys, "left_anti").withColumn("_removed", F.lit(False))
+            changes = changes.unionByName(unchanged)
+        name = f"{len(applied):08d}_{batch}_{uuid.uuid4().hex[:8]}"
+        changes.withColumn("_version", F.lit(len(applied))).write.parquet(f"{self._folder}/rows/{name}")
+        workspace.write_file(self._spark, f"{self._folder}/applied/{name}")
+
+    def merge(self, batch: str, increments: DataFrame, combine: Sequence[Column], remove: Column | None = None) -> None:
+        """Upsert the result of aggregating each key's increment together with its stored row by ``combine``."""
+        if batch in self.applied_batches():
+            return
+        increments = increments.select(*self._schema.names).persist()
+        try:
+            both = increments.unionByName(self.read(matching=increments.select(*self.keys)))
+            self.upsert(batch, both.groupBy(*self.keys).agg(*combine), remove)
+        finally:
+            increments.unpersist()
+
+    def _versions(self) -> list[_Version]:
+        names = workspace.list_names(self._spark, f"{self._folder}/applied")
+        parts = [(name, name.split("_")) for name in names if not name.startswith(".")]
+        return [_Version(int(number), batch, f"{self._folder}/rows/{name}") for name, (number, batch, _) in parts]
