@@ -81,6 +81,16 @@ def _order_counts(lines: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
     return fan_out(orders, cases).groupBy(*KEYS).agg(F.count("*").alias("frequency"))
 
 
+def history_columns(cutoff: Column) -> dict[str, Column]:
+    """The features that follow from a customer's ``total_sum`` and purchase span, in batch and in streams alike."""
+    return {
+        "recency": elapsed_days(F.col("last_purchase"), cutoff),
+        "monetary": F.col("total_sum"),
+        "cohort": month_key("first_purchase"),
+        **spend.tenure_columns(cutoff, "total_sum"),
+    }
+
+
 def customer_profile(
     lines: DataFrame, snapshots: Sequence[Snapshot], threshold: Amount = SPEND_THRESHOLD, seasons: Sequence[str] = ()
 ) -> DataFrame:
@@ -107,14 +117,8 @@ def customer_profile(
         )
         .where(F.col("first_purchase").isNotNull())
     )
-    derived = {
-        "recency": elapsed_days(F.col("last_purchase"), F.col("cutoff")),
-        "frequency": fill_zero("frequency"),
-        "monetary": F.col("total_sum"),
-        "cohort": month_key("first_purchase"),
-        **spend.tenure_columns(F.col("cutoff"), "total_sum"),
-    }
     customers = join_features(customers, _order_counts(lines, snapshots), keys=KEYS)
+    derived = {"frequency": fill_zero("frequency"), **history_columns(F.col("cutoff"))}
     return customers.withColumns(derived).withColumn("over_rate", spend.over_rate())
 
 

@@ -1,17 +1,30 @@
-"""Session set-up for the command line, and a helper for running independent Spark work side by side."""
+"""Session set-up, and helpers for getting code and small tables to the cluster."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import io
+import threading
+import weakref
+import zipfile
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark import SparkContext, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tillcast import workspace
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_shipping = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the cluster's own configuration decides where it runs."""
@@ -21,6 +34,29 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, once per application, by way of the shared folder."""
+    package = Path(__file__).parent
+    with _shipping:
+        if spark.sparkContext in _shipped or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for source in sorted(package.rglob("*.py")):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        path = f"{workspace.job_folder(spark, 'library')}.zip"
+        workspace.write_file(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(workspace.qualified(spark, path))
+        _shipped.add(spark.sparkContext)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of a few local rows, such as a learning curve. Through Arrow, reading it needs no Python task."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``work`` for a few items at once, so that one item's Spark jobs fill the gaps between another's."""
     items = list(items)

@@ -53,11 +53,7 @@ class KeyedTable:
         """
         versions = list(takewhile(lambda version: version.batch != before, self._versions()))
         live = versions[(len(versions) - 1) // FULL_COPY_EVERY * FULL_COPY_EVERY :]
-        if live:
-            rows = self._spark.read.schema(self._stored_schema).parquet(*[version.folder for version in live])
-        else:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema]
-            rows = self._spark.range(0).select(*nulls).where(F.lit(False))
+        rows = self._stored(live)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if len(live) > 1:
@@ -65,6 +61,12 @@ class KeyedTable:
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
         return rows.where(~F.col("_removed")).select(*self._schema.names)
 
+    def changes(self, batch: str) -> DataFrame:
+        """The rows that an applied batch inserted or replaced."""
+        version = next(version for version in self._versions() if version.batch == batch)
+        own = (F.col("_version") == version.number) & ~F.col("_removed")
+        return self._stored([version]).where(own).select(*self._schema.names)
+
     def upsert(self, batch: str, rows: DataFrame, remove: Column | None = None) -> None:
         """Insert or replace one row per key, or take the key out where ``remove`` holds. A repeat does nothing."""
         if not _BATCH_NAME.fullmatch(batch):
@@ -72,27 +74,42 @@ class KeyedTable:
         applied = self.applied_batches()
         if batch in applied:
             return
+        number = len(applied)
         removed = F.lit(False) if remove is None else F.coalesce(remove, F.lit(False))
         typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        changes = rows.select(*typed, removed.alias("_removed"))
-        if applied and len(applied) % FULL_COPY_EVERY == 0:
-            unchanged = self.read().join(changes, self.keys, "left_anti").withColumn("_removed", F.lit(False))
-            changes = changes.unionByName(unchanged)
-        name = f"{len(applied):08d}_{batch}_{uuid.uuid4().hex[:8]}"
-        changes.withColumn("_version", F.lit(len(applied))).write.parquet(f"{self._folder}/rows/{name}")
+        written = rows.select(*typed, removed.alias("_removed"), F.lit(number).alias("_version"))
+        if number and number % FULL_COPY_EVERY == 0:
+            unchanged = self.read().join(written, self.keys, "left_anti")
+            written = written.unionByName(unchanged.withColumns({"_removed": F.lit(False), "_version": F.lit(0)}))
+        name = f"{number:08d}_{batch}_{uuid.uuid4().hex[:8]}"
+        written.write.parquet(f"{self._folder}/rows/{name}")
         workspace.write_file(self._spark, f"{self._folder}/applied/{name}")
 
+    def insert_new(self, batch: str, rows: DataFrame) -> None:
+        """Upsert only the rows whose key is not in the table yet."""
+        self.upsert(batch, rows.join(self.read(), self.keys, "left_anti"))
+
     def merge(self, batch: str, increments: DataFrame, combine: Sequence[Column], remove: Column | None = None) -> None:
-        """Upsert the result of aggregating each key's increment together with its stored row by ``combine``."""
+        """Upsert the result of aggregating each key's increment together with its stored row by ``combine``.
+
+        Columns that the increments lack are null in them.
+        """
         if batch in self.applied_batches():
             return
-        increments = increments.select(*self._schema.names).persist()
+        increments = increments.persist()
         try:
-            both = increments.unionByName(self.read(matching=increments.select(*self.keys)))
+            stored = self.read(matching=increments.select(*self.keys))
+            both = stored.unionByName(increments, allowMissingColumns=True)
             self.upsert(batch, both.groupBy(*self.keys).agg(*combine), remove)
         finally:
             increments.unpersist()
 
+    def _stored(self, versions: Sequence[_Version]) -> DataFrame:
+        if versions:
+            return self._spark.read.schema(self._stored_schema).parquet(*[version.folder for version in versions])
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema]
+        return self._spark.range(0).select(*nulls).where(F.lit(False))
+
     def _versions(self) -> list[_Version]:
         names = workspace.list_names(self._spark, f"{self._folder}/applied")
         parts = [(name, name.split("_")) for name in names if not name.startswith(".")]
