@@ -48,14 +48,12 @@ class NetworkSettings:
     hidden_layers: tuple[int, ...] = (512, 256, 128, 64)
     max_epochs: int = 1_000
     patience: int = NETWORK_PATIENCE
-    batch_size: int = 128
+    batch_size: int = 512
     learning_rate: float = 1e-3
     weight_decay: float = 0.04
-    dropout: float = 0.3
     shard_rows: int = 50_000
 
     def __post_init__(self) -> None:
         counts = (self.max_epochs, self.patience, self.batch_size, self.shard_rows, *self.hidden_layers)
         _require(min(counts) >= 1, "Counts must be at least 1")
         _require(0 < len(self.seeds) == len(set(self.seeds)), "Give at least one seed, and none twice")
-        _require(0 <= self.dropout < 1, "Dropout must lie in [0, 1)")

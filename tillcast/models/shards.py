@@ -57,6 +57,12 @@ def as_matrix(arrays: pa.Array, width: int) -> np.ndarray:
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
+def narrowest(whole_numbers: np.ndarray) -> np.ndarray:
+    """The numbers in the smallest integer type that holds them, for the journey between tasks."""
+    bound = int(max(whole_numbers.max(), -whole_numbers.min()))
+    return whole_numbers.astype(np.min_scalar_type(-bound - 1))
+
+
 def _add(left: tuple, right: tuple) -> tuple:
     """Add two shards' results. Arrays hold whole numbers, so their sum is the same in any order."""
     return tuple(np.add(a, b, dtype=np.int64) if isinstance(a, np.ndarray) else a + b for a, b in zip(left, right))

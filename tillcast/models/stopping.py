@@ -7,6 +7,7 @@ limited size, and the AUC computed from it is exact.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -21,6 +22,11 @@ def probability(ticks: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(ticks.clip(-MAX_TICKS, MAX_TICKS) / -TICKS))
 
 
+def prior_log_odds(positives: int, rows: int) -> float:
+    """The log-odds of a positive label, smoothed so that they stay finite with one class or none."""
+    return math.log((positives + 0.5) / (rows - positives + 0.5))
+
+
 @dataclass(frozen=True)
 class Tally:
     """The number of negatives and positives at each distinct score, lowest first."""

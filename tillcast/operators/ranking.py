@@ -44,14 +44,23 @@ def number_runs(rows: DataFrame, run: str, position: str, by: Sequence[str], ran
     return numbered.drop(run, position, "_offset")
 
 
+def _is_one_slice(sliced: DataFrame) -> bool:
+    """Whether adaptive execution found the rows too few to divide, which leaves no offsets to compute."""
+    return sliced.rdd.getNumPartitions() <= 1
+
+
 def ordinal_rank(
     rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (), rank: str = "rank"
 ) -> DataFrame:
     """Number each group's rows 1 to N along ``order``, which must break all ties, and add N as ``group_size``."""
     rows, by = _grouped(rows, by)
     ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    placed = ordered.withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
-    return number_runs(settle(placed), "_slice", "_position", by, rank).drop(_EVERYONE)
+    placed = settle(ordered.withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}))
+    if _is_one_slice(placed):
+        in_slice = Window.partitionBy(*by, "_slice")
+        numbers = {"group_size": F.count("*").over(in_slice), rank: F.col("_position") - F.min("_position").over(in_slice) + 1}
+        return placed.withColumns(numbers).drop("_slice", "_position", _EVERYONE)
+    return number_runs(placed, "_slice", "_position", by, rank).drop(_EVERYONE)
 
 
 def running_totals(
@@ -64,11 +73,16 @@ def running_totals(
     rows, by = _grouped(rows, by)
     sliced = settle(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
     in_slice = [*by, "_slice"]
+
+    def before(within: Sequence[str], along: Sequence[Column | str]) -> dict[str, Column]:
+        return {f"{value}_before": _sum_before(value, within, along) for value in values}
+
+    def total(within: Sequence[str]) -> dict[str, Column]:
+        return {f"{value}_total": F.sum(value).over(Window.partitionBy(*within)) for value in values}
+
+    if _is_one_slice(sliced):
+        return sliced.withColumns(before(in_slice, order) | total(in_slice)).drop("_slice", _EVERYONE)
     slices = sliced.groupBy(*in_slice).agg(*[F.sum(value).alias(value) for value in values])
-    offsets = slices.select(
-        *in_slice,
-        *[_sum_before(value, by, ["_slice"]).alias(f"{value}_before") for value in values],
-        *[F.sum(value).over(Window.partitionBy(*by)).alias(f"{value}_total") for value in values],
-    )
-    before = {f"{value}_before": F.col(f"{value}_before") + _sum_before(value, in_slice, order) for value in values}
-    return with_group_values(sliced, offsets, in_slice).withColumns(before).drop("_slice", _EVERYONE)
+    offsets = slices.withColumns(before(by, ["_slice"]) | total(by)).drop(*values)
+    carried_on = {name: F.col(name) + own for name, own in before(in_slice, order).items()}
+    return with_group_values(sliced, offsets, in_slice).withColumns(carried_on).drop("_slice", _EVERYONE)

@@ -22,13 +22,22 @@ from tillcast import workspace
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Settings for sessions that the library starts itself. The jobs consist of many short queries and Python tasks, so it
+# pays to keep their generated code, to skip call-site capture and to reach Python workers without TCP.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
+}
+
 _shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _shipping = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the cluster's own configuration decides where it runs."""
-    builder = SparkSession.builder.appName("tillcast").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("tillcast").config(map=SESSION_SETTINGS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()
