@@ -1,25 +1,34 @@
-"""One local Spark session for all tests, and the folder of sample tables."""
+"""One local Spark application for all tests, and the tables they read."""
 
 import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+
+from tests import tables
+from tillcast.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture(scope="session")
+def spread_out(spark):
+    """A session that plans as for large data: shuffles keep their partitions and nothing is broadcast unasked.
+
+    Its time zone skips midnight when summer time begins, which wall-clock times must not notice.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -28,22 +37,21 @@ def sample_data():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    earlier = {}
+@pytest.fixture(scope="session")
+def sample_dir(sample_data):
+    return str(sample_data / "sf0.01")
 
-    def change(settings):
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
 
-    yield change
-    for name, value in earlier.items():
-        spark.conf.set(name, value)
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return tables.write_tables(tmp_path_factory.mktemp("awkward"), **tables.awkward_tables())
+
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return tables.write_tables(tmp_path_factory.mktemp("empty"))
 
-@pytest.fixture
-def spread_out(configure):
-    """Plan as for large data: small shuffles stay in many partitions and nothing is broadcast unasked."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+@pytest.fixture(scope="session")
+def predictable_dir(tmp_path_factory):
+    return tables.write_tables(tmp_path_factory.mktemp("predictable"), **tables.predictable_tables())

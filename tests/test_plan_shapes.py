@@ -1,0 +1,60 @@
+"""Physical plans keep the shape that lets them scale, checkpointed stages included."""
+
+import re
+import threading
+from collections import defaultdict
+from unittest import mock
+
+import pytest
+
+from tests.jobs import JOBS, SQL, run_all, selected
+
+NAMES = [name for name in JOBS if (name in SQL or name.startswith("approx")) and not name.startswith("stream")]
+
+
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def plans(request, spread_out, awkward_dir):
+    found, current = defaultdict(list), threading.local()
+    kind = type(spread_out.range(0))
+    checkpoint = kind.checkpoint
+
+    def recording(rows):
+        found[getattr(current, "name", None)].append(physical_plan(rows))
+        return checkpoint(rows)
+
+    def explain(name):
+        current.name = name
+        final = physical_plan(JOBS[name](spread_out, awkward_dir))
+        return "\n".join([final, *found[name], *found[None]])
+
+    with mock.patch.object(kind, "checkpoint", recording):
+        return run_all(explain, selected(request))
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_no_cross_join_python_row_or_single_task_window(plans, name):
+    plan = plans[name].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", plan)
+    assert all(re.search(r"Aggregate\(keys?=\[\]", source) for source in gathered)
+
+
+@pytest.mark.parametrize(
+    ("name", "columns"),
+    [
+        ("spend_labels", ["customer_id", "order_date", "total"]),
+        ("spend_stats", ["customer_id", "order_date", "price", "total"]),
+        ("tenure_means", ["customer_id", "order_date", "total"]),
+        ("over_threshold_rate", ["customer_id", "order_date", "total"]),
+        ("cohort_retention", ["customer_id", "order_date"]),
+    ],
+)
+def test_one_scan_prunes_dates_and_columns(spark, sample_dir, capsys, name, columns):
+    JOBS[name](spark, sample_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert [re.findall(r"(\w+):", schema) for schema in re.findall("ReadSchema: (.*)", plan)] == [columns]
+    assert re.search(r"PushedFilters: .*LessThan\(order_date", plan)

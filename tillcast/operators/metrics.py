@@ -91,7 +91,9 @@ def cv_auc_summary(held_out: DataFrame, by: Sequence[str]) -> DataFrame:
     """AUC per ``fold_no``, with each group's mean over folds and its AUC over all held-out rows on every row."""
     views = [(F.lit(True), {"fold": F.col("fold_no")}), (F.lit(True), {"fold": F.lit(None).cast("int")})]
     areas = roc_auc(fan_out(held_out, views), [*by, "fold"])
-    is_fold, group = F.col("fold").isNotNull(), Window.partitionBy(*by)
+    is_fold = F.col("fold").isNotNull()
+    # Folds are averaged in a fixed order, so that equal members get equal means to the last bit.
+    group = Window.partitionBy(*by).orderBy("fold").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return areas.select(
         *by,
         F.col("fold").alias("fold_no"),

@@ -25,18 +25,16 @@ class OrderArchive:
 
     def load(self, lines: DataFrame) -> None:
         """Store a whole log unchanged, and check that stored and quarantined lines add up to it."""
-        stored = self._write(attributable_lines(lines)).count()
+        by_month = attributable_lines(lines).withColumn("year_month", month_key("order_date"))
+        stored = write_months(by_month, self._lines).count()
         quarantined = write_table(lines.where(~is_attributable()), self._quarantine).count()
         delivered = lines.count()
         if stored + quarantined != delivered:
             raise RuntimeError(f"{delivered} lines came in, but {stored} are stored and {quarantined} quarantined")
 
     def reload_month(self, lines: DataFrame, year_month: str) -> None:
-        """Replace one month with its lines in ``lines``. A delivery without any is refused as a likely mistake."""
-        month = month_slice(lines, year_month)
-        if month.isEmpty():
-            raise ValueError(f"The delivery has no lines dated {year_month}")
-        self._write(month)
+        """Replace one month with its lines in ``lines``, leaving the other months' files untouched."""
+        write_table(month_slice(lines, year_month), f"{self._lines}/year_month={year_month}")
 
     def read(self, *months: str) -> DataFrame:
         """The stored lines. If months are named, only their files are opened."""
@@ -64,6 +62,3 @@ class OrderArchive:
                 F.max("last_date").alias("last_date"),
             )
         )
-
-    def _write(self, lines: DataFrame) -> DataFrame:
-        return write_months(lines.withColumn("year_month", month_key("order_date")), self._lines)
