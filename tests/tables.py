@@ -38,7 +38,8 @@ def write_tables(folder, **rows):
 def line(customer, order, time, total, quantity=1, price=None, loaded=None, description="mug"):
     """An order line. Unless told otherwise it is one unit, loaded at the time of sale."""
     time, loaded = (datetime.fromisoformat(value) if isinstance(value, str) else value for value in (time, loaded))
-    total, price = (None if value is None else Decimal(str(value)) for value in (total, total if price is None else price))
+    price = total if price is None else price
+    total, price = (None if value is None else Decimal(str(value)) for value in (total, price))
     return customer, order, time, quantity, price, total, description, loaded or time
 
 
@@ -65,7 +66,7 @@ EIGHT_CUSTOMERS = [
 _HEADER = "customer_id,order_id,order_date,quantity,price,total"
 
 # Deliberately damaged CSV text, each line with the reason and column it is to be rejected for.
-JUDGED_LINES = [
+CSV_CASES = [
     ("1,A,2011-01-02 03:04:05,2,1.5,3.00", None, None),
     ('"1","A,""x""","2011-01-02 03:04:05","","",""', None, None),
     ("-007, é☃ ,2012-02-29 23:59:59,-0,9999999999999999.99,-1", None, None),
@@ -96,9 +97,9 @@ JUDGED_LINES = [
 
 
 def _csv_lines():
-    good = JUDGED_LINES[0][0]
+    good = CSV_CASES[0][0]
     files = {
-        "judged.csv": [_HEADER, *[text for text, _, _ in JUDGED_LINES]],
+        "cases.csv": [_HEADER, *[text for text, _, _ in CSV_CASES]],
         "other order/=%.csv": [
             'note,"total",price,quantity,order_date,order_id,customer_id,note',
             "x,3,1.5,2,2011-01-02 03:04:05,A,1,y",
@@ -111,7 +112,7 @@ def _csv_lines():
         "header only.csv": [_HEADER],
     }
     rows = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, start=1)]
-    return [*rows, ("no header.csv", 2, good), ("judged.csv", 1000, good)]
+    return [*rows, ("no header.csv", 2, good), ("cases.csv", 1000, good)]
 
 
 def _awkward_lines(draw, customers):

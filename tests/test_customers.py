@@ -10,6 +10,7 @@ from tests.tables import EIGHT_CUSTOMERS, frame
 from tillcast.operators import cohorts, history, lifetime, panel, rfm, spend
 from tillcast.operators.history import Snapshot, Split
 from tillcast.operators.labels import spend_label
+from tillcast.operators.splits import temporal_split
 from tillcast.session import small_table
 
 ALL_HISTORY, ONE_YEAR = Snapshot("2011-12"), Snapshot("2011-12", 12)
@@ -31,7 +32,7 @@ def test_windows_hold_their_first_instant_but_not_their_last(lines):
 
 
 def test_a_line_is_delivered_to_every_history_that_holds_it(lines):
-    tagged = history.temporal_split(lines, [Split.month_ahead("2011-12"), Split.year_over_year("2011-12")])
+    tagged = temporal_split(lines, [Split.month_ahead("2011-12"), Split.year_over_year("2011-12")])
     found = sorted((row.order_id, row.scheme, row.snapshot) for row in tagged.collect() if row.order_id in ("a1", "a3"))
     assert found == [
         ("a1", "expanding", "score"),
@@ -70,7 +71,8 @@ def test_segments_and_lifetime_value(lines):
 
 
 def test_repeat_and_churn_rate(lines):
-    assert tuple(lifetime.repeat_churn_rate(rfm.rfm_base(lines, ALL_HISTORY)).first()) == pytest.approx((7, 3, 3 / 7, 4 / 7))
+    rates = lifetime.repeat_churn_rate(rfm.rfm_base(lines, ALL_HISTORY))
+    assert tuple(rates.first()) == pytest.approx((7, 3, 3 / 7, 4 / 7))
 
 
 def test_lifetime_value_is_undefined_when_nobody_churns(spark):

@@ -40,7 +40,8 @@ def assert_near_quintiles(rows):
         assert list(buckets) == sorted(buckets) and len(set(ordered)) == len(set(values))
         for cut in range(1, 5):
             edge, rank = max(value for value, bucket in ordered if bucket <= cut), cut * len(rows) / 5
-            assert values[max(math.floor(rank - slack), 1) - 1] <= edge <= values[min(math.ceil(rank + slack), len(rows)) - 1]
+            lowest, highest = max(math.floor(rank - slack), 1), min(math.ceil(rank + slack), len(rows))
+            assert values[lowest - 1] <= edge <= values[highest - 1]
 
 
 def test_rfm_measures_are_exact_and_edges_are_near(spark, data_dir):
@@ -61,7 +62,8 @@ def test_frequency_ties_are_cut_among_ids_that_doubles_cannot_tell_apart(spread_
 
 def test_cohort_cells(spark, data_dir):
     sql = f"""
-    SELECT cohort, gap_month, count(*) AS lines, count(DISTINCT customer_id) AS buyers, count(DISTINCT order_id) AS orders
+    SELECT cohort, gap_month, count(*) AS lines, count(DISTINCT customer_id) AS buyers,
+        count(DISTINCT order_id) AS orders
     FROM {history('2011-12')} JOIN {activity(history('2011-12'))} USING (customer_id, buy_month) GROUP BY ALL"""
     exact = {(cell["cohort"], cell["gap_month"]): cell for cell in run_sql(sql, data_dir).to_pylist()}
     found = estimates.approx_cohort_retention(spark, data_dir).collect()
@@ -78,7 +80,8 @@ def test_trailing_customers(spark, data_dir):
     found = estimates.approx_trailing_customers(spark, data_dir).collect()
     assert len(found) == 120
     for row in found:
-        window = lines[(lines["sold"] >= shift_month(row.year_month, -row.lookback_months)) & (lines["sold"] < row.year_month)]
+        first_month = shift_month(row.year_month, -row.lookback_months)
+        window = lines[lines["sold"].between(first_month, row.year_month, inclusive="left")]
         assert row.line_count == len(window)
         assert_near_count(row.customers, window["customer_id"].nunique())
 

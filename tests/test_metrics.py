@@ -41,7 +41,8 @@ def test_auc_survives_more_pairs_than_64_bits_hold(spark):
 def test_steps_after_the_stop_are_ignored(spark, patience, ties_improve, expected):
     areas = [None, 0.6, 0.7, 0.7, 0.65, 0.68, 0.9]
     curve = small_table(spark, [(1, *point) for point in enumerate(areas)], "fold int, step int, auc double")
-    assert tuple(metrics.select_best_iteration(curve, ["fold"], "step", patience, ties_improve).first()) == (1, *expected)
+    choice = metrics.select_best_iteration(curve, ["fold"], "step", patience, ties_improve)
+    assert choice.collect() == [(1, *expected)]
 
 
 def test_scores_meet_by_customer_and_missing_ones_count_as_zero(spark):
@@ -52,6 +53,7 @@ def test_scores_meet_by_customer_and_missing_ones_count_as_zero(spark):
         *[(3, model, 1.0) for model in ("network", "year_over_year", "month_ahead")],
         *[(1, "year_over_year", 0.64), (1, "month_ahead", 0.25), (1, "network", 0.04)],
     ]
-    aligned = scores.align_scores(small_table(spark, saved, "customer_id bigint, model_name string, probability double"))
-    blended = scores.fill_roster(spark.range(1, 5).toDF("customer_id"), aligned).withColumn("score", scores.power_blend())
+    rows = small_table(spark, saved, "customer_id bigint, model_name string, probability double")
+    filled = scores.fill_roster(spark.range(1, 5).toDF("customer_id"), scores.align_scores(rows))
+    blended = filled.withColumn("score", scores.power_blend())
     assert by_key(blended, "customer_id", "score") == pytest.approx({1: 1.0, 2: 0.9, 3: 2.0, 4: 0.0})

@@ -40,7 +40,8 @@ LABELS, MATRIX, BEST_POSSIBLE_AUC = _planted()
 @pytest.fixture(scope="module")
 def train(spark):
     rows = [(n, LABELS[n], *[None if np.isnan(value) else value for value in MATRIX[n]]) for n in range(len(LABELS))]
-    return small_table(spark, rows, ", ".join(["customer_id bigint, label int", *[f"{name} double" for name in FEATURES]]))
+    feature_columns = ", ".join(f"{name} double" for name in FEATURES)
+    return small_table(spark, rows, f"customer_id bigint, label int, {feature_columns}")
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +56,7 @@ def state_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def networks(train, state_dir):
-    return cross_validate_network(train, FEATURES, NETWORK, judge_training=True, state_dir=state_dir)
+    return cross_validate_network(train, FEATURES, NETWORK, track_training=True, state_dir=state_dir)
 
 
 @pytest.fixture(params=["boosted", "networks"])
@@ -123,7 +124,8 @@ def test_the_curve_holds_the_auc_of_every_prefix_of_trees(boosted):
     model, rows = boosted.ensemble.models[member], held_out_rows(boosted, member)
     for count in range(1, len(model.trees) + 1):
         scores = BoostedTrees(model.prior, model.trees[:count]).log_odds(boosted.ensemble.encode(MATRIX[rows]))
-        assert boosted.curves[member].points[count - 1].valid_auc == pytest.approx(pairwise_auc(LABELS[rows], scores.tolist()))
+        expected = pairwise_auc(LABELS[rows], scores.tolist())
+        assert boosted.curves[member].points[count - 1].valid_auc == pytest.approx(expected)
 
 
 def test_leaves_are_newton_steps_from_all_earlier_trees(train):
@@ -177,7 +179,8 @@ def test_importance_counts_the_splits_of_kept_trees(spark, boosted):
 
 
 def test_saved_trees_score_alike_and_refuse_incomplete_input(spark, boosted, train, tmp_path):
-    SavedTrees(boosted.ensemble, small_table(spark, [], "feature string, category string, code int"), {}).save(str(tmp_path))
+    no_categories = small_table(spark, [], "feature string, category string, code int")
+    SavedTrees(boosted.ensemble, no_categories, medians={}).save(str(tmp_path))
     loaded = SavedTrees.load(spark, str(tmp_path))
     assert sorted(loaded.score(train).collect()) == sorted(boosted.ensemble.score(train).collect())
     with pytest.raises(ValueError, match="noise"):
@@ -211,7 +214,8 @@ def test_network_gradients_agree_with_finite_differences():
 
     layers = _layers(weights, widths)
     _backward(layers, _forward(layers, inputs), labels, _layers(gradient, widths))
-    assert gradient == pytest.approx([(loss(weights + h) - loss(weights - h)) / 2e-6 for h in np.eye(29) * 1e-6], abs=1e-6)
+    slopes = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in np.eye(29) * 1e-6]
+    assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
 @pytest.mark.parametrize("customers", [0, 2])
@@ -220,7 +224,8 @@ def test_folds_without_both_classes_end_after_one_step(train, customers):
     for fitted in (cross_validate_trees(few, {1: FEATURES}, TREES), cross_validate_network(few, FEATURES, NETWORK)):
         last_fold = fitted.learning_curves().where("fold_no = 3").select("step_no", "valid_auc", "is_best").distinct()
         assert last_fold.collect() == [(0, None, True)]
-        assert fitted.out_of_fold().where(F.col("probability").between(0, 1)).count() == customers * len(fitted.fold_columns)
+        scored = fitted.out_of_fold().where(F.col("probability").between(0, 1))
+        assert scored.count() == customers * len(fitted.fold_columns)
 
 
 @pytest.mark.parametrize(

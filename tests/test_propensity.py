@@ -18,7 +18,9 @@ from tillcast.plans.shared_sql import rfm_measures
 
 QUICK = {
     "trees": TreeSettings(folds=3, max_rounds=6, patience=3, depth=2),
-    "network": NetworkSettings(folds=3, seeds=(42, 7), hidden_layers=(16,), max_epochs=6, patience=3, learning_rate=0.01),
+    "network": NetworkSettings(
+        folds=3, seeds=(42, 7), hidden_layers=(16,), max_epochs=6, patience=3, learning_rate=0.01
+    ),
 }
 
 SCORING_JOBS = [
@@ -127,7 +129,8 @@ def test_reloaded_trees_score_as_they_did_before_saving(results):
 def test_streamed_scores_equal_batch_scores(results, truth):
     streamed = by_customer(results("stream_propensity_rescoring"))
     assert list(streamed["probability"]) == pytest.approx(list(streamed["batch_probability"]), abs=1e-12)
-    assert list(streamed[["frequency", "total_sum"]].itertuples()) == list(truth[["frequency", "monetary"]].itertuples())
+    assert streamed["frequency"].to_dict() == truth["frequency"].to_dict()
+    assert streamed["total_sum"].to_dict() == truth["monetary"].to_dict()
 
 
 def test_the_backtest_reports_both_kinds_of_auc(results, truth, output):

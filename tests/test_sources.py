@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import by_key
-from tests.tables import EIGHT_CUSTOMERS, JUDGED_LINES, awkward_tables, frame, line, write_tables
+from tests.tables import EIGHT_CUSTOMERS, CSV_CASES, awkward_tables, frame, line, write_tables
 from tillcast.operators.quality import check_roster
 from tillcast.plans import scores, trends
 from tillcast.session import small_table
@@ -30,7 +30,8 @@ def files_by_month(folder):
 
 def test_transactions_are_bound_by_column_name(spark, tmp_path):
     header = "total,note,order_date,price,quantity,order_id,customer_id"
-    (tmp_path / "order_lines.csv").write_text(f'{header}\n-3.50,"a, ""b""",2011-10-16 00:30:00,1.75,-2,007,7000000019\n')
+    record = '-3.50,"a, ""b""",2011-10-16 00:30:00,1.75,-2,007,7000000019'
+    (tmp_path / "order_lines.csv").write_text(f"{header}\n{record}\n")
     expected = [(7000000019, "007", datetime(2011, 10, 16, 0, 30), -2, Decimal("1.75"), Decimal("-3.50"))]
     assert csv_files.read_transactions(spark, str(tmp_path / "order_lines.csv")).collect() == expected
     assert ORDER_LINES.read(spark, str(tmp_path)).collect() == expected
@@ -52,7 +53,8 @@ def test_faulty_rosters_are_refused(spark, ids, problem):
 
 def test_scores_come_back_to_the_last_bit_and_replace_earlier_ones(spread_out, tmp_path):
     draw = random.Random(2)
-    written = {draw.randrange(-(2**63), 2**63): p for p in [0.0, 1.0, 5e-324, 1 / 3, *[draw.random() for _ in range(500)]]}
+    values = [0.0, 1.0, 5e-324, 1 / 3, *[draw.random() for _ in range(500)]]
+    written = {draw.randrange(-(2**63), 2**63): value for value in values}
     for rows in ([(1, 0.5)], written.items()):
         csv_files.write_scores(small_table(spread_out, rows, "customer_id bigint, probability double"), str(tmp_path))
     assert by_key(csv_files.read_scores(spread_out, str(tmp_path)), "customer_id", "probability") == written
@@ -81,9 +83,9 @@ def test_prospects_are_exported_in_rank_order(spread_out, awkward_dir, tmp_path)
 
 
 def test_each_damaged_line_gets_its_own_reason(spark):
-    judged = exports.judge_lines(frame(spark, "order_csv_lines", awkward_tables()["order_csv_lines"]))
-    own = judged.where(F.col("file_name") == "judged.csv")
-    assert by_key(own, "line_text", "reason", "column_name") == {text: tuple(why) for text, *why in JUDGED_LINES}
+    classified = exports.classify_lines(frame(spark, "order_csv_lines", awkward_tables()["order_csv_lines"]))
+    own = classified.where(F.col("file_name") == "cases.csv")
+    assert by_key(own, "line_text", "reason", "column_name") == {text: tuple(why) for text, *why in CSV_CASES}
     assert by_key(own.where("line_no IN (3, 4)"), "order_id", "quantity") == {'A,"x"': None, " é☃ ": 0}
 
 
@@ -93,7 +95,8 @@ def test_a_file_read_in_many_blocks_keeps_its_line_numbers(spark, tmp_path):
     (tmp_path / "in").mkdir()
     body = ["" if number % 100 == 0 else f"{number},A,2011-01-02 03:04:05,1,1,1" for number in range(2, 1001)]
     (tmp_path / "in/a.csv").write_text("\r\n".join(["customer_id,order_id,order_date,quantity,price,total", *body, ""]))
-    (tmp_path / "in/b.csv").write_text("total,price,quantity,order_date,order_id,customer_id\n1,1,1,2011-01-02 03:04:05,B,2")
+    reversed_header = "total,price,quantity,order_date,order_id,customer_id"
+    (tmp_path / "in/b.csv").write_text(f"{reversed_header}\n1,1,1,2011-01-02 03:04:05,B,2")
     for _ in range(2):
         stored = exports.ingest_exports(session, str(tmp_path / "in"), str(tmp_path / "out"))
     accepted = stored.accepted.collect()

@@ -27,10 +27,11 @@ def test_added_tallies_give_the_auc_and_accuracy_of_all_rows(predictions, cut):
 
 
 @pytest.mark.parametrize(
-    ("ties_improve", "max_steps", "steps", "best"), [(True, 9, 5, 2), (False, 9, 4, 1), (True, 2, 2, 1)]
+    ("ties_improve", "min_gain", "max_steps", "steps", "best"),
+    [(True, 0, 9, 5, 2), (False, 0, 9, 4, 1), (True, 0, 2, 2, 1), (True, 0.15, 9, 3, 0)],
 )
-def test_training_ends_when_patience_or_steps_run_out(ties_improve, max_steps, steps, best):
-    curve, areas = LearningCurve(2, max_steps, ties_improve), iter([6, 7, 7, 5, 6, 9])
+def test_training_ends_when_patience_or_steps_run_out(ties_improve, min_gain, max_steps, steps, best):
+    curve, areas = LearningCurve(2, max_steps, ties_improve, min_gain), iter([6, 7, 7, 5, 6, 9])
     while not curve.is_over:
         curve.record(tally_with_auc(next(areas)))
     assert (len(curve.points), curve.best) == (steps, best)

@@ -60,7 +60,8 @@ def test_shuffled_arrival_and_a_crash_change_nothing(spark, awkward_dir, tmp_pat
 def test_lines_after_the_grace_period_are_set_aside(spark, tmp_path, deliver):
     on_time = line(1, "a", "2011-03-31", 300, loaded="2011-04-07 23:59:59.999999")
     late = line(1, "b", "2011-03-02", 50, loaded="2011-04-08")
-    assert deliver(MonthlySpendStream(spark, str(tmp_path)), [on_time, late]).collect() == [(1, "2011-03", 300, 1, 50, 1, False)]
+    months = deliver(MonthlySpendStream(spark, str(tmp_path)), [on_time, late])
+    assert months.collect() == [(1, "2011-03", 300, 1, 50, 1, False)]
     assert spark.read.parquet(str(tmp_path / "late_lines")).drop("batch").collect() == [late]
 
 

@@ -28,7 +28,8 @@ def test_merges_equal_a_dictionary_across_full_copies_and_removals(spark, tmp_pa
             table.merge(batch, rows, [F.sum("amount").alias("amount")], remove=F.col("amount") == 0)
         assert sorted(table.read().collect()) == sorted(expected.items())
         assert by_key(table.read(before=batch), "key", "amount") == earlier
-        assert by_key(table.changes(batch), "key", "amount") == {key: expected[key] for key in increments if key in expected}
+        changed = {key: expected[key] for key in increments if key in expected}
+        assert by_key(table.changes(batch), "key", "amount") == changed
 
 
 def test_a_batch_name_cannot_leave_the_table_folder(spark, tmp_path):

@@ -17,15 +17,16 @@ _WHOLE_NUMBER = r"-?[0-9]{1,18}"
 _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
 def split_record(line: Column) -> Column:
-    """The line's fields without their quotes, or null if its quoting is invalid. White space is kept."""
+    """The line's fields as written, or null if its quoting is invalid."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), F.transform(quoted_fields, _unquote))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
+
+
+def field_text(field: Column) -> Column:
+    """A field without its quotes, or null if it is empty. White space is kept."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
 def _written_form(kind: DataType) -> str | None:

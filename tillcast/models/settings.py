@@ -14,7 +14,7 @@ def _require(holds: bool, problem: str) -> None:
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Boosted trees. Each round adds one tree, grown on ``row_share`` of the rows and ``feature_share`` of the features.
+    """Boosted trees. Each tree is grown on ``row_share`` of the rows and ``feature_share`` of the features.
 
     ``min_leaf_weight`` is the least sum of p * (1 - p) in a leaf, and ``shard_rows`` the rows one task holds.
     """
@@ -41,13 +41,17 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """A feed-forward network, cross-validated once per seed. ``shard_rows`` is the rows one task holds."""
+    """A feed-forward network, cross-validated once per seed.
+
+    An epoch must gain ``min_gain`` in held-out AUC to count as the best, and ``shard_rows`` is the rows one task holds.
+    """
 
     folds: int = FOLDS
     seeds: tuple[int, ...] = ENSEMBLE_SEEDS
     hidden_layers: tuple[int, ...] = (512, 256, 128, 64)
     max_epochs: int = 1_000
     patience: int = NETWORK_PATIENCE
+    min_gain: float = 0.0
     batch_size: int = 512
     learning_rate: float = 1e-3
     weight_decay: float = 0.04

@@ -49,7 +49,8 @@ def training_table(train: DataFrame, features: Sequence[str], folds: int, seeds:
     require_columns(train, features)
     fold_by_seed = [F.max(F.when(F.col("seed") == seed, F.col("fold_no"))) for seed in seeds]
     dealt = stratified_folds(train, folds, seeds).groupBy("customer_id").agg(F.array(*fold_by_seed).alias("folds"))
-    return settle(train.select("customer_id", "label", assemble_vector(features).alias("features")).join(dealt, "customer_id"))
+    vectors = train.select("customer_id", "label", assemble_vector(features).alias("features"))
+    return settle(vectors.join(dealt, "customer_id"))
 
 
 def as_matrix(arrays: pa.Array, width: int) -> np.ndarray:
@@ -132,7 +133,8 @@ class ShardedRows:
         """Replace every shard's ``carried`` state, cutting the lineage with a reliable checkpoint now and then."""
         earlier = self._shards
         self._updates += 1
-        self._keep(earlier.map(lambda shard: shard._replace(carried=update(shard))), self._updates % CHECKPOINT_EVERY == 0)
+        updated = earlier.map(lambda shard: shard._replace(carried=update(shard)))
+        self._keep(updated, checkpoint=self._updates % CHECKPOINT_EVERY == 0)
         earlier.unpersist()
 
     def _keep(self, shards: RDD, checkpoint: bool = False) -> None:

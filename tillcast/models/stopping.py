@@ -8,6 +8,7 @@ limited size, and the AUC computed from it is exact.
 from __future__ import annotations
 
 import math
+import operator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -69,11 +70,12 @@ class CurvePoint(NamedTuple):
 
 @dataclass
 class LearningCurve:
-    """One model's steps so far. ``best`` is the 0-based step with the highest held-out AUC."""
+    """One model's steps so far. ``best`` is the last 0-based step that raised held-out AUC by ``min_gain``."""
 
     patience: int
     max_steps: int
     ties_improve: bool
+    min_gain: float = 0.0
     points: list[CurvePoint] = field(default_factory=list)
     best: int = 0
 
@@ -81,7 +83,8 @@ class LearningCurve:
         """Add a step, and say whether it is the new best."""
         auc = held_out.auc()
         best_auc = self.points[self.best].valid_auc if self.points else None
-        is_best = best_auc is None or auc > best_auc or (self.ties_improve and auc == best_auc)
+        beats = operator.ge if self.ties_improve else operator.gt
+        is_best = best_auc is None or beats(auc, best_auc + self.min_gain)
         if is_best:
             self.best = len(self.points)
         self.points.append(CurvePoint(trained and trained.accuracy(), held_out.accuracy(), auc))

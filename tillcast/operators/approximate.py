@@ -23,13 +23,16 @@ GRID_POINTS = 500
 _GRID = [(point + 0.5) / GRID_POINTS for point in range(GRID_POINTS)]
 
 
-def _refine_edges(rows: DataFrame, key: Sequence[Column], edges: list[list[int]], ranks: list[float]) -> list[list[int]]:
-    """Extend edges on a composite key by its next part: among the rows that tie with an edge, find the one at its rank."""
+def _refine_edges(
+    rows: DataFrame, key: Sequence[Column], edges: list[list[int]], ranks: list[float]
+) -> list[list[int]]:
+    """Extend edges on a composite key by its next part, found at the edge's rank among the rows that tie with it."""
     known, following = F.array(*key[: len(edges[0])]), key[len(edges[0])]
 
     def ties(edge: list[int]) -> Column:
         at = F.lit(edge).cast("array<long>")
-        return F.struct(F.count_if(known < at), F.count_if(known == at), quantile_sketch(F.when(known == at, following), _GRID))
+        grid = quantile_sketch(F.when(known == at, following), _GRID)
+        return F.struct(F.count_if(known < at), F.count_if(known == at), grid)
 
     refined = []
     for edge, rank, (below, tied, grid) in zip(edges, ranks, rows.agg(*map(ties, edges)).first()):

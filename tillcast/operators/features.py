@@ -133,7 +133,8 @@ def raw_features(
     profile = customer_profile(lines, snapshots, threshold, seasons)
     profile = profile.select(*[name for name in profile.columns if name in {*KEYS, "label", *MEASURES, *names}])
     rows = select_features(customer_lifetime_value(rfm_scores(profile, ["year_month"]), by=["year_month"]), names)
-    return rows.withColumns({name: F.col(name).cast("double") for name, kind in rows.dtypes if kind.startswith("decimal")})
+    amounts = [name for name, kind in rows.dtypes if kind.startswith("decimal")]
+    return rows.withColumns({name: F.col(name).cast("double") for name in amounts})
 
 
 def _encoded(raw: DataFrame, split: Split, names: tuple[str, ...]) -> FeatureSet:

@@ -160,7 +160,9 @@ def decile_lift(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     ranked = ordinal_rank(narrow, [F.desc("probability"), "customer_id"], by)
     decile = (whole_quotient((F.col("rank") - 1) * 10, F.col("group_size")) + 1).cast("int")
     deciles = ranked.groupBy(*by, decile.alias("decile")).agg(
-        F.count("*").alias("customers"), F.sum("label").alias("positives"), F.avg("probability").alias("mean_probability")
+        F.count("*").alias("customers"),
+        F.sum("label").alias("positives"),
+        F.avg("probability").alias("mean_probability"),
     )
     group = Window.partitionBy(*by)
     rate, all_positives = ratio("positives", "customers"), F.sum("positives").over(group)
@@ -188,4 +190,5 @@ def blend_search(
     areas = roc_auc(candidates.withColumn("probability", F.round(blend, BLEND_DECIMALS)), settings)
 
     every_choice = aligned.sparkSession.range(1).select(F.expr(f"inline(array({choices}))").alias(*settings))
-    return every_choice.join(areas, settings, "left").select(*settings, fill_zero("row_count").alias("customers"), "auc")
+    customers = fill_zero("row_count").alias("customers")
+    return every_choice.join(areas, settings, "left").select(*settings, customers, "auc")

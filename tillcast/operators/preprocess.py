@@ -63,7 +63,8 @@ def _is_missing(name: str) -> Column:
 
 def fill_medians(rows: DataFrame, medians: Mapping[str, float]) -> DataFrame:
     """Put the medians in place of missing values. Filled features are doubles, as a median may end in a half."""
-    return rows.withColumns({name: F.when(_is_missing(name), fill).otherwise(F.col(name)) for name, fill in medians.items()})
+    filled = {name: F.when(_is_missing(name), median).otherwise(F.col(name)) for name, median in medians.items()}
+    return rows.withColumns(filled)
 
 
 def median_impute(rows: DataFrame, features: Sequence[str], is_training: Column) -> DataFrame:

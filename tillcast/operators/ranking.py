@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.amounts import fill_zero
 from tillcast.operators.lookups import with_group_values
 from tillcast.workspace import settle
 
@@ -55,10 +56,12 @@ def ordinal_rank(
     """Number each group's rows 1 to N along ``order``, which must break all ties, and add N as ``group_size``."""
     rows, by = _grouped(rows, by)
     ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    placed = settle(ordered.withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}))
+    places = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    placed = settle(ordered.withColumns(places))
     if _is_one_slice(placed):
         in_slice = Window.partitionBy(*by, "_slice")
-        numbers = {"group_size": F.count("*").over(in_slice), rank: F.col("_position") - F.min("_position").over(in_slice) + 1}
+        first = F.min("_position").over(in_slice)
+        numbers = {"group_size": F.count("*").over(in_slice), rank: F.col("_position") - first + 1}
         return placed.withColumns(numbers).drop("_slice", "_position", _EVERYONE)
     return number_runs(placed, "_slice", "_position", by, rank).drop(_EVERYONE)
 
@@ -74,15 +77,21 @@ def running_totals(
     sliced = settle(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
     in_slice = [*by, "_slice"]
 
-    def before(within: Sequence[str], along: Sequence[Column | str]) -> dict[str, Column]:
-        return {f"{value}_before": _sum_before(value, within, along) for value in values}
-
-    def total(within: Sequence[str]) -> dict[str, Column]:
-        return {f"{value}_total": F.sum(value).over(Window.partitionBy(*within)) for value in values}
-
-    if _is_one_slice(sliced):
-        return sliced.withColumns(before(in_slice, order) | total(in_slice)).drop("_slice", _EVERYONE)
-    slices = sliced.groupBy(*in_slice).agg(*[F.sum(value).alias(value) for value in values])
-    offsets = slices.withColumns(before(by, ["_slice"]) | total(by)).drop(*values)
-    carried_on = {name: F.col(name) + own for name, own in before(in_slice, order).items()}
-    return with_group_values(sliced, offsets, in_slice).withColumns(carried_on).drop("_slice", _EVERYONE)
+    def total(value: str, within: Sequence[str]) -> Column:
+        return F.sum(value).over(Window.partitionBy(*within))
+
+    own_slice, other_slices = {}, {}
+    for value in values:
+        own_slice[f"{value}_before"] = _sum_before(value, in_slice, order)
+        own_slice[f"{value}_total"] = total(value, in_slice)
+        other_slices[f"_other_{value}_before"] = _sum_before(value, by, ["_slice"])
+        other_slices[f"_other_{value}_total"] = total(value, by) - F.col(value)
+    summed = sliced.withColumns(own_slice)
+
+    if not _is_one_slice(sliced):
+        # Only a slice's first and last group can reach into other slices, so at most two rows per slice are joined.
+        slices = sliced.groupBy(*in_slice).agg(*[F.sum(value).alias(value) for value in values])
+        slices = slices.withColumns({**other_slices, "_slices": F.count("*").over(Window.partitionBy(*by))})
+        summed = with_group_values(summed, slices.where("_slices > 1").select(*in_slice, *other_slices), in_slice)
+        summed = summed.withColumns({name: F.col(name) + fill_zero(f"_other_{name}") for name in own_slice})
+    return summed.drop("_slice", _EVERYONE, *other_slices)

@@ -64,7 +64,8 @@ def _bucket_counts(customers: DataFrame, edges: DataFrame, *counts: Column, keep
     """One row per measure and bucket of ``edges``, occupied or not, with its two edges and the given counts."""
     bucketed = apply_edges(customers, edges, MEASURES, QUINTILES)
     bucketed = bucketed.select(*keep, *[F.col(f"{measure}_bucket").alias(measure) for measure in MEASURES])
-    counted = bucketed.unpivot(list(keep), list(MEASURES), "measure", "bucket").groupBy("measure", "bucket").agg(*counts)
+    placed = bucketed.unpivot(list(keep), list(MEASURES), "measure", "bucket")
+    counted = placed.groupBy("measure", "bucket").agg(*counts)
     buckets = edges.select(
         "measure",
         F.col("cut").alias("bucket"),

@@ -37,7 +37,9 @@ def logged_predictions(log: DataFrame, role: str | None = None) -> DataFrame:
     return (log if role is None else log.where(F.col("row_role") == role)).where(is_usable()).distinct()
 
 
-def align_scores(scores: DataFrame, models: Sequence[str] = MODELS, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
+def align_scores(
+    scores: DataFrame, models: Sequence[str] = MODELS, keys: Sequence[str] = ("customer_id",)
+) -> DataFrame:
     """One row per key that any of the models scored, with ``p_<model>`` for each; 0 where a model has no score."""
     name, probability = F.col("model_name"), F.col("probability")
     columns = [fill_zero(F.max(F.when(name == model, probability))).alias(f"p_{model}") for model in models]
@@ -93,7 +95,8 @@ def roster_per_file(roster: DataFrame, scores: DataFrame) -> DataFrame:
     scores = settle(scores)
     files = settle(ordinal_rank(scores.select(*SCORE_FILE).distinct(), SCORE_FILE, rank="file_no").drop("group_size"))
     numbers = F.sequence(F.lit(1).cast("long"), F.lit(max(files.count(), 1)))
-    wanted = roster.select("customer_id", F.explode(numbers).alias("file_no")).join(broadcast_if_small(files), "file_no")
+    numbered = roster.select("customer_id", F.explode(numbers).alias("file_no"))
+    wanted = numbered.join(broadcast_if_small(files), "file_no")
     return wanted.drop("file_no").join(scores, ["customer_id", *SCORE_FILE], "left")
 
 

@@ -58,7 +58,9 @@ def year_over_year_subsets() -> dict[int, tuple[str, ...]]:
 
 def subset_vectors(rows: DataFrame, subsets: Subsets) -> DataFrame:
     """One row per subset and feature row, with the subset's values packed into ``features``."""
-    cases = [(F.lit(True), {"subset_no": number, "features": assemble_vector(names)}) for number, names in subsets.items()]
+    cases = [
+        (F.lit(True), {"subset_no": number, "features": assemble_vector(names)}) for number, names in subsets.items()
+    ]
     return fan_out(rows, cases).select("subset_no", "year_month", "customer_id", "label", "features")
 
 

@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from tillcast.defaults import SPEND_THRESHOLD, TRAILING_MONTHS
 from tillcast.functions.amounts import MONEY, Amount, exceeds, fill_zero, ratio, threshold_flag
-from tillcast.functions.months import elapsed_days, month_at, month_index, month_key, month_number, month_of, shift_month
+from tillcast.functions.months import (
+    elapsed_days,
+    month_at,
+    month_index,
+    month_key,
+    month_number,
+    month_of,
+    shift_month,
+)
 from tillcast.operators.history import history_expanding
 from tillcast.operators.lifetime import with_repeat_rates
 from tillcast.operators.lookups import fan_out, join_features
@@ -144,4 +152,5 @@ def label_persistence(
     }
     counts = [fill_zero(F.sum(F.when(holds, F.col("count")))).alias(name) for name, holds in cells.items()]
     persistence = ratio("both_high", F.col("both_high") + F.col("earlier_only")).alias("persistence")
-    return patterns.groupBy("cutoff_no", "lag_months").agg(*counts).select(_year_month(), "lag_months", *cells, persistence)
+    by_lag = patterns.groupBy("cutoff_no", "lag_months").agg(*counts)
+    return by_lag.select(_year_month(), "lag_months", *cells, persistence)

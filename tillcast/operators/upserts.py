@@ -27,7 +27,7 @@ class MonthlySpendTable(KeyedTable):
             "customer_id bigint, year_month string, spend decimal(28,2), line_count bigint, "
             "first_purchase timestamp_ntz, last_purchase timestamp_ntz, last_loaded_at timestamp_ntz"
         )
-        super().__init__(spark, folder, schema, keys=["customer_id", "year_month"])
+        super().__init__(spark, folder, schema, keys=["customer_id", "year_month"], month="year_month")
 
     def load(self, batch: str, lines: DataFrame) -> None:
         """Add a batch of order lines, unless a batch of that name is already in."""
@@ -49,7 +49,9 @@ class CurrentScoreTable(KeyedTable):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = "customer_id bigint, model_name string, target_month string, saved_at timestamp_ntz, probability double"
+        schema = (
+            "customer_id bigint, model_name string, target_month string, saved_at timestamp_ntz, probability double"
+        )
         super().__init__(spark, folder, schema, keys=["customer_id", "model_name"])
         self.quarantine = f"{folder}/quarantine"
 

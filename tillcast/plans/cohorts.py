@@ -28,7 +28,8 @@ def cohort_customer_table(
     spark: SparkSession, data_dir: str, *, target_month: str = TARGET_MONTH, lookback: int = TRAILING_MONTHS
 ) -> DataFrame:
     """The last twelve months' active customers as a wide table of cohort by months since first purchase."""
-    return cohorts.cohort_table(cohort_activity(spark, data_dir, target_month=target_month, lookback=lookback), lookback)
+    activity = cohort_activity(spark, data_dir, target_month=target_month, lookback=lookback)
+    return cohorts.cohort_table(activity, lookback)
 
 
 def cohort_spend_table(
@@ -72,6 +73,8 @@ def cohort_cumulative_value(
     return cohorts.cohort_cumulative_value(activity, Snapshot(target_month), margin)
 
 
-def customer_lifecycle_by_month(spark: SparkSession, data_dir: str, *, threshold: Amount = SPEND_THRESHOLD) -> DataFrame:
+def customer_lifecycle_by_month(
+    spark: SparkSession, data_dir: str, *, threshold: Amount = SPEND_THRESHOLD
+) -> DataFrame:
     """Each month's buyers as new, retained, returned or revived, showing which high spenders a model can reach."""
     return cohorts.lifecycle_by_month(ORDER_LINES.read(spark, data_dir), threshold)

@@ -9,16 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.defaults import PROFIT_MARGIN, SPEND_THRESHOLD, TARGET_MONTH, TRAILING_MONTHS
 from tillcast.functions.amounts import Amount
 from tillcast.functions.months import month_key
-from tillcast.operators import history, labels, lifetime, panel, rfm, spend
+from tillcast.operators import history, labels, lifetime, panel, rfm, spend, splits
 from tillcast.operators.history import Snapshot, Split
-from tillcast.sources.tables import ORDER_LINES
+from tillcast.sources.tables import ORDER_LINES, TRANSACTION_SCHEMA
 from tillcast.workspace import settle
 
 
+def _both_schemes(target_month: str) -> list[Split]:
+    return [Split.month_ahead(target_month), Split.year_over_year(target_month)]
+
+
 def temporal_split(spark: SparkSession, data_dir: str, *, target_month: str = TARGET_MONTH) -> DataFrame:
     """Size and overlap of the training and scoring histories, both expanding and trailing."""
-    splits = [Split.month_ahead(target_month), Split.year_over_year(target_month)]
-    return history.split_summary(ORDER_LINES.read(spark, data_dir), splits)
+    return splits.split_summary(ORDER_LINES.read(spark, data_dir), _both_schemes(target_month))
+
+
+def split_histories(spark: SparkSession, data_dir: str, *, target_month: str = TARGET_MONTH) -> DataFrame:
+    """The lines of the four training and scoring histories, tagged with scheme and snapshot."""
+    lines = ORDER_LINES.read(spark, data_dir).select(*TRANSACTION_SCHEMA.names)
+    return splits.temporal_split(lines, _both_schemes(target_month))
 
 
 def eligible_customers(
@@ -38,7 +47,7 @@ def spend_labels(
     spark: SparkSession, data_dir: str, *, target_month: str = TARGET_MONTH, threshold: Amount = SPEND_THRESHOLD
 ) -> DataFrame:
     """Whether each existing customer spent above the threshold, in both snapshots of both history schemes."""
-    snapshots = [*Split.month_ahead(target_month), *Split.year_over_year(target_month)]
+    snapshots = [snapshot for split in _both_schemes(target_month) for snapshot in split]
     return labels.spend_label(ORDER_LINES.read(spark, data_dir), snapshots, threshold)
 
 

@@ -64,6 +64,14 @@ FROM {history(month, scheme == 'trailing')}"""
     for scheme, role, month, other in _SNAPSHOTS
 )
 
+SPLIT_HISTORIES = " UNION ALL ".join(
+    f"""
+SELECT customer_id, order_id, order_date, quantity, price, total,
+    '{scheme}' AS scheme, '{role}' AS snapshot, '{month}' AS year_month
+FROM {history(month, scheme == 'trailing')}"""
+    for scheme, role, month, _ in _SNAPSHOTS
+)
+
 ELIGIBLE_CUSTOMERS = f"SELECT DISTINCT customer_id FROM {history('2011-12', True)}"
 
 MONTHLY_SPEND = f"SELECT customer_id, strftime(buy_month, '%Y-%m') AS year_month, spend FROM {MONTHLY}"

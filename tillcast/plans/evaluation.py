@@ -30,7 +30,8 @@ def classification_metrics(
     spark: SparkSession, data_dir: str, *, threshold: Amount = SPEND_THRESHOLD, decision: float = DECISION_THRESHOLD
 ) -> DataFrame:
     """Confusion counts, precision, recall, F1, accuracy and exact AUC of each saved model and month."""
-    found = metrics.classification_metrics(_labelled(_saved(spark, data_dir), data_dir, threshold), SCORE_FILE, decision)
+    scored = _labelled(_saved(spark, data_dir), data_dir, threshold)
+    found = metrics.classification_metrics(scored, SCORE_FILE, decision)
     return found.select(*SCORE_FILE, "tp", "fp", "fn", "tn", "precision", "recall", "f1", "accuracy", "auc")
 
 

@@ -12,7 +12,8 @@ _HELD_OUT = labelled(logged("fold_scores", "valid"))
 
 CLASSIFICATION_METRICS = f"""
 SELECT {_FILE}, tp, fp, fn, tn, coalesce(tp / nullif(tp + fp, 0), 0) AS "precision",
-    coalesce(tp / nullif(tp + fn, 0), 0) AS recall, coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1, accuracy, auc
+    coalesce(tp / nullif(tp + fn, 0), 0) AS recall, coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1,
+    accuracy, auc
 FROM {evaluated(_SAVED, _FILE)}"""
 
 THRESHOLD_CURVE = f"""
@@ -58,7 +59,8 @@ FROM settings LEFT JOIN {evaluated('blends', _SETTINGS)} USING ({_SETTINGS})"""
 CV_AUC_SUMMARY = f"""
 SELECT {_MEMBER}, fold_no, folds.row_count, folds.positives, folds.auc AS fold_auc,
     avg(folds.auc) OVER (PARTITION BY {_MEMBER}) AS mean_auc, pooled.auc AS pooled_auc
-FROM {evaluated(_HELD_OUT, f'{_MEMBER}, fold_no')} folds JOIN {evaluated(_HELD_OUT, _MEMBER)} pooled USING ({_MEMBER})"""
+FROM {evaluated(_HELD_OUT, f'{_MEMBER}, fold_no')} folds
+JOIN {evaluated(_HELD_OUT, _MEMBER)} pooled USING ({_MEMBER})"""
 
 EPOCH_METRICS = f"""
 SELECT target_month, fold_no, epoch_no, row_role, row_count, positives, accuracy, auc

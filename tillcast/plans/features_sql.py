@@ -43,7 +43,8 @@ def _feature(name: str, fill_from: str | None) -> str:
 
 
 def _feature_table(raw: str, names: list[str], fill_from: str | None = None) -> str:
-    return f"SELECT customer_id, year_month, label, {', '.join(_feature(name, fill_from) for name in names)} FROM {raw} raw"
+    features = ", ".join(_feature(name, fill_from) for name in names)
+    return f"SELECT customer_id, year_month, label, {features} FROM {raw} raw"
 
 
 def _vectors(model: str, names: list[str], number: int, left_out: str) -> str:

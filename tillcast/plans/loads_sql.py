@@ -22,7 +22,7 @@ _MALFORMED = " ".join(
     for name, (form, kind) in _FORMS.items()
 )
 
-_JUDGED = f"""(
+_CLASSIFIED = f"""(
 WITH split AS (
     SELECT *, CASE WHEN regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') THEN list_transform(
         regexp_extract_all(line_text || ',', '{_FIELD},', 1),
@@ -44,9 +44,10 @@ FROM faults)"""
 
 INGEST_ORDER_CSV = f"""
 SELECT file_name, line_no, {', '.join(f'try_cast({name} AS {kind}) AS {name}' for name, (_, kind) in _FORMS.items())}
-FROM {_JUDGED} WHERE reason IS NULL"""
+FROM {_CLASSIFIED} WHERE reason IS NULL"""
 
-ORDER_CSV_REJECTS = f"SELECT file_name, line_no, line_text, reason, column_name FROM {_JUDGED} WHERE reason IS NOT NULL"
+ORDER_CSV_REJECTS = f"""
+SELECT file_name, line_no, line_text, reason, column_name FROM {_CLASSIFIED} WHERE reason IS NOT NULL"""
 
 ARCHIVE_ORDER_MONTHS = f"""
 SELECT strftime(buy_month, '%Y-%m') AS year_month, count(*) AS line_count, count(DISTINCT customer_id) AS customers,

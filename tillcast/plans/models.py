@@ -1,4 +1,4 @@
-"""Jobs that train, judge and apply the propensity models. Training settings default to the production values."""
+"""Jobs that train, validate and apply the propensity models. Training settings default to the production values."""
 
 from __future__ import annotations
 
@@ -49,7 +49,7 @@ def propensity_end_to_end(
     network: NetworkSettings = NetworkSettings(),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Every roster customer's chance of passing the threshold: three ensembles and their blend, in one resumable run."""
+    """Every roster customer's chance of passing the threshold: three ensembles and their blend, in a resumable run."""
     folder = job_folder(spark, "propensity", output_dir)
     return ScoringRun(spark, data_dir, folder, target_month, threshold, trees, network).blended_scores()
 
@@ -172,7 +172,7 @@ def network_training_curve(
     """The first seed's accuracy and AUC per fold and epoch. Each fold's best state is saved under ``states``."""
     features = features_panel(ORDER_LINES.read(spark, data_dir), target_month, threshold)
     one_seed, states = replace(network, seeds=network.seeds[:1]), f"{job_folder(spark, 'network', output_dir)}/states"
-    fitted = cross_validate_network(features.train, features.names, one_seed, judge_training=True, state_dir=states)
+    fitted = cross_validate_network(features.train, features.names, one_seed, track_training=True, state_dir=states)
     return fitted.learning_curves().drop("variant_no").withColumnRenamed("step_no", "epoch_no")
 
 
@@ -190,7 +190,8 @@ def feature_subset_comparison(
     def compare(model: str) -> DataFrame:
         features, presets = TREE_INPUTS[model](lines, target_month, threshold)
         subsets = {ALL_FEATURES: features.names, **presets}
-        sizes = small_table(spark, [(n, len(names)) for n, names in subsets.items()], "variant_no int, feature_count int")
+        counts = [(number, len(names)) for number, names in subsets.items()]
+        sizes = small_table(spark, counts, "variant_no int, feature_count int")
         return (
             sizes.join(cross_validate_trees(features.train, subsets, trees).auc_report(), "variant_no", "left")
             .groupBy(F.col("variant_no").alias("subset_no"), "feature_count")

@@ -10,7 +10,8 @@ SELECT coalesce(strftime(order_date, '%Y-%m'), 'unknown') AS year_month, count(*
     count(*) FILTER (quantity IS NULL OR price IS NULL OR total IS NULL) AS no_amount,
     count(*) FILTER (total < 0) AS refund_lines,
     count(*) FILTER (total <> quantity::DECIMAL(38,0) * price) AS total_mismatches,
-    count(*) - count(DISTINCT (customer_id, order_id, order_date, quantity, price, total, description)) AS repeated_lines,
+    count(*) - count(DISTINCT (customer_id, order_id, order_date, quantity, price, total, description))
+        AS repeated_lines,
     count(*) FILTER (loaded_at > order_date + INTERVAL 168 HOUR) AS late_lines
 FROM order_lines GROUP BY 1"""
 

@@ -102,9 +102,10 @@ def fold_average_scores(spark: SparkSession, data_dir: str, *, folds: int = FOLD
 def variant_ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One equally weighted ensemble score per model for the full roster, from its variants' logged predictions."""
     ensembles = scores.variant_average(fold_average_scores(spark, data_dir))
-    return scores.roster_per_file(FULL_ROSTER.read(spark, data_dir), ensembles).fillna(0, ["variant_count", "probability"])
+    everyone = scores.roster_per_file(FULL_ROSTER.read(spark, data_dir), ensembles)
+    return everyone.fillna(0, ["variant_count", "probability"])
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlap and agreement of the saved models, to judge whether blending them adds anything."""
+    """Overlap and agreement of the saved models, to see whether blending them adds anything."""
     return scores.model_agreement(scores.latest_scores(SAVED_SCORES.read(spark, data_dir)))

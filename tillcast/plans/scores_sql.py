@@ -29,7 +29,8 @@ FROM (
 LEFT JOIN {history('2011-11')} USING (customer_id) GROUP BY customer_id, prospect_rank, score"""
 
 FOLD_AVERAGE_SCORES = f"""
-SELECT customer_id, target_month, model_name, variant_no, count(*)::INT AS fold_count, avg(p.probability) AS probability,
+SELECT customer_id, target_month, model_name, variant_no, count(*)::INT AS fold_count,
+    avg(p.probability) AS probability,
     min(p.probability) AS min_probability, max(p.probability) AS max_probability,
     list_has_all(list(fold_no), range(1, 11)) AS is_complete
 FROM {logged('fold_scores', 'score')} p GROUP BY 1, 2, 3, 4"""

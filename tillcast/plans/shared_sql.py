@@ -110,7 +110,8 @@ def evaluated(rows: str, by: str) -> str:
     """Counts, accuracy and rank-sum AUC of labelled predictions."""
     return f"""(
     SELECT {by}, count(*) AS row_count, sum(label)::BIGINT AS positives, avg(probability) AS mean_probability,
-        count(*) FILTER (label = 1 AND probability > 0.5) AS tp, count(*) FILTER (label = 0 AND probability > 0.5) AS fp,
+        count(*) FILTER (label = 1 AND probability > 0.5) AS tp,
+        count(*) FILTER (label = 0 AND probability > 0.5) AS fp,
         positives - tp AS fn, row_count - positives - fp AS tn, (tp + tn) / row_count AS accuracy,
         (sum(label * midrank) - positives * (positives + 1) / 2) / nullif(positives * (row_count - positives), 0) AS auc
     FROM (

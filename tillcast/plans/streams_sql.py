@@ -32,7 +32,8 @@ SELECT cohort, gap_month, count(*) AS customers, {money('sum(total_month)')} AS
     count(*) / first(count(*)) OVER (PARTITION BY cohort ORDER BY gap_month) AS retention
 FROM {activity(LINES)} GROUP BY cohort, gap_month"""
 
-STREAM_SCORE_BLEND = f"SELECT customer_id, target_month, model_count, {BLEND} AS score, updated_at FROM {ALIGNED_SCORES}"
+STREAM_SCORE_BLEND = f"""
+SELECT customer_id, target_month, model_count, {BLEND} AS score, updated_at FROM {ALIGNED_SCORES}"""
 
 STREAM_SCORE_CALIBRATION = f"""
 SELECT target_month, model_name, least(floor(10 * probability), 9)::INT AS band, count(*) AS customers,

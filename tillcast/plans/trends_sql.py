@@ -37,7 +37,8 @@ GROUP BY year_month, threshold"""
 
 SEASONAL_LABEL_PERSISTENCE = f"""
 SELECT year_month, lag_months, count(*) FILTER (was_high AND is_high) AS both_high,
-    count(*) FILTER (was_high AND NOT is_high) AS earlier_only, count(*) FILTER (is_high AND NOT was_high) AS target_only,
+    count(*) FILTER (was_high AND NOT is_high) AS earlier_only,
+    count(*) FILTER (is_high AND NOT was_high) AS target_only,
     count(*) FILTER (NOT was_high AND NOT is_high) AS neither_high,
     both_high / nullif(both_high + earlier_only, 0) AS persistence
 FROM (

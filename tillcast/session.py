@@ -26,6 +26,7 @@ Result = TypeVar("Result")
 # pays to keep their generated code, to skip call-site capture and to reach Python workers without TCP.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.python.unix.domain.socket.enabled": "true",

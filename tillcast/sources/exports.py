@@ -1,6 +1,6 @@
 """Loading untidy transaction CSV exports.
 
-Each file has its own column order and any line may be damaged. Lines are judged one by one, so a bad line never
+Each file has its own column order and any line may be damaged. Lines are checked one by one, so a bad line never
 affects its neighbours, and each ends up either typed or quarantined with its file, line number and reason.
 """
 
@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.csv_fields import parse_field, split_record
+from tillcast.functions.csv_fields import field_text, parse_field, split_record
 from tillcast.operators.lookups import with_group_values
 from tillcast.operators.ranking import number_runs
 from tillcast.sources.outputs import write_table
@@ -46,7 +46,8 @@ def read_export_lines(spark: SparkSession, folder: str, line_end: str | None = N
 def _layouts(raw_lines: DataFrame) -> DataFrame:
     """Field count and column positions of each file whose header names every column exactly once."""
     names = F.col("names")
-    headers = raw_lines.where(F.col("line_no") == 1).select("file_name", split_record(F.col("line_text")).alias("names"))
+    headers = raw_lines.where(F.col("line_no") == 1)
+    headers = headers.withColumn("names", F.transform(split_record(F.col("line_text")), field_text))
     named_once = F.array_min(F.array(*[F.size(names) - F.size(F.array_remove(names, name)) == 1 for name in _COLUMNS]))
     return headers.select(
         "file_name",
@@ -55,22 +56,28 @@ def _layouts(raw_lines: DataFrame) -> DataFrame:
     )
 
 
+def _for_all_cores(lines: DataFrame) -> DataFrame:
+    """Parsing costs far more than reading, so lines that come in few partitions are spread out first."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores, "file_name", "line_no") if lines.rdd.getNumPartitions() < cores else lines
+
+
 def _first_at_fault(faults: dict[str, Column]) -> Column:
     return F.coalesce(*[F.when(fault, name) for name, fault in faults.items()])
 
 
-def judge_lines(raw_lines: DataFrame) -> DataFrame:
+def classify_lines(raw_lines: DataFrame) -> DataFrame:
     """Every line after a header with its typed values, and a ``reason`` that is null if it can be loaded.
 
     The reason is the first that applies: ``header`` (absent, or not naming each column once), ``shape`` (bad quoting
     or field count), ``value`` (a malformed value) or ``missing`` (no customer or date). For the last two,
     ``column_name`` is the first column at fault. Empty fields are null.
     """
-    body = with_group_values(raw_lines.where(F.col("line_no") > 1), _layouts(raw_lines), ["file_name"])
+    body = with_group_values(_for_all_cores(raw_lines.where(F.col("line_no") > 1)), _layouts(raw_lines), ["file_name"])
     text = {name: F.col(f"{name}_text") for name in _COLUMNS}
     parsed = (
         body.withColumn("fields", split_record(F.col("line_text")))
-        .withColumns({f"{name}_text": F.nullif(F.get("fields", f"{name}_at"), F.lit("")) for name in _COLUMNS})
+        .withColumns({f"{name}_text": field_text(F.get("fields", f"{name}_at")) for name in _COLUMNS})
         .withColumns({field.name: parse_field(text[field.name], field.dataType) for field in TRANSACTION_SCHEMA})
     )
     well_shaped = F.coalesce(F.array_size("fields") == F.col("field_count"), F.lit(False))
@@ -91,7 +98,7 @@ def judge_lines(raw_lines: DataFrame) -> DataFrame:
 def check_line_counts(raw_lines: DataFrame, stored: Ingested) -> None:
     """Fail unless every file's accepted and rejected lines add up to its lines after the header."""
     expected = raw_lines.where(F.col("line_no") > 1).select("file_name", F.lit(1).alias("lines"))
-    found = stored.accepted.select("file_name").union(stored.rejected.select("file_name")).withColumn("lines", F.lit(-1))
+    found = stored.accepted.select("file_name").union(stored.rejected.select("file_name")).select("*", F.lit(-1))
     balance = expected.union(found).groupBy("file_name").agg(F.sum("lines").alias("lost"))
     unbalanced = balance.where(F.col("lost") != 0).first()
     if unbalanced:
@@ -100,12 +107,15 @@ def check_line_counts(raw_lines: DataFrame, stored: Ingested) -> None:
 
 def ingest_lines(raw_lines: DataFrame, output_dir: str) -> Ingested:
     """Write ``accepted`` and ``quarantine`` tables under ``output_dir``; a rerun replaces both."""
-    judged = judge_lines(raw_lines)
+    classified = classify_lines(raw_lines)
     is_rejected = F.col("reason").isNotNull()
-    judged = settle(judged.withColumn("line_text", F.when(is_rejected, F.col("line_text"))))
-    accepted = judged.where(~is_rejected).select("file_name", "line_no", *_COLUMNS)
-    rejected = judged.where(is_rejected).select("file_name", "line_no", "line_text", "reason", "column_name")
-    stored = Ingested(write_table(accepted, f"{output_dir}/accepted"), write_table(rejected, f"{output_dir}/quarantine"))
+    classified = settle(classified.withColumn("line_text", F.when(is_rejected, F.col("line_text"))))
+    accepted = classified.where(~is_rejected).select("file_name", "line_no", *_COLUMNS)
+    rejected = classified.where(is_rejected).select("file_name", "line_no", "line_text", "reason", "column_name")
+    stored = Ingested(
+        accepted=write_table(accepted, f"{output_dir}/accepted"),
+        rejected=write_table(rejected, f"{output_dir}/quarantine"),
+    )
     check_line_counts(raw_lines, stored)
     return stored
 

@@ -32,13 +32,17 @@ class _Version(NamedTuple):
 
 
 class KeyedTable:
-    """A stored table with one row per key, changed by named batches."""
+    """A stored table with one row per key, changed by named batches.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
+    If the key column ``month`` is named, files are sorted by it and a batch reads only the months that it touches.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], month: str | None = None):
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
         self._stored_schema = StructType.fromDDL(f"{schema}, _removed boolean, _version int")
+        self._month = month
         self.keys = list(keys)
 
     def applied_batches(self) -> list[str]:
@@ -54,8 +58,8 @@ class KeyedTable:
         versions = list(takewhile(lambda version: version.batch != before, self._versions()))
         live = versions[(len(versions) - 1) // FULL_COPY_EVERY * FULL_COPY_EVERY :]
         rows = self._stored(live)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+        if live and matching is not None:
+            rows = self._narrowed(rows, matching)
         if len(live) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
@@ -82,6 +86,8 @@ class KeyedTable:
             unchanged = self.read().join(written, self.keys, "left_anti")
             written = written.unionByName(unchanged.withColumns({"_removed": F.lit(False), "_version": F.lit(0)}))
         name = f"{number:08d}_{batch}_{uuid.uuid4().hex[:8]}"
+        if self._month:
+            written = written.sortWithinPartitions(self._month)
         written.write.parquet(f"{self._folder}/rows/{name}")
         workspace.write_file(self._spark, f"{self._folder}/applied/{name}")
 
@@ -96,13 +102,17 @@ class KeyedTable:
         """
         if batch in self.applied_batches():
             return
-        increments = increments.persist()
-        try:
-            stored = self.read(matching=increments.select(*self.keys))
-            both = stored.unionByName(increments, allowMissingColumns=True)
-            self.upsert(batch, both.groupBy(*self.keys).agg(*combine), remove)
-        finally:
-            increments.unpersist()
+        increments = workspace.settle(increments)
+        both = self.read(matching=increments.select(*self.keys)).unionByName(increments, allowMissingColumns=True)
+        self.upsert(batch, both.groupBy(*self.keys).agg(*combine), remove)
+
+    def _narrowed(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        if self._month in matching.columns:
+            (months,) = matching.agg(F.collect_set(self._month)).first()
+            rows = rows.where(F.col(self._month).isin(months))
+        rows = rows.join(matching, matching.columns, "left_semi")
+        # Part of a key can be hot. Spreading by the whole key afterwards lets adaptive execution split the join.
+        return rows if len(matching.columns) == len(self.keys) else rows.repartition(*self.keys)
 
     def _stored(self, versions: Sequence[_Version]) -> DataFrame:
         if versions:

@@ -51,7 +51,8 @@ def read_headered_csv(spark: SparkSession, path: str, schema: StructType) -> Dat
     missing = [name for name in schema.names if name not in header]
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}")
-    in_file_order = _schema(**{name: schema[name].dataType if name in schema.names else StringType() for name in header})
+    kinds = {field.name: field.dataType for field in schema}
+    in_file_order = _schema(**{name: kinds.get(name, StringType()) for name in header})
     return spark.read.csv(path, schema=in_file_order, **options).select(*schema.names)
 
 
@@ -107,5 +108,7 @@ FOLD_SCORES = Table(
 )
 EPOCH_SCORES = Table(
     "epoch_scores",
-    _schema(*_PREDICTED, fold_no=IntegerType(), epoch_no=IntegerType(), row_role=StringType(), probability=DoubleType()),
+    _schema(
+        *_PREDICTED, fold_no=IntegerType(), epoch_no=IntegerType(), row_role=StringType(), probability=DoubleType()
+    ),
 )

@@ -44,7 +44,7 @@ class ThresholdAlertStream(StreamJob):
         super().__init__(spark, folder)
         self._threshold = threshold
         instants = "customer_id bigint, year_month string, order_date timestamp_ntz, spend decimal(28,2)"
-        self._instants = self._table("instants", instants, *_CUSTOMER_MONTH, "order_date")
+        self._instants = self._table("instants", instants, *_CUSTOMER_MONTH, "order_date", month="year_month")
         alerts = (
             "customer_id bigint, year_month string, crossed_at timestamp_ntz, spend_at_crossing decimal(28,2), "
             "final_spend decimal(28,2), still_above boolean"

@@ -69,5 +69,5 @@ class StreamJob(ABC):
                 self.catch_up(inbox)
         return self.result()
 
-    def _table(self, name: str, schema: str, *keys: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def _table(self, name: str, schema: str, *keys: str, month: str | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, month)

@@ -21,14 +21,16 @@ class MonthlySpendStream(StreamJob):
     Lateness is decided by each line's own load time, so it does not depend on how the stream is cut into batches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, threshold: Amount = SPEND_THRESHOLD, grace_days: int = GRACE_DAYS):
+    def __init__(
+        self, spark: SparkSession, folder: str, threshold: Amount = SPEND_THRESHOLD, grace_days: int = GRACE_DAYS
+    ):
         super().__init__(spark, folder)
         self._threshold, self._grace_days = threshold, grace_days
         schema = (
             "customer_id bigint, year_month string, spend decimal(28,2), line_count bigint, "
             "late_spend decimal(28,2), late_lines bigint"
         )
-        self._months = self._table("months", schema, "customer_id", "year_month")
+        self._months = self._table("months", schema, "customer_id", "year_month", month="year_month")
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
         lines = attributable_lines(rows)

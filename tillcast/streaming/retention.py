@@ -19,7 +19,8 @@ class CohortRetentionStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._months = self._table("months", "customer_id bigint, month date, spend decimal(28,2)", "customer_id", "month")
+        months = "customer_id bigint, month date, spend decimal(28,2)"
+        self._months = self._table("months", months, "customer_id", "month")
         self._matrix = self._table("matrix", "cohort date, gap_month int, customers bigint, spend decimal(28,2)", *CELL)
 
     def absorb(self, rows: DataFrame, batch: str) -> None:

@@ -61,8 +61,10 @@ class CalibrationStream(StreamJob):
         super().__init__(spark, folder)
         self._threshold = threshold
         band = "target_month string, model_name string, band int"
-        self._scores = self._table("scores", f"customer_id bigint, {band}, probability double", "customer_id", *SCORE_FILE)
-        self._bands = self._table("bands", f"{band}, customers bigint, positives bigint, mean_probability double", *_BAND)
+        scores = f"customer_id bigint, {band}, probability double"
+        bands = f"{band}, customers bigint, positives bigint, mean_probability double"
+        self._scores = self._table("scores", scores, "customer_id", *SCORE_FILE)
+        self._bands = self._table("bands", bands, *_BAND)
         self._spend = self._table("spend", "customer_id bigint, target_month string, spend decimal(28,2)", *_PREDICTED)
 
         band_no = F.least(F.floor(F.col("probability") * BANDS), F.lit(BANDS - 1))
