@@ -1,4 +1,4 @@
-"""Stopping a job at its most awkward moment."""
+"""Stopping a job at its most awkward moments."""
 
 from contextlib import contextmanager
 from unittest import mock
@@ -11,14 +11,16 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_before_commit(table_folder, batch):
-    """Fail when a table has written the batch's rows but not yet its marker."""
+def stop_at_commit(table_folder, batch, marked=False):
+    """Fail when a table has written the batch's rows: just before its marker is written, or just after."""
     write_file = workspace.write_file
 
     def failing(spark, path, content=b""):
-        if path.startswith(f"{table_folder}/applied/") and f"_{batch}_" in path.rpartition("/")[2]:
+        is_due = path.startswith(f"{table_folder}/applied/") and f"_{batch}_" in path.rpartition("/")[2]
+        if marked or not is_due:
+            write_file(spark, path, content)
+        if is_due:
             raise Stopped(path)
-        write_file(spark, path, content)
 
     with mock.patch.object(workspace, "write_file", failing):
         yield

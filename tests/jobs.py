@@ -1,13 +1,18 @@
 """The ready-made jobs with their plain SQL, and a way to run many of them at once."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import import_module
 from importlib.util import find_spec
+from unittest import mock
 
 from tillcast.cli import available_jobs
 
 JOBS = available_jobs()
 
+_JOB_NAME = "tillcast.test.job"
+
 
 def _plain_sql(job):
     module = f"{job.__module__}_sql"
@@ -27,3 +32,26 @@ def run_all(work, names):
     """Finished futures of ``work(name)``. Small jobs mostly wait on planning, so several run at a time."""
     with ThreadPoolExecutor(max_workers=6) as pool:
         return {name: pool.submit(work, name) for name in names}
+
+
+@contextmanager
+def recorded_plans(session):
+    """Collect the physical plan of every DataFrame that is checkpointed or fetched, by the name of its thread's job."""
+    plans, kind = defaultdict(list), type(session.range(0))
+
+    def recording(action):
+        def run(rows):
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            plans[session.sparkContext.getLocalProperty(_JOB_NAME)].append(plan)
+            return action(rows)
+
+        return run
+
+    with mock.patch.multiple(kind, **{name: recording(getattr(kind, name)) for name in ("checkpoint", "toArrow")}):
+        yield plans
+
+
+def run_job(session, data_dir, name):
+    """A job's result as an Arrow table. The name is passed on to the threads that the job starts."""
+    session.sparkContext.setLocalProperty(_JOB_NAME, name)
+    return JOBS[name](session, data_dir).toArrow()

@@ -1,20 +1,55 @@
-"""Every exact job equals its plain SQL: on the sample tables, on awkward ones and on empty ones."""
+"""Every exact job equals its plain SQL on sample, awkward and empty tables, with a plan that can scale."""
+
+import re
+from functools import partial
+from typing import NamedTuple
 
 import pytest
 
 from tests.compare import assert_same_table, run_sql
-from tests.jobs import JOBS, SQL, run_all, selected
+from tests.jobs import JOBS, SQL, recorded_plans, run_all, run_job, selected
 
 _CASES = {"sample": ("spark", "sample_dir"), "awkward": ("spread_out", "awkward_dir"), "empty": ("spark", "empty_dir")}
 
 
+class Outcome(NamedTuple):
+    data_dir: str
+    results: dict
+    plans: dict
+
+
 @pytest.fixture(scope="module", params=_CASES)
 def outcome(request):
     session, data_dir = map(request.getfixturevalue, _CASES[request.param])
-    return data_dir, run_all(lambda name: JOBS[name](session, data_dir).toArrow(), selected(request))
+    with recorded_plans(session) as plans:
+        return Outcome(data_dir, run_all(partial(run_job, session, data_dir), selected(request)), plans)
 
 
 @pytest.mark.parametrize("name", SQL)
 def test_job_equals_its_sql(outcome, name):
-    data_dir, results = outcome
-    assert_same_table(results[name].result(), run_sql(SQL[name], data_dir))
+    assert_same_table(outcome.results[name].result(), run_sql(SQL[name], outcome.data_dir))
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_no_cross_join_python_row_or_single_task_window(outcome, name):
+    plans = "\n".join(outcome.plans[name])
+    assert plans and not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plans)
+    gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", plans)
+    assert all(re.search(r"Aggregate\(keys?=\[\]", source) for source in gathered)
+
+
+@pytest.mark.parametrize(
+    ("job", "columns"),
+    [
+        ("spend_labels", ["customer_id", "order_date", "total"]),
+        ("spend_stats", ["customer_id", "order_date", "price", "total"]),
+        ("tenure_means", ["customer_id", "order_date", "total"]),
+        ("over_threshold_rate", ["customer_id", "order_date", "total"]),
+        ("cohort_retention", ["customer_id", "order_date"]),
+    ],
+)
+def test_one_scan_prunes_dates_and_columns(spark, sample_dir, capsys, job, columns):
+    JOBS[job](spark, sample_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert [re.findall(r"(\w+):", schema) for schema in re.findall("ReadSchema: (.*)", plan)] == [columns]
+    assert re.search(r"PushedFilters: .*LessThan\(order_date", plan)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_table, by_key, run_sql
-from tests.faults import stop_before_commit
+from tests.faults import stop_at_commit
 from tests.tables import NAN, arrow_table, awkward_tables, frame, line
 from tillcast.plans import streams_sql
 from tillcast.sources.tables import SAVED_SCORES
@@ -46,14 +46,16 @@ def deliver(tmp_path):
     ],
     ids=["spend", "rfm", "alerts", "retention", "blend", "calibration"],
 )
-def test_shuffled_arrival_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, deliver, kind, last_table, sql):
+def test_shuffled_arrival_and_crashes_change_nothing(spark, awkward_dir, tmp_path, deliver, kind, last_table, sql):
     static = [SAVED_SCORES.read(spark, awkward_dir)] if kind is CalibrationStream else []
     rows = awkward_tables()[kind.source.name]
     first, second, third = batched(random.Random(9).sample(rows, len(rows)), len(rows) // 3 + 1)
     job = kind(spark, str(tmp_path), *static)
     deliver(job, first)
-    with stop_before_commit(f"{tmp_path}/{last_table}", "1"), pytest.raises(StreamingQueryException, match="Stopped"):
-        deliver(job, second)
+    for marked, arriving in ((False, second), (True, [])):
+        crash = stop_at_commit(f"{tmp_path}/{last_table}", "1", marked)
+        with crash, pytest.raises(StreamingQueryException, match="Stopped"):
+            deliver(job, arriving)
     assert_same_table(deliver(kind(spark, str(tmp_path), *static), third).toArrow(), run_sql(sql, awkward_dir))
 
 
@@ -62,7 +64,7 @@ def test_lines_after_the_grace_period_are_set_aside(spark, tmp_path, deliver):
     late = line(1, "b", "2011-03-02", 50, loaded="2011-04-08")
     months = deliver(MonthlySpendStream(spark, str(tmp_path)), [on_time, late])
     assert months.collect() == [(1, "2011-03", 300, 1, 50, 1, False)]
-    assert spark.read.parquet(str(tmp_path / "late_lines")).drop("batch").collect() == [late]
+    assert spark.read.parquet(str(tmp_path / "late_lines")).collect() == [late]
 
 
 def test_an_alert_is_raised_moved_and_withdrawn(spark, tmp_path, deliver):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, by_key, run_sql
-from tests.faults import Stopped, stop_before_commit
+from tests.faults import Stopped, stop_at_commit
 from tillcast.operators.upserts import CurrentScoreTable, monthly_batches
 from tillcast.plans import loads, loads_sql
 from tillcast.session import small_table
@@ -38,7 +38,7 @@ def test_a_batch_name_cannot_leave_the_table_folder(spark, tmp_path):
 
 
 def test_a_load_stopped_within_a_batch_resumes_without_double_counting(spark, awkward_dir, tmp_path):
-    with stop_before_commit(str(tmp_path), "2011-12"), pytest.raises(Stopped):
+    with stop_at_commit(str(tmp_path), "2011-12"), pytest.raises(Stopped):
         loads.monthly_spend_upsert(spark, awkward_dir, output_dir=str(tmp_path))
     resumed = loads.monthly_spend_upsert(spark, awkward_dir, output_dir=str(tmp_path))
     assert_matches_sql(resumed, loads_sql.MONTHLY_SPEND_UPSERT, awkward_dir)

@@ -12,7 +12,7 @@ from tillcast.defaults import MONTH_AHEAD, NETWORK, SPEND_THRESHOLD, TARGET_MONT
 from tillcast.functions.amounts import Amount, fill_zero
 from tillcast.functions.months import month_range, shift_month
 from tillcast.models import baselines
-from tillcast.models.ensemble import CrossValidation
+from tillcast.models.ensemble import CrossValidation, Ensemble
 from tillcast.models.network import cross_validate_network
 from tillcast.models.saved import SavedTrees
 from tillcast.models.search import search_subsets
@@ -130,6 +130,11 @@ def tree_feature_importance(
     return feature_importance(spark, _fit_all_features(features, trees).ensemble).drop("variant_no")
 
 
+def _with_preprocessing(ensemble: Ensemble, filled: FeatureSet) -> SavedTrees:
+    # Filling gaps with a column's median leaves that median as it was, so the filled rows still give it.
+    return SavedTrees(ensemble, filled.vocabulary, training_medians(filled.train, ensemble.features))
+
+
 def tree_stopping_curve(
     spark: SparkSession,
     data_dir: str,
@@ -137,11 +142,13 @@ def tree_stopping_curve(
     target_month: str = TARGET_MONTH,
     threshold: Amount = SPEND_THRESHOLD,
     trees: TreeSettings = TreeSettings(),
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The year-over-year trees' held-out AUC after every added tree, showing how many each fold needs."""
+    """The year-over-year trees' held-out AUC after every added tree. Each fold's best model is saved in ``model``."""
     features = features_year_over_year(ORDER_LINES.read(spark, data_dir), target_month, threshold)
-    curves = _fit_all_features(features, trees).learning_curves()
-    return curves.select("fold_no", (F.col("step_no") + 1).alias("round_no"), "valid_auc", "is_best")
+    fitted = _fit_all_features(features, trees)
+    _with_preprocessing(fitted.ensemble, features).save(f"{job_folder(spark, 'stopping-curve', output_dir)}/model")
+    return fitted.learning_curves().select("fold_no", (F.col("step_no") + 1).alias("round_no"), "valid_auc", "is_best")
 
 
 def network_out_of_fold_scores(
@@ -272,8 +279,7 @@ def train_saved_trees(
     features, subsets = year_over_year_input(ORDER_LINES.read(spark, data_dir), target_month, threshold)
     ensemble = cross_validate_trees(features.train, {subset_no: subsets[subset_no]}, trees).ensemble
     scores = settle(ensemble.score(features.score))
-    # Filling gaps with a column's median leaves that median as it was, so the filled rows still give it.
-    SavedTrees(ensemble, features.vocabulary, training_medians(features.train, ensemble.features)).save(model_dir)
+    _with_preprocessing(ensemble, features).save(model_dir)
     return scores
 
 

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Lines arrive up to months late and all of them count, so no job drops rows behind a watermark. For the same reason no
-key ever expires. Running figures therefore live in the stored tables rather than in executor state: each micro-batch
-is aggregated, merged with the stored rows of the keys it touches, and upserted under its batch id.
+Lines arrive up to months late and all of them count, so no job drops rows behind a watermark and no key expires. Plain
+running aggregates are streaming aggregations, with their state in RocksDB. Jobs that must revisit a customer's other
+rows or former values aggregate each micro-batch and merge it with a stored table instead.
 """

@@ -2,18 +2,42 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillcast import workspace
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.tables import ORDER_LINES, Table
 
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = threading.Lock()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Unless the session says otherwise, streams started inside keep their state in one RocksDB store per core."""
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+    }
+    with _starting:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
 
 class StreamJob(ABC):
     """A stream with its checkpoint and tables under ``folder``. Started again on that folder, it resumes.
@@ -29,6 +53,14 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        """The stream whose new or updated rows reach :meth:`absorb`; by default the source's own."""
+        return stream
+
+    def side_outputs(self, stream: DataFrame) -> dict[str, DataFrame]:
+        """Streams to append to Parquet folders of the given names."""
+        return {}
+
     @abstractmethod
     def absorb(self, rows: DataFrame, batch: str) -> None:
         """Bring the stored tables up to date with one micro-batch. It may be cut short and repeated."""
@@ -37,19 +69,31 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's current answer."""
 
-    def start(self, inbox: str, files_per_batch: int | None = None, **trigger: str | bool) -> StreamingQuery:
+    def start(self, inbox: str, files_per_batch: int | None = None, **trigger: str | bool) -> list[StreamingQuery]:
         """Follow the Parquet files that arrive in ``inbox``, under any trigger that ``writeStream`` accepts."""
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        writer = (
-            self.source.read_stream(self.spark, inbox, **options)
-            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(lambda rows, batch_id: self.absorb(rows, str(batch_id)))
-        )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        stream = self.source.read_stream(self.spark, inbox, **options)
+        updates = self.aggregate(stream).writeStream.outputMode("update")
+        writers = {"tables": updates.foreachBatch(lambda rows, batch_id: self.absorb(rows, str(batch_id)))}
+        for name, rows in self.side_outputs(stream).items():
+            writers[name] = rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
+
+        def run(name: str, writer: DataStreamWriter) -> StreamingQuery:
+            writer = writer.trigger(**trigger) if trigger else writer
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
+
+        with _state_defaults(self.spark):
+            return [run(name, writer) for name, writer in writers.items()]
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Work off what is in ``inbox`` now, then stop."""
-        self.start(inbox, files_per_batch, availableNow=True).awaitTermination()
+        queries = self.start(inbox, files_per_batch, availableNow=True)
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
 
     def backfill(self, rows: DataFrame, deliveries: int = 3) -> DataFrame:
         """Stream a stored table through a new job in arrival order, and return the result.
@@ -71,3 +115,14 @@ class StreamJob(ABC):
 
     def _table(self, name: str, schema: str, *keys: str, month: str | None = None) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, month)
+
+
+def store_updates(table: KeyedTable, batch: str, updates: DataFrame) -> None:
+    """Upsert a streaming aggregation's updated rows.
+
+    A repeated batch that the table already has must still be computed in full, or Spark would not store its state.
+    """
+    if batch in table.applied_batches():
+        updates.write.format("noop").mode("append").save()
+    else:
+        table.upsert(batch, updates)

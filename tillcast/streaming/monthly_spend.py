@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.defaults import SPEND_THRESHOLD
 from tillcast.functions.amounts import Amount, exceeds, net_sum
 from tillcast.functions.months import day_of_next_month, month_key, month_of
 from tillcast.operators.history import attributable_lines
-from tillcast.sources.outputs import write_table
-from tillcast.streaming.job import StreamJob
+from tillcast.streaming.job import StreamJob, store_updates
 
 GRACE_DAYS = 7
 
@@ -28,24 +27,32 @@ class MonthlySpendStream(StreamJob):
         self._threshold, self._grace_days = threshold, grace_days
         schema = (
             "customer_id bigint, year_month string, spend decimal(28,2), line_count bigint, "
-            "late_spend decimal(28,2), late_lines bigint"
+            "late_spend decimal(28,2), late_lines bigint, over_threshold boolean"
         )
         self._months = self._table("months", schema, "customer_id", "year_month", month="year_month")
 
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        is_late = self._is_late()
+        return (
+            attributable_lines(stream)
+            .groupBy("customer_id", month_of("order_date").alias("month"))
+            .agg(
+                net_sum("total", ~is_late).alias("spend"),
+                F.count_if(~is_late).alias("line_count"),
+                net_sum("total", is_late).alias("late_spend"),
+                F.count_if(is_late).alias("late_lines"),
+            )
+            .withColumns({"year_month": month_key("month"), "over_threshold": exceeds("spend", self._threshold)})
+        )
+
+    def side_outputs(self, stream: DataFrame) -> dict[str, DataFrame]:
+        return {"late_lines": attributable_lines(stream).where(self._is_late())}
+
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        lines = attributable_lines(rows)
-        is_late = F.col("loaded_at") >= day_of_next_month("order_date", self._grace_days + 1)
-        write_table(lines.where(is_late), f"{self.folder}/late_lines/batch={batch}")
-        figures = {
-            "spend": net_sum("total", ~is_late),
-            "line_count": F.count_if(~is_late),
-            "late_spend": net_sum("total", is_late),
-            "late_lines": F.count_if(is_late),
-        }
-        monthly = lines.groupBy("customer_id", month_of("order_date").alias("month"))
-        increments = monthly.agg(*[figure.alias(name) for name, figure in figures.items()])
-        sums = [F.sum(name).alias(name) for name in figures]
-        self._months.merge(batch, increments.withColumn("year_month", month_key("month")), sums)
+        store_updates(self._months, batch, rows)
 
     def result(self) -> DataFrame:
-        return self._months.read().withColumn("over_threshold", exceeds("spend", self._threshold))
+        return self._months.read()
+
+    def _is_late(self) -> Column:
+        return F.col("loaded_at") >= day_of_next_month("order_date", self._grace_days + 1)

@@ -11,7 +11,7 @@ from tillcast.functions.months import month_key
 from tillcast.operators.scores import SCORE_FILE, is_usable, latest_scores, power_blend
 from tillcast.operators.spend import monthly_spend
 from tillcast.sources.tables import SAVED_SCORES
-from tillcast.streaming.job import StreamJob
+from tillcast.streaming.job import StreamJob, store_updates
 
 BANDS = 10
 
@@ -27,24 +27,26 @@ class ScoreBlendStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        parts = ", ".join(f"{model} struct<saved_at: timestamp_ntz, probability: double>" for model in MODELS)
-        self._parts = self._table("parts", f"customer_id bigint, target_month string, {parts}", *_PREDICTED)
         blends = "customer_id bigint, target_month string, model_count int, score double, updated_at timestamp_ntz"
         self._blends = self._table("blends", blends, *_PREDICTED)
 
-    def absorb(self, rows: DataFrame, batch: str) -> None:
+    def aggregate(self, stream: DataFrame) -> DataFrame:
         name, saved = F.col("model_name"), F.struct("saved_at", "probability")
-        usable = rows.where(is_usable() & name.isin(*MODELS)).groupBy(*_PREDICTED)
-        newest = usable.agg(*[F.max(F.when(name == model, saved)).alias(model) for model in MODELS])
-        self._parts.merge(batch, newest, [F.max(model).alias(model) for model in MODELS])
-
-        aligned = {f"p_{model}": fill_zero(f"{model}.probability") for model in MODELS}
         blend = {
             "model_count": add_up(F.col(model).isNotNull().cast("int") for model in MODELS),
             "score": power_blend(),
             "updated_at": F.greatest(*[f"{model}.saved_at" for model in MODELS]),
         }
-        self._blends.upsert(batch, self._parts.changes(batch).withColumns(aligned).withColumns(blend))
+        return (
+            stream.where(is_usable() & name.isin(*MODELS))
+            .groupBy(*_PREDICTED)
+            .agg(*[F.max(F.when(name == model, saved)).alias(model) for model in MODELS])
+            .withColumns({f"p_{model}": fill_zero(f"{model}.probability") for model in MODELS})
+            .withColumns(blend)
+        )
+
+    def absorb(self, rows: DataFrame, batch: str) -> None:
+        store_updates(self._blends, batch, rows)
 
     def result(self) -> DataFrame:
         return self._blends.read()
