@@ -29,6 +29,8 @@ def test_a_job_runs_and_saves_its_result(spark, tmp_path):
     cli.main(["seasonal_spend", data_dir, "--months", "2011-01", "2011-02", "--save", str(tmp_path / "result")])
     saved = pd.read_parquet(tmp_path / "result").set_index("customer_id")
     assert saved.loc[4].to_dict() == {"spend_2011_01": 500, "spend_2011_02": -600}
+    with pytest.raises(SystemExit, match="exists already"):
+        cli.main(["seasonal_spend", data_dir, "--save", data_dir])
 
 
 def test_jobs_write_under_the_shared_folder_of_the_session():

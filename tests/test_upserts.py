@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, by_key, run_sql
 from tests.faults import Stopped, stop_at_commit
-from tillcast.operators.upserts import CurrentScoreTable, monthly_batches
 from tillcast.plans import loads, loads_sql
 from tillcast.session import small_table
 from tillcast.sources import keyed_table
 from tillcast.sources.tables import SAVED_SCORES
+from tillcast.sources.upserts import CurrentScoreTable, monthly_batches
 
 SCHEMA = "key int, amount bigint"
 

@@ -15,6 +15,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
+from tillcast import workspace
 from tillcast.functions.amounts import Amount
 from tillcast.plans import (
     cohorts,
@@ -30,7 +31,6 @@ from tillcast.plans import (
     trends,
 )
 from tillcast.session import build_session
-from tillcast.sources.outputs import write_table
 
 Job = Callable[..., DataFrame]
 
@@ -72,7 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in available_jobs().items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.add_argument("data_dir", help="the folder of input tables")
-        command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of showing its top")
+        command.add_argument("--save", metavar="FOLDER", help="a new folder for the whole result, as Parquet")
         command.add_argument("--master", help="Spark master; by default the cluster's own setting")
         hints = typing.get_type_hints(job)
         for option in _options(job):
@@ -103,8 +103,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = job_arguments(job, parsed)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillcast").setLevel(logging.INFO)
-    result = job(build_session(parsed.master), parsed.data_dir, **arguments)
+    spark = build_session(parsed.master)
+    if parsed.save and workspace.exists(spark, parsed.save):
+        raise SystemExit(f"{parsed.save} exists already")
+    result = job(spark, parsed.data_dir, **arguments)
     if parsed.save:
-        write_table(result, parsed.save)
+        result.write.parquet(parsed.save)
     else:
         result.show(truncate=False)

@@ -34,6 +34,7 @@ class TreeSettings:
 
     def __post_init__(self) -> None:
         _require(min(self.max_rounds, self.patience, self.depth, self.shard_rows) >= 1, "Counts must be at least 1")
+        _require(self.seed >= 0, "The seed must not be negative")
         _require(0 < self.row_share <= 1 and 0 < self.feature_share <= 1, "Sampling shares must lie in (0, 1]")
         _require(min(self.learning_rate, self.min_leaf_weight, self.l2) > 0, "Rates and weights must be positive")
         _require(3 <= self.bins <= 63, "A split is a 64-bit set of bins, so bins must lie between 3 and 63")
@@ -61,3 +62,4 @@ class NetworkSettings:
         counts = (self.max_epochs, self.patience, self.batch_size, self.shard_rows, *self.hidden_layers)
         _require(min(counts) >= 1, "Counts must be at least 1")
         _require(0 < len(self.seeds) == len(set(self.seeds)), "Give at least one seed, and none twice")
+        _require(min(self.seeds) >= 0, "Seeds must not be negative")

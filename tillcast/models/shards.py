@@ -9,7 +9,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Broadcast, StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,12 +113,12 @@ class ShardedRows:
         count, members = self._count, list(orders)
         lanes = min(len(members), math.ceil(self._context.defaultParallelism / count))
         dealt = [{member: orders[member] for member in members[lane::lanes]} for lane in range(lanes)]
-        shipped = [self._context.broadcast(lane) for lane in dealt] if bulky else dealt
+        shipped = [self._context.broadcast(lane) if bulky else pickle.dumps(lane) for lane in dealt]
 
         def work(task: int, shards: Iterable[Shard]) -> Iterator[tuple[Member, tuple]]:
             lane = shipped[task // count]
             for shard in shards:
-                for member, order in (lane.value if isinstance(lane, Broadcast) else lane).items():
+                for member, order in (lane.value if bulky else pickle.loads(lane)).items():
                     yield member, step(shard, member, order)
 
         if lanes not in self._lanes:

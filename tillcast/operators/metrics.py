@@ -13,6 +13,7 @@ from tillcast.functions.amounts import fill_zero, ratio, whole_quotient
 from tillcast.operators.lookups import fan_out, with_group_values
 from tillcast.operators.ranking import ordinal_rank, running_totals
 from tillcast.operators.scores import BLEND_DECIMALS, power_blend
+from tillcast.session import small_table
 
 
 def _score_levels(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -184,11 +185,11 @@ def blend_search(
     """The AUC of every blend of labelled ``p_<model>`` columns that the weights and powers allow, in one pass."""
     settings = ["power", *[f"w_{model}" for model in models]]
     grid = [(power, *mix) for power in powers for mix in product(weights, repeat=len(models)) if any(mix)]
-    choices = ", ".join(f"struct({', '.join(f'{float(value)!r}D' for value in choice)})" for choice in grid)
-    candidates = aligned.select("*", F.expr(f"inline(array({choices}))").alias(*settings))
-    blend = power_blend({model: F.col(f"w_{model}") for model in models}, F.col("power"))
-    areas = roc_auc(candidates.withColumn("probability", F.round(blend, BLEND_DECIMALS)), settings)
+    schema = ", ".join(["choice int", *[f"{name} double" for name in settings]])
+    choices = small_table(aligned.sparkSession, [(number, *choice) for number, choice in enumerate(grid)], schema)
 
-    every_choice = aligned.sparkSession.range(1).select(F.expr(f"inline(array({choices}))").alias(*settings))
+    numbered = aligned.withColumn("choice", F.explode(F.sequence(F.lit(0), F.lit(len(grid) - 1))))
+    blend = power_blend({model: F.col(f"w_{model}") for model in models}, F.col("power"))
+    blended = numbered.join(F.broadcast(choices), "choice").withColumn("probability", F.round(blend, BLEND_DECIMALS))
     customers = fill_zero("row_count").alias("customers")
-    return every_choice.join(areas, settings, "left").select(*settings, customers, "auc")
+    return choices.join(roc_auc(blended, ["choice"]), "choice", "left").select(*settings, customers, "auc")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillcast.defaults import SPEND_THRESHOLD, TRAILING_MONTHS
@@ -52,7 +52,7 @@ def _at_cutoffs(monthly: DataFrame, first: str, last: str) -> DataFrame:
     return carried.withColumn("target_spend", fill_zero(F.when(in_target, F.col("next_spend"))))
 
 
-def _year_month():
+def _year_month() -> Column:
     return month_key(month_at("cutoff_no")).alias("year_month")
 
 

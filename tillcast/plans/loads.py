@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillcast.defaults import LAST_SCORED_MONTH
 from tillcast.functions.months import month_start
-from tillcast.operators.upserts import CurrentScoreTable, MonthlySpendTable, monthly_batches
 from tillcast.sources.archive import OrderArchive
 from tillcast.sources.exports import ingest_lines
 from tillcast.sources.tables import ORDER_CSV_LINES, ORDER_LINES, SAVED_SCORES
+from tillcast.sources.upserts import CurrentScoreTable, MonthlySpendTable, monthly_batches
 from tillcast.workspace import job_folder
 
 
