@@ -128,14 +128,16 @@ def test_the_curve_holds_the_auc_of_every_prefix_of_trees(boosted):
         assert boosted.curves[member].points[count - 1].valid_auc == pytest.approx(expected)
 
 
-def test_leaves_are_newton_steps_from_all_earlier_trees(train):
-    settings, member = replace(TREES, row_share=1.0, max_rounds=20, patience=20), Member(1, 1)
+@pytest.mark.parametrize("per_pass", [1, 4])
+def test_leaves_are_newton_steps_from_the_trees_of_earlier_passes(train, per_pass):
+    settings, member = replace(TREES, row_share=1.0, max_rounds=20, patience=20, trees_per_pass=per_pass), Member(1, 1)
     fitted = cross_validate_trees(train, {1: FEATURES}, settings)
     model, rows = fitted.ensemble.models[member], ~held_out_rows(fitted, member)
     bins = fitted.ensemble.encode(MATRIX[rows])
     assert len(model.trees) > settings.depth
     for count, tree in enumerate(model.trees):
-        p, leaf = probability(BoostedTrees(model.prior, model.trees[:count]).log_odds(bins)), tree.descend(bins, 3)
+        earlier = BoostedTrees(model.prior, model.trees[: count - count % per_pass])
+        p, leaf = probability(earlier.log_odds(bins)), tree.descend(bins, 3)
         steps = np.bincount(leaf, LABELS[rows] - p, 8) / (np.bincount(leaf, p * (1 - p), 8) + settings.l2)
         assert tree.leaves / TICKS == pytest.approx(settings.learning_rate * steps, abs=1 / TICKS)
 

@@ -17,6 +17,7 @@ class TreeSettings:
     """Boosted trees. Each tree is grown on ``row_share`` of the rows and ``feature_share`` of the features.
 
     ``min_leaf_weight`` is the least sum of p * (1 - p) in a leaf, and ``shard_rows`` the rows one task holds.
+    ``trees_per_pass`` trees share one Spark pass and its gradients; held-out AUC is still taken after every tree.
     """
 
     folds: int = FOLDS
@@ -30,10 +31,13 @@ class TreeSettings:
     bins: int = 32
     min_leaf_weight: float = 1.0
     l2: float = 1.0
+    trees_per_pass: int = 4
     shard_rows: int = 200_000
 
     def __post_init__(self) -> None:
-        _require(min(self.max_rounds, self.patience, self.depth, self.shard_rows) >= 1, "Counts must be at least 1")
+        counts = (self.max_rounds, self.patience, self.depth, self.trees_per_pass, self.shard_rows)
+        _require(min(counts) >= 1, "Counts must be at least 1")
+        _require(self.trees_per_pass * self.learning_rate <= 1, "One pass's trees would overshoot at this rate")
         _require(self.seed >= 0, "The seed must not be negative")
         _require(0 < self.row_share <= 1 and 0 < self.feature_share <= 1, "Sampling shares must lie in (0, 1]")
         _require(min(self.learning_rate, self.min_leaf_weight, self.l2) > 0, "Rates and weights must be positive")
