@@ -22,14 +22,13 @@ from tillcast import workspace
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Settings for sessions that the library starts itself. The jobs consist of many short queries and Python tasks, so it
-# pays to keep their generated code, to skip call-site capture and to reach Python workers without TCP.
+# Settings for sessions that the library starts itself. Spark cleans up checkpoints that are no longer in use. The jobs
+# consist of many short queries, so it pays to keep their generated code and to skip call-site capture.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 _shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
