@@ -1,6 +1,7 @@
 """Cross-validated trees and networks on rows with a planted signal."""
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -162,6 +163,17 @@ def test_networks_learn_from_many_shards(train):
     assert sharded.mean_auc(42) > 0.78
 
 
+def test_a_converged_network_runs_out_its_epochs_without_further_passes(train):
+    separable = train.withColumn("signal", (F.col("label") * 200 - 100).cast("double"))
+    settings = replace(NETWORK, seeds=(42,), max_epochs=1000, rate_decay=0.5)
+    run_pass = shards.ShardedRows.sum_over_shards
+    with mock.patch.object(shards.ShardedRows, "sum_over_shards", autospec=True, side_effect=run_pass) as passes:
+        fitted = cross_validate_network(separable, ["signal"], settings)
+    assert passes.call_count < 20
+    assert [(len(curve.points), curve.best) for curve in fitted.curves.values()] == [(1000, 999)] * 3
+    assert fitted.mean_auc(42) == 1
+
+
 def test_one_categorical_split_separates_scattered_codes(train):
     odd_codes = train.withColumn("label", (F.col("code") % 2).cast("int"))
     stump = replace(TREES, depth=1, max_rounds=1)

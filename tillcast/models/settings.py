@@ -49,6 +49,7 @@ class NetworkSettings:
     """A feed-forward network, cross-validated once per seed.
 
     An epoch must gain ``min_gain`` in held-out AUC to count as the best, and ``shard_rows`` is the rows one task holds.
+    The learning rate shrinks by the factor ``rate_decay`` with each epoch; once no weight moves, a network is final.
     """
 
     folds: int = FOLDS
@@ -59,6 +60,7 @@ class NetworkSettings:
     min_gain: float = 0.0
     batch_size: int = 512
     learning_rate: float = 1e-3
+    rate_decay: float = 0.95
     weight_decay: float = 0.04
     shard_rows: int = 50_000
 
