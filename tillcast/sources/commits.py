@@ -1,0 +1,64 @@
+"""A log of named batches, each of which takes effect exactly once.
+
+An entry is a small file that appears whole or not at all. Entries are numbered without gaps, so the latest is found by
+bisection and a batch by its name: nothing is listed, however long the log grows. A log has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+from bisect import bisect_left
+
+from pyspark.sql import SparkSession
+
+from tillcast import workspace
+
+_BATCH_NAME = re.compile(r"[A-Za-z0-9-]+")
+
+
+class CommitLog:
+    """The log under ``folder``. An entry holds its ``batch`` and whatever facts the writer added."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._known = 0
+
+    def length(self) -> int:
+        """The number of entries."""
+        reach = 1
+        while not self._is_free(self._known + reach - 1):
+            self._known, reach = self._known + reach, reach * 2
+        self._known += bisect_left(range(self._known, self._known + reach - 1), True, key=self._is_free)
+        return self._known
+
+    def entry(self, number: int) -> dict:
+        """The entry of that number, counted from 0."""
+        return json.loads(workspace.read_file(self._spark, self._entry_path(number)))
+
+    def number_of(self, batch: str) -> int | None:
+        """The number of the batch's entry; None if it has not been committed."""
+        if not workspace.exists(self._spark, self._claim_path(batch)):
+            return None
+        # A claim is written before its entry, so that of a stopped batch may be cut short or point to another's entry.
+        claim = workspace.read_file(self._spark, self._claim_path(batch))
+        holds = claim.isdigit() and not self._is_free(int(claim)) and self.entry(int(claim))["batch"] == batch
+        return int(claim) if holds else None
+
+    def append(self, number: int, batch: str, **facts: object) -> None:
+        """Commit a batch that was prepared when the log had ``number`` entries. It fails if the log has grown since."""
+        if not self._is_free(number):
+            raise FileExistsError(f"Another writer has committed to {self._folder}")
+        workspace.write_file(self._spark, self._claim_path(batch), str(number).encode())
+        workspace.publish_file(self._spark, self._entry_path(number), json.dumps({"batch": batch, **facts}).encode())
+
+    def _is_free(self, number: int) -> bool:
+        return not workspace.exists(self._spark, self._entry_path(number))
+
+    def _entry_path(self, number: int) -> str:
+        return f"{self._folder}/log/{number:010d}.json"
+
+    def _claim_path(self, batch: str) -> str:
+        if not _BATCH_NAME.fullmatch(batch):
+            raise ValueError(f"A batch name may hold letters, digits and hyphens only, got {batch!r}")
+        return f"{self._folder}/batches/{batch}"

@@ -84,6 +84,27 @@ def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.close()
 
 
+def draft_of(path: str) -> str:
+    """A new name beside ``path`` under which to prepare it. Spark's readers skip names that start with an underscore."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/_draft-{name}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must be free. Readers see all of it or nothing."""
+    (files, source), (_, target) = _locate(spark, draft), _locate(spark, path)
+    files.mkdirs(target.getParent())
+    if files.exists(target) or not files.rename(source, target):
+        raise FileExistsError(f"Could not publish {draft} as {path}")
+
+
+def publish_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new small file so that it appears whole or not at all."""
+    draft = draft_of(path)
+    write_file(spark, draft, content)
+    publish(spark, draft, path)
+
+
 def read_file(spark: SparkSession, path: str) -> bytes:
     """Read one small file written by :func:`write_file`."""
     files, located = _locate(spark, path)
