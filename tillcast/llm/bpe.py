@@ -145,7 +145,7 @@ class Codec:
         known = pa.array(flat, mask=(flat < 0) | (flat >= len(spellings)))
         data, offsets = arrays.raw_bytes(spellings.take(known))
         lengths = ids.value_lengths().fill_null(0).to_numpy()
-        return pa.array(tokens.as_strings(arrays.binary_array(data, offsets[arrays.offsets_of(lengths)])), pa.string())
+        return pa.array(arrays.as_strings(arrays.binary_array(data, offsets[arrays.offsets_of(lengths)])), pa.string())
 
     def _split(self, chunk: str) -> list[str]:
         words = []
@@ -154,7 +154,7 @@ class Codec:
         return words
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
-        split = pa.array([self._split(chunk) for chunk in tokens.as_strings(chunks)], pa.list_(pa.large_string()))
+        split = pa.array([self._split(chunk) for chunk in arrays.as_strings(chunks)], pa.list_(pa.large_string()))
         words = split.flatten().dictionary_encode()
         return arrays.joined_lists(self._encode_words(words.dictionary).take(words.indices), split.offsets.to_numpy())
 

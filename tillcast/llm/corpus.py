@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +42,3 @@ def spare_name(rows: DataFrame, wish: str) -> str:
     while name in taken:
         name = f"_{name}"
     return name
-
-
-def group_key(columns: Sequence[str]) -> Column:
-    """The columns as one join key in which nulls match each other."""
-    return F.struct(*columns)

@@ -10,17 +10,21 @@ from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast import workspace
-from tillcast.llm import arrays, bpe, packing, token_store
-from tillcast.llm.corpus import read_documents
+from tillcast.llm import arrays, bpe, language_model, near_duplicates, packing, pii, quality, token_store, toxicity
+from tillcast.llm.buckets import as_hex
+from tillcast.llm.corpus import in_fold, read_documents, read_labels
 from tillcast.llm.tokens import tokenizer_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+# The folds that the toxicity classifier and the language model never learn from, so that they can be assessed there.
+TOXICITY_TEST_FOLD, LANGUAGE_TEST_FOLD = 0, 1
+
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer: str | None = None) -> DataFrame:
     """Each document's number of tokens, with the SHA-256 of its ids and of the text that they decode to."""
@@ -33,6 +37,35 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer: str | None
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of the documents outside the test fold."""
+    return language_model.score_corpus(read_documents(spark, data_dir), in_fold(LANGUAGE_TEST_FOLD)).scores
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main counts, whether it is kept, and the signals in which it stands out from its group."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return quality.judge(read_documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "outliers")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the smallest id in its group of near copies."""
+    groups = near_duplicates.group_copies(read_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", as_hex(F.col("fingerprint")))
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """The classifier learned from those of the documents that the folder's ``labels`` mark, outside the test fold."""
+    return toxicity.train(docs, read_labels(docs.sparkSession, data_dir).where(~in_fold(TOXICITY_TEST_FOLD)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from learning."""
+    docs = read_documents(spark, data_dir)
+    scored = toxicity_model(docs, data_dir).score(docs)
+    return scored.select("doc_id", in_fold(TOXICITY_TEST_FOLD).alias("held_out"), "score", "predicted")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 tokens, with the CRC-32 of its ids."""
     pieces = packing.cut_pieces(read_documents(spark, data_dir), tokenizer or tokenizer_path(BYTE_TOKENIZER))
@@ -53,3 +86,21 @@ def stored_tokens(
     folder, tokenizer = workspace.job_folder(spark, "tokens", output_dir), tokenizer or tokenizer_path(WORD_TOKENIZER)
     store = token_store.write_tokens(read_documents(spark, data_dir), tokenizer, folder, end_id)
     return store.documents().mapInArrow(_with_checksums, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's entities counted by kind, the SHA-256 of their list, and the list of all spans to sanitise."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*names))
+
+    names = [kind.name for kind in pii.KINDS]
+    return pii.find_spans(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *[F.size(of_kinds(name)).cast("bigint").alias(f"n_{name}") for name in names],
+        F.sha2(listed(of_kinds(*names)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

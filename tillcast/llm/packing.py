@@ -119,9 +119,9 @@ def _sweep(placed: DataFrame, heights: list[tuple], fresh: DataFrame, largest: i
 
 
 def _assign_sequences(waiting: DataFrame, capacity: int) -> DataFrame:
-    """``id, sequence_id`` for pieces given as ``id, size, is_piece, tie``."""
+    """Add ``sequence_id`` to pieces given as ``id, size, is_piece, tie``."""
     spark, opened = waiting.sparkSession, 0
-    assigned = [spark.range(0).withColumn("sequence_id", F.col("id"))]
+    assigned = [waiting.withColumn("sequence_id", F.col("id")).where(F.lit(False))]
     while True:
         placed, runs = _range_sorted(waiting)
         if not runs:
@@ -135,7 +135,7 @@ def _assign_sequences(waiting: DataFrame, capacity: int) -> DataFrame:
 
         swept = settle(_sweep(placed, heights, fresh, largest))
         is_matched = F.col("sequence_id").isNotNull()
-        assigned.append(swept.where(F.col("is_piece") & is_matched).select("id", "sequence_id"))
+        assigned.append(swept.where(F.col("is_piece") & is_matched))
         rows_at = {run.first: run.rows for run in runs}
         if all(height >= rows_at[first] for _, _, is_piece, first, height, _ in heights if is_piece):
             break
@@ -159,10 +159,10 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     waiting = pieces.where(F.col("length") > 0).select(
         F.col(number).alias("id"), size.alias("size"), F.lit(True).alias("is_piece"), tie.alias("tie")
     )
-    packed = pieces.join(_assign_sequences(waiting, capacity).withColumnRenamed("id", number), number, "left")
-    in_sequence = Window.partitionBy(F.coalesce("sequence_id", -1 - F.col(number))).orderBy(F.desc("length"), tie, number)
-    offset = F.sum("length").over(in_sequence.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length")
-    return packed.withColumn("offset", F.when(F.col("sequence_id").isNotNull(), offset)).drop(number)
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "tie", "id")
+    offset = F.sum("size").over(in_sequence.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
+    places = _assign_sequences(waiting, capacity).select(F.col("id").alias(number), "sequence_id", offset.alias("offset"))
+    return pieces.join(places, number, "left").drop(number)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

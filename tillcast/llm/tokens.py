@@ -74,11 +74,6 @@ def cut_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return arrays.binary_array(data, starts), starts.searchsorted(offsets)
 
 
-def as_strings(texts: pa.Array) -> list[str]:
-    """Python strings, with U+FFFD for bytes that are not UTF-8."""
-    return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
-
-
 class ChunkEncoder:
     """Encodes texts chunk by chunk, passing only the chunks that it does not remember to ``encode_new``."""
 
@@ -135,7 +130,7 @@ def _respects_chunks(spec: dict) -> bool:
 
 
 def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    strings, ids = as_strings(texts), []
+    strings, ids = arrays.as_strings(texts), []
     for start in range(0, len(strings), _CHUNKS_PER_CALL):
         encoded = tokenizer.encode_batch_fast(strings[start : start + _CHUNKS_PER_CALL], add_special_tokens=False)
         ids.append(pa.array([encoding.ids for encoding in encoded], pa.list_(pa.int32())))
