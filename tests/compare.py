@@ -58,6 +58,12 @@ def pairwise_auc(labels, scores):
     return sum((p > n) + (p == n) / 2 for p in positives for n in negatives) / (len(positives) * len(negatives))
 
 
+def rank_auc(labels, scores):
+    """The same figure from ranks, for long pandas series with boolean labels."""
+    positives = labels.sum()
+    return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
+
+
 def by_key(rows, key, *values):
     """A DataFrame's ``values`` by ``key``; a single value stands alone and several form a tuple."""
     return {row[key]: row[values[0]] if len(values) == 1 else tuple(row[v] for v in values) for row in rows.collect()}

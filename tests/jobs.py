@@ -36,7 +36,7 @@ def run_all(work, names):
 
 @contextmanager
 def recorded_plans(session):
-    """Collect the physical plan of every DataFrame that is checkpointed or fetched, by the name of its thread's job."""
+    """Collect the plan of every DataFrame that is checkpointed, fetched or written, by the name of its thread's job."""
     plans, kind = defaultdict(list), type(session.range(0))
 
     def recording(action):
@@ -47,7 +47,8 @@ def recorded_plans(session):
 
         return run
 
-    with mock.patch.multiple(kind, **{name: recording(getattr(kind, name)) for name in ("checkpoint", "toArrow")}):
+    actions = {name: recording(getattr(kind, name)) for name in ("checkpoint", "toArrow")}
+    with mock.patch.multiple(kind, write=property(recording(kind.write.fget)), **actions):
         yield plans
 
 

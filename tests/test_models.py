@@ -8,19 +8,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import by_key, pairwise_auc
-from tillcast.models import shards, trees
+from tests.jobs import run_all
+from tillcast.models import baselines, shards, trees
+from tillcast.models.binning import fit_binning
 from tillcast.models.network import BestStates, _backward, _forward, _initial_weights, _layers, cross_validate_network
 from tillcast.models.saved import SavedTrees
 from tillcast.models.search import search_subsets
-from tillcast.models.settings import NetworkSettings, TreeSettings
+from tillcast.models.settings import GbtSettings, MlpSettings, NetworkSettings, TreeSettings
 from tillcast.models.shards import Member
 from tillcast.models.stopping import TICKS, probability
 from tillcast.models.trees import BoostedTrees, cross_validate_trees, feature_importance
+from tillcast.operators.features import FeatureSet
+from tillcast.operators.history import Split
 from tillcast.session import small_table
 
 FEATURES = ("signal", "gappy", "code", "noise", "constant", "absent")
 SUBSETS = {1: FEATURES, 2: ("noise",), 3: FEATURES}
 TREES = TreeSettings(folds=3, max_rounds=25, patience=8, depth=3)
+CODED = replace(TREES, categorical=("code",))
 NETWORK = NetworkSettings(folds=3, seeds=(42, 7), hidden_layers=(16, 8), max_epochs=14, patience=4, learning_rate=0.02)
 
 
@@ -47,7 +52,7 @@ def train(spark):
 
 @pytest.fixture(scope="module")
 def boosted(train):
-    return cross_validate_trees(train, SUBSETS, TREES, categorical=["code"])
+    return cross_validate_trees(train, SUBSETS, CODED)
 
 
 @pytest.fixture(scope="module")
@@ -129,55 +134,109 @@ def test_the_curve_holds_the_auc_of_every_prefix_of_trees(boosted):
         assert boosted.curves[member].points[count - 1].valid_auc == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("per_pass", [1, 4])
-def test_leaves_are_newton_steps_from_the_trees_of_earlier_passes(train, per_pass):
-    settings, member = replace(TREES, row_share=1.0, max_rounds=20, patience=20, trees_per_pass=per_pass), Member(1, 1)
-    fitted = cross_validate_trees(train, {1: FEATURES}, settings)
-    model, rows = fitted.ensemble.models[member], ~held_out_rows(fitted, member)
-    bins = fitted.ensemble.encode(MATRIX[rows])
-    assert len(model.trees) > settings.depth
-    for count, tree in enumerate(model.trees):
-        earlier = BoostedTrees(model.prior, model.trees[: count - count % per_pass])
-        p, leaf = probability(earlier.log_odds(bins)), tree.descend(bins, 3)
-        steps = np.bincount(leaf, LABELS[rows] - p, 8) / (np.bincount(leaf, p * (1 - p), 8) + settings.l2)
-        assert tree.leaves / TICKS == pytest.approx(settings.learning_rate * steps, abs=1 / TICKS)
+def grow_by_trial(bins, gradients, weights, settings, depth):
+    """Each row's leaf value in ticks, from trying every split at every node."""
+
+    def merit(rows):
+        return gradients[rows].sum() ** 2 / (weights[rows].sum() + settings.l2)
+
+    sides = [(own > cut) | (own == 0) & gaps for gaps in (False, True) for own in bins.T for cut in range(settings.bins)]
+    allowed = [side for side in sides if min(weights[side].sum(), weights[~side].sum()) >= settings.min_leaf_weight]
+    best = max(allowed, key=lambda side: merit(~side) + merit(side), default=None)
+    leaves = np.full(len(bins), round(-gradients.sum() / (weights.sum() + settings.l2) * settings.learning_rate * TICKS))
+    if depth and best is not None and merit(~best) + merit(best) > merit(slice(None)):
+        for side in (best, ~best):
+            leaves[side] = grow_by_trial(bins[side], gradients[side], weights[side], settings, depth - 1)
+    return leaves
 
 
-def test_trees_are_the_same_from_many_shards_even_if_their_cache_is_lost(spark, boosted, train, monkeypatch):
-    monkeypatch.setattr(trees, "CARRY_EVERY", 3)
+def test_trees_equal_those_of_a_plain_sequential_booster(train):
+    settings, member = replace(TREES, row_share=1.0, feature_share=1.0, max_rounds=12, patience=12), Member(1, 1)
+    fitted = cross_validate_trees(train, {1: FEATURES}, settings)
+    model, rows = fitted.ensemble.models[member], ~held_out_rows(fitted, member)
+    bins, log_odds = fitted.ensemble.encode(MATRIX[rows]), np.full(rows.sum(), model.prior)
+    assert len(model.trees) > trees.CARRY_EVERY
+    for tree in model.trees:
+        p = probability(log_odds)
+        slopes = np.rint(np.array([p - LABELS[rows], p * (1 - p)]) * trees.GRADIENT_UNIT) / trees.GRADIENT_UNIT
+        expected = grow_by_trial(bins, *slopes, settings, settings.depth)
+        assert np.array_equal(tree.predict(bins), expected)
+        log_odds += expected
+
+
+def test_trees_are_the_same_from_many_shards_even_if_their_cache_is_lost(boosted, train, monkeypatch):
+    monkeypatch.setattr(trees, "GROUP_ROWS", 60)
     monkeypatch.setattr(shards, "CHECKPOINT_EVERY", 2)
     carry = shards.ShardedRows.carry
 
-    def carry_then_lose_cache(self, update):
+    def lose_cache_then_carry(self, update):
+        self._groups.unpersist(blocking=True)
         carry(self, update)
-        self._shards.unpersist(blocking=True)
 
-    monkeypatch.setattr(shards.ShardedRows, "carry", carry_then_lose_cache)
-    sharded = cross_validate_trees(train.repartition(7), SUBSETS, replace(TREES, shard_rows=150), categorical=["code"])
+    monkeypatch.setattr(shards.ShardedRows, "carry", lose_cache_then_carry)
+    sharded = cross_validate_trees(train.repartition(7), SUBSETS, replace(CODED, shard_rows=150))
     assert sharded.curves == boosted.curves
     assert all(np.array_equal(own, predictions(boosted)[member]) for member, own in predictions(sharded).items())
 
 
-def test_networks_learn_from_many_shards(train):
-    sharded = cross_validate_network(train, FEATURES, replace(NETWORK, seeds=(42,), shard_rows=150, max_epochs=8))
-    assert sharded.mean_auc(42) > 0.78
+def test_networks_are_the_same_within_rounding_from_few_shards_and_many(train):
+    settings = replace(NETWORK, seeds=(42,), group_rows=60, batch_size=16, max_epochs=8)
+    few, many = (cross_validate_network(train, FEATURES, replace(settings, shard_rows=rows)) for rows in (900, 60))
+    assert all(own == pytest.approx(predictions(few)[member], abs=1e-3) for member, own in predictions(many).items())
+    assert many.mean_auc(42) > 0.78
 
 
-def test_a_converged_network_runs_out_its_epochs_without_further_passes(train):
+def test_every_logged_epoch_is_a_pass_that_moves_the_weights(train):
     separable = train.withColumn("signal", (F.col("label") * 200 - 100).cast("double"))
-    settings = replace(NETWORK, seeds=(42,), max_epochs=1000, rate_decay=0.5)
-    run_pass = shards.ShardedRows.sum_over_shards
-    with mock.patch.object(shards.ShardedRows, "sum_over_shards", autospec=True, side_effect=run_pass) as passes:
+    settings = replace(NETWORK, seeds=(42,), max_epochs=30, rate_decay=0.1)
+    run_pass = shards.ShardedRows.sum_over_groups
+    with mock.patch.object(shards.ShardedRows, "sum_over_groups", autospec=True, side_effect=run_pass) as passes:
         fitted = cross_validate_network(separable, ["signal"], settings)
-    assert passes.call_count < 20
-    assert [(len(curve.points), curve.best) for curve in fitted.curves.values()] == [(1000, 999)] * 3
-    assert fitted.mean_auc(42) == 1
+    assert [(len(curve.points), curve.best) for curve in fitted.curves.values()] == [(30, 29)] * 3
+    states = {call.args[2][42, 1].weights.tobytes() for call in passes.call_args_list[1:]}
+    assert len(states) == 1 + 30 and fitted.mean_auc(42) == 1
+
+
+def test_signal_in_the_rarest_of_many_categories_is_found(spark):
+    codes = [code for code in range(125) for _ in range(12 if code == 60 else 13)]
+    rows = [(customer, int(code == 60), code) for customer, code in enumerate(codes)]
+    stump = replace(CODED, depth=1, max_rounds=1, min_leaf_weight=0.01)
+    fitted = cross_validate_trees(small_table(spark, rows, "customer_id bigint, label int, code int"), {1: ["code"]}, stump)
+    assert fitted.mean_auc(1) == 1
+    assert fitted.ensemble.encode(np.array([[*range(125), 999, np.nan]]).T).ravel().tolist() == [*range(1, 126), 0, 0]
+
+
+def test_more_categories_than_a_byte_holds_stay_apart(train):
+    binning = fit_binning(train.withColumn("code", F.col("customer_id")), ["code"], ["code"], bins=32)
+    assert len(np.unique(binning(np.arange(900.0)[:, None]))) == 900
+
+
+@pytest.mark.parametrize(
+    ("score", "settings", "changes"),
+    [
+        (
+            baselines.gbt_score,
+            GbtSettings(rounds=2, depth=2),
+            dict(rounds=3, depth=3, learning_rate=0.5, row_share=0.3, feature_share=0.2, min_leaf_rows=200, seed=1),
+        ),
+        (baselines.mlp_score, MlpSettings((4,), iterations=2), dict(hidden_layers=(5,), iterations=4, seed=1)),
+    ],
+    ids=["gbt", "mlp"],
+)
+def test_each_yardstick_setting_takes_effect(train, score, settings, changes):
+    months = F.when(F.col("customer_id") < 800, "2011-11").otherwise("2011-12")
+    features = FeatureSet(train.withColumn("year_month", months), Split.month_ahead("2011-12"), ("signal", "code", "noise"))
+    variants = [settings, *[replace(settings, **{name: value}) for name, value in changes.items()]]
+    scores = run_all(lambda own: tuple(sorted(score(features, own).collect())), variants)
+    assert set(changes) == set(vars(settings)) and len({own.result() for own in scores.values()}) == len(variants)
+    with pytest.raises(ValueError, match="nothing to learn"):
+        score(replace(features, rows=features.score), settings)
 
 
 def test_one_categorical_split_separates_scattered_codes(train):
     odd_codes = train.withColumn("label", (F.col("code") % 2).cast("int"))
     stump = replace(TREES, depth=1, max_rounds=1)
-    assert cross_validate_trees(odd_codes, {1: ["code"]}, stump, categorical=["code"]).mean_auc(1) == 1
+    assert cross_validate_trees(odd_codes, {1: ["code"]}, replace(stump, categorical=("code",))).mean_auc(1) == 1
     assert cross_validate_trees(odd_codes, {1: ["code"]}, stump).mean_auc(1) < 0.7
 
 
@@ -185,7 +244,7 @@ def test_importance_counts_the_splits_of_kept_trees(spark, boosted):
     counts = feature_importance(spark, boosted.ensemble).where("variant_no = 1").toPandas()
     assert len(counts) == len(FEATURES) * TREES.folds
     for fold_no, own in counts.groupby("fold_no"):
-        inner_nodes = sum(np.count_nonzero(tree.right_bins) for tree in boosted.ensemble.models[1, fold_no].trees)
+        inner_nodes = sum(tree.goes_right.any(axis=1).sum() for tree in boosted.ensemble.models[1, fold_no].trees)
         assert set(own["fold_splits"]) == {own["split_count"].sum()} == {inner_nodes}
     importance = counts.groupby("feature")["split_count"].mean()
     assert list(counts["importance"]) == pytest.approx(list(importance[counts["feature"]]))
@@ -243,7 +302,7 @@ def test_folds_without_both_classes_end_after_one_step(train, customers):
 
 
 @pytest.mark.parametrize(
-    "make", [lambda: TreeSettings(bins=64), lambda: TreeSettings(row_share=0), lambda: NetworkSettings(seeds=(1, 1))]
+    "make", [lambda: TreeSettings(bins=2), lambda: TreeSettings(row_share=0), lambda: NetworkSettings(seeds=(1, 1))]
 )
 def test_impossible_settings_are_refused(make):
     with pytest.raises(ValueError):

@@ -13,7 +13,7 @@ from tests.faults import Stopped
 from tests.jobs import JOBS, run_all
 from tests.tables import TABLES, predictable_tables
 from tillcast import propensity
-from tillcast.models.settings import NetworkSettings, TreeSettings
+from tillcast.models.settings import GbtSettings, MlpSettings, NetworkSettings, TreeSettings
 from tillcast.plans.shared_sql import rfm_measures
 
 QUICK = {
@@ -21,6 +21,8 @@ QUICK = {
     "network": NetworkSettings(
         folds=3, seeds=(42, 7), hidden_layers=(16,), max_epochs=6, patience=3, learning_rate=0.01
     ),
+    "gbt": GbtSettings(rounds=20, depth=3, min_leaf_rows=1),
+    "mlp": MlpSettings(hidden_layers=(16,), iterations=10),
 }
 
 SCORING_JOBS = [
@@ -157,3 +159,14 @@ def test_validation_studies_cover_every_customer_fold_and_feature(results):
     for name in ("tree_stopping_curve", "network_training_curve"):
         assert sorted(results(name).query("is_best")["fold_no"]) == [1, 2, 3]
     assert len(results("tree_feature_importance")) == 24 * 3
+
+
+def test_one_categorical_fit_gives_held_out_scores_next_scores_and_importances(spark, predictable_dir, tmp_path):
+    trees = replace(QUICK["trees"], categorical=("rfm_score", "cohort"))
+    scored = JOBS["categorical_tree_fit"](spark, predictable_dir, trees=trees, output_dir=str(tmp_path)).toPandas()
+    assert list(scored) == ["customer_id", "year_month", "label", "rfm_score", "cohort", "fold_no", "probability"]
+    for month, own in scored.groupby("year_month"):
+        assert len(own) == 240 and pairwise_auc(own["label"], own["probability"]) > 0.8
+        assert set(own["fold_no"].dropna()) == ({1, 2, 3} if month == "2011-11" else set())
+    assert len(pd.read_parquet(tmp_path / "reports/feature_importance")) == 24 * 3
+    assert len(pd.read_parquet(tmp_path / "reports/month_ahead_auc")) == 3

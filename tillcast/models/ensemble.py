@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from statistics import fmean
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tillcast.models.shards import Encoder, Member, as_matrix
@@ -28,17 +29,25 @@ class Model(Protocol):
 
 @dataclass(frozen=True)
 class Ensemble:
-    """Equally weighted models over the same features. Its size is set by the training settings, not by the data."""
+    """Equally weighted models over the same features. The training settings and the categories bound its size."""
 
     features: tuple[str, ...]
     encode: Encoder
     models: Mapping[Member, Model]
+    _shared: dict[str, Broadcast] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def shared(self, spark: SparkSession) -> Broadcast[Ensemble]:
+        """The ensemble on the executors. It is sent once per application, however often it scores."""
+        context = spark.sparkContext
+        if context.applicationId not in self._shared:
+            ship_library(spark)
+            self._shared[context.applicationId] = context.broadcast(replace(self))
+        return self._shared[context.applicationId]
 
     def score(self, rows: DataFrame, keep: Sequence[str] = ("customer_id",), name: str = "probability") -> DataFrame:
         """The ``keep`` columns and the mean of all models' probabilities. Nothing is shuffled."""
         require_columns(rows, self.features)
-        ship_library(rows.sparkSession)
-        shared, width = rows.sparkSession.sparkContext.broadcast(self), len(self.features)
+        shared, width = self.shared(rows.sparkSession), len(self.features)
 
         def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             models = shared.value.models
@@ -62,7 +71,7 @@ class CrossValidation:
 
     def out_of_fold(self) -> DataFrame:
         """Per variant, every training customer's probability from the one model that held them out."""
-        shared, fold_columns = self.table.sparkSession.sparkContext.broadcast(self.ensemble), dict(self.fold_columns)
+        shared, fold_columns = self.ensemble.shared(self.table.sparkSession), dict(self.fold_columns)
 
         def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ensemble = shared.value

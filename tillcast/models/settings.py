@@ -16,8 +16,9 @@ def _require(holds: bool, problem: str) -> None:
 class TreeSettings:
     """Boosted trees. Each tree is grown on ``row_share`` of the rows and ``feature_share`` of the features.
 
-    ``min_leaf_weight`` is the least sum of p * (1 - p) in a leaf, and ``shard_rows`` the rows one task holds.
-    ``trees_per_pass`` trees share one Spark pass and its gradients; held-out AUC is still taken after every tree.
+    The features named in ``categorical`` are codes without an order and get a bin for each value; others get ``bins``.
+    ``min_leaf_weight`` is the least sum of p * (1 - p) in a leaf. ``shard_rows`` is the rows one task holds, and has no
+    bearing on the trees.
     """
 
     folds: int = FOLDS
@@ -29,27 +30,27 @@ class TreeSettings:
     learning_rate: float = 0.1
     depth: int = 4
     bins: int = 32
+    categorical: tuple[str, ...] = ()
     min_leaf_weight: float = 1.0
     l2: float = 1.0
-    trees_per_pass: int = 4
     shard_rows: int = 200_000
 
     def __post_init__(self) -> None:
-        counts = (self.max_rounds, self.patience, self.depth, self.trees_per_pass, self.shard_rows)
+        counts = (self.max_rounds, self.patience, self.depth, self.shard_rows)
         _require(min(counts) >= 1, "Counts must be at least 1")
-        _require(self.trees_per_pass * self.learning_rate <= 1, "One pass's trees would overshoot at this rate")
         _require(self.seed >= 0, "The seed must not be negative")
         _require(0 < self.row_share <= 1 and 0 < self.feature_share <= 1, "Sampling shares must lie in (0, 1]")
         _require(min(self.learning_rate, self.min_leaf_weight, self.l2) > 0, "Rates and weights must be positive")
-        _require(3 <= self.bins <= 63, "A split is a 64-bit set of bins, so bins must lie between 3 and 63")
+        _require(self.bins >= 3, "A feature needs a bin for missing values and at least two more")
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
     """A feed-forward network, cross-validated once per seed.
 
-    An epoch must gain ``min_gain`` in held-out AUC to count as the best, and ``shard_rows`` is the rows one task holds.
-    The learning rate shrinks by the factor ``rate_decay`` with each epoch; once no weight moves, a network is final.
+    An epoch must gain ``min_gain`` in held-out AUC to count as the best. The learning rate shrinks by the factor
+    ``rate_decay`` with each epoch, down to ``min_rate_share`` of itself. Groups of about ``group_rows`` customers train
+    apart for an epoch and are then averaged. ``shard_rows`` is the rows one task holds, and changes only rounding.
     """
 
     folds: int = FOLDS
@@ -58,14 +59,43 @@ class NetworkSettings:
     max_epochs: int = 1_000
     patience: int = NETWORK_PATIENCE
     min_gain: float = 0.0
-    batch_size: int = 512
+    batch_size: int = 128
     learning_rate: float = 1e-3
     rate_decay: float = 0.95
+    min_rate_share: float = 0.2
     weight_decay: float = 0.04
+    group_rows: int = 4096
     shard_rows: int = 50_000
 
     def __post_init__(self) -> None:
-        counts = (self.max_epochs, self.patience, self.batch_size, self.shard_rows, *self.hidden_layers)
-        _require(min(counts) >= 1, "Counts must be at least 1")
+        counts = (self.max_epochs, self.patience, self.batch_size, self.group_rows, self.shard_rows)
+        _require(min(*counts, *self.hidden_layers) >= 1, "Counts must be at least 1")
+        _require(min(self.learning_rate, self.min_rate_share) > 0, "The learning rate must stay positive")
         _require(0 < len(self.seeds) == len(set(self.seeds)), "Give at least one seed, and none twice")
         _require(min(self.seeds) >= 0, "Seeds must not be negative")
+
+    def rate(self, epoch: int) -> float:
+        """The learning rate in an epoch, counted from 0."""
+        return self.learning_rate * max(self.rate_decay**epoch, self.min_rate_share)
+
+
+@dataclass(frozen=True)
+class GbtSettings:
+    """One MLlib boosted-tree model of ``rounds`` trees."""
+
+    rounds: int = 100
+    depth: int = 4
+    learning_rate: float = 0.1
+    row_share: float = 0.8
+    feature_share: float = 0.8
+    min_leaf_rows: int = 20
+    seed: int = SEED
+
+
+@dataclass(frozen=True)
+class MlpSettings:
+    """One MLlib perceptron, fitted by L-BFGS in at most ``iterations`` steps."""
+
+    hidden_layers: tuple[int, ...] = (128, 64)
+    iterations: int = 50
+    seed: int = SEED

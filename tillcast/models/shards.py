@@ -1,15 +1,17 @@
-"""Training rows spread over the cluster in shards of bounded size, and passes over them."""
+"""Training rows spread over the cluster in small groups, several to a task, and passes over them."""
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cache, partial
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ from tillcast.operators.preprocess import assemble_vector, require_columns
 from tillcast.session import ship_library
 from tillcast.workspace import settle
 
-# Up to this many shards return their sums directly; the sums of more are added up in a shuffle.
-DIRECT_SHARDS = 4
+# No task, nor the driver, adds up many more than this number of tasks' sums.
+FAN_IN = 8
 CHECKPOINT_EVERY = 8
 
 
@@ -30,8 +32,8 @@ class Member(NamedTuple):
     fold_no: int
 
 
-class Shard(NamedTuple):
-    """One task's rows. ``folds`` has a column per seed, and ``carried`` is per-model state kept between passes."""
+class Group(NamedTuple):
+    """Some customers' rows. ``folds`` has a column per seed, and ``carried`` is each model's state between passes."""
 
     customers: np.ndarray
     labels: np.ndarray
@@ -41,7 +43,7 @@ class Shard(NamedTuple):
 
 
 Encoder = Callable[[np.ndarray], np.ndarray]
-Step = Callable[[Shard, Member, Any], tuple]
+Step = Callable[[Group, Member, Any], tuple]
 
 
 def training_table(train: DataFrame, features: Sequence[str], folds: int, seeds: Sequence[int]) -> DataFrame:
@@ -58,99 +60,87 @@ def as_matrix(arrays: pa.Array, width: int) -> np.ndarray:
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def narrowest(whole_numbers: np.ndarray) -> np.ndarray:
-    """The numbers in the smallest integer type that holds them, for the journey between tasks."""
-    bound = int(max(whole_numbers.max(), -whole_numbers.min()))
-    return whole_numbers.astype(np.min_scalar_type(-bound - 1))
+def _add(left: dict[Member, tuple], right: dict[Member, tuple]) -> dict[Member, tuple]:
+    if not (left and right):
+        return left or right
+    return {member: tuple(a + b for a, b in zip(sums, right[member])) for member, sums in left.items()}
 
 
-def _add(left: tuple, right: tuple) -> tuple:
-    """Add two shards' results. Arrays hold whole numbers, so their sum is the same in any order."""
-    return tuple(np.add(a, b, dtype=np.int64) if isinstance(a, np.ndarray) else a + b for a, b in zip(left, right))
+@cache
+def _spare_imports_from_collection() -> None:
+    """A worker collects its garbage after every task, and walking the imported libraries takes longer than a short pass."""
+    gc.freeze()
+
+
+def _as_groups(encode: Encoder, width: int, seeds: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        shard = pa.concat_batches(batches)
+        for start, length in zip(*np.unique(shard["group"], return_index=True, return_counts=True)[1:]):
+            own = shard.slice(start, length)
+            inputs, folds = encode(as_matrix(own["features"], width)), as_matrix(own["folds"], seeds)
+            group = Group(own["customer_id"].to_numpy(), own["label"].to_numpy(), folds, inputs, {})
+            yield pa.record_batch({"group": [pickle.dumps(group)]})
 
 
 class ShardedRows:
-    """A cached :func:`training_table`, hashed by customer into shards of about ``shard_rows`` rows at most.
+    """A cached :func:`training_table`, hashed by customer into groups of about ``group_rows`` rows at most.
 
-    Shards are kept as an RDD of NumPy blocks, because every pass does imperative work on whole blocks and there are
-    hundreds of passes. A shard's content and order depend on the customers alone, so a lost one is rebuilt as it was.
+    A task holds a shard of whole groups, of about ``shard_rows`` rows at most. Groups are an RDD of NumPy blocks, because
+    every pass does imperative work on whole blocks and there are hundreds of passes. Their content and order do not
+    depend on the shards or the cluster, so a lost one is rebuilt as it was.
     """
 
-    def __init__(self, table: DataFrame, encode: Encoder, width: int, seeds: int, shard_rows: int):
+    def __init__(self, table: DataFrame, encode: Encoder, width: int, seeds: int, group_rows: int, shard_rows: int):
         ship_library(table.sparkSession)
-        self._context = table.sparkSession.sparkContext
-        rows = table.count()
-        self._count = max(2, math.ceil(rows / shard_rows))
-        self._updates = 0
-
-        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if batches := list(batches):
-                own = pa.concat_batches(batches)
-                inputs, folds = encode(as_matrix(own["features"], width)), as_matrix(own["folds"], seeds)
-                shard = Shard(own["customer_id"].to_numpy(), own["label"].to_numpy(), folds, inputs, {})
-                yield pa.record_batch({"shard": [pickle.dumps(shard)]})
-
+        self._context, rows = table.sparkSession.sparkContext, table.count()
+        groups = max(2, math.ceil(rows / group_rows))
+        shards = min(groups, max(math.ceil(rows / shard_rows), self._context.defaultParallelism))
+        self._depth = max(1, math.ceil(math.log(shards, FAN_IN)))
         if rows:
-            spread = table.repartition(self._count, "customer_id").sortWithinPartitions("customer_id")
-            self._keep(spread.mapInArrow(pack, "shard binary").rdd.map(lambda row: pickle.loads(row.shard)))
+            grouped = table.withColumn("group", F.pmod(F.xxhash64("customer_id"), F.lit(groups)).cast("int"))
+            spread = grouped.repartitionById(shards, F.col("group") % shards).sortWithinPartitions("group", "customer_id")
+            packed = spread.mapInArrow(partial(_as_groups, encode, width, seeds), "group binary")
+            self._groups = packed.rdd.map(lambda row: pickle.loads(row.group))
         else:
             nobody = np.zeros(0, np.int64)
-            empty = Shard(nobody, nobody, np.zeros((0, seeds)), encode(np.zeros((0, width))), {})
-            self._keep(self._context.parallelize([empty], self._count))
+            empty = Group(nobody, nobody, np.zeros((0, seeds)), encode(np.zeros((0, width))), {})
+            self._groups = self._context.parallelize([empty], 1)
+        self._cached = [self._groups.persist(StorageLevel.MEMORY_AND_DISK)]
+        self._updates = 0
 
     def __enter__(self) -> ShardedRows:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._shards.unpersist()
+        self._release(keep=0)
 
-    def sum_over_shards(self, step: Step, orders: Mapping[Member, Any], bulky: bool = False) -> dict[Member, tuple]:
-        """Run ``step`` for every shard and model, and return each model's results added up over the shards.
+    def sum_over_groups(self, step: Step, orders: Mapping[Member, Any], bulky: bool = False) -> dict[Member, tuple]:
+        """Run ``step`` for every group and model in one Spark job, and return each model's results added up.
 
-        With fewer shards than cores, the models are dealt into lanes that read the same shards side by side.
         ``bulky`` orders are broadcast. They hold model weights, whose size follows from the settings, not the data.
         """
-        count, members = self._count, list(orders)
-        lanes = min(len(members), math.ceil(self._context.defaultParallelism / count))
-        dealt = [{member: orders[member] for member in members[lane::lanes]} for lane in range(lanes)]
-        shipped = [self._context.broadcast(lane) if bulky else pickle.dumps(lane) for lane in dealt]
-
-        def work(task: int, shards: Iterable[Shard]) -> Iterator[tuple[Member, tuple]]:
-            lane = shipped[task // count]
-            for shard in shards:
-                for member, order in (lane.value if bulky else pickle.loads(lane)).items():
-                    yield member, step(shard, member, order)
-
-        if lanes not in self._lanes:
-            self._lanes[lanes] = self._context.union([self._shards] * lanes)
+        shipped = self._context.broadcast(orders) if bulky else orders
+
+        def add_group(sums: dict[Member, tuple], group: Group) -> dict[Member, tuple]:
+            _spare_imports_from_collection()
+            own = shipped.value if bulky else shipped
+            return _add(sums, {member: step(group, member, order) for member, order in own.items()})
+
         try:
-            return self._added_up(self._lanes[lanes].mapPartitionsWithIndex(work), len(members))
+            return self._groups.treeAggregate({}, add_group, _add, self._depth)
         finally:
-            for lane in shipped if bulky else []:
-                lane.destroy()
+            self._release(keep=1)
+            if bulky:
+                shipped.destroy()
 
-    def carry(self, update: Callable[[Shard], Mapping[Member, np.ndarray]]) -> None:
-        """Replace every shard's ``carried`` state, cutting the lineage with a reliable checkpoint now and then."""
-        earlier = self._shards
+    def carry(self, update: Callable[[Group], Mapping[Member, np.ndarray]]) -> None:
+        """Replace every group's ``carried`` state in the next pass, cutting the lineage with a checkpoint now and then."""
         self._updates += 1
-        updated = earlier.map(lambda shard: shard._replace(carried=update(shard)))
-        self._keep(updated, checkpoint=self._updates % CHECKPOINT_EVERY == 0)
-        earlier.unpersist()
-
-    def _keep(self, shards: RDD, checkpoint: bool = False) -> None:
-        self._shards = shards.persist(StorageLevel.MEMORY_AND_DISK)
-        if checkpoint:
-            shards.checkpoint()
-        shards.count()
-        self._lanes = {1: shards}
-
-    def _added_up(self, results: RDD, members: int) -> dict[Member, tuple]:
-        if self._count > DIRECT_SHARDS:
-            groups = math.isqrt(self._count)
-            salted = results.mapPartitionsWithIndex(lambda task, own: (((m, task % groups), sums) for m, sums in own))
-            by_group = salted.reduceByKey(_add, min(members * groups, self._context.defaultParallelism))
-            results = by_group.map(lambda item: (item[0][0], item[1])).reduceByKey(_add, min(members, groups))
-        totals = {}
-        for member, sums in results.collect():
-            totals[member] = _add(totals[member], sums) if member in totals else sums
-        return totals
+        self._groups = self._groups.map(lambda group: group._replace(carried=update(group)))
+        self._cached.append(self._groups.persist(StorageLevel.MEMORY_AND_DISK))
+        if self._updates % CHECKPOINT_EVERY == 0:
+            self._groups.checkpoint()
+
+    def _release(self, keep: int) -> None:
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()

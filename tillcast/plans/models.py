@@ -16,9 +16,11 @@ from tillcast.models.ensemble import CrossValidation, Ensemble
 from tillcast.models.network import cross_validate_network
 from tillcast.models.saved import SavedTrees
 from tillcast.models.search import search_subsets
-from tillcast.models.settings import NetworkSettings, TreeSettings
+from tillcast.models.settings import GbtSettings, MlpSettings, NetworkSettings, TreeSettings
 from tillcast.models.trees import cross_validate_trees, feature_importance
 from tillcast.operators.features import (
+    CATEGORY_FEATURES,
+    KEYS,
     YEAR_OVER_YEAR_FEATURES,
     FeatureSet,
     features_expanding,
@@ -96,8 +98,8 @@ def panel_network_scores(
     return ScoringRun(spark, data_dir, folder, target_month, threshold, network=network).model_scores(NETWORK)
 
 
-def _fit_all_features(features: FeatureSet, trees: TreeSettings, categorical: tuple[str, ...] = ()) -> CrossValidation:
-    return cross_validate_trees(features.train, {ALL_FEATURES: features.names}, trees, categorical)
+def _fit_all_features(features: FeatureSet, trees: TreeSettings) -> CrossValidation:
+    return cross_validate_trees(features.train, {ALL_FEATURES: features.names}, trees)
 
 
 def tree_out_of_fold_scores(
@@ -107,16 +109,40 @@ def tree_out_of_fold_scores(
     target_month: str = TARGET_MONTH,
     threshold: Amount = SPEND_THRESHOLD,
     trees: TreeSettings = TreeSettings(),
-    categorical: tuple[str, ...] = (),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Every month-ahead training customer's score from the trees that held them out, with an AUC report."""
     features = features_expanding(ORDER_LINES.read(spark, data_dir), target_month, threshold)
-    fitted = _fit_all_features(features, trees, categorical)
+    fitted = _fit_all_features(features, trees)
     publishing.report_auc(fitted.auc_report(), job_folder(spark, "tree-validation", output_dir), MONTH_AHEAD)
     return fitted.out_of_fold().drop("variant_no")
 
 
+def categorical_tree_fit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target_month: str = TARGET_MONTH,
+    threshold: Amount = SPEND_THRESHOLD,
+    feature_names: tuple[str, ...] = (),
+    trees: TreeSettings = TreeSettings(categorical=CATEGORY_FEATURES),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Held-out scores and next month's scores from one cross-validation, with segment and cohort as categories.
+
+    It learns from ``feature_names``, by default all month-ahead features. A training row is scored by the model of its
+    ``fold_no``, and a row of the target month by the mean of all. The same models give an AUC and an importance report.
+    """
+    folder = job_folder(spark, "categorical-trees", output_dir)
+    features = features_expanding(ORDER_LINES.read(spark, data_dir), target_month, threshold)
+    fitted = cross_validate_trees(features.train, {ALL_FEATURES: feature_names or features.names}, trees)
+    publishing.report_auc(fitted.auc_report(), folder, MONTH_AHEAD)
+    publishing.write_report(feature_importance(spark, fitted.ensemble).drop("variant_no"), folder, "feature_importance")
+    kept = [*KEYS, "label", *CATEGORY_FEATURES]
+    held_out = features.train.select(*kept).join(fitted.out_of_fold().drop("variant_no", "label"), "customer_id")
+    return held_out.unionByName(fitted.ensemble.score(features.score, keep=kept), allowMissingColumns=True)
+
+
 def tree_feature_importance(
     spark: SparkSession,
     data_dir: str,
@@ -309,14 +335,24 @@ def score_with_saved_trees(
 
 
 def gbt_score(
-    spark: SparkSession, data_dir: str, *, target_month: str = TARGET_MONTH, threshold: Amount = SPEND_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target_month: str = TARGET_MONTH,
+    threshold: Amount = SPEND_THRESHOLD,
+    gbt: GbtSettings = GbtSettings(),
 ) -> DataFrame:
     """Month-ahead scores from a single MLlib boosted-tree model, as a yardstick for the tree ensembles."""
-    return baselines.gbt_score(features_expanding(ORDER_LINES.read(spark, data_dir), target_month, threshold))
+    return baselines.gbt_score(features_expanding(ORDER_LINES.read(spark, data_dir), target_month, threshold), gbt)
 
 
 def mlp_score(
-    spark: SparkSession, data_dir: str, *, target_month: str = TARGET_MONTH, threshold: Amount = SPEND_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target_month: str = TARGET_MONTH,
+    threshold: Amount = SPEND_THRESHOLD,
+    mlp: MlpSettings = MlpSettings(),
 ) -> DataFrame:
     """Recent customers' scores from a single MLlib perceptron, as a yardstick for the network ensemble."""
-    return baselines.mlp_score(features_panel(ORDER_LINES.read(spark, data_dir), target_month, threshold))
+    return baselines.mlp_score(features_panel(ORDER_LINES.read(spark, data_dir), target_month, threshold), mlp)
