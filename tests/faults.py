@@ -1,5 +1,6 @@
 """Stopping a job at its most awkward moments."""
 
+import json
 from contextlib import contextmanager
 from unittest import mock
 
@@ -12,15 +13,30 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_at_commit(table_folder, batch, marked=False):
-    """Fail when a table has written the batch's rows: just before its marker is written, or just after."""
-    write_file = workspace.write_file
+    """Fail when a table under the folder has written the batch's rows: just before it commits them, or just after."""
+    publish_file = workspace.publish_file
 
-    def failing(spark, path, content=b""):
-        is_due = path.startswith(f"{table_folder}/applied/") and f"_{batch}_" in path.rpartition("/")[2]
+    def failing(spark, path, content):
+        is_entry = path.startswith(f"{table_folder}/") and path.endswith(".json")
+        is_due = is_entry and json.loads(content)["batch"] == batch
         if marked or not is_due:
-            write_file(spark, path, content)
+            publish_file(spark, path, content)
         if is_due:
             raise Stopped(path)
 
-    with mock.patch.object(workspace, "write_file", failing):
+    with mock.patch.object(workspace, "publish_file", failing):
+        yield
+
+
+@contextmanager
+def stop_before_publishing(name):
+    """Fail when a file or folder has been prepared and is about to get this name."""
+    publish = workspace.publish
+
+    def failing(spark, draft, path):
+        if path.endswith(f"/{name}"):
+            raise Stopped(path)
+        publish(spark, draft, path)
+
+    with mock.patch.object(workspace, "publish", failing):
         yield

@@ -2,23 +2,30 @@
 
 import random
 from datetime import date, datetime
-from itertools import batched
+from itertools import batched, product
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_table, by_key, run_sql
-from tests.faults import stop_at_commit
+from tests.faults import Stopped, stop_at_commit, stop_before_publishing
+from tests.jobs import JOBS, SQL, run_all, selected
 from tests.tables import NAN, arrow_table, awkward_tables, frame, line
-from tillcast.plans import streams_sql
+from tillcast.models.settings import TreeSettings
+from tillcast.plans import streams, streams_sql
 from tillcast.sources.tables import SAVED_SCORES
 from tillcast.streaming.alerts import ThresholdAlertStream
+from tillcast.streaming.job import StreamJob
 from tillcast.streaming.monthly_spend import MonthlySpendStream
-from tillcast.streaming.profiles import CustomerRfmStream
+from tillcast.streaming.profiles import CustomerRfmStream, RescoringStream
 from tillcast.streaming.retention import CohortRetentionStream
 from tillcast.streaming.scores import CalibrationStream, ScoreBlendStream
 
+BACKFILLS = {name: {} for name in JOBS if name.startswith("stream_")}
+BACKFILLS["stream_propensity_rescoring"] = {"trees": TreeSettings(folds=2, max_rounds=3, depth=2)}
+
 
 @pytest.fixture
 def deliver(tmp_path):
@@ -90,8 +97,65 @@ def test_an_unusable_rerun_never_erases_a_score(spark, tmp_path, deliver):
     assert blends.collect() == [(1, "2011-11", 2, 1.0, first)]
 
 
-def test_a_second_backfill_is_refused(spark, tmp_path):
+def test_a_second_backfill_adds_nothing_and_another_table_is_refused(spark, tmp_path):
     job, lines = MonthlySpendStream(spark, str(tmp_path)), frame(spark, "order_lines", [line(1, "a", "2011-03-10", 20)])
-    job.backfill(lines, deliveries=1)
-    with pytest.raises(FileExistsError):
-        job.backfill(lines)
+    settings = spark.conf.getAll
+    assert job.backfill(lines, deliveries=1).collect() == job.backfill(lines, deliveries=1).collect()
+    assert spark.conf.getAll == settings
+    with pytest.raises(ValueError, match="holds a backfill of 1 rows"):
+        job.backfill(lines.union(lines), deliveries=1)
+
+
+@pytest.fixture(scope="module")
+def resumed(request, spark, awkward_dir, tmp_path_factory):
+    """Each backfill called three times on one folder: stopped inside its second delivery, before its third, and not."""
+    folder = tmp_path_factory.mktemp("backfills")
+
+    def run(name):
+        return JOBS[name](spark, awkward_dir, output_dir=str(folder / name), **BACKFILLS[name]).toArrow()
+
+    with stop_at_commit(str(folder), "1"):
+        inside = run_all(run, selected(request))
+    with mock.patch.object(streams, "cross_validate_trees", side_effect=AssertionError("trained again")):
+        with stop_before_publishing("delivery-2"):
+            between = run_all(run, selected(request))
+        return inside, between, run_all(run, selected(request))
+
+
+@pytest.mark.parametrize("name", BACKFILLS)
+def test_a_stopped_backfill_resumes_to_the_result_of_an_unbroken_one(spark, awkward_dir, resumed, name):
+    inside, between, finished = (attempts[name] for attempts in resumed)
+    assert "Stopped" in str(inside.exception()) and isinstance(between.exception(), Stopped)
+    if name in SQL:
+        assert_same_table(finished.result(), run_sql(SQL[name], awkward_dir))
+    else:
+        assert_same_table(finished.result(), JOBS[name](spark, awkward_dir, **BACKFILLS[name]).toArrow())
+
+
+def shuffled_rows(spark, group):
+    """The rows that all tasks of a job group have written to shuffles."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def test_a_small_batch_shuffles_no_more_when_the_state_is_ten_times_larger(spread_out, tmp_path):
+    def cost(case):
+        kind, customers = case
+        saved = [(n, "2011-03", "network", 0.5, datetime(2011, 3, 1)) for n in range(customers)]
+        lines = [line(n, f"{n}-{month}", f"2011-0{month}-10", 200) for n in range(customers) for month in (3, 4)]
+        static = [frame(spread_out, "saved_scores", saved)] if kind is CalibrationStream else []
+        job = kind(spread_out, str(folder := tmp_path / f"{kind.__name__}-{customers}"), *static)
+        (inbox := folder / "arrivals").mkdir(parents=True)
+        rows = saved if kind is ScoreBlendStream else lines
+        for number, arriving in enumerate([rows, rows[:1]]):
+            pq.write_table(arrow_table(job.source.name, arriving), inbox / f"{number}.parquet")
+            for query in (queries := job.start(str(inbox), availableNow=True)):
+                query.awaitTermination()
+        return shuffled_rows(spread_out, str(queries[0].runId))
+
+    kinds = [kind for kind in StreamJob.__subclasses__() if kind is not RescoringStream]
+    costs = run_all(cost, list(product(kinds, (30, 300))))
+    for kind in kinds:
+        assert 0 < costs[kind, 300].result() <= costs[kind, 30].result(), kind

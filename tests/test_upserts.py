@@ -1,23 +1,26 @@
 """Stored tables under repeated, reordered and interrupted batches."""
 
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, by_key, run_sql
 from tests.faults import Stopped, stop_at_commit
+from tillcast import workspace
 from tillcast.plans import loads, loads_sql
 from tillcast.session import small_table
 from tillcast.sources import keyed_table
+from tillcast.sources.commits import CommitLog
 from tillcast.sources.tables import SAVED_SCORES
 from tillcast.sources.upserts import CurrentScoreTable, monthly_batches
 
 SCHEMA = "key int, amount bigint"
 
 
-def test_merges_equal_a_dictionary_across_full_copies_and_removals(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "FULL_COPY_EVERY", 3)
+def test_merges_equal_a_dictionary_across_compactions_and_removals(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 2)
     table, draw, expected = keyed_table.KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), random.Random(4), {}
     for batch in map(str, range(7)):
         increments, earlier = {key: draw.choice([-1, 1]) for key in draw.sample(range(12), 6)}, expected
@@ -53,3 +56,35 @@ def test_score_batches_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_p
     assert_matches_sql(table.read(), loads_sql.SCORE_TABLE_UPSERT, awkward_dir)
     unusable = run_sql("SELECT * FROM saved_scores WHERE (probability BETWEEN 0 AND 1) IS NOT TRUE", awkward_dir)
     assert spark.read.parquet(table.quarantine).count() == unusable.num_rows
+
+
+def test_a_batch_opens_and_compacts_only_the_parts_that_it_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 2)
+    schema = "key int, month string, amount bigint"
+    table = keyed_table.KeyedTable(spark, str(tmp_path), schema, ["key", "month"], month="month")
+    table.upsert("first", small_table(spark, [(1, "2011-01", 1), (1, "2011-02", 1), (1, "../x", 1)], schema))
+    for key in range(2, 6):
+        table.upsert(str(key), small_table(spark, [(key, "2011-02", 1)], schema))
+    february = table.read(matching=small_table(spark, [(1, "2011-02")], "key int, month string"))
+    assert len(february.inputFiles()) <= 2 and all("part=2011-02" in path for path in february.inputFiles())
+    assert len(list(tmp_path.glob("rows/*/part=2011-01"))) == 1 and table.read().count() == 7
+
+
+def test_a_table_keeps_the_buckets_that_it_began_with(spark, tmp_path):
+    rows = small_table(spark, [(key, 1) for key in range(20)], SCHEMA)
+    for buckets in (2, 5):
+        table = keyed_table.KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=buckets)
+        table.merge(str(buckets), rows.where(f"key % {buckets} = 0"), [F.sum("amount").alias("amount")])
+    assert by_key(table.read().where("key % 5 = 0"), "key", "amount") == {0: 2, 5: 1, 10: 2, 15: 1}
+
+
+def test_a_long_log_is_searched_in_few_steps_and_refuses_a_second_writer(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    for number in range(37):
+        assert CommitLog(spark, str(tmp_path)).length() == log.length() == number
+        log.append(number, f"load-{number}")
+    with mock.patch.object(workspace, "exists", wraps=workspace.exists) as looks:
+        assert CommitLog(spark, str(tmp_path)).length() == 37 and log.number_of("load-20") == 20
+    assert looks.call_count <= 14 and log.number_of("unknown") is None
+    with pytest.raises(FileExistsError):
+        log.append(36, "late")

@@ -1,126 +1,137 @@
 """Exactly-once upserts into plain Parquet, for incremental and streaming jobs.
 
-A batch writes only the rows it changes, to a folder of its own, and then an empty marker file. Readers see marked
-folders only and take each key's latest row. So a batch that stops half way leaves no trace, and one that is delivered
-again is recognised by its marker. A table has one writer at a time.
+A table is divided into parts, by month or by a hash of its first key. A batch writes only the rows it changes, to a
+folder of its own, and then commits a manifest that names each part's folders. Readers take each key's latest row from
+those. So a batch that stops half way leaves no trace, one that is delivered again is recognised, and a batch reads and
+compacts only the parts that it touches. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Sequence
-from itertools import takewhile
-from typing import NamedTuple
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast import workspace
+from tillcast.operators.lookups import BROADCAST_ROWS
+from tillcast.sources.commits import CommitLog
 
-# Every so many batches the whole table is written out, which bounds the folders a read opens and the rows per key.
-FULL_COPY_EVERY = 16
+# A part that lies in this many folders is written out whole by the next batch, which bounds the rows read per key.
+MAX_FOLDERS = 16
 
-_BATCH_NAME = re.compile(r"[A-Za-z0-9-]+")
+BUCKETS = 8
 
-
-class _Version(NamedTuple):
-    number: int
-    batch: str
-    folder: str
+Manifest = dict[str, list[str]]
 
 
 class KeyedTable:
     """A stored table with one row per key, changed by named batches.
 
-    If the key column ``month`` is named, files are sorted by it and a batch reads only the months that it touches.
+    Its parts are the values of the key column ``month`` if that is named, or else so many hash ``buckets``. An existing
+    table keeps the number that it began with.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], month: str | None = None):
-        self._spark = spark
-        self._folder = folder
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        month: str | None = None,
+        buckets: int = BUCKETS,
+    ):
+        self._spark, self._folder, self._log = spark, folder, CommitLog(spark, folder)
         self._schema = StructType.fromDDL(schema)
         self._stored_schema = StructType.fromDDL(f"{schema}, _removed boolean, _version int")
-        self._month = month
-        self.keys = list(keys)
+        self._month, self.keys = month, list(keys)
+        self._buckets = self._log.entry(0)["buckets"] if self._log.length() else buckets
+
+    def has(self, batch: str) -> bool:
+        """Whether the batch has been applied."""
+        return self._log.number_of(batch) is not None
 
     def applied_batches(self) -> list[str]:
-        """Names of the finished batches, oldest first."""
-        return [version.batch for version in self._versions()]
+        """Names of the finished batches, oldest first. This reads the whole log."""
+        return [self._log.entry(number)["batch"] for number in range(self._log.length())]
 
     def read(self, matching: DataFrame | None = None, before: str | None = None) -> DataFrame:
         """The current rows.
 
-        ``matching`` holds some of the key columns and narrows the read to those keys before versions are compared.
-        ``before`` gives the table as that batch found it, whether or not the batch has been applied since.
+        ``matching`` holds key columns, among them the one that decides the part. Only those parts are opened, and only
+        rows with those keys are shuffled. ``before`` gives the table as that batch found it, even if it is applied.
         """
-        versions = list(takewhile(lambda version: version.batch != before, self._versions()))
-        live = versions[(len(versions) - 1) // FULL_COPY_EVERY * FULL_COPY_EVERY :]
-        rows = self._stored(live)
-        if live and matching is not None:
-            rows = self._narrowed(rows, matching)
-        if len(live) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
-        return rows.where(~F.col("_removed")).select(*self._schema.names)
+        number = None if before is None else self._log.number_of(before)
+        manifest = self._manifest(self._log.length() if number is None else number)
+        if matching is None or not manifest:
+            return self._current(manifest)
+        parts, count = matching.agg(F.collect_set(self._part()), F.count("*")).first()
+        touched = {part: manifest[part] for part in parts if part in manifest}
+        return self._current(touched, F.broadcast(matching) if count <= BROADCAST_ROWS else matching)
 
     def changes(self, batch: str) -> DataFrame:
         """The rows that an applied batch inserted or replaced."""
-        version = next(version for version in self._versions() if version.batch == batch)
-        own = (F.col("_version") == version.number) & ~F.col("_removed")
-        return self._stored([version]).where(own).select(*self._schema.names)
+        number = self._log.number_of(batch)
+        own = (F.col("_version") == number) & ~F.col("_removed")
+        return self._stored([self._log.entry(number)["folder"]]).where(own).select(*self._schema.names)
 
     def upsert(self, batch: str, rows: DataFrame, remove: Column | None = None) -> None:
         """Insert or replace one row per key, or take the key out where ``remove`` holds. A repeat does nothing."""
-        if not _BATCH_NAME.fullmatch(batch):
-            raise ValueError(f"A batch name may hold letters, digits and hyphens only, got {batch!r}")
-        applied = self.applied_batches()
-        if batch in applied:
+        if self.has(batch):
             return
-        number = len(applied)
+        number = self._log.length()
+        manifest, name = self._manifest(number), f"{number:08d}-{uuid.uuid4().hex[:8]}"
         removed = F.lit(False) if remove is None else F.coalesce(remove, F.lit(False))
         typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
         written = rows.select(*typed, removed.alias("_removed"), F.lit(number).alias("_version"))
-        if number and number % FULL_COPY_EVERY == 0:
-            unchanged = self.read().join(written, self.keys, "left_anti")
+        if scattered := {part: manifest.pop(part) for part in list(manifest) if len(manifest[part]) >= MAX_FOLDERS}:
+            written = workspace.settle(written)
+            unchanged = self._current(scattered).join(written, self.keys, "left_anti")
             written = written.unionByName(unchanged.withColumns({"_removed": F.lit(False), "_version": F.lit(0)}))
-        name = f"{number:08d}_{batch}_{uuid.uuid4().hex[:8]}"
-        if self._month:
-            written = written.sortWithinPartitions(self._month)
-        written.write.parquet(f"{self._folder}/rows/{name}")
-        workspace.write_file(self._spark, f"{self._folder}/applied/{name}")
 
-    def insert_new(self, batch: str, rows: DataFrame) -> None:
-        """Upsert only the rows whose key is not in the table yet."""
-        self.upsert(batch, rows.join(self.read(), self.keys, "left_anti"))
+        folder = f"{self._folder}/rows/{name}"
+        written.withColumn("part", self._part()).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        for entry in workspace.list_names(self._spark, folder):
+            if entry.startswith("part="):
+                manifest.setdefault(entry.removeprefix("part="), []).append(name)
+        self._log.append(number, batch, folder=name, buckets=self._buckets, parts=manifest)
 
     def merge(self, batch: str, increments: DataFrame, combine: Sequence[Column], remove: Column | None = None) -> None:
         """Upsert the result of aggregating each key's increment together with its stored row by ``combine``.
 
         Columns that the increments lack are null in them.
         """
-        if batch in self.applied_batches():
+        if self.has(batch):
             return
         increments = workspace.settle(increments)
         both = self.read(matching=increments.select(*self.keys)).unionByName(increments, allowMissingColumns=True)
         self.upsert(batch, both.groupBy(*self.keys).agg(*combine), remove)
 
-    def _narrowed(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
-        if self._month in matching.columns:
-            (months,) = matching.agg(F.collect_set(self._month)).first()
-            rows = rows.where(F.col(self._month).isin(months))
-        rows = rows.join(matching, matching.columns, "left_semi")
-        # Part of a key can be hot. Spreading by the whole key afterwards lets adaptive execution split the join.
-        return rows if len(matching.columns) == len(self.keys) else rows.repartition(*self.keys)
-
-    def _stored(self, versions: Sequence[_Version]) -> DataFrame:
-        if versions:
-            return self._spark.read.schema(self._stored_schema).parquet(*[version.folder for version in versions])
+    def _part(self) -> Column:
+        """A row's part, as text that is safe in a path. Values that are no month share one part."""
+        if self._month:
+            return F.when(F.col(self._month).rlike(r"\A[0-9]{4}-[0-9]{2}\z"), F.col(self._month)).otherwise("other")
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(self._buckets)).cast("string")
+
+    def _manifest(self, batches: int) -> Manifest:
+        return self._log.entry(batches - 1)["parts"] if batches else {}
+
+    def _current(self, manifest: Manifest, matching: DataFrame | None = None) -> DataFrame:
+        rows = self._stored(f"{name}/part={part}" for part, names in manifest.items() for name in names)
+        if manifest and matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+            if len(matching.columns) < len(self.keys):
+                # Part of a key can be hot. Spreading by the whole key lets adaptive execution split the join.
+                rows = rows.repartition(*self.keys)
+        if any(len(names) > 1 for names in manifest.values()):
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
+        return rows.where(~F.col("_removed")).select(*self._schema.names)
+
+    def _stored(self, folders: Iterable[str]) -> DataFrame:
+        if paths := [f"{self._folder}/rows/{folder}" for folder in folders]:
+            return self._spark.read.schema(self._stored_schema).parquet(*paths, recursiveFileLookup=True)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema]
         return self._spark.range(0).select(*nulls).where(F.lit(False))
-
-    def _versions(self) -> list[_Version]:
-        names = workspace.list_names(self._spark, f"{self._folder}/applied")
-        parts = [(name, name.split("_")) for name in names if not name.startswith(".")]
-        return [_Version(int(number), batch, f"{self._folder}/rows/{name}") for name, (number, batch, _) in parts]

@@ -57,7 +57,7 @@ class CurrentScoreTable(KeyedTable):
 
     def load(self, batch: str, saved: DataFrame) -> None:
         """Merge a batch of saved scores, setting its unusable rows aside under ``quarantine``."""
-        if batch in self.applied_batches():
+        if self.has(batch):
             return
         write_table(saved.where(~is_usable()), f"{self.quarantine}/batch={batch}")
         precedence = ("target_month", "saved_at", "probability")

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Lines arrive up to months late and all of them count, so no job drops rows behind a watermark and no key expires. Plain
-running aggregates are streaming aggregations, with their state in RocksDB. Jobs that must revisit a customer's other
-rows or former values aggregate each micro-batch and merge it with a stored table instead.
+Lines arrive up to months late and all of them count, so no job drops rows behind a watermark. Each micro-batch is
+aggregated and merged with the rows that it touches in a stored table, so a closed month costs nothing until a late line
+reopens it. Only the orders seen so far lie in Spark's state store, where looking one up needs no scan.
 """

@@ -11,6 +11,7 @@ from tillcast.functions.months import month_key
 from tillcast.operators.history import attributable_lines
 from tillcast.operators.ranking import running_totals
 from tillcast.streaming.job import StreamJob
+from tillcast.workspace import settle
 
 _CUSTOMER_MONTH = ("customer_id", "year_month")
 
@@ -49,15 +50,16 @@ class ThresholdAlertStream(StreamJob):
             "customer_id bigint, year_month string, crossed_at timestamp_ntz, spend_at_crossing decimal(28,2), "
             "final_spend decimal(28,2), still_above boolean"
         )
-        self._alerts = self._table("alerts", alerts, *_CUSTOMER_MONTH)
+        self._alerts = self._table("alerts", alerts, *_CUSTOMER_MONTH, month="year_month")
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        instants = attributable_lines(rows).groupBy("customer_id", "order_date").agg(net_sum("total").alias("spend"))
-        instants = instants.withColumn("year_month", month_key("order_date"))
-        self._instants.merge(batch, instants, [net_sum("spend").alias("spend")])
-        touched = self._instants.changes(batch).select(*_CUSTOMER_MONTH).distinct()
-        alerts = first_crossings(self._instants.read(matching=touched), self._threshold)
-        self._alerts.upsert(batch, alerts, remove=F.col("crossed_at").isNull())
+        new = attributable_lines(rows).groupBy("customer_id", "order_date").agg(net_sum("total").alias("spend"))
+        new = settle(new.withColumns({"year_month": month_key("order_date"), "is_new": F.lit(True)}))
+        known = self._instants.read(matching=new.select(*_CUSTOMER_MONTH).distinct(), before=batch)
+        both = known.unionByName(new, allowMissingColumns=True).groupBy(*self._instants.keys)
+        instants = settle(both.agg(net_sum("spend").alias("spend"), F.bool_or("is_new").alias("is_new")))
+        self._instants.upsert(batch, instants.where("is_new"))
+        self._alerts.upsert(batch, first_crossings(instants, self._threshold), remove=F.col("crossed_at").isNull())
 
     def result(self) -> DataFrame:
         return self._alerts.read()

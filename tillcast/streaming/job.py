@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import pairwise
 from typing import ClassVar
 
@@ -14,29 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillcast import workspace
-from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.keyed_table import BUCKETS, KeyedTable
 from tillcast.sources.tables import ORDER_LINES, Table
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_starting = threading.Lock()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Unless the session says otherwise, streams started inside keep their state in one RocksDB store per core."""
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-    }
-    with _starting:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def _stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A session like ``spark`` whose streams keep their state in so many stores, by default in RocksDB."""
+    session = spark.newSession()
+    for name, value in {_STATE_STORE: _ROCKS_DB, **spark.conf.getAll, _SHUFFLE_PARTITIONS: state_partitions}.items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    return session
 
 
 class StreamJob(ABC):
@@ -44,17 +33,21 @@ class StreamJob(ABC):
 
     Spark repeats an unfinished micro-batch under the same id, and a table ignores an id that it already has. Together
     these make every row count exactly once.
+
+    State and tables without a month are divided into ``partitions``. The folder keeps the number that it began with, so
+    choose it for the size that the data will reach.
     """
 
     source: ClassVar[Table] = ORDER_LINES
     arrival: ClassVar[str] = "loaded_at"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, partitions: int = BUCKETS):
         self.spark = spark
         self.folder = folder
+        self.partitions = partitions
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        """The stream whose new or updated rows reach :meth:`absorb`; by default the source's own."""
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The stream whose rows reach :meth:`absorb`; by default the source's own."""
         return stream
 
     def side_outputs(self, stream: DataFrame) -> dict[str, DataFrame]:
@@ -72,9 +65,20 @@ class StreamJob(ABC):
     def start(self, inbox: str, files_per_batch: int | None = None, **trigger: str | bool) -> list[StreamingQuery]:
         """Follow the Parquet files that arrive in ``inbox``, under any trigger that ``writeStream`` accepts."""
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        stream = self.source.read_stream(self.spark, inbox, **options)
-        updates = self.aggregate(stream).writeStream.outputMode("update")
-        writers = {"tables": updates.foreachBatch(lambda rows, batch_id: self.absorb(rows, str(batch_id)))}
+        session = _stream_session(self.spark, self.partitions)
+        stream = self.source.read_stream(session, inbox, recursiveFileLookup="true", **options)
+
+        def absorb(rows: DataFrame, batch_id: int) -> None:
+            # The batch's state is planned by now. What follows may use as many tasks as the caller's session would.
+            settings = rows.sparkSession.conf
+            stores = settings.get(_SHUFFLE_PARTITIONS)
+            settings.set(_SHUFFLE_PARTITIONS, self.spark.conf.get(_SHUFFLE_PARTITIONS))
+            try:
+                self.absorb(rows, str(batch_id))
+            finally:
+                settings.set(_SHUFFLE_PARTITIONS, stores)
+
+        writers = {"tables": self.prepare(stream).writeStream.foreachBatch(absorb)}
         for name, rows in self.side_outputs(stream).items():
             writers[name] = rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
 
@@ -82,8 +86,7 @@ class StreamJob(ABC):
             writer = writer.trigger(**trigger) if trigger else writer
             return writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
 
-        with _state_defaults(self.spark):
-            return [run(name, writer) for name, writer in writers.items()]
+        return [run(name, writer) for name, writer in writers.items()]
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Work off what is in ``inbox`` now, then stop."""
@@ -96,33 +99,30 @@ class StreamJob(ABC):
                 query.stop()
 
     def backfill(self, rows: DataFrame, deliveries: int = 3) -> DataFrame:
-        """Stream a stored table through a new job in arrival order, and return the result.
+        """Stream a stored table through the job in arrival order, and return the result.
 
-        The table is cut into equal stretches of arrival time. Each is delivered to the job's own inbox, and the stream
-        is resumed from its checkpoint to work it off.
+        The table is cut into equal stretches of arrival time. Each appears in the job's own inbox under its number, whole
+        or not at all, and the stream is resumed from its checkpoint to work it off. Called again after a stop, it skips
+        the deliveries that are there. Other rows or another cut are refused, as they would be counted twice.
         """
         inbox, arrival = f"{self.folder}/inbox", F.col(self.arrival)
-        if workspace.exists(self.spark, inbox):
-            raise FileExistsError(f"{inbox} has deliveries already, and delivering them again would count them twice")
-        first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-        if first is not None:
-            starts = [first + (last - first) * number / deliveries for number in range(deliveries)]
-            reached = [arrival >= F.lit(start.isoformat(" ")).cast("timestamp_ntz") for start in starts]
-            for has_started, has_ended in pairwise([*reached, F.lit(False)]):
-                rows.where(has_started & ~has_ended).write.mode("append").parquet(inbox)
-                self.catch_up(inbox)
+        first, last, count = rows.agg(F.min(arrival), F.max(arrival), F.count("*")).first()
+        if first is None:
+            return self.result()
+        plan, plan_file = f"{count} rows from {first} to {last} in {deliveries} deliveries", f"{self.folder}/backfill.txt"
+        if not workspace.exists(self.spark, plan_file):
+            workspace.publish_file(self.spark, plan_file, plan.encode())
+        if (begun := workspace.read_file(self.spark, plan_file).decode()) != plan:
+            raise ValueError(f"{self.folder} holds a backfill of {begun}, not of {plan}")
+
+        starts = [first + (last - first) * number / deliveries for number in range(deliveries)]
+        reached = [arrival >= F.lit(start.isoformat(" ")).cast("timestamp_ntz") for start in starts]
+        for number, (has_started, has_ended) in enumerate(pairwise([*reached, F.lit(False)])):
+            if not workspace.exists(self.spark, delivery := f"{inbox}/delivery-{number}"):
+                rows.where(has_started & ~has_ended).write.parquet(draft := workspace.draft_of(delivery))
+                workspace.publish(self.spark, draft, delivery)
+            self.catch_up(inbox)
         return self.result()
 
     def _table(self, name: str, schema: str, *keys: str, month: str | None = None) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, month)
-
-
-def store_updates(table: KeyedTable, batch: str, updates: DataFrame) -> None:
-    """Upsert a streaming aggregation's updated rows.
-
-    A repeated batch that the table already has must still be computed in full, or Spark would not store its state.
-    """
-    if batch in table.applied_batches():
-        updates.write.format("noop").mode("append").save()
-    else:
-        table.upsert(batch, updates)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, month, self.partitions)

@@ -9,7 +9,7 @@ from tillcast.defaults import SPEND_THRESHOLD
 from tillcast.functions.amounts import Amount, exceeds, net_sum
 from tillcast.functions.months import day_of_next_month, month_key, month_of
 from tillcast.operators.history import attributable_lines
-from tillcast.streaming.job import StreamJob, store_updates
+from tillcast.streaming.job import StreamJob
 
 GRACE_DAYS = 7
 
@@ -31,25 +31,20 @@ class MonthlySpendStream(StreamJob):
         )
         self._months = self._table("months", schema, "customer_id", "year_month", month="year_month")
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        is_late = self._is_late()
-        return (
-            attributable_lines(stream)
-            .groupBy("customer_id", month_of("order_date").alias("month"))
-            .agg(
-                net_sum("total", ~is_late).alias("spend"),
-                F.count_if(~is_late).alias("line_count"),
-                net_sum("total", is_late).alias("late_spend"),
-                F.count_if(is_late).alias("late_lines"),
-            )
-            .withColumns({"year_month": month_key("month"), "over_threshold": exceeds("spend", self._threshold)})
-        )
-
     def side_outputs(self, stream: DataFrame) -> dict[str, DataFrame]:
         return {"late_lines": attributable_lines(stream).where(self._is_late())}
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        store_updates(self._months, batch, rows)
+        is_late = self._is_late()
+        increments = attributable_lines(rows).groupBy("customer_id", month_of("order_date").alias("month")).agg(
+            net_sum("total", ~is_late).alias("spend"),
+            F.count_if(~is_late).alias("line_count"),
+            net_sum("total", is_late).alias("late_spend"),
+            F.count_if(is_late).alias("late_lines"),
+        )
+        sums = [F.sum(name).alias(name) for name in ("spend", "line_count", "late_spend", "late_lines")]
+        is_over = exceeds(F.sum("spend"), self._threshold).alias("over_threshold")
+        self._months.merge(batch, increments.withColumn("year_month", month_key("month")), [*sums, is_over])
 
     def result(self) -> DataFrame:
         return self._months.read()

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tillcast.functions.amounts import net_sum, ratio
 from tillcast.operators.cohorts import CELL, at_first_month, first_purchase_cohort
 from tillcast.operators.spend import monthly_spend
+from tillcast.sources.keyed_table import BUCKETS
 from tillcast.streaming.job import StreamJob
+from tillcast.workspace import settle
 
 
 class CohortRetentionStream(StreamJob):
@@ -17,21 +19,24 @@ class CohortRetentionStream(StreamJob):
     A customer whom a late line moves to an earlier cohort thus leaves nothing behind, and emptied cells disappear.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, partitions: int = BUCKETS):
+        super().__init__(spark, folder, partitions)
         months = "customer_id bigint, month date, spend decimal(28,2)"
         self._months = self._table("months", months, "customer_id", "month")
         self._matrix = self._table("matrix", "cohort date, gap_month int, customers bigint, spend decimal(28,2)", *CELL)
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        self._months.merge(batch, monthly_spend(rows), [net_sum("spend").alias("spend")])
-        touched = self._months.changes(batch).select("customer_id")
+        new = settle(monthly_spend(rows).withColumn("is_new", F.lit(True)))
+        former = settle(self._months.read(matching=new.select("customer_id"), before=batch))
+        both = former.unionByName(new, allowMissingColumns=True).groupBy(*self._months.keys)
+        present = both.agg(net_sum("spend").alias("spend"), F.bool_or("is_new").alias("is_new"))
+        self._months.upsert(batch, present.where("is_new"))
 
         def share(months: DataFrame, sign: int) -> DataFrame:
             signed = {"customers": F.lit(sign), "spend": F.col("spend") * sign}
             return first_purchase_cohort(months).withColumns(signed)
 
-        shift = share(self._months.read(touched), 1).unionByName(share(self._months.read(touched, before=batch), -1))
+        shift = share(present.drop("is_new"), 1).unionByName(share(former, -1))
         sums = [F.sum("customers").alias("customers"), net_sum("spend").alias("spend")]
         self._matrix.merge(batch, shift.groupBy(*CELL).agg(*sums), sums, remove=F.col("customers") == 0)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.defaults import MODELS, SPEND_THRESHOLD
@@ -11,7 +11,8 @@ from tillcast.functions.months import month_key
 from tillcast.operators.scores import SCORE_FILE, is_usable, latest_scores, power_blend
 from tillcast.operators.spend import monthly_spend
 from tillcast.sources.tables import SAVED_SCORES
-from tillcast.streaming.job import StreamJob, store_updates
+from tillcast.streaming.job import StreamJob
+from tillcast.workspace import settle
 
 BANDS = 10
 
@@ -28,28 +29,28 @@ class ScoreBlendStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         blends = "customer_id bigint, target_month string, model_count int, score double, updated_at timestamp_ntz"
-        self._blends = self._table("blends", blends, *_PREDICTED)
+        counting = [f"{model} struct<saved_at timestamp_ntz, probability double>" for model in MODELS]
+        self._blends = self._table("blends", ", ".join([blends, *counting]), *_PREDICTED, month="target_month")
+
+    def absorb(self, rows: DataFrame, batch: str) -> None:
+        def latest(scores: DataFrame, of_model: dict[str, Column]) -> DataFrame:
+            return scores.groupBy(*_PREDICTED).agg(*[F.max(score).alias(model) for model, score in of_model.items()])
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
         name, saved = F.col("model_name"), F.struct("saved_at", "probability")
+        usable = rows.where(is_usable() & name.isin(*MODELS))
+        new = settle(latest(usable, {model: F.when(name == model, saved) for model in MODELS}))
+        both = self._blends.read(matching=new.select(*_PREDICTED)).select(*new.columns).union(new)
+        counting = latest(both, {model: F.col(model) for model in MODELS})
+        probabilities = {f"p_{model}": fill_zero(f"{model}.probability") for model in MODELS}
         blend = {
             "model_count": add_up(F.col(model).isNotNull().cast("int") for model in MODELS),
             "score": power_blend(),
             "updated_at": F.greatest(*[f"{model}.saved_at" for model in MODELS]),
         }
-        return (
-            stream.where(is_usable() & name.isin(*MODELS))
-            .groupBy(*_PREDICTED)
-            .agg(*[F.max(F.when(name == model, saved)).alias(model) for model in MODELS])
-            .withColumns({f"p_{model}": fill_zero(f"{model}.probability") for model in MODELS})
-            .withColumns(blend)
-        )
-
-    def absorb(self, rows: DataFrame, batch: str) -> None:
-        store_updates(self._blends, batch, rows)
+        self._blends.upsert(batch, counting.withColumns(probabilities).withColumns(blend))
 
     def result(self) -> DataFrame:
-        return self._blends.read()
+        return self._blends.read().drop(*MODELS)
 
 
 class CalibrationStream(StreamJob):
@@ -65,9 +66,10 @@ class CalibrationStream(StreamJob):
         band = "target_month string, model_name string, band int"
         scores = f"customer_id bigint, {band}, probability double"
         bands = f"{band}, customers bigint, positives bigint, mean_probability double"
-        self._scores = self._table("scores", scores, "customer_id", *SCORE_FILE)
+        self._scores = self._table("scores", scores, "customer_id", *SCORE_FILE, month="target_month")
         self._bands = self._table("bands", bands, *_BAND)
-        self._spend = self._table("spend", "customer_id bigint, target_month string, spend decimal(28,2)", *_PREDICTED)
+        spend = "customer_id bigint, target_month string, spend decimal(28,2)"
+        self._spend = self._table("spend", spend, *_PREDICTED, month="target_month")
 
         band_no = F.least(F.floor(F.col("probability") * BANDS), F.lit(BANDS - 1))
         self._scores.upsert("scores", latest_scores(saved).withColumn("band", band_no))
@@ -75,15 +77,17 @@ class CalibrationStream(StreamJob):
         self._bands.upsert("scores", self._scores.read().groupBy(*_BAND).agg(*sizes).withColumn("positives", F.lit(0)))
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        scores = self._scores.read()
         monthly = monthly_spend(rows).withColumn("target_month", month_key("month"))
-        self._spend.merge(batch, monthly.join(scores, list(_PREDICTED), "left_semi"), [net_sum("spend").alias("spend")])
-
-        now = self._spend.changes(batch)
-        before = self._spend.read(now.select(*_PREDICTED), before=batch).withColumnRenamed("spend", "earlier")
+        new = settle(monthly.join(self._bands.read(), "target_month", "left_semi"))
+        earlier = self._spend.read(new.select(*_PREDICTED), before=batch).withColumnRenamed("spend", "earlier")
+        moved = new.join(earlier, list(_PREDICTED), "left").withColumn("spend", F.col("spend") + fill_zero("earlier"))
         flip = threshold_flag("spend", self._threshold) - fill_zero(threshold_flag("earlier", self._threshold))
-        flipped = now.join(before, list(_PREDICTED), "left").where(flip != 0).join(scores, list(_PREDICTED))
-        increments = flipped.groupBy(*_BAND).agg(F.sum(flip).alias("positives"))
+        moved = settle(moved.withColumn("flip", flip))
+        self._spend.upsert(batch, moved)
+
+        flipped = moved.where("flip != 0")
+        scored = flipped.join(self._scores.read(matching=flipped.select(*_PREDICTED)), list(_PREDICTED))
+        increments = scored.groupBy(*_BAND).agg(F.sum("flip").alias("positives"))
         kept = [F.max(name).alias(name) for name in ("customers", "mean_probability")]
         self._bands.merge(batch, increments, [F.sum("positives").alias("positives"), *kept])
 
