@@ -4,6 +4,7 @@ import csv
 import random
 from datetime import datetime
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import by_key
 from tests.tables import EIGHT_CUSTOMERS, CSV_CASES, awkward_tables, frame, line, write_tables
 from tillcast.operators.quality import check_roster
-from tillcast.plans import scores, trends
+from tillcast.plans import loads, scores, trends
 from tillcast.session import small_table
 from tillcast.sources import csv_files, exports
 from tillcast.sources.archive import OrderArchive
@@ -37,6 +38,37 @@ def test_transactions_are_bound_by_column_name(spark, tmp_path):
     assert ORDER_LINES.read(spark, str(tmp_path)).collect() == expected
 
 
+@pytest.mark.parametrize("record_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_survive_being_read_in_many_blocks(spark, tmp_path, record_end):
+    session, draw = spark.newSession(), random.Random(5)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    texts = ["".join(draw.choices(['"', ",", "\n", "\r\n", "\r", "\\", " ", "é", "x"], k=20)) for _ in range(150)]
+    texts[70] = "longer than a block\n" * 200
+    with open(tmp_path / "order_lines.csv", "w", newline="") as file:
+        records = [(n, "A", "2011-01-02 03:04:05.000006", 1, "1.50", "1.5", text) for n, text in enumerate(texts)]
+        header = ORDER_LINES.schema.names[:-1]
+        csv.writer(file, lineterminator=record_end, quoting=csv.QUOTE_NONNUMERIC).writerows([header, *records])
+    loaded = loads.multiline_csv_load(session, str(tmp_path), expected=150, output_dir=str(tmp_path / "out"))
+    assert by_key(loaded, "customer_id", "description") == dict(enumerate(texts))
+    assert by_key(ORDER_LINES.read(session, str(tmp_path)), "order_date", "total") == {datetime(2011, 1, 2, 3, 4, 5, 6): 1.5}
+
+
+@pytest.mark.parametrize(
+    ("ending", "problem"),
+    [
+        ("1,300.004,x", "too precise total"),
+        ("1e-3,1,x", "too precise price"),
+        ('1,1,"never closed', "Malformed record"),
+        ("1,1,x,surplus", "Malformed record"),
+        ("1.500,3e2,x", "2 records were exported, but 1 were loaded"),
+    ],
+)
+def test_a_record_is_never_rounded_repaired_or_lost(spark, tmp_path, ending, problem):
+    (tmp_path / "in.csv").write_text(f"{','.join(ORDER_LINES.schema.names[:-1])}\n1,A,2011-01-02,1,{ending}\n")
+    with pytest.raises(Exception, match=problem):
+        csv_files.load_transactions(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"), expected=2)
+
+
 def test_missing_columns_and_tables_are_refused(spark, tmp_path):
     (tmp_path / "roster.csv").write_text("id\n1\n")
     with pytest.raises(ValueError, match="customer_id"):
@@ -107,14 +139,14 @@ def test_a_file_read_in_many_blocks_keeps_its_line_numbers(spark, tmp_path):
 def test_lost_lines_fail_the_load(spark):
     raw = frame(spark, "order_csv_lines", [("a.csv", number, "x") for number in (1, 2, 3, 4)])
     with pytest.raises(RuntimeError, match="1 lines of a.csv"):
-        exports.check_line_counts(raw, exports.Ingested(raw.where("line_no = 2"), raw.where("line_no = 3")))
+        exports.check_line_counts(raw, raw.where("line_no IN (2, 3)").withColumn("lines", F.lit(1)))
 
 
 def test_reloading_a_month_replaces_that_month_alone(spark, tmp_path):
     archive, guest = OrderArchive(spark, str(tmp_path)), line(None, "guest", "2011-11-02", 5)
     archive.load(frame(spark, "order_lines", [*EIGHT_CUSTOMERS, guest]))
     assert sorted(archive.read().drop("year_month").collect()) == sorted(EIGHT_CUSTOMERS)
-    assert spark.read.parquet(str(tmp_path / "quarantine")).collect() == [guest]
+    assert archive.quarantined().collect() == [guest]
 
     before = files_by_month(tmp_path / "lines")
     correction = frame(spark, "order_lines", [line(9, "fix", "2011-11-09", 1), line(9, "other month", "2011-10-09", 1)])
@@ -127,6 +159,23 @@ def test_reloading_a_month_replaces_that_month_alone(spark, tmp_path):
     assert archive.read("2011-06").isEmpty() and archive.read().count() == 10
 
 
+def test_a_later_load_keeps_earlier_months_and_their_quarantine(spark, tmp_path):
+    archive = OrderArchive(spark, str(tmp_path))
+    first, later = ([line(1, month, f"{month}-02", 5), line(None, month, f"{month}-03", 5)] for month in ("2011-01", "2011-02"))
+    for lines in (first, later, later):
+        archive.load(frame(spark, "order_lines", lines))
+    assert sorted(archive.read().drop("year_month").collect()) == [first[0], later[0]]
+    assert archive.quarantined().orderBy("order_id").collect() == [first[1], later[1]]
+
+
+def test_raw_lines_are_never_copied_to_a_checkpoint(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("customer_id,order_id,order_date,quantity,price,total\nbad\n")
+    kind = type(spark.range(0))
+    with mock.patch.object(kind, "checkpoint", autospec=True, side_effect=kind.checkpoint) as checkpoints:
+        assert exports.ingest_exports(spark, str(tmp_path / "a.csv"), str(tmp_path / "out")).rejected.count() == 1
+    assert not any("line_text" in call.args[0].columns for call in checkpoints.call_args_list)
+
+
 def test_rebuilding_a_snapshot_leaves_the_others_untouched(spark, tmp_path):
     output = {"output_dir": str(tmp_path / "out"), "last_month": "2011-11"}
     trends.rolling_snapshots(spark, write_tables(tmp_path / "old", order_lines=EIGHT_CUSTOMERS), **output)

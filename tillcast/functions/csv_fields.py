@@ -1,4 +1,4 @@
-"""Strict reading of single CSV lines.
+"""Strict reading of single CSV records.
 
 Spark's CSV reader repairs bad quoting silently. Quarantining needs to know that a line is malformed, so these
 expressions check RFC 4180 quoting first. The patterns never backtrack, whatever a line's length.
@@ -6,6 +6,8 @@ expressions check RFC 4180 quoting first. The patterns never backtrack, whatever
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, LongType, TimestampNTZType
@@ -39,3 +41,25 @@ def parse_field(text: Column, kind: DataType) -> Column:
     """The typed value, or null unless the text has exactly the type's written form: nothing is trimmed or rounded."""
     form = _written_form(kind)
     return text if form is None else F.when(text.rlike(rf"\A{form}\z"), text.try_cast(kind))
+
+
+def exact_value(text: Column, kind: DataType) -> Column:
+    """Like :func:`parse_field`, but for any usual spelling, as long as the type holds the value without rounding."""
+    if isinstance(kind, DecimalType):
+        is_plain = text.rlike(rf"\A[+-]?[0-9]*(?:\.[0-9]{{0,{kind.scale}}}0*)?\z")
+        # Up to 15 digits, two decimal numbers are equal if their doubles are.
+        has_exponent = text.rlike(r"\A[+-]?[0-9.]{1,15}[eE][+-]?[0-9]{1,2}\z")
+        is_exact = is_plain | has_exponent & (text.try_cast("double") == text.try_cast(kind).cast("double"))
+    elif kind == TimestampNTZType():
+        is_exact = text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6}0*)?)?)?\z")
+    else:
+        is_exact = F.lit(True)
+    return F.when(is_exact, text.try_cast(kind))
+
+
+def header_layout(header: Column, columns: Sequence[str]) -> list[Column]:
+    """``field_count``, which is null unless the header names each column exactly once, and each ``<column>_at``."""
+    names = F.transform(split_record(header), field_text)
+    named_once = F.forall(F.lit(list(columns)), lambda name: F.size(names) - F.size(F.array_remove(names, name)) == 1)
+    places = [(F.array_position(names, name) - 1).cast("int").alias(f"{name}_at") for name in columns]
+    return [F.when(named_once, F.size(names)).alias("field_count"), *places]

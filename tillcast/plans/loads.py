@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillcast.defaults import LAST_SCORED_MONTH
 from tillcast.functions.months import month_start
 from tillcast.sources.archive import OrderArchive
-from tillcast.sources.exports import ingest_lines
+from tillcast.sources.csv_files import load_transactions
+from tillcast.sources.exports import ingest_lines, quarantine_lines
 from tillcast.sources.tables import ORDER_CSV_LINES, ORDER_LINES, SAVED_SCORES
 from tillcast.sources.upserts import CurrentScoreTable, MonthlySpendTable, monthly_batches
 from tillcast.workspace import job_folder
@@ -21,7 +22,15 @@ def ingest_order_csv(spark: SparkSession, data_dir: str, *, output_dir: str | No
 
 def order_csv_rejects(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Every CSV line that cannot be loaded, with the reason, so that its source can be corrected."""
-    return ingest_lines(ORDER_CSV_LINES.read(spark, data_dir), job_folder(spark, "ingest", output_dir)).rejected
+    return quarantine_lines(ORDER_CSV_LINES.read(spark, data_dir), job_folder(spark, "rejects", output_dir))
+
+
+def multiline_csv_load(
+    spark: SparkSession, data_dir: str, *, expected: int | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """The folder's ``order_lines.csv``, whose descriptions may span lines, as a typed table of ``expected`` records."""
+    folder = f"{job_folder(spark, 'csv-load', output_dir)}/order_lines.parquet"
+    return load_transactions(spark, f"{data_dir}/order_lines.csv", folder, expected)
 
 
 def archive_order_months(

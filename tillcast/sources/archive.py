@@ -24,11 +24,16 @@ class OrderArchive:
         self._quarantine = f"{folder}/quarantine"
 
     def load(self, lines: DataFrame) -> None:
-        """Store a whole log unchanged, and check that stored and quarantined lines add up to it."""
-        by_month = attributable_lines(lines).withColumn("year_month", month_key("order_date"))
-        stored = write_months(by_month, self._lines).count()
-        quarantined = write_table(lines.where(~is_attributable()), self._quarantine).count()
-        delivered = lines.count()
+        """Store whole months unchanged, and check that stored and quarantined lines add up to the input.
+
+        Other months stay as they are, and so do other loads' quarantines: a load's is named after its content.
+        """
+        month = F.when(is_attributable(), month_key("order_date"))
+        digest = F.sha1(F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*lines.columns).cast("decimal(28,0)"))))
+        delivered, months, name = lines.agg(F.count("*"), F.collect_set(month), digest).first()
+        write_months(attributable_lines(lines).withColumn("year_month", month), self._lines)
+        stored = self.read(*months).count() if months else 0
+        quarantined = write_table(lines.where(~is_attributable()), f"{self._quarantine}/load-{name}").count()
         if stored + quarantined != delivered:
             raise RuntimeError(f"{delivered} lines came in, but {stored} are stored and {quarantined} quarantined")
 
@@ -41,6 +46,10 @@ class OrderArchive:
         stored = self._spark.read.schema(_SCHEMA).parquet(self._lines)
         return stored.where(F.col("year_month").isin(*months)) if months else stored
 
+    def quarantined(self) -> DataFrame:
+        """The lines of all loads that lack a customer or a date."""
+        return self._spark.read.schema(ORDER_LINES.schema).parquet(self._quarantine, recursiveFileLookup=True)
+
     def control_totals(self) -> DataFrame:
         """Lines, customers, orders, spend and date range of each stored month."""
         return (

@@ -11,14 +11,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.csv_fields import field_text, parse_field, split_record
+from tillcast.functions.csv_fields import field_text, header_layout, parse_field, split_record
 from tillcast.operators.lookups import with_group_values
 from tillcast.operators.ranking import number_runs
+from tillcast.sources.csv_records import read_lines
 from tillcast.sources.outputs import write_table
 from tillcast.sources.tables import TRANSACTION_SCHEMA
-from tillcast.workspace import settle
 
 _COLUMNS = TRANSACTION_SCHEMA.names
+_REJECTION = ("line_no", "line_text", "reason", "column_name")
 
 
 class Ingested(NamedTuple):
@@ -33,27 +34,14 @@ def read_export_lines(spark: SparkSession, folder: str, line_end: str | None = N
 
     Large files are read in parallel blocks. Lines are numbered from the blocks' line counts, without a shuffle.
     """
-    lines = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
-    )
-    numbered = number_runs(settle(lines), run="block", position="position", by=["file_name"], rank="line_no")
+    lines = read_lines(spark, folder, line_end)
+    numbered = number_runs(lines, run="block", position="position", by=["file_name"], rank="line_no")
     return numbered.select("file_name", "line_no", "line_text")
 
 
 def _layouts(raw_lines: DataFrame) -> DataFrame:
     """Field count and column positions of each file whose header names every column exactly once."""
-    names = F.col("names")
-    headers = raw_lines.where(F.col("line_no") == 1)
-    headers = headers.withColumn("names", F.transform(split_record(F.col("line_text")), field_text))
-    named_once = F.array_min(F.array(*[F.size(names) - F.size(F.array_remove(names, name)) == 1 for name in _COLUMNS]))
-    return headers.select(
-        "file_name",
-        F.when(named_once, F.size(names)).alias("field_count"),
-        *[(F.array_position(names, name) - 1).cast("int").alias(f"{name}_at") for name in _COLUMNS],
-    )
+    return raw_lines.where(F.col("line_no") == 1).select("file_name", *header_layout(F.col("line_text"), _COLUMNS))
 
 
 def _for_all_cores(lines: DataFrame) -> DataFrame:
@@ -95,10 +83,10 @@ def classify_lines(raw_lines: DataFrame) -> DataFrame:
     return parsed.select(*raw_lines.columns, *_COLUMNS, reason.alias("reason"), at_fault.alias("column_name"))
 
 
-def check_line_counts(raw_lines: DataFrame, stored: Ingested) -> None:
-    """Fail unless every file's accepted and rejected lines add up to its lines after the header."""
+def check_line_counts(raw_lines: DataFrame, stored: DataFrame) -> None:
+    """Fail unless the ``lines`` stored for each ``file_name`` add up to that file's lines after the header."""
     expected = raw_lines.where(F.col("line_no") > 1).select("file_name", F.lit(1).alias("lines"))
-    found = stored.accepted.select("file_name").union(stored.rejected.select("file_name")).select("*", F.lit(-1))
+    found = stored.select("file_name", -F.col("lines"))
     balance = expected.union(found).groupBy("file_name").agg(F.sum("lines").alias("lost"))
     unbalanced = balance.where(F.col("lost") != 0).first()
     if unbalanced:
@@ -106,18 +94,29 @@ def check_line_counts(raw_lines: DataFrame, stored: Ingested) -> None:
 
 
 def ingest_lines(raw_lines: DataFrame, output_dir: str) -> Ingested:
-    """Write ``accepted`` and ``quarantine`` tables under ``output_dir``; a rerun replaces both."""
-    classified = classify_lines(raw_lines)
+    """Write ``outcome=accepted`` and ``outcome=quarantine`` under ``<output_dir>/lines``; a rerun replaces both.
+
+    Each line is parsed and written once.
+    """
     is_rejected = F.col("reason").isNotNull()
-    classified = settle(classified.withColumn("line_text", F.when(is_rejected, F.col("line_text"))))
-    accepted = classified.where(~is_rejected).select("file_name", "line_no", *_COLUMNS)
-    rejected = classified.where(is_rejected).select("file_name", "line_no", "line_text", "reason", "column_name")
-    stored = Ingested(
-        accepted=write_table(accepted, f"{output_dir}/accepted"),
-        rejected=write_table(rejected, f"{output_dir}/quarantine"),
+    outcome = F.when(is_rejected, "quarantine").otherwise("accepted")
+    marks = {"line_text": F.when(is_rejected, F.col("line_text")), "outcome": outcome}
+    stored = write_table(classify_lines(raw_lines).withColumns(marks), f"{output_dir}/lines", "outcome")
+    check_line_counts(raw_lines, stored.withColumn("lines", F.lit(1)))
+    return Ingested(
+        accepted=stored.where("outcome = 'accepted'").select("file_name", "line_no", *_COLUMNS),
+        rejected=stored.where("outcome = 'quarantine'").select("file_name", *_REJECTION),
     )
+
+
+def quarantine_lines(raw_lines: DataFrame, output_dir: str) -> DataFrame:
+    """Write and return the rejected lines. Of the accepted ones, ``<output_dir>/audit`` gets only a count per file."""
+    rejection = [F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in _REJECTION]
+    counted = classify_lines(raw_lines).groupBy("file_name", *rejection).agg(F.count("*").alias("lines"))
+    outcome = F.when(F.col("reason").isNotNull(), "quarantine").otherwise("accepted")
+    stored = write_table(counted.withColumn("outcome", outcome), f"{output_dir}/audit", "outcome")
     check_line_counts(raw_lines, stored)
-    return stored
+    return stored.where("outcome = 'quarantine'").select("file_name", *_REJECTION)
 
 
 def ingest_exports(spark: SparkSession, export_dir: str, output_dir: str) -> Ingested:

@@ -10,18 +10,19 @@ from tillcast import workspace
 _SPARK_OUTPUT = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
 
 
-def _replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+def _replacing(rows: DataFrame, folder: str, *divided_by: str) -> DataFrameWriter:
     """A writer that replaces earlier Spark output and nothing else, so that a mistyped path costs no data."""
-    foreign = [name for name in workspace.list_names(rows.sparkSession, folder) if not name.startswith(_SPARK_OUTPUT)]
+    own = (*_SPARK_OUTPUT, *[f"{column}=" for column in divided_by])
+    foreign = [name for name in workspace.list_names(rows.sparkSession, folder) if not name.startswith(own)]
     if foreign:
         raise FileExistsError(f"Refusing to replace {folder}: {foreign[0]!r} is not earlier output")
-    return rows.write.mode("overwrite")
+    return rows.write.mode("overwrite").partitionBy(*divided_by)
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, *divided_by: str) -> DataFrame:
     """Write a Parquet table and return it as stored."""
-    _replacing(rows, folder).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _replacing(rows, folder, *divided_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
 def write_ordered_csv(rows: DataFrame, folder: str, *order: str) -> None:

@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 )
 
 from tillcast import workspace
+from tillcast.sources.csv_records import read_records
 
 
 def _schema(*base: StructField, **columns: DataType) -> StructType:
@@ -35,27 +36,12 @@ TRANSACTION_SCHEMA = _schema(
     price=DecimalType(18, 2),
     total=DecimalType(18, 2),
 )
+DESCRIBED_SCHEMA = _schema(*TRANSACTION_SCHEMA, description=StringType())
 ROSTER_SCHEMA = _schema(customer_id=LongType())
 SCORE_SCHEMA = _schema(customer_id=LongType(), probability=DoubleType())
 _PREDICTED = _schema(customer_id=LongType(), target_month=StringType())
 
 
-def read_headered_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the schema's columns by name from CSV files that share one header; other columns are dropped.
-
-    A missing column, a file with another header or a malformed value fails the read. Exports that need bad lines set
-    aside instead go through :mod:`tillcast.sources.exports`.
-    """
-    options = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
-    header = spark.read.csv(path, **options).columns
-    missing = [name for name in schema.names if name not in header]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {missing}")
-    kinds = {field.name: field.dataType for field in schema}
-    in_file_order = _schema(**{name: kinds.get(name, StringType()) for name in header})
-    return spark.read.csv(path, schema=in_file_order, **options).select(*schema.names)
-
-
 @dataclass(frozen=True)
 class Table:
     """An input table. ``csv_schema`` names the columns its CSV form must have, if those are fewer."""
@@ -76,7 +62,7 @@ class Table:
         """The table's rows."""
         path = self.path(spark, data_dir)
         if path.endswith(".csv"):
-            return read_headered_csv(spark, path, self.csv_schema or self.schema)
+            return read_records(spark, path, self.csv_schema or self.schema)
         return spark.read.schema(self.schema).parquet(path)
 
     def read_stream(self, spark: SparkSession, inbox: str, **options: str | int) -> DataFrame:
@@ -86,7 +72,7 @@ class Table:
 
 ORDER_LINES = Table(
     "order_lines",
-    _schema(*TRANSACTION_SCHEMA, description=StringType(), loaded_at=TimestampNTZType()),
+    _schema(*DESCRIBED_SCHEMA, loaded_at=TimestampNTZType()),
     csv_schema=TRANSACTION_SCHEMA,
 )
 ORDER_CSV_LINES = Table("order_csv_lines", _schema(file_name=StringType(), line_no=LongType(), line_text=StringType()))
