@@ -9,16 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.defaults import SPEND_THRESHOLD
-from tillcast.functions.amounts import Amount, add_up, exceeds, fill_zero, net_sum, ratio, threshold_flag
-from tillcast.functions.months import elapsed_days, in_month, month_diff, month_index, month_key, shift_month
+from tillcast.functions.amounts import Amount, add_up, exceeds, net_sum, ratio, threshold_flag
+from tillcast.functions.months import elapsed_days, in_month, month_diff, month_index, month_key, month_of, shift_month
 from tillcast.operators import spend
-from tillcast.operators.history import Snapshot, Split, any_of, attributable_lines, snapshot_lines, stack_snapshots
+from tillcast.operators.history import Snapshot, Split, any_of, snapshot_lines
 from tillcast.operators.lifetime import LIFETIME_FEATURES, customer_lifetime_value
-from tillcast.operators.lookups import fan_out, join_features
+from tillcast.operators.lookups import fan_out
 from tillcast.operators.panel import MEASURES as LINE_MEASURES
 from tillcast.operators.panel import monthly_panel, monthly_stats, panel_columns
-from tillcast.operators.preprocess import category_vocabulary, label_encode, median_impute, require_columns
+from tillcast.operators.preprocess import median_impute, require_columns
 from tillcast.operators.rfm import MEASURES, SCORES, rfm_scores
+from tillcast.session import small_table
 from tillcast.workspace import settle
 
 KEYS = ("customer_id", "year_month")
@@ -69,16 +70,23 @@ def select_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.select(*KEYS, "label", *names)
 
 
-def _order_counts(lines: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
-    """Distinct orders per customer and snapshot. An order can span months, so monthly figures cannot give this."""
-    orders = (
-        attributable_lines(lines)
-        .where(F.col("order_id").isNotNull() & any_of(snapshot.covers() for snapshot in snapshots))
-        .groupBy("customer_id", "order_id")
-        .agg(*[F.bool_or(snapshot.covers()).alias(f"in_{at}") for at, snapshot in enumerate(snapshots)])
-    )
-    cases = [(F.col(f"in_{at}"), {"year_month": snapshot.year_month}) for at, snapshot in enumerate(snapshots)]
-    return fan_out(orders, cases).groupBy(*KEYS).agg(F.count("*").alias("frequency"))
+def _months_and_orders(lines: DataFrame, snapshots: Sequence[Snapshot], figures: Sequence[str]) -> DataFrame:
+    """From one scan, a row for each customer's month and one, without ``month``, for each of their orders.
+
+    An order can span months, so monthly figures cannot count orders. Rows are copied into the snapshots that need them.
+    """
+    dated = snapshot_lines(lines, snapshots).withColumn("month", month_of("order_date"))
+    keys = ("customer_id", "month", "order_id")
+    in_history = [F.bool_or(snapshot.covers()).alias(f"in_{at}") for at, snapshot in enumerate(snapshots)]
+    rollup = dated.groupingSets([keys[:2], keys[::2]], *keys).agg(*spend.from_lines(*figures), *in_history)
+    cases = [
+        (
+            F.col(f"in_{at}") | snapshot.targets("month"),
+            {"year_month": snapshot.year_month, "cutoff": snapshot.cutoff, "in_history": snapshot.covers("month")},
+        )
+        for at, snapshot in enumerate(snapshots)
+    ]
+    return fan_out(rollup.withColumn("spend", F.col("total_sum")), cases)
 
 
 def history_columns(cutoff: Column) -> dict[str, Column]:
@@ -96,18 +104,18 @@ def customer_profile(
 ) -> DataFrame:
     """The label and every feature that depends on one customer alone, for snapshots of different months.
 
-    One customer-month rollup serves all snapshots. The target month enters the label and nothing else.
+    One rollup serves all snapshots. The target month enters the label and nothing else.
     """
     figures = (*spend.SPEND_STATS, *spend.PURCHASE_SPAN)
-    monthly = spend.monthly_spend(snapshot_lines(lines, snapshots), *spend.from_lines(*figures))
     past = F.col("in_history")
     active_month = F.when(past, month_index("month"))
     summed_gaps = F.sum(active_month) - F.min(active_month) * F.count(active_month)
     customers = (
-        stack_snapshots(monthly, snapshots)
+        _months_and_orders(lines, snapshots, figures)
         .groupBy(*KEYS)
         .agg(
             F.max("cutoff").alias("cutoff"),
+            F.count("order_id").alias("frequency"),
             threshold_flag(net_sum("spend", ~past), threshold).alias("label"),
             *spend.from_parts(*figures, only=past),
             *[net_sum("spend", past & in_month("month", month)).alias(spend.season_column(month)) for month in seasons],
@@ -117,9 +125,7 @@ def customer_profile(
         )
         .where(F.col("first_purchase").isNotNull())
     )
-    customers = join_features(customers, _order_counts(lines, snapshots), keys=KEYS)
-    derived = {"frequency": fill_zero("frequency"), **history_columns(F.col("cutoff"))}
-    return customers.withColumns(derived).withColumn("over_rate", spend.over_rate())
+    return customers.withColumns(history_columns(F.col("cutoff"))).withColumn("over_rate", spend.over_rate())
 
 
 def raw_features(
@@ -138,8 +144,14 @@ def raw_features(
 
 
 def _encoded(raw: DataFrame, split: Split, names: tuple[str, ...]) -> FeatureSet:
-    vocabulary = category_vocabulary(raw, CATEGORY_FEATURES)
-    return FeatureSet(settle(label_encode(raw, vocabulary, CATEGORY_FEATURES)), split, names, vocabulary)
+    """The rows with their categories coded. There are 125 segments and a cohort per month at most, so codes are literals."""
+    raw = settle(raw)
+    found = raw.agg(*[F.sort_array(F.collect_set(name)).alias(name) for name in CATEGORY_FEATURES]).first().asDict()
+    codes = [(name, category, code) for name, categories in found.items() for code, category in enumerate(categories)]
+    vocabulary = small_table(raw.sparkSession, codes, "feature string, category string, code int")
+    places = {name: F.array_position(F.lit(own).cast("array<string>"), F.col(name)) for name, own in found.items()}
+    coded = raw.withColumns({name: (place - 1).cast("int") for name, place in places.items()})
+    return FeatureSet(coded, split, names, vocabulary)
 
 
 def features_expanding(lines: DataFrame, target_month: str, threshold: Amount = SPEND_THRESHOLD) -> FeatureSet:

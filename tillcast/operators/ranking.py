@@ -46,7 +46,7 @@ def number_runs(rows: DataFrame, run: str, position: str, by: Sequence[str], ran
 
 
 def _is_one_slice(sliced: DataFrame) -> bool:
-    """Whether adaptive execution found the rows too few to divide, which leaves no offsets to compute."""
+    """Whether adaptive execution found the rows too few to divide, which leaves nothing to offset or shuffle."""
     return sliced.rdd.getNumPartitions() <= 1
 
 
@@ -62,7 +62,7 @@ def ordinal_rank(
         in_slice = Window.partitionBy(*by, "_slice")
         first = F.min("_position").over(in_slice)
         numbers = {"group_size": F.count("*").over(in_slice), rank: F.col("_position") - first + 1}
-        return placed.withColumns(numbers).drop("_slice", "_position", _EVERYONE)
+        return placed.coalesce(1).withColumns(numbers).drop("_slice", "_position", _EVERYONE)
     return number_runs(placed, "_slice", "_position", by, rank).drop(_EVERYONE)
 
 
@@ -86,12 +86,13 @@ def running_totals(
         own_slice[f"{value}_total"] = total(value, in_slice)
         other_slices[f"_other_{value}_before"] = _sum_before(value, by, ["_slice"])
         other_slices[f"_other_{value}_total"] = total(value, by) - F.col(value)
-    summed = sliced.withColumns(own_slice)
-
-    if not _is_one_slice(sliced):
-        # Only a slice's first and last group can reach into other slices, so at most two rows per slice are joined.
-        slices = sliced.groupBy(*in_slice).agg(*[F.sum(value).alias(value) for value in values])
-        slices = slices.withColumns({**other_slices, "_slices": F.count("*").over(Window.partitionBy(*by))})
-        summed = with_group_values(summed, slices.where("_slices > 1").select(*in_slice, *other_slices), in_slice)
-        summed = summed.withColumns({name: F.col(name) + fill_zero(f"_other_{name}") for name in own_slice})
+    if _is_one_slice(sliced):
+        return sliced.coalesce(1).withColumns(own_slice).drop("_slice", _EVERYONE)
+
+    # Only a slice's first and last group can reach into other slices, so at most two rows per slice are joined.
+    slices = sliced.groupBy(*in_slice).agg(*[F.sum(value).alias(value) for value in values])
+    slices = slices.withColumns({**other_slices, "_slices": F.count("*").over(Window.partitionBy(*by))})
+    reaching = slices.where("_slices > 1").select(*in_slice, *other_slices)
+    summed = with_group_values(sliced.withColumns(own_slice), reaching, in_slice)
+    summed = summed.withColumns({name: F.col(name) + fill_zero(f"_other_{name}") for name in own_slice})
     return summed.drop("_slice", _EVERYONE, *other_slices)

@@ -5,6 +5,8 @@ Every path goes through Hadoop's file system API, so it may be local, HDFS or an
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -14,14 +16,16 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder all executors can reach. Only a local session may fall back on a temporary one."""
+    """The folder all executors can reach. Only a local session may fall back on one that ends with the process."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillcast-"))
+    scratch = tempfile.mkdtemp(prefix="tillcast-")
+    atexit.register(shutil.rmtree, scratch, ignore_errors=True)
+    context.setCheckpointDir(scratch)
     return context.getCheckpointDir()
 
 
