@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillcast.defaults import ENSEMBLE_SEEDS, FOLDS, SPEND_THRESHOLD, TARGET_MONTH
 from tillcast.functions.amounts import Amount
 from tillcast.operators import features, preprocess
+from tillcast.operators.correlations import rank_correlations
 from tillcast.operators.folds import stratified_folds as assign_folds
 from tillcast.operators.history import Split
 from tillcast.operators.labels import spend_label
@@ -72,6 +73,19 @@ def feature_subset_vectors(
     return stack(dict(zip(TREE_INPUTS, side_by_side(spark, vectors, TREE_INPUTS))), "model_name")
 
 
+def feature_rank_correlations(
+    spark: SparkSession, data_dir: str, *, target_month: str = TARGET_MONTH, threshold: Amount = SPEND_THRESHOLD
+) -> DataFrame:
+    """Which tree features duplicate one another and which follow the label, by rank correlation in both training tables."""
+    lines = ORDER_LINES.read(spark, data_dir)
+
+    def correlations(model: str) -> DataFrame:
+        feature_set, _ = TREE_INPUTS[model](lines, target_month, threshold)
+        return rank_correlations(feature_set.train, ["label", *feature_set.names])
+
+    return stack(dict(zip(TREE_INPUTS, side_by_side(spark, correlations, TREE_INPUTS))), "model_name")
+
+
 def stratified_folds(
     spark: SparkSession,
     data_dir: str,

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast import publishing
-from tillcast.defaults import FOLDS, LAST_SCORED_MONTH, MODELS, NETWORK, YEAR_OVER_YEAR
-from tillcast.functions.amounts import fill_zero
+from tillcast.defaults import FOLDS, LAST_SCORED_MONTH, MODELS, NETWORK, SPEND_THRESHOLD, YEAR_OVER_YEAR
+from tillcast.functions.amounts import Amount, fill_zero, threshold_flag
+from tillcast.functions.months import shift_month
+from tillcast.models.calibration import calibrate
 from tillcast.operators import scores
-from tillcast.operators.history import Snapshot
+from tillcast.operators.history import Snapshot, month_slice
 from tillcast.operators.lookups import join_features, stack
 from tillcast.operators.quality import check_roster
 from tillcast.operators.ranking import ordinal_rank
-from tillcast.operators.spend import first_last_purchase
+from tillcast.operators.spend import first_last_purchase, monthly_spend
 from tillcast.session import side_by_side
 from tillcast.sources.csv_files import read_roster, read_scores, write_roster, write_scores
 from tillcast.sources.outputs import write_ordered_csv
@@ -28,6 +30,12 @@ def _month_scores(spark: SparkSession, data_dir: str, month: str, models: Sequen
     return scores.latest_scores(SAVED_SCORES.read(spark, data_dir).where(wanted))
 
 
+def _roster_blend(spark: SparkSession, data_dir: str, month: str) -> DataFrame:
+    aligned = scores.align_scores(_month_scores(spark, data_dir, month))
+    roster = scores.fill_roster(FULL_ROSTER.read(spark, data_dir), aligned)
+    return roster.select("customer_id", F.round(scores.power_blend(), scores.BLEND_DECIMALS).alias("score"))
+
+
 def blend_saved_scores(
     spark: SparkSession, data_dir: str, *, target_month: str = LAST_SCORED_MONTH, output_dir: str | None = None
 ) -> DataFrame:
@@ -42,6 +50,28 @@ def blend_saved_scores(
     return publishing.blend_score_files(FULL_ROSTER.read(spark, data_dir), folder)
 
 
+def calibrated_blend_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target_month: str = LAST_SCORED_MONTH,
+    learned_month: str | None = None,
+    threshold: Amount = SPEND_THRESHOLD,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish the roster's blended scores as probabilities, learned from the outcomes of an earlier month's blend.
+
+    ``learned_month`` is by default the month before the target.
+    """
+    learned_month = learned_month or shift_month(target_month, -1)
+    spent = monthly_spend(month_slice(ORDER_LINES.read(spark, data_dir), learned_month))
+    observed = join_features(_roster_blend(spark, data_dir, learned_month), spent)
+    observed = observed.withColumn("label", threshold_flag(fill_zero("spend"), threshold))
+    calibrated = settle(calibrate(observed, _roster_blend(spark, data_dir, target_month)))
+    write_scores(calibrated, publishing.score_folder(job_folder(spark, "calibration", output_dir), "calibrated"))
+    return calibrated
+
+
 def publish_roster_scores(
     spark: SparkSession,
     data_dir: str,
@@ -84,9 +114,7 @@ def top_prospects(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export the tenth of the roster with the highest blended scores, in rank order, with their purchase history."""
-    aligned = scores.align_scores(_month_scores(spark, data_dir, target_month))
-    roster = scores.fill_roster(FULL_ROSTER.read(spark, data_dir), aligned)
-    best = scores.top_share(roster.select("customer_id", scores.power_blend().alias("score")), one_in)
+    best = scores.top_share(_roster_blend(spark, data_dir, target_month), one_in)
     purchases = first_last_purchase(ORDER_LINES.read(spark, data_dir), Snapshot(target_month))
     columns = ["customer_id", "prospect_rank", "score", "last_purchase", fill_zero("monetary").alias("monetary")]
     prospects = settle(join_features(best, purchases).select(*columns))
