@@ -14,7 +14,7 @@ from tests.llm.texts import documents, library, library_ids, odd_rows, prose, sa
 from tillcast.llm import bpe, jobs, tokens
 from tillcast.llm.corpus import read_documents
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "'s", "'", "a", "aa", "é", "1", ".", "!", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2009", "'s", "'", "a", "aa", "e\u0301", "1", ".", "!", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1, max_size=8)
 
 
@@ -52,7 +52,8 @@ def test_forgetting_chunks_changes_no_id(codec, byte_file):
 def test_other_tokenizers_get_whole_texts_or_are_refused(byte_file):
     spec = json.loads(Path(byte_file).read_text())
     prefixing = json.dumps({**spec, "pre_tokenizer": {**spec["pre_tokenizer"], "add_prefix_space": True}})
-    assert tokens.library_encoder(prefixing)(pa.array(["a\nb."]))[0].as_py() == Tokenizer.from_str(prefixing).encode("a\nb.").ids
+    (ids,) = tokens.library_encoder(prefixing)(pa.array(["a\nb."])).to_pylist()
+    assert ids == Tokenizer.from_str(prefixing).encode("a\nb.").ids
     with pytest.raises(ValueError, match="plain byte-level"):
         bpe.Vocabulary(prefixing)
     spec["model"]["merges"].reverse()

@@ -16,7 +16,8 @@ from tillcast.session import small_table
 
 
 def plain_fingerprint(text):
-    votes = [(xxhash.xxh64_intdigest(word.encode(), 42), min(len(word), 12)) for word in set(words_of((text or "").lower()))]
+    words = set(words_of((text or "").lower()))
+    votes = [(xxhash.xxh64_intdigest(word.encode(), 42), min(len(word), 12)) for word in words]
     return signed(sum(1 << bit for bit in range(64) if sum(w if own >> bit & 1 else -w for own, w in votes) > 0))
 
 
@@ -33,9 +34,11 @@ def test_every_neighbour_is_found_exactly_once(spread_out, radius, blocks):
     draw, prints = random.Random(radius), [*range(200), 5, 5]
     for centre in [draw.getrandbits(64) for _ in range(20)]:
         prints += [centre ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 4))) for _ in range(15)]
-    rows, copies = small_table(spread_out, enumerate([*map(signed, prints), None]), "id int, fingerprint bigint"), Counter(prints)
+    rows = small_table(spread_out, enumerate([*map(signed, prints), None]), "id int, fingerprint bigint")
+    copies = Counter(prints)
     lists = fingerprints.neighbours(fingerprints.distinct_fingerprints(rows), radius, blocks, part_size=40).collect()
     pairs = [(signed(a), signed(b), copies[b]) for a in copies for b in copies if 0 < (a ^ b).bit_count() <= radius]
     assert same_rows([(row.fingerprint, *other) for row in lists for other in row.near], pairs)
     counts = [sum((a ^ b).bit_count() <= radius for b in prints) - 1 for a in prints]
-    assert by_key(fingerprints.count_neighbours(rows, radius, blocks), "id", "n_near") == dict(enumerate([*counts, None]))
+    found = fingerprints.count_neighbours(rows, radius, blocks)
+    assert by_key(found, "id", "n_near") == dict(enumerate([*counts, None]))

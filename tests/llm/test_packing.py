@@ -59,7 +59,8 @@ def test_a_piece_takes_the_tightest_gap_that_no_larger_one_claims(spark):
     rows = [(length, 0, length) for length in (90, 80, 70, 60, 19, 18, 5, 0, None)]
     pieces = small_table(spark, rows, PIECES).selectExpr("*", "'mine' AS offset", "'mine' AS size", "'mine' AS _number")
     sequence = {row.length: row.sequence_id for row in packing.pack(pieces, 100).collect()}
-    assert [sequence[length] for length in (19, 18, 5, 0, None)] == [sequence[80], sequence[70], sequence[90], None, None]
+    assert [sequence[length] for length in (19, 18, 5)] == [sequence[length] for length in (80, 70, 90)]
+    assert sequence[0] is sequence[None] is None
 
 
 def test_nothing_packs_into_nothing_and_an_overlong_piece_is_refused(spark, byte_file):

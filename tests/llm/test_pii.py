@@ -44,7 +44,7 @@ def plain_entities(text):
 
 def test_entities_equal_those_of_plain_expressions(spark):
     draw = random.Random(0)
-    parts = ["a@b.test", "_c", "@", ".", "-", " ", "+", "1", "0", "256", "192.0.2.1", "4111 1111 1111 1111", "(555)", "😀é", "\n"]
+    parts = [*"@.- +10\n", "a@b.test", "_c", "256", "192.0.2.1", "4111 1111 1111 1111", "(555)", "😀é"]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 25))) for _ in range(1500)]
     texts += ["+1 (202) 555-0100", "0000255.0.0.1", "1 " * 30_000, "x@" + "a." * 30_000, "a@b.test " * 3000]
     rows = [*odd_rows(), *[(number, text, None, None) for number, text in enumerate(texts)]]
@@ -58,7 +58,8 @@ def test_entities_equal_those_of_plain_expressions(spark):
 def test_terms_that_give_an_entity_away_are_removed_or_generalised(spread_out, monkeypatch, broadcast_terms):
     monkeypatch.setattr(pii, "BROADCAST_TERMS", broadcast_terms)
     texts = [f"{verb} Quillon Vexley at Q@mail.test today" for verb in ("Ask", "Call", "Thank", "Meet", "Tell")]
-    texts += ["😀 the Vexley report", *["Signed Orlo o@mail.test"] * 5, *[f"at {prose(seed, 5)} today" for seed in range(189)]]
+    texts += ["😀 the Vexley report", *["Signed Orlo o@mail.test"] * 5]
+    texts += [f"at {prose(seed, 5)} today" for seed in range(189)]
     docs = numbered(spread_out, texts)
     found = by_key(pii.disclosures(docs), "term", "disclosure")
     expected = {"quillon": 5, "vexley": 6, "at": 194, "today": 194}
@@ -85,6 +86,7 @@ def test_the_report_lists_every_entity_and_spares_clean_documents(spark, sample_
     for row in jobs.personal_data(spark, sample_dir).collect():
         listed = [":".join(map(str, span)) for span in plain_entities(texts.pop(row.doc_id))]
         assert list(row[1:5]) == [sum(span.startswith(kind) for span in listed) for kind in PLAIN_KINDS]
-        assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest() and set(listed) <= set(row.spans.split(","))
+        assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row.spans.split(","))
         touched += bool(row.spans and not listed)
     assert not texts and touched <= 5

@@ -22,7 +22,8 @@ def write_corpus(spark, folder, rows, labels):
 def test_planted_cases_are_caught_and_a_stopped_run_resumes(spark, tmp_path, byte_file):
     # The insult and the address are made up for the test.
     toxic = {1000 + n: f"{prose(100 + n)} grubwort grubworts" for n in range(8)}
-    planted = {2000: prose(200).replace(" ", " ## "), 2001: prose(5).title().replace("É", "é"), 2002: f"{prose(201)} x@mail.test"}
+    junk, near_copy = prose(200).replace(" ", " ## "), prose(5).title().replace("É", "é")
+    planted = {2000: junk, 2001: near_copy, 2002: f"{prose(201)} x@mail.test"}
     rows = [*odd_rows(), *[(doc_id, text, "en", "web") for doc_id, text in {**toxic, **planted}.items()]]
     labels = [(doc_id, int(doc_id in toxic)) for doc_id, *_ in rows if doc_id != 1007]
     docs, output = write_corpus(spark, tmp_path, rows, labels), tmp_path / "out"
@@ -37,7 +38,8 @@ def test_planted_cases_are_caught_and_a_stopped_run_resumes(spark, tmp_path, byt
     ids = [{row.doc_id for row in stage.collect()} for stage in stages]
     short = {doc_id for doc_id, text, *_ in rows if len(words_of(text)) < 20}
     second_copy = max(doc_id for doc_id, text, *_ in rows if text == prose(0))
-    assert [before - after for before, after in zip(ids, ids[1:])] == [{*short, 2000}, set(toxic), {second_copy, 2001}, set()]
+    dropped = [before - after for before, after in zip(ids, ids[1:])]
+    assert dropped == [{*short, 2000}, set(toxic), {second_copy, 2001}, set()]
 
     assert len(kept := stages[-1].collect()) == len(ids[-1])
     for doc in kept:

@@ -25,7 +25,8 @@ def plain_counts(text):
     repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(8)}
     symbols, capitals = (len(re.findall(pattern, letters)) for pattern in ("[#*$%&|<>]", "[A-Z]"))
     stutters = sum(one == other for one, other in zip(words, words[1:]))
-    return len(words), len(letters), symbols, len(lines) - len(set(lines)), len(repeated), len(lines), capitals, stutters
+    dup_lines = len(lines) - len(set(lines))
+    return len(words), len(letters), symbols, dup_lines, len(repeated), len(lines), capitals, stutters
 
 
 @settings(deadline=None, max_examples=300)
@@ -70,7 +71,8 @@ def test_what_is_normal_in_one_group_is_rejected_in_another(spark):
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = np.append(np.zeros(150), np.random.default_rng(0).lognormal(0, 3, 850))
     rows = small_table(spark, enumerate(values), "id int, value double")
-    merged = quantile_sketch.merge(quantile_sketch.sketch(rows.withColumn("id", F.col("id") % 7), F.col("value"), ["id"]), [])
+    sevenths = quantile_sketch.sketch(rows.withColumn("id", F.col("id") % 7), F.col("value"), ["id"])
+    merged = quantile_sketch.merge(sevenths, [])
     assert same_rows(merged.collect(), quantile_sketch.sketch(rows, F.col("value"), []).collect())
     shares = {"low": 0.1, "middle": 0.5, "high": 0.99}
     exact = np.quantile(values, list(shares.values()), method="inverted_cdf")
@@ -80,6 +82,7 @@ def test_merged_sketches_give_quantiles_within_their_error(spark):
 
 def test_sample_verdicts_agree_with_the_labels(spark, sample_data):
     data_dir = str(sample_data / "sf0.1")
-    judged = jobs.quality_verdicts(spark, data_dir).where("NOT base_failed").join(read_labels(spark, data_dir), "doc_id")
+    labels = read_labels(spark, data_dir)
+    judged = jobs.quality_verdicts(spark, data_dir).where("NOT base_failed").join(labels, "doc_id")
     kept = by_key(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")), "quality", "kept")
     assert kept[1] > 0.995 and kept[0] < 0.02

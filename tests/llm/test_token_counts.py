@@ -25,7 +25,8 @@ def test_totals_follow_inserts_revisions_and_deletes_exactly_once(spark, tmp_pat
     def counted(rows, path=byte_file):
         return count_tokens(documents(spark, rows), path)
 
-    rows, gone, draft, final = odd_rows(), (1, "soon gone", "fr", "spam"), (2, "draft", None, None), (2, "final words", "de", "web")
+    rows, gone = odd_rows(), (1, "soon gone", "fr", "spam")
+    draft, final = (2, "draft", None, None), (2, "final words", "de", "web")
     totals = TokenTotals(spark, str(tmp_path))
     assert totals.read().isEmpty() and totals.commit("nothing", inserts(counted([]))) and totals.read().isEmpty()
     totals.commit("load", inserts(counted([*rows, gone, draft])))
@@ -37,7 +38,8 @@ def test_totals_follow_inserts_revisions_and_deletes_exactly_once(spark, tmp_pat
         totals.commit("words", inserts(counted(rows, word_file)))
     assert not TokenTotals(spark, str(tmp_path)).commit("review", changes)
 
-    assert same_rows(unversioned(totals.read()), recount([*rows, final], byte_file, "byte") + recount(rows, word_file, "word"))
+    expected = recount([*rows, final], byte_file, "byte") + recount(rows, word_file, "word")
+    assert same_rows(unversioned(totals.read()), expected)
     assert same_rows(unversioned(totals.read(as_of="load")), recount([*rows, gone, draft], byte_file, "byte"))
     with pytest.raises(ValueError, match="never inserted"):
         totals.commit("again", deletes(counted([gone])))

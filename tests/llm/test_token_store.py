@@ -21,7 +21,9 @@ def stored_form(rows, path):
     return [(row[0], start, len(own), own) for row, start, own in zip(rows, accumulate(map(len, ids), initial=0), ids)]
 
 
-@pytest.mark.parametrize(("encoding", "parquet_name"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "parquet_name"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_ids_come_back_whole_and_in_stretches(spread_out, tmp_path, word_file, encoding, parquet_name):
     store = write_tokens(documents(spread_out, odd_rows()), word_file, str(tmp_path), 1, Layout(encoding))
     expected = stored_form(odd_rows(), word_file)
@@ -29,7 +31,8 @@ def test_ids_come_back_whole_and_in_stretches(spread_out, tmp_path, word_file, e
 
     everything = list(chain(*[ids for *_, ids in expected]))
     for start, end in [(3, 9), (100, len(everything) - 50), (5, 5), (10**9, 10**10)]:
-        assert [n for row in store.stretch(start, end).orderBy("start").collect() for n in row.ids] == everything[start:end]
+        parts = store.stretch(start, end).orderBy("start").collect()
+        assert [n for part in parts for n in part.ids] == everything[start:end]
     files = sorted(tmp_path.glob("tokens/part-*"))
     assert [n for file in files for ids in pq.read_table(file)["ids"].to_pylist() for n in ids] == everything
     column = pq.read_metadata(files[-1]).row_group(0).column(4)

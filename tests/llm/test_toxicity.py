@@ -16,7 +16,8 @@ LABELS = "doc_id bigint, toxic int"
 
 def test_held_out_sample_labels_are_predicted(spark, sample_data):
     data_dir = str(sample_data / "sf0.1")
-    scored = jobs.toxicity_scores(spark, data_dir).where("held_out").join(read_labels(spark, data_dir), "doc_id").toPandas()
+    labels = read_labels(spark, data_dir)
+    scored = jobs.toxicity_scores(spark, data_dir).where("held_out").join(labels, "doc_id").toPandas()
     hits = (scored["predicted"] & scored["toxic"]).sum()
     assert hits > 0.9 * max(scored["toxic"].sum(), scored["predicted"].sum())
     assert rank_auc(scored["toxic"] == 1, scored["score"]) > 0.97
@@ -25,7 +26,8 @@ def test_held_out_sample_labels_are_predicted(spark, sample_data):
 def test_an_unseen_form_of_an_insult_is_caught_and_odd_rows_stay(spark):
     # The insult is made up for the test.
     texts = [prose(n) + (f" grubwort{ending} " * 2 if n % 4 == 0 else "") for n, ending in enumerate("aes" * 30)]
-    labels = small_table(spark, [*[(n, int(n % 4 == 0)) for n in range(88)], (0, 1), (88, None), (None, 1), (500, 1)], LABELS)
+    odd_labels = [(0, 1), (88, None), (None, 1), (500, 1)]
+    labels = small_table(spark, [*[(n, int(n % 4 == 0)) for n in range(88)], *odd_labels], LABELS)
     model = toxicity.train(numbered(spark, texts), labels)
     docs = documents(spark, [*odd_rows(), (999, f"{prose(77)} GRUBWORTING grubwortish", None, None)])
     scored = model.score(docs).collect()
@@ -38,12 +40,15 @@ def test_features_are_scaled_by_their_log_count_ratio(spark):
     settings = toxicity.ToxicitySettings(lengths=(1,), iterations=2)
     features = toxicity.train(numbered(spark, ["xx", "xy", "y", "z"]), labels, settings).features
     toxic_share, harmless_share = 6 / 11, 5 / 11
-    ratios = {name: math.log((a / toxic_share + 2) / (b / harmless_share + 2)) for name, a, b in [("x", 2, 0), (" ", 2, 2)]}
+    documents_with = {"x": (2, 0), " ": (2, 2)}
+    ratios = {n: math.log((a / toxic_share + 2) / (b / harmless_share + 2)) for n, (a, b) in documents_with.items()}
     expected = [math.log1p(count * 1000 / 200) * ratios[name] for name, count in [(" ", 2), ("x", 3)]]
     assert sorted(features.of(pa.array(["XxX"]))[2]) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize(("texts", "labels", "predicted"), [([], [], 0), (["a text"], [(0, 1)], 1), ([None, "b"], [(0, 0)], 0)])
+@pytest.mark.parametrize(
+    ("texts", "labels", "predicted"), [([], [], 0), (["a text"], [(0, 1)], 1), ([None, "b"], [(0, 0)], 0)]
+)
 def test_without_two_classes_every_text_gets_one_score(spark, texts, labels, predicted):
     model = toxicity.train(numbered(spark, texts), small_table(spark, labels, LABELS))
     (only,) = model.score(numbered(spark, ["some words", None])).select("score", "predicted").distinct().collect()

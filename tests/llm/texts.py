@@ -12,7 +12,8 @@ from tillcast.session import small_table
 SCHEMA = "doc_id bigint, text string, lang string, source string"
 
 # Names that operators give their own columns, which an input may have too.
-CLASHING = "ids decoded score predicted spans counts fences key _key _counts _both fingerprint role n_tokens tie".split()
+CLASHING = """ids decoded score predicted spans counts fences key _key _counts _both fingerprint role n_tokens tie
+    table part term count id size""".split()
 
 ODD_TEXTS = [
     None,
@@ -21,7 +22,7 @@ ODD_TEXTS = [
     "one",
     "Two  WORDS ",
     "it's we'll  I'M 12,5% don't?! (x)\n\n  indented\r\n",
-    "ÄÖÜ İstanbul ΟΔΟΣ é 漢字かな 😀😀 a  b \nc　 d\u0085 \x1c \x00 ՘",
+    "ÄÖÜ İstanbul ΟΔΟΣ e\u0301 漢字かな 😀😀 a\u00a0 b\u2003\nc\u3000 d\u0085 \x1c \x00 \u0558",
     "a<|endoftext|>b  <|endoftext|> <|ENDOFTEXT|><|startoftext|>. <|endoftext",
     "a" * 5000 + " " * 300 + "!" * 999,
     "same line\nsame line\nsame line \n \n \nsame line",
@@ -40,7 +41,8 @@ def lowered(text):
 def prose(seed, words=60, syllables=("ka", "lo", "mi", "ne", "su", "ta", "ri", "vé", "do", "pa")):
     """Lines of words made of the syllables."""
     draw = random.Random(seed)
-    return "".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) + draw.choice(" " * 11 + "\n") for _ in range(words))
+    gaps = " " * 11 + "\n"
+    return "".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) + draw.choice(gaps) for _ in range(words))
 
 
 def odd_rows():

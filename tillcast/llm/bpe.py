@@ -44,7 +44,7 @@ def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 class Vocabulary:
-    """A byte-level BPE file: ``merges`` has the left, right and merged id by rank, and ``spellings`` each id's bytes."""
+    """A byte-level BPE file: ``merges`` has the left, right and merged id by rank, ``spellings`` each id's bytes."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)

@@ -24,7 +24,7 @@ BLOCK_LINKS = 500_000
 
 
 def star_links(links: np.ndarray) -> np.ndarray:
-    """For links as two rows of ends, the fewest with the same components: from each node to its component's smallest."""
+    """For links given as two rows of ends, one link from each node to the smallest in its component."""
     nodes, ends = np.unique(links, return_inverse=True)
     root, ends = np.arange(len(nodes)), ends.reshape(2, -1)
     while (ends := ends[:, ends[0] != ends[1]]).size:

@@ -89,7 +89,7 @@ def neighbours(distinct: DataFrame, radius: int = 3, blocks: int = 6, part_size:
 
 
 def count_neighbours(prints: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
-    """Add ``n_near``: how many other rows have a ``fingerprint`` within the radius. It is null for a null fingerprint."""
+    """Add ``n_near``: how many other rows have a ``fingerprint`` within the radius; null for a null fingerprint."""
     distinct = distinct_fingerprints(prints)
     others = F.aggregate("near.copies", F.lit(0).cast("bigint"), lambda before, copies: before + copies)
     counts = distinct.withColumn("copies", F.col("copies") - 1)

@@ -85,7 +85,8 @@ def stored_tokens(
     """Write a token store, and report from its files each document's place, length and the CRC-32 of its ids."""
     folder, tokenizer = workspace.job_folder(spark, "tokens", output_dir), tokenizer or tokenizer_path(WORD_TOKENIZER)
     store = token_store.write_tokens(read_documents(spark, data_dir), tokenizer, folder, end_id)
-    return store.documents().mapInArrow(_with_checksums, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    report = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
+    return store.documents().mapInArrow(_with_checksums, report)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

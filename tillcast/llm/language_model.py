@@ -1,6 +1,6 @@
 """Scoring documents with an n-gram model smoothed by deleted interpolation (Jelinek and Mercer, 1980).
 
-    p_n(word | context) = weight * count(context, word) / count(context) + (1 - weight) * p_(n-1)(word | shorter context)
+    p(word | context) = weight * count(context, word) / count(context) + (1 - weight) * p(word | shorter context)
 
 The recursion ends in the uniform distribution over the known words and one unknown. A frequent context deserves more
 trust than a rare one, so each order has a weight for every bucket of context counts. The weights are fitted by
@@ -96,7 +96,10 @@ def _expectations(weights: np.ndarray, uniform: float, batches: Iterable[pa.Reco
 
 
 def _fit_weights(evidence: DataFrame, tokens: int, uniform: float, settings: InterpolationSettings) -> np.ndarray:
-    """Weights by order and bucket; one half without evidence. Each bucket starts with one token's worth of its order's."""
+    """Weights by order and bucket, or one half without evidence.
+
+    Each bucket counts one extra token at its order's overall weight, which is thus the weight of an unused bucket.
+    """
     is_seen = np.arange(BUCKETS) > 0
     weights, likelihood = np.tile(is_seen / 2, (settings.order, 1)), -np.inf
     for _ in range(settings.max_passes if tokens else 0):
@@ -145,7 +148,7 @@ def score_corpus(
 
     ``score`` is the log10 probability of the text, and ``base_score`` the same under word counts plus one half, as a
     yardstick. ``n_known`` of the text's ``n_tokens`` occur among the ``train_tokens``. A null or empty text is the end
-    token alone. Repeated rows are each counted and scored, as are rows with a null id, and a null ``held_out`` is false.
+    token alone. Repeated rows and rows with a null id are each counted and scored, and a null ``held_out`` is false.
     With nothing to learn from, every token is the one unknown word and all scores are 0. Other columns are ignored.
     """
     # Choosing by text keeps exact copies on one side, where they cannot vouch for each other's long contexts.

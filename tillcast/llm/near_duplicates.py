@@ -63,7 +63,7 @@ def fingerprint_block(settings: SimHashSettings, texts: pa.Array) -> pa.Array:
 
 
 def fingerprint(spark: SparkSession, settings: SimHashSettings = SimHashSettings()) -> Column:
-    """The fingerprint of ``text`` as a long. A text shorter than a shingle is one shingle, and one without words has 0."""
+    """The fingerprint of ``text`` as a long. A text shorter than a shingle is one shingle; one without words has 0."""
     return arrays.per_text(spark, partial(fingerprint_block, settings), "bigint")
 
 
@@ -112,7 +112,8 @@ def spanning_links(distinct: DataFrame, settings: SimHashSettings = SimHashSetti
     any_link = F.exists("l.members", lambda one: F.exists("r.members", lambda other: is_link(one, other)))
     matches = left.join(table.alias("r"), fetched & any_link)
     matches = matches.select(F.col("l.members").alias("left"), F.col("r.members").alias("right"))
-    return matches.mapInArrow(lambda batches: components.contracted(_verified_links(distance, batches)), components.LINKS)
+    verify = partial(_verified_links, distance)
+    return matches.mapInArrow(lambda batches: components.contracted(verify(batches)), components.LINKS)
 
 
 def _fingerprints(docs: DataFrame, settings: SimHashSettings) -> DataFrame:

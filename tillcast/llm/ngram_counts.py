@@ -1,7 +1,7 @@
 """For every token of a corpus, how often the n-grams that end in it occur in the whole corpus.
 
 Documents are kept in blocks of bounded size. A block counts its own n-grams and sends each count to the shard that owns
-the n-gram's 64-bit hash; the shard adds up what all blocks sent, and returns to each block the totals that it asked for.
+the n-gram's 64-bit hash; the shard adds up what all blocks sent, and returns to each block the totals it asked for.
 So however frequent an n-gram is, it costs one entry per block, and no table of counts is ever gathered or broadcast.
 Entries travel as compressed arrays, one row per block and shard.
 """
@@ -38,7 +38,7 @@ _REPLIES = "block bigint, shard bigint, distinct bigint, learned binary, retaine
 
 
 class Role(IntEnum):
-    """What a document is for. The ``DELETED`` are learned from too, but are left out while weights are fitted to them."""
+    """What a document is for. The ``DELETED`` are learned from too, except while weights are fitted to them."""
 
     RETAINED = 0
     DELETED = 1
@@ -48,7 +48,8 @@ class Role(IntEnum):
 def pack(values: np.ndarray) -> bytes:
     """Whole numbers that are not negative, compressed byte plane by byte plane."""
     narrow = values.astype(np.min_scalar_type(values.max(initial=0)))
-    return bytes([narrow.itemsize]) + zstandard.compress(narrow.view(np.uint8).reshape(-1, narrow.itemsize).T.tobytes(), 1)
+    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
+    return bytes([narrow.itemsize]) + zstandard.compress(planes.tobytes(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
@@ -83,7 +84,7 @@ def _ngram_keys(block: dict, order: int) -> np.ndarray:
 def _tokenised(texts: pa.Array) -> dict:
     words = arrays.Words.of(pc.ascii_lower(texts))
     codes, distinct = words.coded()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False)), np.uint64, len(distinct))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False)), np.uint64)
     codes = np.insert(codes + 1, words.offsets[1:], 0)
     packed = {"lengths": np.diff(words.offsets) + 1, "words": np.append(_END, hashes), "codes": codes}
     return {"tokens": len(codes), **{name: pack(values) for name, values in packed.items()}}
@@ -97,11 +98,12 @@ def _to_blocks(block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
             for block in arrays.text_blocks(own["text"], block_bytes):
                 doc_ids = arrays.list_array(own["doc_id"][block], np.array([0, block.stop - block.start]))
                 content = {name: [value] for name, value in _tokenised(own["text"][block]).items()}
-                yield pa.record_batch({"block": [next(numbers)], "role": own["role"][:1], "doc_ids": doc_ids, **content})
+                heading = {"block": [next(numbers)], "role": own["role"][:1], "doc_ids": doc_ids}
+                yield pa.record_batch(heading | content)
 
 
 def token_blocks(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Blocks of one role each from ``doc_id, text, role``. Tokens are the words with A to Z lowered, and then an end."""
+    """Blocks of one role each from ``doc_id, text, role``. Tokens are the words with A to Z lowered, then an end."""
     ship_library(rows.sparkSession)
     return settle(rows.mapInArrow(partial(_to_blocks, block_bytes), _BLOCKS))
 
@@ -154,5 +156,5 @@ def corpus_counts(blocks: DataFrame, order: int, tokens: int) -> DataFrame:
 
 def token_totals(block: dict, replies: pa.Table, order: int, column: str) -> np.ndarray:
     """For each of a block's tokens, the ``learned`` or ``retained`` count of the n-gram that ends in it."""
-    totals = np.concatenate([unpack(packed) for packed in replies.sort_by("shard")[column].to_pylist()], dtype=np.float64)
+    totals = np.concatenate(list(map(unpack, replies.sort_by("shard")[column].to_pylist())), dtype=np.float64)
     return totals[np.unique(_ngram_keys(block, order), return_inverse=True)[1]]

@@ -45,7 +45,7 @@ def _cut(ids: np.ndarray, offsets: np.ndarray, capacity: int) -> pa.ListArray:
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """``doc_id, piece, start, length, ids``, with the ids as little-endian unsigned 32-bit integers.
 
-    A document is its tokens and then ``end_id``, so a null or empty text is one piece of length 1. Only documents longer
+    A document is its tokens and then ``end_id``, so a null or empty text is one piece of length 1. Only those longer
     than ``capacity`` are cut, into full pieces after a first one that may be shorter. Repeated rows are cut again.
     """
     definition = tokens.share_tokenizer(docs.sparkSession, tokenizer)
@@ -115,7 +115,8 @@ def _sweep(placed: DataFrame, heights: list[tuple], fresh: DataFrame, largest: i
     # Pieces that met an empty stack have levels of 0 or less, at most one from each run.
     along_level = Window.partitionBy("level").orderBy(F.desc("size"), "is_piece")
     sequence = F.when(~F.col("is_piece"), F.col("id")).when(F.col("level") > 0, F.lag("id").over(along_level))
-    return levels.withColumn("sequence_id", sequence).where("is_top").select("id", "size", "is_piece", "tie", "sequence_id")
+    matched = levels.withColumn("sequence_id", sequence).where("is_top")
+    return matched.select("id", "size", "is_piece", "tie", "sequence_id")
 
 
 def _assign_sequences(waiting: DataFrame, capacity: int) -> DataFrame:
@@ -161,12 +162,13 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     )
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "tie", "id")
     offset = F.sum("size").over(in_sequence.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
-    places = _assign_sequences(waiting, capacity).select(F.col("id").alias(number), "sequence_id", offset.alias("offset"))
+    assigned = _assign_sequences(waiting, capacity)
+    places = assigned.select(F.col("id").alias(number), "sequence_id", offset.alias("offset"))
     return pieces.join(places, number, "left").drop(number)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``: its ``ids`` in a row, and the ``doc_ids`` and ``offsets`` of its pieces, for attention masks."""
+    """Per ``sequence_id``: its ``ids`` in a row, and its pieces' ``doc_ids`` and ``offsets`` for attention masks."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id").agg(in_order.alias("pieces"))
     return sequences.select(

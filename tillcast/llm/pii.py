@@ -70,7 +70,8 @@ def _entities(settings: SanitiserSettings, as_mentions: bool = False) -> Column:
             entity, context = F.xxhash64(F.lit(rank), kind.identity(match)), F.transform(F.concat(*near), _term_key)
             return F.when(kind.is_valid(match), F.struct(entity.alias("entity"), context.alias("context")))
 
-        return F.when(whole_text().rlike(kind.clue), spans.find(whole_text(), kind.pattern, describe)).otherwise(F.array())
+        found = spans.find(whole_text(), kind.pattern, describe)
+        return F.when(whole_text().rlike(kind.clue), found).otherwise(F.array())
 
     return F.concat(*[of_kind(rank, kind) for rank, kind in enumerate(settings.kinds)])
 

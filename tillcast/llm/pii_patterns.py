@@ -39,7 +39,7 @@ def _is_address(match: Column) -> Column:
 
 
 def _is_card(match: Column) -> Column:
-    """12 to 19 digits that pass Luhn's check, in which every second digit from the right becomes its double's digit sum."""
+    """12 to 19 digits that pass Luhn's check, where every second digit from the right counts as its double's digits."""
 
     def value(digit: Column, at: Column) -> Column:
         return F.when(at % 2 == 1, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")

@@ -79,12 +79,12 @@ def _sketches(counted: DataFrame) -> DataFrame:
 
 
 def signal_sketches(docs: DataFrame) -> DataFrame:
-    """A sketch per ``lang, source, signal`` of all documents that pass the base rules. It can be stored and added to."""
+    """A sketch per ``lang, source, signal`` of all documents that pass the base rules, to be stored or added to."""
     return _sketches(_counted(docs))
 
 
 def fit_thresholds(sketches: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
-    """``lang, source, signal, low, high`` from :func:`signal_sketches`, or from a union of several deliveries' sketches."""
+    """``lang, source, signal, low, high`` from :func:`signal_sketches`, or from the union of several deliveries'."""
     # Merging the sketches of a language's sources, and then of all languages, gives the pools for small groups.
     scopes = [(0, F.col("lang"), F.col("source")), (1, F.col("lang"), None), (2, None, None)]
     names = ("level", *GROUP)
@@ -104,7 +104,7 @@ def fit_thresholds(sketches: DataFrame, settings: QualitySettings = QualitySetti
 
 
 def _with_fences(rows: DataFrame, thresholds: DataFrame, name: str) -> DataFrame:
-    """Join each row to its group's map from signal to fence. Adaptive execution splits a hot group if it must shuffle."""
+    """Join each row to its group's map from signal to fence. In a shuffle, adaptive execution splits a hot group."""
     fences = F.map_from_entries(F.collect_list(F.struct("signal", F.struct("low", "high"))))
     group = spare_name(rows, "group")
     by_group = broadcast_if_small(thresholds.groupBy(F.struct(*GROUP).alias(group)).agg(fences.alias(name)))

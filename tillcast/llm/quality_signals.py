@@ -66,8 +66,8 @@ def count_block(texts: pa.Array) -> pa.StructArray:
 def text_counts(spark: SparkSession) -> Column:
     """A struct of counts for the ``text`` column; all are 0 for a null or empty text.
 
-    ``word_chars`` are the code points in words, ``n_symbols`` those of ``SYMBOLS`` and ``n_capitals`` those from A to Z.
-    ``n_lines`` have a word, and ``n_dup_lines`` of them equal an earlier line. ``n_repeat_words`` lie in a window of eight
+    ``word_chars`` are the code points in words, ``n_symbols`` those of ``SYMBOLS``, ``n_capitals`` those from A to Z.
+    ``n_lines`` have a word, and ``n_dup_lines`` of them equal an earlier one. ``n_repeat_words`` lie in a run of eight
     words that occurs twice or more, and ``n_stutters`` equal the word before them.
     """
     return arrays.per_text(spark, count_block, ", ".join(f"{name} bigint" for name in COUNTS))

@@ -20,7 +20,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         reach = F.call_function("shiftleft", F.lit(1), power)
         return F.transform(before, lambda x, at: F.when(at < reach, x).otherwise(combine(F.get(before, at - reach), x)))
 
-    return let(values, lambda bound: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(bound) + 1).cast("int")), bound, reach_back))
+    def in_steps(bound: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(bound) + 1).cast("int")), bound, reach_back)
+
+    return let(values, in_steps)
 
 
 def find(text: Column, pattern: str, describe: Callable[..., Column]) -> Column:

@@ -95,7 +95,9 @@ class TokenTotals:
         return self._after(number + 1)
 
     def _after(self, batches: int) -> DataFrame:
-        return self._stored(self._log.entry(batches - 1)["totals"]) if batches else small_table(self._spark, [], _TOTALS)
+        if not batches:
+            return small_table(self._spark, [], _TOTALS)
+        return self._stored(self._log.entry(batches - 1)["totals"])
 
     def _stored(self, name: str) -> DataFrame:
         return self._spark.read.schema(_TOTALS).parquet(f"{self._folder}/{name}")

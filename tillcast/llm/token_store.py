@@ -1,6 +1,6 @@
 """Token ids as Parquet, laid out so that one document, a stretch of tokens or the metadata can be read alone.
 
-A store is a folder of two tables. ``tokens`` has a file per shard, which is a range of ``doc_id``, with the ids in a list
+A store is a folder of two tables. ``tokens`` has a file per shard, a range of ``doc_id``, with the ids in a list
 column. ``shards`` says how many ids lie before each shard. It is written last, so a store that lacks it is unfinished.
 Rows are sorted, so the statistics of row groups and the page indexes narrow a read down to a few pages.
 """
@@ -120,7 +120,9 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int, layo
     encoded = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(encode_shard, _TOKENS)
     encoded.write.options(**layout.writer_options()).parquet(f"{folder}/tokens")
 
-    sizes = _stored_rows(spark, folder).groupBy("shard").agg(F.count("*").alias("n_docs"), F.max("shard_end").alias("n"))
+    by_shard = _stored_rows(spark, folder).groupBy("shard")
+    sizes = by_shard.agg(F.count("*").alias("n_docs"), F.max("shard_end").alias("n"))
     end = F.sum("n").over(Window.orderBy("shard"))
-    sizes.select("shard", "n_docs", (end - F.col("n")).alias("first"), end.alias("end")).write.parquet(f"{folder}/shards")
+    shards = sizes.select("shard", "n_docs", (end - F.col("n")).alias("first"), end.alias("end"))
+    shards.write.parquet(f"{folder}/shards")
     return TokenStore(spark, folder)

@@ -1,6 +1,6 @@
 """A linear toxicity classifier on character n-grams, each scaled by its naive Bayes log-count ratio.
 
-The ratio says how much more often an n-gram occurs in toxic than in harmless documents. Scaling by it lets a regularised
+The ratio says how much commoner an n-gram is in toxic than in harmless documents. Scaling by it lets a regularised
 logistic regression trust the telling n-grams early (Wang and Manning, "Baselines and Bigrams", 2012). N-grams of
 characters carry over to inflected and misspelled words, and need no knowledge of the language.
 """
@@ -139,14 +139,16 @@ def _document_counts(lengths: tuple[int, ...], batches: Iterable[pa.RecordBatch]
     for batch in batches:
         for block in arrays.text_blocks(batch["text"], _BLOCK_BYTES):
             rows, hashes, _ = _gram_counts(batch["text"][block], lengths)
-            np.add.at(counts.ravel(), batch["toxic"][block].to_numpy()[rows] << HASH_BITS | hashes.astype(int), np.int32(1))
+            labels = batch["toxic"][block].to_numpy()[rows]
+            np.add.at(counts.ravel(), labels << HASH_BITS | hashes.astype(int), np.int32(1))
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch({"hash": seen, "harmless": counts[0, seen], "toxic": counts[1, seen]})
 
 
 def _telling_features(examples: DataFrame, settings: ToxicitySettings) -> Features:
     """The n-grams whose counts differ most surely between the classes, by the G-test."""
-    partial_counts = examples.mapInArrow(partial(_document_counts, settings.lengths), "hash long, harmless int, toxic int")
+    count = partial(_document_counts, settings.lengths)
+    partial_counts = examples.mapInArrow(count, "hash bigint, harmless int, toxic int")
     summed = [F.sum(name).alias(name) for name in ("harmless", "toxic")]
     counts = settle(partial_counts.groupBy("hash").agg(*summed))
     totals = {name: (total or 0) + 1 for name, total in counts.agg(*summed).first().asDict().items()}
@@ -162,7 +164,8 @@ def _as_vectors(features: Features, batches: Iterable[pa.RecordBatch]) -> Iterat
     for batch in batches:
         for block in arrays.text_blocks(batch["text"], _BLOCK_BYTES):
             offsets, columns, values = features.of(batch["text"][block])
-            sparse, width = np.zeros(len(offsets) - 1, np.int8), np.full(len(offsets) - 1, len(features.hashes), np.int32)
+            count = len(offsets) - 1
+            sparse, width = np.zeros(count, np.int8), np.full(count, len(features.hashes), np.int32)
             parts = [sparse, width, arrays.list_array(columns, offsets), arrays.list_array(values, offsets)]
             vectors = pa.StructArray.from_arrays(parts, VectorUDT.sqlType().names)
             yield pa.record_batch({"label": batch["toxic"][block], "features": vectors})
@@ -179,7 +182,8 @@ def train(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = Toxic
     harmless, toxic = examples.agg(*[F.count_if(F.col("toxic") == label) for label in (0, 1)]).first()
     features = _telling_features(examples, settings)
     if not (harmless and toxic and len(features.hashes)):
-        return ToxicityModel(features, np.zeros(len(features.hashes)), float(np.log((toxic + 0.05) / (harmless + 0.45))))
+        prior = float(np.log((toxic + 0.05) / (harmless + 0.45)))
+        return ToxicityModel(features, np.zeros(len(features.hashes)), prior)
 
     schema = StructType().add("label", "integer").add("features", VectorUDT())
     weight = F.when(F.col("label") == 1, harmless / toxic).otherwise(1.0)
