@@ -37,7 +37,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ``ids``, their checksum and its place in a sequence of 2,048 tokens."""
+    """One row per piece of a document: its token ``ids``, their checksum and its place in a training sequence."""
     pieces = packing.cut_pieces(docs, tokenizer_path(jobs.BYTE_TOKENIZER))
     return packing.pack(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
