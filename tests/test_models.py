@@ -140,10 +140,12 @@ def grow_by_trial(bins, gradients, weights, settings, depth):
     def merit(rows):
         return gradients[rows].sum() ** 2 / (weights[rows].sum() + settings.l2)
 
-    sides = [(own > cut) | (own == 0) & gaps for gaps in (False, True) for own in bins.T for cut in range(settings.bins)]
+    cuts = range(settings.bins)
+    sides = [(own > cut) | (own == 0) & gaps for gaps in (False, True) for own in bins.T for cut in cuts]
     allowed = [side for side in sides if min(weights[side].sum(), weights[~side].sum()) >= settings.min_leaf_weight]
     best = max(allowed, key=lambda side: merit(~side) + merit(side), default=None)
-    leaves = np.full(len(bins), round(-gradients.sum() / (weights.sum() + settings.l2) * settings.learning_rate * TICKS))
+    step = -gradients.sum() / (weights.sum() + settings.l2)
+    leaves = np.full(len(bins), round(step * settings.learning_rate * TICKS))
     if depth and best is not None and merit(~best) + merit(best) > merit(slice(None)):
         for side in (best, ~best):
             leaves[side] = grow_by_trial(bins[side], gradients[side], weights[side], settings, depth - 1)
@@ -201,7 +203,8 @@ def test_signal_in_the_rarest_of_many_categories_is_found(spark):
     codes = [code for code in range(125) for _ in range(12 if code == 60 else 13)]
     rows = [(customer, int(code == 60), code) for customer, code in enumerate(codes)]
     stump = replace(CODED, depth=1, max_rounds=1, min_leaf_weight=0.01)
-    fitted = cross_validate_trees(small_table(spark, rows, "customer_id bigint, label int, code int"), {1: ["code"]}, stump)
+    coded = small_table(spark, rows, "customer_id bigint, label int, code int")
+    fitted = cross_validate_trees(coded, {1: ["code"]}, stump)
     assert fitted.mean_auc(1) == 1
     assert fitted.ensemble.encode(np.array([[*range(125), 999, np.nan]]).T).ravel().tolist() == [*range(1, 126), 0, 0]
 
@@ -225,7 +228,8 @@ def test_more_categories_than_a_byte_holds_stay_apart(train):
 )
 def test_each_yardstick_setting_takes_effect(train, score, settings, changes):
     months = F.when(F.col("customer_id") < 800, "2011-11").otherwise("2011-12")
-    features = FeatureSet(train.withColumn("year_month", months), Split.month_ahead("2011-12"), ("signal", "code", "noise"))
+    split = Split.month_ahead("2011-12")
+    features = FeatureSet(train.withColumn("year_month", months), split, ("signal", "code", "noise"))
     variants = [settings, *[replace(settings, **{name: value}) for name, value in changes.items()]]
     scores = run_all(lambda own: tuple(sorted(score(features, own).collect())), variants)
     assert set(changes) == set(vars(settings)) and len({own.result() for own in scores.values()}) == len(variants)

@@ -50,7 +50,8 @@ def test_quoted_line_breaks_survive_being_read_in_many_blocks(spark, tmp_path, r
         csv.writer(file, lineterminator=record_end, quoting=csv.QUOTE_NONNUMERIC).writerows([header, *records])
     loaded = loads.multiline_csv_load(session, str(tmp_path), expected=150, output_dir=str(tmp_path / "out"))
     assert by_key(loaded, "customer_id", "description") == dict(enumerate(texts))
-    assert by_key(ORDER_LINES.read(session, str(tmp_path)), "order_date", "total") == {datetime(2011, 1, 2, 3, 4, 5, 6): 1.5}
+    lines = ORDER_LINES.read(session, str(tmp_path))
+    assert by_key(lines, "order_date", "total") == {datetime(2011, 1, 2, 3, 4, 5, 6): 1.5}
 
 
 @pytest.mark.parametrize(
@@ -161,7 +162,7 @@ def test_reloading_a_month_replaces_that_month_alone(spark, tmp_path):
 
 def test_a_later_load_keeps_earlier_months_and_their_quarantine(spark, tmp_path):
     archive = OrderArchive(spark, str(tmp_path))
-    first, later = ([line(1, month, f"{month}-02", 5), line(None, month, f"{month}-03", 5)] for month in ("2011-01", "2011-02"))
+    first, later = ([line(1, day, day, 5), line(None, day, day, 5)] for day in ("2011-01-02", "2011-02-02"))
     for lines in (first, later, later):
         archive.load(frame(spark, "order_lines", lines))
     assert sorted(archive.read().drop("year_month").collect()) == [first[0], later[0]]

@@ -51,7 +51,8 @@ def exact_value(text: Column, kind: DataType) -> Column:
         has_exponent = text.rlike(r"\A[+-]?[0-9.]{1,15}[eE][+-]?[0-9]{1,2}\z")
         is_exact = is_plain | has_exponent & (text.try_cast("double") == text.try_cast(kind).cast("double"))
     elif kind == TimestampNTZType():
-        is_exact = text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6}0*)?)?)?\z")
+        clock = r"[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6}0*)?)?"
+        is_exact = text.rlike(rf"\A[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:[ T]{clock})?\z")
     else:
         is_exact = F.lit(True)
     return F.when(is_exact, text.try_cast(kind))

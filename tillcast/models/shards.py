@@ -68,7 +68,7 @@ def _add(left: dict[Member, tuple], right: dict[Member, tuple]) -> dict[Member,
 
 @cache
 def _spare_imports_from_collection() -> None:
-    """A worker collects its garbage after every task, and walking the imported libraries takes longer than a short pass."""
+    """A worker collects garbage after every task, and walking the imported libraries takes longer than a short pass."""
     gc.freeze()
 
 
@@ -85,7 +85,7 @@ def _as_groups(encode: Encoder, width: int, seeds: int, batches: Iterable[pa.Rec
 class ShardedRows:
     """A cached :func:`training_table`, hashed by customer into groups of about ``group_rows`` rows at most.
 
-    A task holds a shard of whole groups, of about ``shard_rows`` rows at most. Groups are an RDD of NumPy blocks, because
+    A task holds a shard of whole groups, about ``shard_rows`` rows at most. Groups are an RDD of NumPy blocks, because
     every pass does imperative work on whole blocks and there are hundreds of passes. Their content and order do not
     depend on the shards or the cluster, so a lost one is rebuilt as it was.
     """
@@ -98,7 +98,8 @@ class ShardedRows:
         self._depth = max(1, math.ceil(math.log(shards, FAN_IN)))
         if rows:
             grouped = table.withColumn("group", F.pmod(F.xxhash64("customer_id"), F.lit(groups)).cast("int"))
-            spread = grouped.repartitionById(shards, F.col("group") % shards).sortWithinPartitions("group", "customer_id")
+            dealt = grouped.repartitionById(shards, F.col("group") % shards)
+            spread = dealt.sortWithinPartitions("group", "customer_id")
             packed = spread.mapInArrow(partial(_as_groups, encode, width, seeds), "group binary")
             self._groups = packed.rdd.map(lambda row: pickle.loads(row.group))
         else:
@@ -134,7 +135,7 @@ class ShardedRows:
                 shipped.destroy()
 
     def carry(self, update: Callable[[Group], Mapping[Member, np.ndarray]]) -> None:
-        """Replace every group's ``carried`` state in the next pass, cutting the lineage with a checkpoint now and then."""
+        """Replace every group's ``carried`` state in the next pass, and cut the lineage now and then."""
         self._updates += 1
         self._groups = self._groups.map(lambda group: group._replace(carried=update(group)))
         self._cached.append(self._groups.persist(StorageLevel.MEMORY_AND_DISK))

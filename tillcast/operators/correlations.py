@@ -24,7 +24,7 @@ Pair = tuple[int, int]
 
 
 def _populations(patterns: Sequence[int], pairs: Sequence[Pair]) -> dict[tuple[int, ...], list[Pair]]:
-    """The pairs by the patterns of present variables that hold both. Such pairs share their rows, and so their ranks."""
+    """The pairs by the patterns of present variables that hold both. Such pairs share their rows and their ranks."""
     shared = defaultdict(list)
     for a, b in pairs:
         shared[tuple(pattern for pattern in patterns if pattern >> a & pattern >> b & 1)].append((a, b))

@@ -144,7 +144,7 @@ def raw_features(
 
 
 def _encoded(raw: DataFrame, split: Split, names: tuple[str, ...]) -> FeatureSet:
-    """The rows with their categories coded. There are 125 segments and a cohort per month at most, so codes are literals."""
+    """The rows with their categories coded. With 125 segments and one cohort a month at most, codes can be literals."""
     raw = settle(raw)
     found = raw.agg(*[F.sort_array(F.collect_set(name)).alias(name) for name in CATEGORY_FEATURES]).first().asDict()
     codes = [(name, category, code) for name, categories in found.items() for code, category in enumerate(categories)]

@@ -76,7 +76,7 @@ def feature_subset_vectors(
 def feature_rank_correlations(
     spark: SparkSession, data_dir: str, *, target_month: str = TARGET_MONTH, threshold: Amount = SPEND_THRESHOLD
 ) -> DataFrame:
-    """Which tree features duplicate one another and which follow the label, by rank correlation in both training tables."""
+    """Which tree features duplicate one another and which follow the label, by rank correlation in training."""
     lines = ORDER_LINES.read(spark, data_dir)
 
     def correlations(model: str) -> DataFrame:

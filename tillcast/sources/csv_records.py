@@ -29,7 +29,8 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
 
 
 def _joined(order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "line_text")))["line_text"], "\n").alias("line_text")
+    in_order = F.sort_array(F.collect_list(F.struct(order, "line_text")))
+    return F.array_join(in_order["line_text"], "\n").alias("line_text")
 
 
 def _rejoined(lines: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFram
         lines = with_group_values(_rejoined(lines), by_file, ["file_name"])
 
     def refusal(problem: str) -> Column:
-        return F.raise_error(F.concat_ws(" ", F.lit(f"{problem} in"), "file_name", F.lit("at:"), F.left(text, F.lit(200))))
+        return F.raise_error(F.format_string(f"{problem} in %s at: %.200s", "file_name", text))
 
     def value(field: StructField) -> Column:
         written = field_text(F.get("fields", f"{field.name}_at"))

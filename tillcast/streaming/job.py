@@ -101,7 +101,7 @@ class StreamJob(ABC):
     def backfill(self, rows: DataFrame, deliveries: int = 3) -> DataFrame:
         """Stream a stored table through the job in arrival order, and return the result.
 
-        The table is cut into equal stretches of arrival time. Each appears in the job's own inbox under its number, whole
+        The table is cut into equal stretches of arrival time. Each appears in the job's inbox under its number, whole
         or not at all, and the stream is resumed from its checkpoint to work it off. Called again after a stop, it skips
         the deliveries that are there. Other rows or another cut are refused, as they would be counted twice.
         """
@@ -109,7 +109,8 @@ class StreamJob(ABC):
         first, last, count = rows.agg(F.min(arrival), F.max(arrival), F.count("*")).first()
         if first is None:
             return self.result()
-        plan, plan_file = f"{count} rows from {first} to {last} in {deliveries} deliveries", f"{self.folder}/backfill.txt"
+        plan = f"{count} rows from {first} to {last} in {deliveries} deliveries"
+        plan_file = f"{self.folder}/backfill.txt"
         if not workspace.exists(self.spark, plan_file):
             workspace.publish_file(self.spark, plan_file, plan.encode())
         if (begun := workspace.read_file(self.spark, plan_file).decode()) != plan:

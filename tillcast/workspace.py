@@ -89,7 +89,7 @@ def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
 
 
 def draft_of(path: str) -> str:
-    """A new name beside ``path`` under which to prepare it. Spark's readers skip names that start with an underscore."""
+    """A new name beside ``path`` under which to prepare it. Spark's readers skip it for its leading underscore."""
     folder, _, name = path.rpartition("/")
     return f"{folder}/_draft-{name}-{uuid.uuid4().hex[:8]}"
 
