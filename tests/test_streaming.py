@@ -137,7 +137,9 @@ def shuffled_rows(spark, group):
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    # Skipped stages are soon forgotten.
+    ran = [stage for stage in stages if (known := tracker.getStageInfo(stage)) and known.numCompletedTasks]
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in ran)
 
 
 def test_a_small_batch_shuffles_no_more_when_the_state_is_ten_times_larger(spread_out, tmp_path):
