@@ -14,7 +14,7 @@ from tests.llm.texts import documents, library, library_ids, odd_rows, prose, sa
 from tillcast.llm import bpe, jobs, tokens
 from tillcast.llm.corpus import read_documents
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2009", "'s", "'", "a", "aa", "e\u0301", "1", ".", "!", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\u00a0\u2009'a1.!", "  ", "'s", "aa", " word", " İd", "e\u0301", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1, max_size=8)
 
 

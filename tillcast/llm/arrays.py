@@ -9,6 +9,7 @@ from typing import Iterator, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +70,11 @@ def as_strings(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
 
 
+def hashes_of(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each binary value."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values.to_numpy(zero_copy_only=False)), np.uint64, len(values))
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes between consecutive offsets, without a copy."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]

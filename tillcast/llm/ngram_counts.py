@@ -17,7 +17,6 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -84,7 +83,7 @@ def _ngram_keys(block: dict, order: int) -> np.ndarray:
 def _tokenised(texts: pa.Array) -> dict:
     words = arrays.Words.of(pc.ascii_lower(texts))
     codes, distinct = words.coded()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False)), np.uint64)
+    hashes = arrays.hashes_of(distinct)
     codes = np.insert(codes + 1, words.offsets[1:], 0)
     packed = {"lengths": np.diff(words.offsets) + 1, "words": np.append(_END, hashes), "codes": codes}
     return {"tokens": len(codes), **{name: pack(values) for name, values in packed.items()}}

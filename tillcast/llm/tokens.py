@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
-from functools import lru_cache, partial
+from collections.abc import Callable, Sequence
+from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +28,16 @@ Encode = Callable[[pa.Array], pa.ListArray]
 ENCODE_BYTES = 4 << 20
 REMEMBERED_CHUNKS = 1 << 20
 
-_CHUNKS_PER_CALL = 512
+_CHUNKS_PER_CALL = 128
 
 # The characters before which a text may be cut.
 _GAPS, _MARKS = " \n", "!\"#$%&()*,.:;?"
 _IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
+# How a byte-level vocabulary spells the gaps.
+_GAP_LETTERS = ("Ġ", "Ċ")
+
 # The word pattern of tokenizers that drop white space, and the normalisers that act within a chunk.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLIT = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
@@ -79,31 +83,40 @@ class ChunkEncoder:
 
     def __init__(self, encode_new: Encode, remembered: int = REMEMBERED_CHUNKS):
         self._encode_new, self._remembered = encode_new, remembered
-        self._chunks, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
-        self._uses = np.zeros(0, np.int64)
+        # Rows are found by the sorted hashes of their chunks. Row 0 is no chunk, and its hash ends every search.
+        self._chunks, self._ids = pa.array([b""], pa.large_binary()), pa.array([[]], pa.list_(pa.int32()))
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._uses = np.array([np.inf], np.float32)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
+        if len(self._chunks) > self._remembered:
+            self._forget_the_least_used()
         chunks, offsets = cut_chunks(texts)
         coded = chunks.dictionary_encode()
-        ids = self._look_up(coded.dictionary).take(coded.indices)
-        return arrays.joined_lists(ids, offsets)
+        return arrays.joined_lists(self._look_up(coded.dictionary).take(coded.indices), offsets)
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
-        if len(self._chunks) > self._remembered:
-            busiest = np.argsort(-self._uses, kind="stable")[: self._remembered * 3 // 4]
-            self._chunks, self._ids = self._chunks.take(busiest), self._ids.take(busiest)
-            self._uses = self._uses[busiest] // 2
-        wanted_at = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
-        rows = np.full(len(distinct), -1)
-        rows[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
-        if len(new := np.flatnonzero(rows < 0)):
-            rows[new] = len(self._chunks) + np.arange(len(new))
-            self._ids = pa.concat_arrays([self._ids, self._encode_new(distinct.take(new))])
+        hashes = arrays.hashes_of(distinct)
+        by_hash, rows = hashes.argsort(), np.empty(len(distinct), np.int32)
+        places = self._hashes.searchsorted(hashes[by_hash])
+        rows[by_hash] = self._rows[places]
+        is_new = pc.not_equal(self._chunks.take(rows), distinct).to_numpy(zero_copy_only=False)[by_hash]
+        if len(new := by_hash[is_new]):
+            ids, rows[new] = self._encode_new(distinct.take(new)), len(self._chunks) + np.arange(len(new))
+            self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
+            self._rows = np.insert(self._rows, places[is_new], rows[new])
             self._chunks = pa.concat_arrays([self._chunks, distinct.take(new)])
-            self._uses = np.pad(self._uses, (0, len(new)))
+            self._ids, self._uses = pa.concat_arrays([self._ids, ids]), np.pad(self._uses, (0, len(new)))
         self._uses[rows] += 1
         return self._ids.take(rows)
 
+    def _forget_the_least_used(self) -> None:
+        stays = np.zeros(len(self._chunks), bool)
+        stays[np.argsort(-self._uses, kind="stable")[: self._remembered * 3 // 4]] = True
+        self._chunks, self._ids, self._uses = self._chunks.filter(stays), self._ids.filter(stays), self._uses[stays] / 2
+        indexed = stays[self._rows]
+        self._hashes, self._rows = self._hashes[indexed], stays.cumsum(dtype=np.int32)[self._rows[indexed]] - 1
+
 
 def _steps(stage: dict | None, key: str) -> list[dict]:
     return stage.get(key, [stage]) if stage else []
@@ -129,12 +142,36 @@ def _respects_chunks(spec: dict) -> bool:
     return is_plain_byte_level(spec) or drops_space and stays_local and _added_tokens_stay_whole(spec)
 
 
-def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    strings, ids = arrays.as_strings(texts), []
-    for start in range(0, len(strings), _CHUNKS_PER_CALL):
-        encoded = tokenizer.encode_batch_fast(strings[start : start + _CHUNKS_PER_CALL], add_special_tokens=False)
-        ids.append(pa.array([encoding.ids for encoding in encoded], pa.list_(pa.int32())))
-    return pa.concat_arrays(ids)
+def _encode_apart(tokenizer: Tokenizer, texts: Sequence[str]) -> pa.ListArray:
+    encoded = tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in encoded], pa.list_(pa.int32()))
+
+
+class _LibraryChunks:
+    """Encodes chunks with the library. Plain words go in as one text, which halves their cost.
+
+    Their ids are told apart again by the tokens that end a word or, in a vocabulary without those, begin with a gap.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, word_end: str | None):
+        self._tokenizer, self._word_end = tokenizer, word_end
+        spelled = tokenizer.get_vocab().items()
+        borders = [n for token, n in spelled if (token.endswith(word_end) if word_end else token[:1] in _GAP_LETTERS)]
+        self._is_border = np.isin(np.arange(max(number for _, number in spelled) + 1), borders)
+
+    def __call__(self, chunks: pa.Array) -> pa.ListArray:
+        strings = np.array(arrays.as_strings(chunks), object)
+        is_word = np.array([chunk[0] in _GAPS and chunk[1:].isalpha() for chunk in strings])
+        ids = [_encode_apart(self._tokenizer, some) for some in batched(strings[~is_word], _CHUNKS_PER_CALL)]
+        ids += [self._together(some) for some in batched(strings[is_word], _CHUNKS_PER_CALL)]
+        return pa.concat_arrays(ids).take(is_word.argsort(kind="stable").argsort())
+
+    def _together(self, words: Sequence[str]) -> pa.ListArray:
+        ids = _encode_apart(self._tokenizer, ["".join(words)]).flatten().to_numpy()
+        borders = np.flatnonzero(self._is_border[ids])
+        if len(borders) != len(words):
+            return _encode_apart(self._tokenizer, words)
+        return arrays.list_array(ids, np.append(0, borders + 1) if self._word_end else np.append(borders, len(ids)))
 
 
 @lru_cache(maxsize=1)
@@ -148,8 +185,9 @@ def library_encoder(definition: str) -> Encode:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encode = partial(_encode_each, tokenizer)
-    return ChunkEncoder(encode) if _respects_chunks(json.loads(definition)) else encode
+    if _respects_chunks(spec := json.loads(definition)):
+        return ChunkEncoder(_LibraryChunks(tokenizer, spec["model"].get("end_of_word_suffix")))
+    return lambda texts: _encode_apart(tokenizer, arrays.as_strings(texts))
 
 
 def ended_ids(definition: str, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
