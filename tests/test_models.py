@@ -252,7 +252,8 @@ def test_importance_counts_the_splits_of_kept_trees(spark, boosted):
         assert set(own["fold_splits"]) == {own["split_count"].sum()} == {inner_nodes}
     importance = counts.groupby("feature")["split_count"].mean()
     assert list(counts["importance"]) == pytest.approx(list(importance[counts["feature"]]))
-    assert importance.idxmax() == "signal" and importance["constant"] == importance["absent"] == 0
+    assert importance[["signal", "gappy", "code"]].min() > 2 * importance["noise"]
+    assert importance["constant"] == importance["absent"] == 0
 
 
 def test_saved_trees_score_alike_and_refuse_incomplete_input(spark, boosted, train, tmp_path):
