@@ -111,7 +111,8 @@ def test_a_stopped_run_on_csv_without_the_target_month_resumes_to_the_same_score
     for name, rows in tables.items():
         table = pd.DataFrame(rows, columns=TABLES[name].schema.names).iloc[:, ::-1]
         table.to_csv(tmp_path / f"{name}.csv", index=False, date_format="%Y-%m-%d %H:%M:%S")
-    run = propensity.ScoringRun(spark, str(tmp_path), str(tmp_path / "out"), **QUICK)
+    settings = {name: QUICK[name] for name in ("trees", "network")}
+    run = propensity.ScoringRun(spark, str(tmp_path), str(tmp_path / "out"), **settings)
 
     with mock.patch.object(propensity, "cross_validate_network", side_effect=Stopped), pytest.raises(Stopped):
         run.blended_scores()

@@ -20,7 +20,7 @@ from tillcast.operators.preprocess import assemble_vector, require_columns
 from tillcast.session import ship_library
 from tillcast.workspace import settle
 
-# No task, nor the driver, adds up many more than this number of tasks' sums.
+# Sums are added up in a tree, about this many at a time.
 FAN_IN = 8
 CHECKPOINT_EVERY = 8
 

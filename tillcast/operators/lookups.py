@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.workspace import settle
@@ -16,9 +16,11 @@ BROADCAST_ROWS = 250_000
 
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Count the summary and broadcast it only if it is small. Otherwise adaptive execution plans a shuffled join."""
-    size = Observation()
-    summary = settle(summary.observe(size, F.count("*").alias("rows")))
-    return F.broadcast(summary) if size.get["rows"] <= BROADCAST_ROWS else summary
+    observed = summary.observe("size", F.count("*"))
+    summary = settle(observed)
+    # Read from the finished query itself: an Observation would wait for a listener event, which may be dropped.
+    rows = observed._jdf.queryExecution().observedMetrics().apply("size").getLong(0)
+    return F.broadcast(summary) if rows <= BROADCAST_ROWS else summary
 
 
 def with_group_values(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:

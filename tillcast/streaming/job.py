@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import ClassVar
 
@@ -28,6 +30,19 @@ def _stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
     return session
 
 
+@contextmanager
+def _planning_like(spark: SparkSession, batch_session: SparkSession) -> Iterator[None]:
+    """A micro-batch's state is planned before it is handed over, so what follows may shuffle as ``spark`` would."""
+    own = {name: batch_session.conf.get(name) for name in (_SHUFFLE_PARTITIONS, "spark.sql.adaptive.enabled")}
+    for name in own:
+        batch_session.conf.set(name, spark.conf.get(name))
+    try:
+        yield
+    finally:
+        for name, value in own.items():
+            batch_session.conf.set(name, value)
+
+
 class StreamJob(ABC):
     """A stream with its checkpoint and tables under ``folder``. Started again on that folder, it resumes.
 
@@ -69,14 +84,8 @@ class StreamJob(ABC):
         stream = self.source.read_stream(session, inbox, recursiveFileLookup="true", **options)
 
         def absorb(rows: DataFrame, batch_id: int) -> None:
-            # The batch's state is planned by now. What follows may use as many tasks as the caller's session would.
-            settings = rows.sparkSession.conf
-            stores = settings.get(_SHUFFLE_PARTITIONS)
-            settings.set(_SHUFFLE_PARTITIONS, self.spark.conf.get(_SHUFFLE_PARTITIONS))
-            try:
+            with _planning_like(self.spark, rows.sparkSession):
                 self.absorb(rows, str(batch_id))
-            finally:
-                settings.set(_SHUFFLE_PARTITIONS, stores)
 
         writers = {"tables": self.prepare(stream).writeStream.foreachBatch(absorb)}
         for name, rows in self.side_outputs(stream).items():
