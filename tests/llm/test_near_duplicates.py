@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -51,6 +52,13 @@ def test_a_long_chain_spread_over_tasks_becomes_one_star(spread_out):
     assert sorted(components.connected_components(links).collect()) == [(node, -100) for node in range(-99, 100)]
 
 
+def test_a_nodes_two_roots_meet_even_at_the_border_of_a_block(monkeypatch):
+    monkeypatch.setattr(components, "BLOCK_LINKS", 1)
+    batches = pa.table({"node": [7, 8, 8, 9], "root": [0, 1, 2, 3]}).to_batches(max_chunksize=2)
+    links = [tuple(link.values()) for batch in components._small_star(batches) for link in batch.to_pylist()]
+    assert sorted(links) == [(2, 1), (7, 0), (8, 1), (9, 3)]
+
+
 def test_a_hot_bucket_is_split_and_loses_nothing(spark):
     parts = bucket_tables(spark.range(5000).toDF("fingerprint"), [1 << 40], "fingerprint", part_size=100)
     largest, total = parts.agg(F.max(F.size("members")), F.sum(F.size("members"))).first()

@@ -47,8 +47,19 @@ def contracted(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch(list(star_links(np.hstack(block))), ["node", "root"])
 
 
+def _cut_between_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Sorted links in parts that split a node's links only if they fill a batch. Else two roots might never meet."""
+    held = np.zeros((2, 0), np.int64)
+    for batch in filter(len, batches):
+        links = np.hstack([held, [batch["node"].to_numpy(), batch["root"].to_numpy()]])
+        cut = links[0].searchsorted(links[0, -1]) or links.shape[1]
+        yield links[:, :cut]
+        held = links[:, cut:]
+    yield held
+
+
 def _small_star(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return contracted(np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches)
+    return contracted(_cut_between_nodes(batches))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
