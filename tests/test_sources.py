@@ -32,10 +32,11 @@ def files_by_month(folder):
 def test_transactions_are_bound_by_column_name(spark, tmp_path):
     header = "total,note,order_date,price,quantity,order_id,customer_id"
     record = '-3.50,"a, ""b""",2011-10-16 00:30:00,1.75,-2,007,7000000019'
-    (tmp_path / "order_lines.csv").write_text(f"{header}\n{record}\n")
+    (tmp_path / "order_lines.csv").write_text(f"{header}\n\n{record}\n")
     expected = [(7000000019, "007", datetime(2011, 10, 16, 0, 30), -2, Decimal("1.75"), Decimal("-3.50"))]
     assert csv_files.read_transactions(spark, str(tmp_path / "order_lines.csv")).collect() == expected
     assert ORDER_LINES.read(spark, str(tmp_path)).collect() == expected
+    assert ORDER_LINES.read(spark, str(tmp_path)).where("order_date < '2011-12-01' AND total < 0").collect() == expected
 
 
 @pytest.mark.parametrize("record_end", ["\n", "\r\n"])

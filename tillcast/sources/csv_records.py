@@ -84,6 +84,8 @@ def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFram
         typed = F.coalesce(exact_value(written, field.dataType), refusal(f"Malformed or too precise {field.name}"))
         return F.when(written.isNotNull(), typed).alias(field.name)
 
-    body = lines.where(~F.col("is_header") & (record != "")).withColumn("fields", split_record(record))
+    # A caller's filter cannot be moved ahead of a generator, where it would split each record again and meet headers.
+    body = lines.where(~F.col("is_header") & (record != ""))
+    body = body.withColumn("fields", F.explode(F.array(split_record(record))))
     well_shaped = F.when(F.array_size("fields") == F.col("field_count"), F.col("fields"))
     return body.withColumn("fields", well_shaped.otherwise(refusal("Malformed record"))).select(*map(value, schema))
