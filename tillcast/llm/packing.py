@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -70,16 +71,32 @@ def _sequences_needed(runs: Sequence[Row], largest: int, capacity: int) -> int:
     return int(needed)
 
 
-def _stack_heights(runs: Sequence[Row], height: int, largest: int) -> list[tuple]:
-    """For each run of equal rows in a slice: its first position, the stack's height there and the pieces to come."""
-    heights, waiting = [], sum(run.rows for run in runs if run.is_piece)
+class _Start(NamedTuple):
+    """How the sweep reaches a run of equal rows in a slice.
+
+    The stack has ``height`` gaps and has been ``emptied`` so many times, and ``waiting`` pieces are still to come.
+    """
+
+    slice: int
+    size: int
+    is_piece: bool
+    first: int
+    rows: int
+    height: int
+    emptied: int
+    waiting: int
+
+
+def _starts(runs: Sequence[Row], height: int, largest: int) -> list[_Start]:
+    starts, emptied, waiting = [], 0, sum(run.rows for run in runs if run.is_piece)
     for run in sorted(runs, key=lambda run: run.first):
-        heights.append((run.slice, run.size, run.is_piece, run.first, height, waiting))
+        starts.append(_Start(*run, height, emptied, waiting))
         if run.is_piece:
             height, waiting = max(height - run.rows, 0), waiting - run.rows
+            emptied += height == 0
         else:
             height += run.rows * max(run.size // largest, 1)
-    return heights
+    return starts
 
 
 def _range_sorted(rows: DataFrame) -> tuple[DataFrame, list[Row]]:
@@ -95,25 +112,25 @@ def _as_gaps(sequences: DataFrame) -> DataFrame:
     return sequences.select("id", "size", F.lit(False).alias("is_piece"), F.col("id").alias("tie"))
 
 
-def _sweep(placed: DataFrame, heights: list[tuple], fresh: DataFrame, largest: int) -> DataFrame:
+def _sweep(placed: DataFrame, starts: list[_Start], fresh: DataFrame, largest: int) -> DataFrame:
     """Every piece and gap with its ``sequence_id``, which is null for a piece that found no gap.
 
     A gap that holds the largest piece several times takes as many levels of the stack.
     """
-    schema = "slice int, size bigint, is_piece boolean, first bigint, height bigint, waiting bigint"
-    runs = F.broadcast(small_table(placed.sparkSession, heights, schema))
+    schema = ", ".join(f"{name} {'boolean' if name == 'is_piece' else 'bigint'}" for name in _Start._fields)
+    runs = F.broadcast(small_table(placed.sparkSession, starts, schema))
     ranked = placed.join(runs, ["slice", "size", "is_piece"]).withColumn("rank", F.col("position") - F.col("first"))
     rows = ranked.where("waiting > 0").select(*fresh.columns).unionByName(fresh)
 
     slots = F.greatest(F.floor(F.col("size") / largest), F.lit(1))
     top = F.col("height") + F.when(F.col("is_piece"), -F.col("rank")).otherwise((F.col("rank") + 1) * slots)
-    deepest_reached = next(height - waiting + 1 for _, _, is_piece, _, height, waiting in heights if is_piece)
+    deepest_reached = next(start.height - start.waiting + 1 for start in starts if start.is_piece)
     bottom = F.when(F.col("is_piece"), top).otherwise(F.least(top, F.greatest(top - slots + 1, F.lit(deepest_reached))))
     levels = rows.withColumn("level", F.explode(F.sequence(bottom, top))).withColumn("is_top", F.col("level") == top)
 
     # On one level gaps and pieces alternate and sizes fall, so it has at most twice the capacity in rows.
-    # Pieces that met an empty stack have levels of 0 or less, at most one from each run.
-    along_level = Window.partitionBy("level").orderBy(F.desc("size"), "is_piece")
+    # No match reaches across an empty stack, and the pieces that met one have levels of 0 or less.
+    along_level = Window.partitionBy("emptied", "level").orderBy(F.desc("size"), "is_piece")
     sequence = F.when(~F.col("is_piece"), F.col("id")).when(F.col("level") > 0, F.lag("id").over(along_level))
     matched = levels.withColumn("sequence_id", sequence).where("is_top")
     return matched.select("id", "size", "is_piece", "tie", "sequence_id")
@@ -129,16 +146,15 @@ def _assign_sequences(waiting: DataFrame, capacity: int) -> DataFrame:
             break
         largest = max(run.size for run in runs if run.is_piece)
         needed = _sequences_needed(runs, largest, capacity)
-        heights = _stack_heights(runs, needed * (capacity // largest), largest)
+        starts = _starts(runs, needed * (capacity // largest), largest)
         fresh = _as_gaps(spark.range(opened, opened + needed).withColumn("size", F.lit(capacity)))
-        fresh = fresh.withColumns({"height": F.lit(0), "rank": F.col("id") - opened})
+        fresh = fresh.withColumns({"height": F.lit(0), "emptied": F.lit(0), "rank": F.col("id") - opened})
         opened += needed
 
-        swept = settle(_sweep(placed, heights, fresh, largest))
+        swept = settle(_sweep(placed, starts, fresh, largest))
         is_matched = F.col("sequence_id").isNotNull()
         assigned.append(swept.where(F.col("is_piece") & is_matched))
-        rows_at = {run.first: run.rows for run in runs}
-        if all(height >= rows_at[first] for _, _, is_piece, first, height, _ in heights if is_piece):
+        if all(start.height >= start.rows for start in starts if start.is_piece):
             break
         room = F.sum(F.when(F.col("is_piece"), -F.col("size")).otherwise(F.col("size")))
         gaps = swept.where(is_matched).groupBy(F.col("sequence_id").alias("id")).agg(room.alias("size"))
