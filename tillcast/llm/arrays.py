@@ -144,6 +144,8 @@ def per_text(
         for texts in batches:
             for block in text_blocks(texts, limit):
                 yield work(texts[block])
+        # The worker lives on, and would hold the task's freed buffers while other stages need the memory.
+        pa.default_memory_pool().release_unused()
 
     # Were it declared deterministic, a filter on the result would get a second evaluation of its own.
     return F.arrow_udf(in_blocks, result_type).asNondeterministic()(whole_text())
