@@ -17,7 +17,7 @@ from tillcast.session import small_table
 from tillcast.sources import csv_files, exports
 from tillcast.sources.archive import OrderArchive
 from tillcast.sources.outputs import write_table
-from tillcast.sources.tables import ORDER_LINES
+from tillcast.sources.tables import FULL_ROSTER, ORDER_LINES, DataFolder
 
 
 def csv_rows(folder):
@@ -39,6 +39,23 @@ def test_transactions_are_bound_by_column_name(spark, tmp_path):
     assert ORDER_LINES.read(spark, str(tmp_path)).where("order_date < '2011-12-01' AND total < 0").collect() == expected
 
 
+def test_a_callers_expressions_do_not_repeat_the_parsing(spark, tmp_path):
+    (tmp_path / "order_lines.csv").write_text(f"{','.join(ORDER_LINES.csv_schema.names)}\n1,A,2011-01-02,1,2,2\n")
+    lines = ORDER_LINES.read(spark, str(tmp_path))
+    used = lines.where("total > 0 AND order_date < '2011-12-01'").withColumn("rebate", F.expr("price - total"))
+    plans = [rows._jdf.queryExecution().optimizedPlan().toString() for rows in (lines, used)]
+    assert plans[0].count("RLIKE") == plans[1].count("RLIKE") > 0
+    assert plans[1].count("Malformed record") == 1
+
+
+def test_a_shared_folder_parses_a_csv_table_once(spark, tmp_path):
+    (tmp_path / "full_roster.csv").write_text("customer_id\n1\n")
+    data = DataFolder(spark, str(tmp_path))
+    first = data.read(FULL_ROSTER)
+    (tmp_path / "full_roster.csv").write_text("customer_id\n2\n")
+    assert data.read(FULL_ROSTER) is first and first.collect() == [(1,)]
+
+
 @pytest.mark.parametrize("record_end", ["\n", "\r\n"])
 def test_quoted_line_breaks_survive_being_read_in_many_blocks(spark, tmp_path, record_end):
     session, draw = spark.newSession(), random.Random(5)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tillcast.functions.barriers import computed_once
 from tillcast.functions.csv_fields import exact_value, field_text, header_layout, split_record
 from tillcast.operators.lookups import with_group_values
 from tillcast.workspace import settle
@@ -48,6 +49,24 @@ def _rejoined(lines: DataFrame) -> DataFrame:
     return parts.where(is_whole).select(*mended.columns).union(mended)
 
 
+def _typed(body: DataFrame, record: Column, schema: StructType) -> DataFrame:
+    """Split, unquote and convert. Each step uses the one before many times, so merged they would swell every plan."""
+    origin = ("file_name", "line_text")
+
+    def refusal(problem: str) -> Column:
+        return F.raise_error(F.format_string(f"{problem} in %s at: %.200s", *origin))
+
+    def value(field: StructField) -> Column:
+        written = F.col("written")[field.name]
+        typed = F.coalesce(exact_value(written, field.dataType), refusal(f"Malformed or too precise {field.name}"))
+        return F.when(written.isNotNull(), typed).alias(field.name)
+
+    split = body.select("*", computed_once(split_record(record).alias("fields")))
+    texts = F.struct(*[field_text(F.get("fields", f"{name}_at")).alias(name) for name in schema.names])
+    checked = F.when(F.array_size("fields") == F.col("field_count"), texts).otherwise(refusal("Malformed record"))
+    return split.select(*origin, computed_once(checked.alias("written"))).select(computed_once(*map(value, schema)))
+
+
 def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The schema's columns, bound by name to each file's own header line. Other columns are dropped.
 
@@ -75,17 +94,4 @@ def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFram
     if not blocks.where("quotes > 0").isEmpty():
         by_file = layouts.where("block = 0").drop("block")
         lines = with_group_values(_rejoined(lines), by_file, ["file_name"])
-
-    def refusal(problem: str) -> Column:
-        return F.raise_error(F.format_string(f"{problem} in %s at: %.200s", "file_name", text))
-
-    def value(field: StructField) -> Column:
-        written = field_text(F.get("fields", f"{field.name}_at"))
-        typed = F.coalesce(exact_value(written, field.dataType), refusal(f"Malformed or too precise {field.name}"))
-        return F.when(written.isNotNull(), typed).alias(field.name)
-
-    # A caller's filter cannot be moved ahead of a generator, where it would split each record again and meet headers.
-    body = lines.where(~F.col("is_header") & (record != ""))
-    body = body.withColumn("fields", F.explode(F.array(split_record(record))))
-    well_shaped = F.when(F.array_size("fields") == F.col("field_count"), F.col("fields"))
-    return body.withColumn("fields", well_shaped.otherwise(refusal("Malformed record"))).select(*map(value, schema))
+    return _typed(lines.where(~F.col("is_header") & (record != "")), record, schema)

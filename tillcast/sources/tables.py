@@ -5,6 +5,7 @@ A data folder holds each table as ``<name>.parquet`` or as headered ``<name>.csv
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,24 @@ class Table:
         return spark.readStream.schema(self.schema).options(**options).parquet(inbox)
 
 
+class DataFolder:
+    """A data folder shared by several jobs or threads. Each table is opened once, and its CSV form is parsed once."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark, self._data_dir = spark, data_dir
+        self._opened: dict[str, DataFrame] = {}
+        self._opening = threading.Lock()
+
+    def read(self, table: Table) -> DataFrame:
+        """The table's rows as they were when first asked for."""
+        with self._opening:
+            if table.name not in self._opened:
+                rows = table.read(self._spark, self._data_dir)
+                is_csv = table.path(self._spark, self._data_dir).endswith(".csv")
+                self._opened[table.name] = workspace.settle(rows) if is_csv else rows
+            return self._opened[table.name]
+
+
 ORDER_LINES = Table(
     "order_lines",
     _schema(*DESCRIBED_SCHEMA, loaded_at=TimestampNTZType()),
