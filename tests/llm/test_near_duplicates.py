@@ -46,6 +46,11 @@ def test_links_connect_what_comparing_every_pair_connects(spark, segments, dista
     assert [roots.get(node, node) for node in nodes] == smallest_reachable(list(prints), nodes, distance)
 
 
+@pytest.mark.parametrize(("fingerprints", "segments"), [(0, 3), (10**3, 3), (10**7, 3), (10**8, 3), (10**10, 2)])
+def test_large_balls_are_probed_only_once_buckets_are_crowded(fingerprints, segments):
+    assert near_duplicates.cheapest_segments(fingerprints, distance=4) == segments
+
+
 def test_a_long_chain_spread_over_tasks_becomes_one_star(spread_out):
     nodes = random.Random(1).sample(range(-100, 100), 200)
     links = small_table(spread_out, [(max(ends), min(ends)) for ends in zip(nodes, nodes[1:])], components.LINKS)

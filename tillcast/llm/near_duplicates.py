@@ -22,20 +22,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm import arrays, components
-from tillcast.llm.buckets import BITS, bit_blocks, bucket_tables, mask_of
+from tillcast.llm.buckets import bit_blocks, bucket_tables, mask_of
 from tillcast.llm.corpus import row_key, spare_name
 from tillcast.operators.lookups import broadcast_if_small
 from tillcast.workspace import settle
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
+# A rough guide: shuffling and joining one probe costs as much as so many comparisons of two fingerprints.
+_PROBE_COST = 40
+
 
 @dataclass(frozen=True)
 class SimHashSettings:
     """Fingerprints link at ``max_distance`` differing bits or fewer.
 
-    ``segments`` and ``part_size`` change the work, never the result. By default segments are as many as leave each
-    with more keys than there are fingerprints, and ``part_size`` fingerprints of a bucket are compared at a time.
+    ``segments`` and ``part_size`` change the work, never the result. By default :func:`cheapest_segments` chooses the
+    former, and ``part_size`` fingerprints of a bucket are compared at a time.
     """
 
     shingle_words: int = 4
@@ -67,16 +70,34 @@ def fingerprint(spark: SparkSession, settings: SimHashSettings = SimHashSettings
     return arrays.per_text(spark, partial(fingerprint_block, settings), "bigint")
 
 
+def _radii(segments: int, distance: int) -> list[int]:
+    """How far to search in each segment. The radii, each plus one, add up to more than the distance."""
+    return [(distance - at) // segments for at in range(segments)]
+
+
 def _hamming_balls(segments: list[range], distance: int) -> list[list[int]]:
-    """Per segment, the flips to probe. The radii, each plus one, add up to more than the distance."""
-    radii = [(distance - at) // len(segments) for at in range(len(segments))]
+    """Per segment, the flips to probe."""
     return [
         [mask_of(flipped) for flips in range(radius + 1) for flipped in combinations(segment, flips)]
-        for segment, radius in zip(segments, radii)
+        for segment, radius in zip(segments, _radii(len(segments), distance))
         if radius >= 0
     ]
 
 
+def cheapest_segments(fingerprints: int, distance: int) -> int:
+    """Three segments or two, whichever leaves less work for so many evenly spread fingerprints.
+
+    Two have far larger balls to probe, and three have fuller buckets to compare. At a distance of 4, three are cheaper
+    up to about a billion fingerprints.
+    """
+
+    def table_work(segment: range, radius: int) -> float:
+        keys, ball = 2 ** len(segment), sum(math.comb(len(segment), flips) for flips in range(radius + 1))
+        return ball * (_PROBE_COST * min(fingerprints, keys) + fingerprints**2 / keys)
+
+    return min((3, 2), key=lambda segments: sum(map(table_work, bit_blocks(segments), _radii(segments, distance))))
+
+
 def _verified_links(distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
         (left, left_offsets), (right, right_offsets) = map(arrays.flattened, batch.columns)
@@ -92,7 +113,7 @@ def _verified_links(distance: int, batches: Iterable[pa.RecordBatch]) -> Iterato
 def spanning_links(distinct: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """``node, root`` pairs that connect exactly those ``fingerprint`` values which a chain of links connects."""
     distance = settings.max_distance
-    segments = bit_blocks(settings.segments or min(max(BITS // math.ceil(math.log2(distinct.count() + 2)), 2), 3))
+    segments = bit_blocks(settings.segments or cheapest_segments(distinct.count(), distance))
     balls = _hamming_balls(segments, distance)
     masks = [mask_of(segment) for segment in segments[: len(balls)]]
     table = settle(bucket_tables(distinct, masks, "fingerprint", settings.part_size))
