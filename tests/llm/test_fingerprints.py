@@ -9,11 +9,13 @@ import xxhash
 
 from tests.compare import by_key
 from tests.jobs import recorded_plans
-from tests.llm.texts import documents, odd_rows, same_rows, words_of
+from tests.llm.texts import documents, odd_rows, prose, same_rows, words_of
 from tillcast.llm import fingerprints
 from tillcast.llm.buckets import signed
 from tillcast.session import small_table
 
+SHARED_IDS = [(doc_id, prose(seed), "en", "web") for doc_id in (1, 1000, None) for seed in ("one", "other")]
+
 
 def plain_fingerprint(text):
     words = set(words_of((text or "").lower()))
@@ -21,11 +23,12 @@ def plain_fingerprint(text):
     return signed(sum(1 << bit for bit in range(64) if sum(w if own >> bit & 1 else -w for own, w in votes) > 0))
 
 
-@pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
+@pytest.mark.parametrize("rows", [odd_rows() + SHARED_IDS, []], ids=["odd", "empty"])
 def test_fingerprints_equal_plain_votes_and_need_no_python(spark, rows):
     with recorded_plans(spark) as plans:
         found = fingerprints.count_neighbours(fingerprints.fingerprints(documents(spark, rows))).toArrow().to_pylist()
-    assert {row["doc_id"]: row["fingerprint"] for row in found} == {row[0]: plain_fingerprint(row[1]) for row in rows}
+    expected = [(doc_id, plain_fingerprint(text)) for doc_id, text in {row[:2] for row in rows}]
+    assert same_rows([(row["doc_id"], row["fingerprint"]) for row in found], expected)
     assert plans and not re.search("Python|Arrow|Pandas", str(plans))
 
 

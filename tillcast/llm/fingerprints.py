@@ -14,6 +14,7 @@ from itertools import chain, combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.barriers import computed_once
 from tillcast.llm.buckets import BITS, bit_blocks, bucket_tables, mask_of
 from tillcast.llm.corpus import WORD, whole_text
 from tillcast.workspace import settle
@@ -28,27 +29,30 @@ def length_weight(term: Column) -> Column:
 
 
 def fingerprints(docs: DataFrame, weight: Callable[[Column], Column] = length_weight) -> DataFrame:
-    """``doc_id, fingerprint``, from the distinct lower-cased words of ``text``. One row per document is shuffled.
+    """``doc_id, text_hash, fingerprint``, from a text's distinct lower-cased words. One row per document is shuffled.
 
     ``weight`` gives whole numbers that are not negative and stay below 2^31 in sum. A tied vote leaves its bit 0, so a
-    null or empty text has the fingerprint 0. Rows that share an id, or lack one, vote together; a repeated row thus
-    changes nothing. Other columns are ignored, and no rows give no rows.
+    null or empty text has the fingerprint 0. Texts that share an id, or lack one, keep their own fingerprints and are
+    told apart by ``text_hash``, their XXH64. A repeated row is listed once. Other columns are ignored, and no rows give
+    no rows.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), 0))
-    terms = docs.select("doc_id", F.explode_outer(words).alias("term"))
+    key = ("doc_id", "text_hash")
+    keyed = docs.select("doc_id", computed_once(F.xxhash64(whole_text()).alias("text_hash"), words.alias("words")))
+    terms = keyed.select(*key, F.explode_outer("words").alias("term"))
     own_weight = F.when(F.col("term").isNotNull(), weight(F.col("term")))
-    votes = terms.select("doc_id", F.xxhash64("term").alias("hash"), F.coalesce(own_weight, F.lit(0)).alias("weight"))
+    votes = terms.select(*key, F.xxhash64("term").alias("hash"), F.coalesce(own_weight, F.lit(0)).alias("weight"))
     in_favour = [
         F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(1 << _HALF | 1) * F.col("weight")).alias(f"pair_{bit}")
         for bit in range(_HALF)
     ]
-    tallied = votes.groupBy("doc_id").agg(F.sum("weight").alias("cast"), *in_favour)
+    tallied = votes.groupBy(*key).agg(F.sum("weight").alias("cast"), *in_favour)
 
     def outcome(bit: int) -> Column:
         ayes = F.shiftrightunsigned(f"pair_{bit % _HALF}", bit // _HALF * _HALF).bitwiseAND((1 << _HALF) - 1)
         return F.shiftleft((ayes > F.col("cast") - ayes).cast("bigint"), bit)
 
-    return tallied.select("doc_id", sum(map(outcome, range(BITS))).alias("fingerprint"))
+    return tallied.select(*key, sum(map(outcome, range(BITS))).alias("fingerprint"))
 
 
 def likeness(one: Column, other: Column) -> Column:
