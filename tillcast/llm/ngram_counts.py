@@ -3,16 +3,21 @@
 Documents are kept in blocks of bounded size. A block counts its own n-grams and sends each count to the shard that owns
 the n-gram's 64-bit hash; the shard adds up what all blocks sent, and returns to each block the totals it asked for.
 So however frequent an n-gram is, it costs one entry per block, and no table of counts is ever gathered or broadcast.
-Entries travel as compressed arrays, one row per block and shard.
+
+Entries travel as compressed arrays, one row per sender and receiver. If every block wrote to every shard, the rows
+would grow with the square of the corpus. So a sender addresses at most ``FAN_OUT`` ranges of hashes. Where there are
+more shards, a relay merges what some senders ask of one range, asks its subranges as if it were a block, and hands the
+totals back. The senders per receiver then stop growing too, even for the commonest word. Relays change no total.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from enum import IntEnum
 from functools import partial
 from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +25,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillcast.llm import arrays
 from tillcast.session import ship_library
@@ -27,6 +33,7 @@ from tillcast.workspace import settle
 
 BLOCK_BYTES = 8 << 20
 SHARD_TOKENS = 1_500_000
+FAN_OUT = 4096
 
 # Stand-ins for the hashes of the end token and of the context of a document's first token.
 _END, _START = arrays.scramble(np.array([1, 2], np.uint64))
@@ -107,53 +114,112 @@ def token_blocks(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     return settle(rows.mapInArrow(partial(_to_blocks, block_bytes), _BLOCKS))
 
 
-def _requests(order: int, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _addressed(sender: int, role: int, keys: np.ndarray, counts: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """A request to each of so many equal ranges of hashes that holds some of the ascending keys."""
+    owners, firsts = np.unique((keys >> 32) * ranges >> 32, return_index=True)
+    parts = [slice(start, end) for start, end in pairwise([*firsts, len(keys)])]
+    return pa.record_batch(
+        {
+            "shard": owners.astype(np.int64),
+            "block": [sender] * len(parts),
+            "role": [role] * len(parts),
+            "keys": [pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts],
+            "counts": [pack(counts[part]) for part in parts],
+        }
+    )
+
+
+def _requests(order: int, ranges: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (row for batch in batches for row in _rows(batch)):
         keys, counts = np.unique(_ngram_keys(block, order), return_counts=True)
-        owners, firsts = np.unique((keys >> 32) * shards >> 32, return_index=True)
-        parts = [slice(start, end) for start, end in pairwise([*firsts, len(keys)])]
-        yield pa.record_batch(
-            {
-                "shard": owners.astype(np.int64),
-                "block": [block["block"]] * len(parts),
-                "role": [block["role"]] * len(parts),
-                "keys": [pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts],
-                "counts": [pack(counts[part]) for part in parts],
-            }
-        )
-
-
-def _replies(requests: pa.Table) -> pa.Table:
-    keys = [unpack(packed).cumsum(dtype=np.uint64) for packed in requests["keys"].to_pylist()]
-    sizes, roles = list(map(len, keys)), requests["role"].to_numpy()
-    entry = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    counts, role = np.concatenate([unpack(packed) for packed in requests["counts"].to_pylist()]), roles.repeat(sizes)
-    learned = np.bincount(entry, counts * (role != Role.SCORED_ONLY)).astype(np.int64)
-    retained = np.bincount(entry, counts * (role == Role.RETAINED)).astype(np.int64)
-    asked = np.split(entry, np.cumsum(sizes)[:-1])
+        yield _addressed(block["block"], block["role"], keys, counts, ranges)
+
+
+class _Inbox(NamedTuple):
+    """A receiver's distinct ``keys``, each entry's place among them and its count, and the requests' ``sizes``."""
+
+    keys: np.ndarray
+    places: np.ndarray
+    counts: np.ndarray
+    sizes: list[int]
+
+    @classmethod
+    def of(cls, requests: pa.Table) -> _Inbox:
+        asked = [unpack(packed).cumsum(dtype=np.uint64) for packed in requests["keys"].to_pylist()]
+        counts = np.concatenate([unpack(packed) for packed in requests["counts"].to_pylist()])
+        return cls(*np.unique(np.concatenate(asked), return_inverse=True), counts, list(map(len, asked)))
+
+    def totals(self, is_counted: np.ndarray) -> np.ndarray:
+        """Each key's count in those of the requests that are counted."""
+        return np.bincount(self.places, self.counts * is_counted.repeat(self.sizes)).astype(np.int64)
+
+
+def _replies(requests: pa.Table, inbox: _Inbox, learned: np.ndarray, retained: np.ndarray, distinct: int) -> pa.Table:
+    asked, roles = np.split(inbox.places, np.cumsum(inbox.sizes)[:-1]), requests["role"].to_pylist()
     return pa.table(
         {
             "block": requests["block"],
             "shard": requests["shard"],
-            "distinct": [np.count_nonzero(learned)] + [0] * (len(asked) - 1),
+            "distinct": [distinct] + [0] * (len(asked) - 1),
             "learned": [pack(learned[own]) for own in asked],
             "retained": [pack(retained[own]) if role == Role.DELETED else b"" for own, role in zip(asked, roles)],
         }
     )
 
 
-def corpus_counts(blocks: DataFrame, order: int, tokens: int) -> DataFrame:
-    """Every block's totals for the n-grams of one order. ``distinct`` adds up to the number of n-grams learned."""
-    shards = max(math.ceil(tokens / SHARD_TOKENS), int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    requests = blocks.drop("doc_ids").mapInArrow(partial(_requests, order, shards), _REQUESTS)
-    replies = requests.groupBy("shard").applyInArrow(_replies, _REPLIES)
+def _received(replies: pa.Table, column: str) -> np.ndarray:
+    """A sender's totals in the order of its keys; none if it has no use for that column."""
+    parts = map(unpack, filter(None, replies.sort_by("shard")[column].to_pylist()))
+    return np.concatenate([np.zeros(0, np.uint8), *parts])
+
+
+def _sum_at_shard(requests: pa.Table) -> pa.Table:
+    inbox, roles = _Inbox.of(requests), requests["role"].to_numpy()
+    learned, retained = inbox.totals(roles != Role.SCORED_ONLY), inbox.totals(roles == Role.RETAINED)
+    return _replies(requests, inbox, learned, retained, np.count_nonzero(learned))
+
+
+def _relay_onward(requests: pa.Table, ranges: int) -> pa.Table:
+    inbox, relay, role = _Inbox.of(requests), requests["relay"][0].as_py(), requests["role"][0].as_py()
+    return pa.table(_addressed(relay, role, inbox.keys, inbox.totals(np.ones(len(requests), bool)), ranges))
+
+
+def _relay_back(requests: pa.Table, replies: pa.Table) -> pa.Table:
+    learned, retained = _received(replies, "learned"), _received(replies, "retained")
+    return _replies(requests, _Inbox.of(requests), learned, retained, pc.sum(replies["distinct"]).as_py())
+
+
+def route(shards: int) -> list[int]:
+    """The number of hash ranges after each hop: the fewest equal hops within ``FAN_OUT`` that reach so many shards."""
+    hops = next(hops for hops in count(1) if FAN_OUT**hops >= shards)
+    fan_out = next(fan_out for fan_out in count(1) if fan_out**hops >= shards)
+    return [fan_out**hop for hop in range(1, hops + 1)]
+
+
+def _answered(requests: DataFrame, ranges: Sequence[int]) -> DataFrame:
+    """The replies to requests that are addressed to the first hop of a :func:`route`."""
+    if len(ranges) == 1:
+        replies = requests.groupBy("shard").applyInArrow(_sum_at_shard, _REPLIES)
+    else:
+        # For each role, a range has as many relays as it has shards, so a relay holds no more than a shard does.
+        width = ranges[-1] // ranges[0]
+        place = F.col("shard") * width + F.pmod(F.xxhash64("block"), F.lit(width))
+        relays = settle(requests.withColumn("relay", place * len(Role) + F.col("role"))).groupBy("relay")
+        onward = relays.applyInArrow(lambda held: _relay_onward(held, ranges[1]), _REQUESTS)
+        replies = relays.cogroup(_answered(onward, ranges[1:]).groupBy("block")).applyInArrow(_relay_back, _REPLIES)
     settled = settle(replies)
     # The requests are by far the largest thing on disk, and nothing needs them again.
     replies.rdd.cleanShuffleDependencies(blocking=True)
     return settled
 
 
+def corpus_counts(blocks: DataFrame, order: int, tokens: int) -> DataFrame:
+    """Every block's totals for the n-grams of one order. ``distinct`` adds up to the number of n-grams learned."""
+    shards = max(math.ceil(tokens / SHARD_TOKENS), int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranges = route(shards)
+    return _answered(blocks.drop("doc_ids").mapInArrow(partial(_requests, order, ranges[0]), _REQUESTS), ranges)
+
+
 def token_totals(block: dict, replies: pa.Table, order: int, column: str) -> np.ndarray:
     """For each of a block's tokens, the ``learned`` or ``retained`` count of the n-gram that ends in it."""
-    totals = np.concatenate(list(map(unpack, replies.sort_by("shard")[column].to_pylist())), dtype=np.float64)
-    return totals[np.unique(_ngram_keys(block, order), return_inverse=True)[1]]
+    return _received(replies, column).astype(np.float64)[np.unique(_ngram_keys(block, order), return_inverse=True)[1]]
