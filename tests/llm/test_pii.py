@@ -42,6 +42,10 @@ def plain_entities(text):
     return sorted(found, key=lambda span: span[1])
 
 
+def term_key(term):
+    return signed(xxhash.xxh64_intdigest(term.encode(), 42))
+
+
 def test_entities_equal_those_of_plain_expressions(spark):
     draw = random.Random(0)
     parts = [*"@.- +10\n", "a@b.test", "_c", "256", "192.0.2.1", "4111 1111 1111 1111", "(555)", "😀é"]
@@ -62,9 +66,10 @@ def test_terms_that_give_an_entity_away_are_removed_or_generalised(spread_out, m
     texts += [f"at {prose(seed, 5)} today" for seed in range(189)]
     docs = numbered(spread_out, texts)
     found = by_key(pii.disclosures(docs), "term", "disclosure")
+    assert len(set(texts)) == 196
     expected = {"quillon": 5, "vexley": 6, "at": 194, "today": 194}
     assert found == pytest.approx(
-        {signed(xxhash.xxh64_intdigest(term.encode(), 42)): math.log(200 / n, 200 / 5) for term, n in expected.items()}
+        {signed(xxhash.xxh64_intdigest(term.encode(), 42)): math.log(196 / n, 196 / 5) for term, n in expected.items()}
     )
     with recorded_plans(spread_out) as plans:
         clean = pii.sanitise(docs).orderBy("doc_id").toArrow()["text"].to_pylist()
@@ -72,6 +77,24 @@ def test_terms_that_give_an_entity_away_are_removed_or_generalised(spread_out, m
     assert clean[11:] == texts[11:] and not re.search("Python|Arrow|Pandas", str(plans))
 
 
+def test_a_name_in_a_signature_that_letters_share_is_masked(spark):
+    # The name and the address are made up for the test.
+    closing = "with all the best wishes from all of us here"
+    texts = [f"letter{n} {closing} Orlo o@mail.test" for n in range(5)] + [f"note{n} {closing}" for n in range(95)]
+    clean = pii.sanitise(numbered(spark, texts)).orderBy("doc_id").toArrow()["text"].to_pylist()
+    assert clean == [text.replace("Orlo o@mail.test", " [EMAIL]") for text in texts]
+
+
+def test_copies_of_a_text_do_not_lower_a_disclosure(spark):
+    # The name and the address are made up for the test.
+    texts = [f"{verb} Quillon at q@mail.test" for verb in ("Ask", "Call", "Thank", "Meet", "Tell")]
+    texts += ["at home", *[prose(seed, 5) for seed in range(194)]]
+    rows = [*enumerate(texts), *[(doc_id, texts[number]) for number in (0, 5) for doc_id in (number, 300, None)]]
+    found = by_key(pii.disclosures(documents(spark, [(*row, "en", "web") for row in rows])), "term", "disclosure")
+    assert found[term_key("quillon")] == pytest.approx(1)
+    assert found[term_key("at")] == pytest.approx(math.log(200 / 6, 200 / 5))
+
+
 def test_overlapping_spans_become_one_and_other_rows_are_untouched(spark):
     rows = [*odd_rows(), (1, "Dial +1 202.55.50.100, or Fell Fever; not fell fevers", None, None)]
     docs = documents(spark, rows)

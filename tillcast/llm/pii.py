@@ -29,13 +29,14 @@ BROADCAST_TERMS = 250_000
 class SanitiserSettings:
     """A term is generalised to its class from a disclosure of ``generalise_from``, and removed from ``remove_from``.
 
-    It co-occurs with an entity if it is among the ``window`` terms on either side. That must happen in ``min_contexts``
-    documents and as many different surroundings, because copies of one passage are no further evidence.
+    It co-occurs with an entity if it is among the ``window`` terms on either side. It must do so in ``min_documents``
+    documents. In all counts alike, equal texts are one document: copies of a text change no disclosure, while a
+    passage that different texts share counts for each of them.
     ``protected`` lists phrases to treat as entities, beside addresses and numbers.
     """
 
     window: int = 8
-    min_contexts: int = 2
+    min_documents: int = 2
     generalise_from: float = 0.9
     remove_from: float = 0.99
     protected: tuple[str, ...] = ()
@@ -46,6 +47,10 @@ class SanitiserSettings:
         return (*KINDS, protected_phrases(self.protected)) if self.protected else KINDS
 
 
+def _text_key() -> Column:
+    return F.xxhash64(whole_text()).alias("text_key")
+
+
 def _term_key(term: Column) -> Column:
     return F.xxhash64(F.lower(term))
 
@@ -54,6 +59,10 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TERM), 0)
 
 
+def _distinct_terms() -> Column:
+    return F.array_distinct(F.transform(_terms(whole_text()), _term_key))
+
+
 def _span(start: Column, rank: int, end: Column, kind: Column | str, replacement: Column | str) -> Column:
     fields = {"start": start, "rank": rank, "end": end, "kind": kind, "replacement": replacement}
     return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
@@ -78,24 +87,33 @@ def _entities(settings: SanitiserSettings, as_mentions: bool = False) -> Column:
 
 def _document_terms(docs: DataFrame) -> DataFrame:
     """``key, term`` for each row's distinct terms."""
-    terms = F.array_distinct(F.transform(_terms(whole_text()), _term_key))
+    terms = _distinct_terms()
     # One generator makes the key, so that the text is hashed once rather than for each of its terms.
     keyed = docs.select(F.inline(F.array(F.struct(F.xxhash64(row_key()).alias("key"), terms.alias("terms")))))
     return keyed.select("key", F.explode("terms").alias("term"))
 
 
+def _term_docs(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """``term, term_docs``: how many distinct texts hold each term. The copies of a text share one count among them."""
+    copied = broadcast_if_small(copies.where(F.col("copies") > 1))
+    texts = docs.select("text", _text_key()).join(copied, "text_key", "left").fillna({"copies": 1})
+    terms = texts.select("copies", F.explode(_distinct_terms()).alias("term"))
+    return terms.groupBy("term").agg(F.round(F.sum(1 / F.col("copies"))).cast("bigint").alias("term_docs"))
+
+
 def disclosures(docs: DataFrame, settings: SanitiserSettings = SanitiserSettings()) -> DataFrame:
     """``term, disclosure``: by the XXH64 of the lower-cased term, the most that it discloses of any one entity."""
-    found = F.struct(F.xxhash64(row_key()).alias("key"), _entities(settings, as_mentions=True).alias("mentions"))
-    mentions = settle(docs.select(F.inline(F.array(found))).select("key", F.inline("mentions")))
-    beside = mentions.select("key", "entity", F.xxhash64("context").alias("place"), F.explode("context").alias("term"))
-    together = F.least(F.count_distinct("key"), F.count_distinct("place")).alias("together")
-    pairs = settle(beside.groupBy("entity", "term").agg(together).where(F.col("together") >= settings.min_contexts))
+    copies = settle(docs.groupBy(_text_key()).agg(F.count("*").alias("copies")))
+    found = _entities(settings, as_mentions=True).alias("mentions")
+    mentions = settle(docs.select(_text_key(), found).select("text_key", F.inline("mentions")))
+    beside = mentions.select("text_key", "entity", F.explode("context").alias("term"))
+    together = F.count_distinct("text_key").alias("together")
+    pairs = settle(beside.groupBy("entity", "term").agg(together).where(F.col("together") >= settings.min_documents))
 
     candidates = broadcast_if_small(pairs.select("term").distinct())
-    term_docs = _document_terms(docs).join(candidates, "term").groupBy("term").agg(F.count("*").alias("term_docs"))
-    entity_docs = mentions.groupBy("entity").agg(F.count_distinct("key").alias("entity_docs"))
-    information = F.log(docs.count() / F.col("entity_docs"))
+    term_docs = _term_docs(docs, copies).join(candidates, "term")
+    entity_docs = mentions.groupBy("entity").agg(F.count_distinct("text_key").alias("entity_docs"))
+    information = F.log(copies.count() / F.col("entity_docs"))
     mutual = information + F.log(F.col("together") / F.col("term_docs"))
     counted = pairs.join(settle(term_docs), "term").join(settle(entity_docs), "entity")
     return counted.groupBy("term").agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
