@@ -3,7 +3,9 @@
 import math
 import random
 import re
+from collections import Counter
 from hashlib import sha256
+from itertools import product
 
 import pytest
 import xxhash
@@ -68,6 +70,7 @@ def test_terms_that_give_an_entity_away_are_removed_or_generalised(spread_out, m
     found = by_key(pii.disclosures(docs), "term", "disclosure")
     assert len(set(texts)) == 196
     expected = {"quillon": 5, "vexley": 6, "at": 194, "today": 194}
+    expected |= {"q": 5, "mail": 6, "test": 6}
     assert found == pytest.approx(
         {signed(xxhash.xxh64_intdigest(term.encode(), 42)): math.log(196 / n, 196 / 5) for term, n in expected.items()}
     )
@@ -95,6 +98,41 @@ def test_copies_of_a_text_do_not_lower_a_disclosure(spark):
     assert found[term_key("at")] == pytest.approx(math.log(200 / 6, 200 / 5))
 
 
+def test_a_name_is_masked_however_far_it_stands_from_the_entity(spark):
+    # The names, the address and the card number are made up for the test.
+    texts = [f"Orlo {'and so on ' * n}o@mail.test" for n in (1, 3, 500)]
+    texts += [f"Quillon Vexley, {age}, card 4111 1111 1111 1111" for age in (42, 43)]
+    texts += [f"card {prose(seed, 5)} and so on" for seed in range(95)]
+    clean = pii.sanitise(numbered(spark, texts)).orderBy("doc_id").toArrow()["text"].to_pylist()
+    assert clean[:3] == [f" {'and so on ' * n}[EMAIL]" for n in (1, 3, 500)]
+    assert clean[3:] == [" , 42, card [CARD]", " , 43, card [CARD]", *texts[5:]]
+
+
+def plain_disclosures(texts):
+    entities = [{text[start:end] for _, start, end in plain_entities(text)} for text in texts]
+    terms = [set(re.findall(r"\w+", text)) for text in texts]
+    entity_docs, term_docs = (Counter(item for own in held for item in own) for held in (entities, terms))
+    found = {}
+    for (entity, term), together in Counter(pair for own in zip(entities, terms) for pair in product(*own)).items():
+        if together >= 2:
+            share = 1 + math.log(together / term_docs[term], len(texts) / entity_docs[entity])
+            found[term_key(term)] = max(share, found.get(term_key(term), share))
+    return found
+
+
+@pytest.mark.parametrize("at_least", [-math.inf, 0.9])
+def test_disclosures_equal_those_of_all_pairs(spread_out, at_least):
+    # The addresses are made up for the test. With 4 of 200 documents, a term reaches 0.9 in five but not in six.
+    draw, addresses = random.Random(1), [f"u{n}@mail.test" for n in range(30)]
+    texts = [f"five six {prose(seed, 20)} a@pair.test b@pair.test a@pair.test" for seed in range(4)]
+    texts += ["five six", "six", *[prose(seed, 20) for seed in range(30, 144)]]
+    texts += [f"{prose(seed % 50, 20)} {' '.join(draw.sample(addresses, 2))} all@mail.test" for seed in range(80)]
+    expected = {term: share for term, share in plain_disclosures(texts).items() if share >= at_least}
+    docs = numbered(spread_out, texts + texts[::3] * 2)
+    found = by_key(pii.disclosures(docs, at_least=at_least), "term", "disclosure")
+    assert found == pytest.approx(expected) and term_key("five") in found
+
+
 def test_overlapping_spans_become_one_and_other_rows_are_untouched(spark):
     rows = [*odd_rows(), (1, "Dial +1 202.55.50.100, or Fell Fever; not fell fevers", None, None)]
     docs = documents(spark, rows)

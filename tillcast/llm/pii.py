@@ -2,12 +2,13 @@
 
 Masking an address helps little if the rare name beside it stays. After Sánchez and Batet ("C-sanitized", 2016), a term
 discloses an entity to the degree PMI(entity; term) / IC(entity): the share of the entity's information that a reader
-learns from the term. It is 1 if the term occurs only beside the entity and 0 if the two are independent. Both figures
+learns from the term. It is 1 if the term occurs only with the entity and 0 if the two are independent. Both figures
 come from document counts over the whole corpus. Everything here is DataFrame functions; no task runs Python.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,13 +30,12 @@ BROADCAST_TERMS = 250_000
 class SanitiserSettings:
     """A term is generalised to its class from a disclosure of ``generalise_from``, and removed from ``remove_from``.
 
-    It co-occurs with an entity if it is among the ``window`` terms on either side. It must do so in ``min_documents``
+    It co-occurs with an entity wherever both stand in the same document. That must happen in ``min_documents``
     documents. In all counts alike, equal texts are one document: copies of a text change no disclosure, while a
     passage that different texts share counts for each of them.
     ``protected`` lists phrases to treat as entities, beside addresses and numbers.
     """
 
-    window: int = 8
     min_documents: int = 2
     generalise_from: float = 0.9
     remove_from: float = 0.99
@@ -55,12 +55,8 @@ def _term_key(term: Column) -> Column:
     return F.xxhash64(F.lower(term))
 
 
-def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(TERM), 0)
-
-
 def _distinct_terms() -> Column:
-    return F.array_distinct(F.transform(_terms(whole_text()), _term_key))
+    return F.array_distinct(F.transform(F.regexp_extract_all(whole_text(), F.lit(TERM), 0), _term_key))
 
 
 def _span(start: Column, rank: int, end: Column, kind: Column | str, replacement: Column | str) -> Column:
@@ -68,16 +64,14 @@ def _span(start: Column, rank: int, end: Column, kind: Column | str, replacement
     return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
 
 
-def _entities(settings: SanitiserSettings, as_mentions: bool = False) -> Column:
-    """The text's entities as spans, or as mentions: the entity's key and those of the terms around it."""
+def _entities(settings: SanitiserSettings, as_keys: bool = False) -> Column:
+    """The text's entities as spans, or as keys that are equal for two spellings of one entity."""
 
     def of_kind(rank: int, kind: Kind) -> Column:
-        def describe(match: Column, start: Column, end: Column, before: Column, after: Column) -> Column:
-            if not as_mentions:
-                return F.when(kind.is_valid(match), _span(start, rank, end, kind.name, f"[{kind.name.upper()}]"))
-            near = [F.slice(terms, 1, settings.window) for terms in (F.reverse(_terms(before)), _terms(after))]
-            entity, context = F.xxhash64(F.lit(rank), kind.identity(match)), F.transform(F.concat(*near), _term_key)
-            return F.when(kind.is_valid(match), F.struct(entity.alias("entity"), context.alias("context")))
+        def describe(match: Column, start: Column, end: Column) -> Column:
+            if as_keys:
+                return F.when(kind.is_valid(match), F.xxhash64(F.lit(rank), kind.identity(match)))
+            return F.when(kind.is_valid(match), _span(start, rank, end, kind.name, f"[{kind.name.upper()}]"))
 
         found = spans.find(whole_text(), kind.pattern, describe)
         return F.when(whole_text().rlike(kind.clue), found).otherwise(F.array())
@@ -93,6 +87,27 @@ def _document_terms(docs: DataFrame) -> DataFrame:
     return keyed.select("key", F.explode("terms").alias("term"))
 
 
+def _entity_holders(docs: DataFrame, settings: SanitiserSettings) -> DataFrame:
+    """``text_key, entities, terms`` for each distinct text that holds an entity. Neither list has repeats."""
+    # As a generator's output, the entities are not found a second time for the filter.
+    entities = F.explode(F.array(F.array_distinct(_entities(settings, as_keys=True)))).alias("entities")
+    held = docs.select("text", entities).where(F.size("entities") > 0).withColumn("terms", _distinct_terms())
+    return settle(held.select(_text_key(), "entities", "terms").dropDuplicates(["text_key"]))
+
+
+def _recurring_mentions(holders: DataFrame, settings: SanitiserSettings) -> DataFrame:
+    """``text_key, entity, entity_docs`` for the entities that enough documents hold.
+
+    A term discloses the same of all entities that stand in exactly the same texts, so one of them stands for the rest.
+    That keeps a shared address list from pairing each of its addresses with each of its terms.
+    """
+    mentions = holders.select("text_key", F.explode("entities").alias("entity"))
+    texts = F.bit_xor(F.xxhash64("text_key")).alias("texts")
+    counted = mentions.groupBy("entity").agg(F.count("*").alias("entity_docs"), texts)
+    alike = counted.where(F.col("entity_docs") >= settings.min_documents).groupBy("entity_docs", "texts")
+    return settle(mentions.join(broadcast_if_small(alike.agg(F.min("entity").alias("entity")).drop("texts")), "entity"))
+
+
 def _term_docs(docs: DataFrame, copies: DataFrame) -> DataFrame:
     """``term, term_docs``: how many distinct texts hold each term. The copies of a text share one count among them."""
     copied = broadcast_if_small(copies.where(F.col("copies") > 1))
@@ -101,34 +116,46 @@ def _term_docs(docs: DataFrame, copies: DataFrame) -> DataFrame:
     return terms.groupBy("term").agg(F.round(F.sum(1 / F.col("copies"))).cast("bigint").alias("term_docs"))
 
 
-def disclosures(docs: DataFrame, settings: SanitiserSettings = SanitiserSettings()) -> DataFrame:
-    """``term, disclosure``: by the XXH64 of the lower-cased term, the most that it discloses of any one entity."""
+def disclosures(
+    docs: DataFrame, settings: SanitiserSettings = SanitiserSettings(), at_least: float = -math.inf
+) -> DataFrame:
+    """``term, disclosure``: by the XXH64 of the lower-cased term, the most that it discloses of any one entity.
+
+    Only terms that disclose ``at_least`` so much are listed. Of an entity in e of n documents, a term in t documents
+    discloses at most log(n / t) / log(n / e). So pairs with t > e * (n / e) ** (1 - at_least) need not be counted.
+    """
     copies = settle(docs.groupBy(_text_key()).agg(F.count("*").alias("copies")))
-    found = _entities(settings, as_mentions=True).alias("mentions")
-    mentions = settle(docs.select(_text_key(), found).select("text_key", F.inline("mentions")))
-    beside = mentions.select("text_key", "entity", F.explode("context").alias("term"))
-    together = F.count_distinct("text_key").alias("together")
-    pairs = settle(beside.groupBy("entity", "term").agg(together).where(F.col("together") >= settings.min_documents))
-
-    candidates = broadcast_if_small(pairs.select("term").distinct())
-    term_docs = _term_docs(docs, copies).join(candidates, "term")
-    entity_docs = mentions.groupBy("entity").agg(F.count_distinct("text_key").alias("entity_docs"))
-    information = F.log(copies.count() / F.col("entity_docs"))
+    total, holders = copies.count(), _entity_holders(docs, settings)
+    rarity = total / F.col("entity_docs")
+    limit = F.ceil(F.col("entity_docs") * F.pow(rarity, 1 - max(at_least, 0.0)))
+    mentions = _recurring_mentions(holders, settings).withColumn("limit", limit)
+    widest, is_rare = F.max("limit").alias("limit"), F.col("term_docs") <= F.col("limit")
+    together, recurs = F.count("*").alias("together"), F.col("together") >= settings.min_documents
+
+    terms = holders.join(broadcast_if_small(mentions.groupBy("text_key").agg(widest)), "text_key")
+    terms = terms.select("text_key", "limit", F.explode("terms").alias("term"))
+    candidates = terms.groupBy("term").agg(together, widest).where(recurs)
+    term_docs = _term_docs(docs, copies)
+    rare = broadcast_if_small(term_docs.join(candidates, "term").where(is_rare).select("term", "term_docs"))
+
+    pairs = terms.drop("limit").join(rare, "term").join(mentions, "text_key").where(is_rare)
+    counted = pairs.groupBy("entity", "term", "entity_docs", "term_docs").agg(together).where(recurs)
+    information = F.log(rarity)
     mutual = information + F.log(F.col("together") / F.col("term_docs"))
-    counted = pairs.join(settle(term_docs), "term").join(settle(entity_docs), "entity")
-    return counted.groupBy("term").agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
+    most = counted.groupBy("term").agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
+    return most.where(F.col("disclosure") >= at_least)
 
 
 def _risks_by_document(docs: DataFrame, settings: SanitiserSettings) -> DataFrame:
     """``key, risks`` for the rows that hold risky terms: a map from each such term to its disclosure."""
-    risky = broadcast_if_small(disclosures(docs, settings).where(F.col("disclosure") >= settings.generalise_from))
+    risky = broadcast_if_small(disclosures(docs, settings, at_least=settings.generalise_from))
     risks = F.map_from_entries(F.collect_set(F.struct("term", "disclosure"))).alias("risks")
     held = settle(_document_terms(docs).join(risky, "term").groupBy("key").agg(risks))
     return F.broadcast(held) if (held.agg(F.sum(F.size("risks"))).first()[0] or 0) <= BROADCAST_TERMS else held
 
 
 def _term_spans(risks: Column, settings: SanitiserSettings) -> Column:
-    def describe(term: Column, start: Column, end: Column, *_: Column) -> Column:
+    def describe(term: Column, start: Column, end: Column) -> Column:
         disclosure, rank = risks[_term_key(term)], len(settings.kinds)
         general = F.when(term.rlike(r"\p{N}"), "[NUMBER]").when(term.rlike(r"^\p{Lu}"), "[NAME]").otherwise("[WORD]")
         removed = F.when(disclosure >= settings.remove_from, _span(start, rank, end, "identifying", ""))

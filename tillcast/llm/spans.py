@@ -27,16 +27,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def find(text: Column, pattern: str, describe: Callable[..., Column]) -> Column:
-    """``describe(match, start, end, before, after)`` for each leftmost non-overlapping match, without the nulls.
-
-    ``before`` and ``after`` are the stretches up to the neighbouring matches.
-    """
+    """``describe(match, start, end)`` for each leftmost non-overlapping match, without the nulls."""
 
     def described(matches: Column, gaps: Column) -> Column:
         def at_ends(ends: Column) -> Column:
-            return F.transform(
-                matches, lambda match, at: describe(match, ends[at] - F.length(match), ends[at], gaps[at], gaps[at + 1])
-            )
+            return F.transform(matches, lambda match, at: describe(match, ends[at] - F.length(match), ends[at]))
 
         steps = F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match))
         return let(running(steps, lambda earlier, step: earlier + step), at_ends)
