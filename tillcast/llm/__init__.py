@@ -10,6 +10,9 @@
 ``token_counts``    token totals kept current by signed changes
 ``packing``         best-fit packing of documents into training sequences
 ``token_store``     token ids as indexed Parquet
+``conversations``   the cheapest repair of chat transcripts, by a graph of shared endings
+``manifest``        a Merkle tree over the corpus, with a proof for each document
+``sharding``        a reproducible shuffle into even shards, without Python tasks
 ``jobs``            each of them over a folder of tables
 
 Documents are rows with ``doc_id`` and ``text``. Throughout, a null text counts as empty, texts are processed whole

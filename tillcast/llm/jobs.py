@@ -14,10 +14,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast import workspace
-from tillcast.llm import arrays, bpe, language_model, near_duplicates, packing, pii, quality, token_store, toxicity
+from tillcast.llm import (
+    arrays,
+    bpe,
+    conversations,
+    language_model,
+    manifest,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    sharding,
+    token_store,
+    toxicity,
+)
 from tillcast.llm.buckets import as_hex
-from tillcast.llm.corpus import in_fold, read_documents, read_labels
+from tillcast.llm.corpus import in_fold, read_conversations, read_documents, read_labels
 from tillcast.llm.tokens import tokenizer_path
+from tillcast.sources.outputs import write_table
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -105,3 +119,27 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*names)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Store the folder's ``conversations`` as repaired, and report each one's faults and edits."""
+    repair = conversations.repair(read_conversations(spark, data_dir))
+    write_table(repair.turns(), workspace.job_folder(spark, "conversations", output_dir))
+    return repair.report()
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Store and return each document's digest with its proof of belonging to the corpus."""
+    entries = manifest.build_manifest(read_documents(spark, data_dir))
+    return write_table(entries, workspace.job_folder(spark, "manifest", output_dir))
+
+
+def shard_index(spark: SparkSession, data_dir: str, *, shards: int = sharding.SHARDS, seed: int = 0) -> DataFrame:
+    """Each document's size, checksum, shard and slot.
+
+    ``law`` says what the shards have in common: their number of ``rows``. Another shard would deal all rows anew, so
+    no row has a ``grown_shard`` to move to.
+    """
+    index = sharding.plan_shards(read_documents(spark, data_dir), shards, seed).index
+    law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return index.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
