@@ -1,6 +1,8 @@
 """Distributed ranks, running totals and quantiles against pandas, with the rows in one slice and in many."""
 
 import random
+from decimal import Decimal
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -8,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import by_key
-from tillcast.operators import lookups
-from tillcast.operators.quantiles import exact_quantiles, quantile_bucket, rank_bucket
+from tests.jobs import recorded_plans, shuffled_rows
+from tillcast.operators import lookups, quantiles
+from tillcast.operators.quantiles import exact_median, exact_quantiles, quantile_bucket, rank_bucket
 from tillcast.operators.ranking import ordinal_rank, running_totals
 from tillcast.session import small_table
 
@@ -56,6 +59,37 @@ def test_exact_quantiles(rows, parts):
     assert found == pytest.approx(expected, abs=1e-9)
 
 
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [
+        ("bigint", [2**58 + n * n % 4099 for n in range(300)] + [-(2**58), 0, 0]),
+        ("decimal(28,2)", [Decimal(10**24 + n * n % 211) / 100 for n in range(300)] + [Decimal("-0.01")] * 100),
+        ("double", [1 + 2.0**-n for n in range(53)] * 3 + [0.0, -0.0, 5e-324, -5e-324, -1e300, 1e300] * 9),
+    ],
+    ids=["whole", "decimal", "double"],
+)
+def test_crowded_bins_are_divided_until_the_exact_values_are_found(spread_out, monkeypatch, kind, values):
+    monkeypatch.setattr(quantiles, "NARROW_ROWS", 40)
+    cuts = exact_quantiles(small_table(spread_out, zip(values), f"x {kind}").repartition(3), "x", 7)
+    ordered, expected = [*map(Fraction, sorted(values)), 0], {}
+    for cut in range(8):
+        at, beyond = divmod(cut * (len(values) - 1), 7)
+        expected[cut] = ordered[at] * (7 - beyond) + ordered[at + 1] * beyond
+    found = {cut: Fraction(scaled) for cut, scaled in by_key(cuts, "cut", "scaled_quantile").items()}
+    assert found == (pytest.approx(expected, rel=1e-15, abs=0) if kind == "double" else expected)
+
+
+def test_a_median_shuffles_a_small_share_of_the_values_and_sorts_no_range(spark):
+    values = spark.range(0, 1_000_001, numPartitions=2).selectExpr("IF(id % 3 = 0, 0, id + 1e9) AS x")
+    spark.sparkContext.setJobGroup("median", "")
+    with recorded_plans(spark) as plans:
+        (median,) = exact_median(values, "x").toArrow()["median"].to_pylist()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    numbers = np.arange(1_000_001)
+    assert median == np.median(np.where(numbers % 3, numbers + 1e9, 0))
+    assert shuffled_rows(spark, "median") < 10_000 and "rangepartitioning" not in str(plans)
+
+
 def test_a_hot_group_is_ranked_in_many_tasks(spread_out):
     ranked = ordinal_rank(spread_out.range(20_000).withColumn("group", F.lit(1)), ["id"], ["group"])
     assert max(row["count"] for row in ranked.groupBy(F.spark_partition_id()).count().collect()) < 7_000

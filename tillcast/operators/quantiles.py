@@ -1,44 +1,108 @@
 """Exact quantiles and quantile buckets.
 
-Spark's exact ``percentile`` holds a group's distinct values in one buffer. These operators count equal values, place
-the counts with distributed running totals, and keep only the values next to each cut.
+Spark's exact ``percentile`` holds a group's distinct values in one buffer, and a sort would move every value. These
+operators select instead. A histogram, combined in the map tasks, shows which bins hold the wanted positions. Those bins
+are divided again until each holds few rows or one value, and only their values are ever shuffled and put in order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.defaults import QUINTILES
 from tillcast.functions.amounts import add_up, ratio, whole_quotient
-from tillcast.operators.lookups import with_group_values
-from tillcast.operators.ranking import running_totals
+from tillcast.operators.lookups import broadcast_if_small, with_group_values
+from tillcast.workspace import settle
+
+# The first histogram has this many bins for each power of two, and a later one this many for each bin that it divides.
+BINS_PER_OCTAVE, FINER_BINS = 64, 1024
+
+# A bin of at most this many rows is narrow enough to be put in order.
+NARROW_ROWS = 10_000
+
+
+def _coarse_bin(value: Column) -> Column:
+    """A number that rises with the value, on a logarithmic scale. So it needs no knowledge of the values' range."""
+    number = value.cast("double")
+    octaves = F.log2(F.abs(number)) + 1075
+    return F.coalesce(F.signum(number) * F.rint(octaves * BINS_PER_OCTAVE), F.lit(0.0))
+
+
+def _finer_bin(value: Column) -> Column:
+    """A number that rises with the value, and parts its bin's ``low`` end from the ``high`` one."""
+    return F.rint(ratio(value - F.col("low"), F.col("high") - F.col("low")) * FINER_BINS)
+
+
+def _cuts(parts: int) -> tuple[Column, Column]:
+    """The first and last cut that ``copies`` rows from the position ``start`` on take part in, of 0 to ``last``.
+
+    They fill the positions start to end - 1, and so border every cut strictly between start - 1 and end.
+    """
+    start, last = F.col("start"), F.col("last")
+    end = start + F.col("copies")
+    first_cut = F.when(start == 0, 0).otherwise(whole_quotient((start - 1) * parts, last) + 1).cast("int")
+    return first_cut, F.when(end > last, parts).otherwise(whole_quotient(end * parts - 1, last)).cast("int")
+
+
+def _bordering(counts: DataFrame, order: str, parts: int) -> DataFrame:
+    """Of counts within bins that begin at ``start``, those that border a cut, each with its own ``start``."""
+    through = F.sum("copies").over(Window.partitionBy("key", "start").orderBy(order))
+    first_cut, last_cut = _cuts(parts)
+    return counts.withColumn("start", F.col("start") + through - F.col("copies")).where(first_cut <= last_cut)
+
+
+def _wanted_bins(values: DataFrame, parts: int) -> DataFrame:
+    """The bins that border a cut, with their ``copies``, their ``low`` and ``high`` value and their positions."""
+    counts = values.groupBy("key", "start", "last", "bin").agg(
+        F.count("*").alias("copies"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    last = F.coalesce("last", F.sum("copies").over(Window.partitionBy("key")) - 1)
+    placed = counts.repartition("key").withColumns({"last": last, "outer_start": F.col("start")})
+    return _bordering(placed, "bin", parts)
+
+
+def _near_cuts(values: DataFrame, parts: int) -> DataFrame:
+    """``key, start, last, value, copies`` for the values of narrow bins around the cuts, with each bin's ``start``."""
+    bins = broadcast_if_small(_wanted_bins(values, parts))
+    known = bins.where(F.col("low") == F.col("high")).selectExpr("key", "start", "last", "low AS value", "copies")
+    mixed = bins.where(F.col("low") != F.col("high"))
+    binned = values.selectExpr("key", "start AS outer_start", "bin", "value")
+    inside = binned.join(mixed, ["key", "outer_start", "bin"])
+    if mixed.where(F.col("copies") > NARROW_ROWS).isEmpty():
+        return known.union(inside.select("key", "start", "last", "value", F.lit(1)))
+    finer = inside.select("key", "start", "last", "value", _finer_bin(F.col("value")).alias("bin"))
+    return known.union(_near_cuts(settle(finer), parts))
 
 
 def exact_quantiles(rows: DataFrame, value: str, parts: int, by: Sequence[str] = ()) -> DataFrame:
     """The quantiles that cut each group's non-null values into ``parts``, one row per ``cut`` from 0 to ``parts``.
 
     Cut k is interpolated linearly at the 0-based position k * (N - 1) / parts. ``quantile`` is that value as a double;
-    ``scaled_quantile`` is ``parts`` times it, which is exact for whole numbers and decimals.
+    ``scaled_quantile`` is ``parts`` times it, which is exact for whole numbers and decimals. ``rows`` is read twice.
+    A value that most rows share fills a bin of its own, which is known from the histogram alone.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("copies"))
-    placed = running_totals(counts, [value], ["copies"], by)
-
-    # A value fills positions start to end - 1, and takes part in every cut strictly between start - 1 and end.
-    start, last = F.col("copies_before"), F.col("copies_total") - 1
-    end = start + F.col("copies")
-    first_cut = F.when(start == 0, 0).otherwise(whole_quotient((start - 1) * parts, last) + 1).cast("int")
-    last_cut = F.when(end > last, parts).otherwise(whole_quotient(end * parts - 1, last)).cast("int")
-    neighbours = placed.where(first_cut <= last_cut).withColumn("cut", F.explode(F.sequence(first_cut, last_cut)))
+    values = rows.where(F.col(value).isNotNull()).select(
+        # Inside a struct, null is a key like any other.
+        (F.struct(*by) if by else F.lit(0)).alias("key"),
+        F.lit(0).cast("bigint").alias("start"),
+        F.lit(None).cast("bigint").alias("last"),
+        F.col(value).alias("value"),
+        _coarse_bin(F.col(value)).alias("bin"),
+    )
+    near = _near_cuts(values, parts).repartition("key")
+    counts = near.groupBy("key", "start", "last", "value").agg(F.sum("copies").alias("copies"))
+    neighbours = _bordering(counts, "value", parts).withColumn("cut", F.explode(F.sequence(*_cuts(parts))))
 
-    lower, upper = F.min(value), F.max(value)
-    scaled = lower * parts + (upper - lower) * F.max(F.col("cut") * last % parts).cast("int")
-    return neighbours.groupBy(*by, "cut").agg(
+    lower, upper = F.min("value"), F.max("value")
+    scaled = lower * parts + (upper - lower) * F.max(F.col("cut") * F.col("last") % parts).cast("int")
+    quantiles = neighbours.groupBy("key", "cut").agg(
         F.when(lower == upper, lower.cast("double")).otherwise(ratio(scaled, F.lit(parts))).alias("quantile"),
         scaled.alias("scaled_quantile"),
     )
+    return quantiles.select(*[F.col("key")[name].alias(name) for name in by], "cut", "quantile", "scaled_quantile")
 
 
 def exact_median(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
