@@ -8,7 +8,8 @@ from tillcast.defaults import SPEND_THRESHOLD, TARGET_MONTH, TRAILING_MONTHS
 from tillcast.functions.amounts import Amount
 from tillcast.operators import quality
 from tillcast.operators.labels import late_label_changes
-from tillcast.sources.tables import FULL_ROSTER, ORDER_LINES, RECENT_ROSTER, SAVED_SCORES
+from tillcast.sources.csv_quotes import quote_faults
+from tillcast.sources.tables import FULL_ROSTER, ORDER_CSV_LINES, ORDER_LINES, RECENT_ROSTER, SAVED_SCORES
 
 
 def order_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +22,11 @@ def order_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.order_id_conflicts(ORDER_LINES.read(spark, data_dir))
 
 
+def csv_quote_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each CSV export's first quoting fault and where it lies, so that a broken file is refused before it is loaded."""
+    return quote_faults(ORDER_CSV_LINES.read(spark, data_dir))
+
+
 def late_line_label_changes(spark: SparkSession, data_dir: str, *, threshold: Amount = SPEND_THRESHOLD) -> DataFrame:
     """Labels that changed after month end because lines arrived late, so that their snapshots can be rebuilt."""
     return late_label_changes(ORDER_LINES.read(spark, data_dir), threshold)

@@ -57,3 +57,32 @@ FROM (
         count(DISTINCT probability) FILTER (probability BETWEEN 0 AND 1) AS different
     FROM saved_scores GROUP BY target_month, model_name, customer_id)
 GROUP BY target_month, model_name"""
+
+# A file's odd quotes open a field or end a doubled quote, and its even ones close a field or begin a doubled quote.
+CSV_QUOTE_FAULTS = """
+WITH lines AS (
+    SELECT *, string_split(line_text, '"') AS pieces,
+        (sum(len(pieces) - 1) OVER (PARTITION BY file_name ORDER BY line_no) - len(pieces) + 1) % 2 = 0 AS starts_record
+    FROM order_csv_lines),
+quotes AS (
+    SELECT file_name, line_no, before, after, nth = 1 AS is_first,
+        sum(length(before) + 1) OVER (PARTITION BY file_name, line_no ORDER BY nth)::BIGINT AS position,
+        row_number() OVER (PARTITION BY file_name ORDER BY line_no, nth) % 2 = 1 AS is_odd
+    FROM (
+        SELECT file_name, line_no, unnest(pieces[:-2]) AS before, unnest(pieces[2:]) AS after,
+            unnest(range(1, len(pieces))) AS nth
+        FROM lines)),
+faults AS (
+    SELECT * FROM (
+        SELECT file_name, line_no, position, if(is_odd, 'stray', 'trailing') AS fault FROM quotes
+        WHERE if(is_odd, before <> '' AND NOT ends_with(before, ','), after <> '' AND NOT starts_with(after, ','))
+        UNION ALL
+        SELECT file_name, max(line_no) FILTER (opens), arg_max(position, (line_no, position)) FILTER (opens), 'unclosed'
+        FROM (SELECT *, is_odd AND (is_first OR before <> '') AS opens FROM quotes)
+        GROUP BY file_name HAVING count(*) % 2 = 1)
+    QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY fault = 'unclosed', line_no, position) = 1)
+SELECT file_name, count(*) AS line_count,
+    count(*) FILTER (starts_record AND (l.line_no > f.line_no) IS NOT TRUE) - (fault IS NOT NULL)::INT AS good_records,
+    fault, max(l.line_no) FILTER (starts_record AND l.line_no <= f.line_no) AS record_line_no,
+    f.line_no AS fault_line_no, position AS fault_position
+FROM lines l LEFT JOIN faults f USING (file_name) GROUP BY file_name, fault, f.line_no, position"""

@@ -2,7 +2,8 @@
 
 Spark's own multi-line mode gives a whole file to one task, rewrites line breaks inside quotes and rounds amounts. Here
 files are read in blocks like any text. A line starts a record if an even number of quotes precedes it in its file, and
-each block learns that from the quote counts of the blocks before it.
+each block learns that from the quote counts of the blocks before it. As that holds only in a well-quoted file, quotes
+are checked before any lines are joined.
 """
 
 from __future__ import annotations
@@ -14,8 +15,12 @@ from pyspark.sql.types import StructField, StructType
 from tillcast.functions.barriers import computed_once
 from tillcast.functions.csv_fields import exact_value, field_text, header_layout, split_record
 from tillcast.operators.lookups import with_group_values
+from tillcast.sources.csv_quotes import has_odd_quotes, is_whole_record, quote_faults
 from tillcast.workspace import settle
 
+# One task must hold a record, so one whose quotes enclose blocks of more bytes than this is refused.
+MAX_RECORD_BYTES = 1 << 28
+
 _BLOCK = ("file_name", "block")
 
 
@@ -29,6 +34,20 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
     )
 
 
+def _refuse_broken_quoting(lines: DataFrame, record: Column, layouts: DataFrame) -> None:
+    """Fail on a misplaced or unclosed quote, or on a record that no task could hold. No text is shuffled for this."""
+    numbered = lines.select("file_name", F.expr("position + line_offset AS line_no"), record.alias("line_text"))
+    if broken := quote_faults(numbered).where(F.col("fault").isNotNull()).orderBy("file_name").first():
+        raise ValueError(
+            f"Malformed record from line {broken.record_line_no} of {broken.file_name}: "
+            f"{broken.fault} quote in line {broken.fault_line_no} at position {broken.fault_position}"
+        )
+    enclosed = layouts.where("quotes_before % 2 = 1 AND quotes = 0").groupBy("file_name", "quotes_before")
+    spans = enclosed.agg(F.sum("bytes").alias("bytes"), F.min("block").alias("block"))
+    if huge := spans.where(F.col("bytes") > MAX_RECORD_BYTES).first():
+        raise ValueError(f"The record at byte {huge.block} of {huge.file_name} is over {huge.bytes} bytes long")
+
+
 def _joined(order: str) -> Column:
     in_order = F.sort_array(F.collect_list(F.struct(order, "line_text")))
     return F.array_join(in_order["line_text"], "\n").alias("line_text")
@@ -71,27 +90,39 @@ def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFram
     """The schema's columns, bound by name to each file's own header line. Other columns are dropped.
 
     Records end in LF or CR LF, and blank lines between them are skipped. Empty fields are null, even if quoted; all
-    other text is unchanged. A missing column, a malformed record or a value that would be rounded fails the read.
+    other text is unchanged. A missing column, a malformed record or a value that would be rounded fails the read. A
+    quoting fault does so at once, naming its file, line and position.
     """
-    text, unquoted = F.col("line_text"), F.replace("line_text", F.lit('"'))
+    text = F.col("line_text")
     record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    lines = read_lines(spark, path, "\n").withColumn("quotes", (F.octet_length(text) - F.octet_length(unquoted)) % 2)
-    first_line = F.min(F.when(F.col("block") == 0, F.struct("position", record.alias("record")))).alias("header")
-    blocks = settle(lines.groupBy(*_BLOCK).agg(F.sum("quotes").alias("quotes"), first_line))
+    lines = read_lines(spark, path, "\n").withColumn("quotes", has_odd_quotes(text))
+    blocks = settle(
+        lines.groupBy(*_BLOCK).agg(
+            F.sum("quotes").alias("quotes"),
+            F.count("*").alias("lines"),
+            F.max("position").alias("last_position"),
+            F.sum(F.octet_length(text)).alias("bytes"),
+            F.bool_and(is_whole_record(record)).alias("is_plain"),
+            F.min(F.when(F.col("block") == 0, F.struct("position", record.alias("record")))).alias("header"),
+        )
+    )
 
     up_to_block = Window.partitionBy("file_name").orderBy("block")
     layouts = blocks.withColumn("header", F.min("header").over(up_to_block)).select(
         *_BLOCK,
+        "quotes",
+        "bytes",
         (F.sum("quotes").over(up_to_block) - F.col("quotes")).alias("quotes_before"),
+        (F.sum("lines").over(up_to_block) - F.col("last_position")).alias("line_offset"),
         F.col("header.position").alias("header_position"),
         *header_layout(F.col("header.record"), schema.names),
     )
-    if unusable := layouts.where(F.col("field_count").isNull()).first():
-        raise ValueError(f"The header of {unusable.file_name} must name each of {schema.names} once")
-
     is_header = (F.col("block") == 0) & (F.col("position") == F.col("header_position"))
-    lines = with_group_values(lines, layouts, _BLOCK).withColumn("is_header", is_header)
-    if not blocks.where("quotes > 0").isEmpty():
+    lines = with_group_values(lines, layouts.drop("quotes", "bytes"), _BLOCK).withColumn("is_header", is_header)
+    if not blocks.where("NOT is_plain").isEmpty():
+        _refuse_broken_quoting(lines, record, layouts)
         by_file = layouts.where("block = 0").drop("block")
         lines = with_group_values(_rejoined(lines), by_file, ["file_name"])
+    if unusable := layouts.where(F.col("field_count").isNull()).first():
+        raise ValueError(f"The header of {unusable.file_name} must name each of {schema.names} once")
     return _typed(lines.where(~F.col("is_header") & (record != "")), record, schema)
