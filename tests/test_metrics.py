@@ -1,5 +1,6 @@
 """Evaluation and blending on cases worked out by hand."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,3 +58,22 @@ def test_scores_meet_by_customer_and_missing_ones_count_as_zero(spark):
     filled = scores.fill_roster(spark.range(1, 5).toDF("customer_id"), scores.align_scores(rows))
     blended = filled.withColumn("score", scores.power_blend())
     assert by_key(blended, "customer_id", "score") == pytest.approx({1: 1.0, 2: 0.9, 3: 2.0, 4: 0.0})
+
+
+def test_errors_of_auc_differences_equal_those_from_all_pairs(spread_out):
+    draw = np.random.default_rng(6)
+    labels = draw.integers(0, 2, 80)
+    sharp, blunt = np.round(labels + draw.normal(size=(2, 80)) * [[0.7], [2]], 1)
+    rows = [("both", *row) for row in zip(range(80), labels, sharp, blunt)]
+    rows += [("one positive", n, int(n == 0), 1 - n, n) for n in range(3)] + [("one class", 0, 0, 0.5, 0.5)]
+    customers = small_table(spread_out, rows, "month string, customer_id int, label int, sharp double, blunt double")
+    compared = {"sharp": F.col("sharp"), "twin": F.col("sharp") * 2, "blunt": F.col("blunt")}
+    found = {row[:3]: row[5:] for row in metrics.auc_differences(customers, compared, ["month"]).collect()}
+
+    wins = [np.sign(own[labels == 1, None] - own[labels == 0]) / 2 + 0.5 for own in (blunt, sharp)]
+    differences = [(wins[0] - wins[1]).mean(axis=axis) for axis in (0, 1)]
+    error = sum(own.var(ddof=1) / len(own) for own in differences) ** 0.5
+    assert found["both", "blunt", "sharp"] == pytest.approx((wins[0].mean(), wins[1].mean(), error))
+    assert found["both", "sharp", "twin"][2] == 0 and len(found) == 9
+    assert found["one positive", "blunt", "sharp"] == (0, 1, None)
+    assert found["one class", "blunt", "sharp"] == (None, None, None)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import product
+from collections.abc import Mapping, Sequence
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,10 @@ from tillcast.operators.lookups import fan_out, with_group_values
 from tillcast.operators.ranking import ordinal_rank, running_totals
 from tillcast.operators.scores import BLEND_DECIMALS, power_blend
 from tillcast.session import small_table
+from tillcast.workspace import settle
+
+# A standard error below this is rounding noise, and is reported as 0.
+LEAST_ERROR = 1e-9
 
 
 def _score_levels(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -106,6 +110,50 @@ def cv_auc_summary(held_out: DataFrame, by: Sequence[str]) -> DataFrame:
     ).where(F.col("fold_no").isNotNull())
 
 
+def placements(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``placement``: the share of the row's pairs with the other class that are ranked rightly, ties counting half.
+
+    Within either class, the mean placement is the AUC. It is null if the group lacks the other class.
+    """
+    levels = _score_levels(predictions, by).select(
+        *by,
+        "probability",
+        ratio(F.col("negatives_before") + F.col("negatives") / 2, "negatives_total").alias("_if_positive"),
+        (1 - ratio(F.col("positives_before") + F.col("positives") / 2, "positives_total")).alias("_if_negative"),
+    )
+    own = F.when(F.col("label") == 1, F.col("_if_positive")).otherwise(F.col("_if_negative"))
+    return predictions.join(levels, [*by, "probability"]).select(*predictions.columns, own.alias("placement"))
+
+
+def auc_differences(rows: DataFrame, scores: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
+    """For every two of the named ``scores``, both AUCs and the standard error of their difference.
+
+    ``rows`` has a ``label`` for each ``customer_id`` of a group. As both scores rank the same customers, their errors
+    largely cancel; DeLong's estimate (1988) allows for that by the variance of each customer's difference in placement.
+    Placements come from running totals over distinct scores, so no customer is ever paired with another.
+    """
+    cases = [(F.lit(True), {"model": name, "probability": score}) for name, score in scores.items()]
+    predictions = settle(fan_out(rows, cases).select(*by, "customer_id", "label", "model", "probability"))
+    of_models = [F.max(F.when(F.col("model") == name, F.col("placement"))).alias(name) for name in scores]
+    customers = placements(predictions, [*by, "model"]).groupBy(*by, "customer_id", "label")
+    placed, own = customers.agg(F.struct(*of_models).alias("placements")), F.col("placements")
+    pairs = [{"model_a": a, "model_b": b, "a": own[a], "b": own[b]} for a, b in combinations(sorted(scores), 2)]
+
+    positive, negative, difference = F.col("label") == 1, F.col("label") == 0, F.col("a") - F.col("b")
+    variances = [ratio(F.var_samp(F.when(of, difference)), F.count_if(of)) for of in (positive, negative)]
+    error = F.sqrt(variances[0] + variances[1])
+    return (
+        fan_out(placed, [(F.lit(True), pair) for pair in pairs])
+        .groupBy(*by, "model_a", "model_b")
+        .agg(
+            F.count_if(positive).alias("positives"),
+            F.count_if(negative).alias("negatives"),
+            *[F.avg(F.when(positive, F.col(side))).alias(f"auc_{side}") for side in "ab"],
+            F.when(error < LEAST_ERROR, 0.0).otherwise(error).alias("std_error"),
+        )
+    )
+
+
 def select_best_iteration(
     curve: DataFrame, by: Sequence[str], step: str, patience: int, ties_improve: bool = True
 ) -> DataFrame:

@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.defaults import DECISION_THRESHOLD, LAST_SCORED_MONTH, NETWORK_PATIENCE, SPEND_THRESHOLD
+from tillcast.defaults import DECISION_THRESHOLD, LAST_SCORED_MONTH, MODELS, NETWORK_PATIENCE, SPEND_THRESHOLD
 from tillcast.functions.amounts import Amount
 from tillcast.functions.months import month_key
 from tillcast.operators import metrics
 from tillcast.operators.history import Snapshot
 from tillcast.operators.labels import with_outcomes
 from tillcast.operators.lookups import join_features
-from tillcast.operators.scores import SCORE_FILE, align_scores, latest_scores, logged_predictions
+from tillcast.operators.scores import (
+    BLEND_DECIMALS,
+    SCORE_FILE,
+    align_scores,
+    latest_scores,
+    logged_predictions,
+    power_blend,
+)
 from tillcast.operators.spend import first_last_purchase
 from tillcast.sources.tables import EPOCH_SCORES, FOLD_SCORES, ORDER_LINES, SAVED_SCORES
 
@@ -64,6 +71,17 @@ def blend_weight_search(
     return metrics.blend_search(_labelled(aligned, data_dir, threshold))
 
 
+def auc_difference_errors(spark: SparkSession, data_dir: str, *, threshold: Amount = SPEND_THRESHOLD) -> DataFrame:
+    """Whether one saved model, or the blend, really ranks better than another: two AUCs and their difference's error.
+
+    Each month's customers are those whom any of the three models scored. A difference of less than about two standard
+    errors may well be chance.
+    """
+    aligned = align_scores(_saved(spark, data_dir), keys=["customer_id", "target_month"])
+    scores = {"blend": F.round(power_blend(), BLEND_DECIMALS), **{model: F.col(f"p_{model}") for model in MODELS}}
+    return metrics.auc_differences(_labelled(aligned, data_dir, threshold), scores, ["target_month"])
+
+
 def cv_auc_summary(spark: SparkSession, data_dir: str, *, threshold: Amount = SPEND_THRESHOLD) -> DataFrame:
     """AUC per fold, mean AUC and pooled out-of-fold AUC of each logged ensemble member."""
     held_out = _labelled(logged_predictions(FOLD_SCORES.read(spark, data_dir), "valid"), data_dir, threshold)

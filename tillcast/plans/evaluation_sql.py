@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillcast.plans.shared_sql import ALIGNED_SCORES, COUNTED_SCORES, evaluated, history, labelled, logged
+from tillcast.plans.shared_sql import ALIGNED_SCORES, BLEND, COUNTED_SCORES, evaluated, history, labelled, logged
 
 _SAVED = labelled(COUNTED_SCORES)
 _FILE = "target_month, model_name"
@@ -56,6 +56,28 @@ blends AS (
 SELECT {_SETTINGS}, coalesce(row_count, 0) AS customers, auc
 FROM settings LEFT JOIN {evaluated('blends', _SETTINGS)} USING ({_SETTINGS})"""
 
+AUC_DIFFERENCE_ERRORS = f"""
+WITH scored AS (
+    SELECT customer_id, target_month, label, unnest(['blend', 'month_ahead', 'network', 'year_over_year']) AS model,
+        unnest([round({BLEND}, 9), p_month_ahead, p_network, p_year_over_year]) AS score
+    FROM {labelled(ALIGNED_SCORES)}),
+placed AS (
+    SELECT *, if(label = 1,
+        (sum(1 - label) OVER up_to - sum(1 - label) OVER tied / 2) / nullif(sum(1 - label) OVER whole, 0),
+        (sum(label) OVER down_to - sum(label) OVER tied / 2) / nullif(sum(label) OVER whole, 0)) AS placement
+    FROM scored
+    WINDOW whole AS (PARTITION BY target_month, model), tied AS (PARTITION BY target_month, model, score),
+        up_to AS (PARTITION BY target_month, model ORDER BY score),
+        down_to AS (PARTITION BY target_month, model ORDER BY score DESC))
+SELECT * REPLACE (if(std_error < 1e-9, 0, std_error) AS std_error) FROM (
+    SELECT target_month, a.model AS model_a, b.model AS model_b,
+        count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives,
+        avg(a.placement) FILTER (label = 1) AS auc_a, avg(b.placement) FILTER (label = 1) AS auc_b,
+        sqrt(var_samp(a.placement - b.placement) FILTER (label = 1) / positives
+            + var_samp(a.placement - b.placement) FILTER (label = 0) / negatives) AS std_error
+    FROM placed a JOIN placed b USING (customer_id, target_month, label)
+    WHERE a.model < b.model GROUP BY 1, 2, 3)"""
+
 CV_AUC_SUMMARY = f"""
 SELECT {_MEMBER}, fold_no, folds.row_count, folds.positives, folds.auc AS fold_auc,
     avg(folds.auc) OVER (PARTITION BY {_MEMBER}) AS mean_auc, pooled.auc AS pooled_auc
