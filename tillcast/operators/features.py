@@ -12,7 +12,7 @@ from tillcast.defaults import SPEND_THRESHOLD
 from tillcast.functions.amounts import Amount, add_up, exceeds, net_sum, ratio, threshold_flag
 from tillcast.functions.months import elapsed_days, in_month, month_diff, month_index, month_key, month_of, shift_month
 from tillcast.operators import spend
-from tillcast.operators.history import Snapshot, Split, any_of, snapshot_lines
+from tillcast.operators.history import Log, Snapshot, Split, any_of, per_customer, snapshot_lines
 from tillcast.operators.lifetime import LIFETIME_FEATURES, customer_lifetime_value
 from tillcast.operators.lookups import fan_out
 from tillcast.operators.panel import MEASURES as LINE_MEASURES
@@ -75,10 +75,12 @@ def _months_and_orders(lines: DataFrame, snapshots: Sequence[Snapshot], figures:
 
     An order can span months, so monthly figures cannot count orders. Rows are copied into the snapshots that need them.
     """
-    dated = snapshot_lines(lines, snapshots).withColumn("month", month_of("order_date"))
-    keys = ("customer_id", "month", "order_id")
+    # Grouping sets would say the same, but Spark forgets there that the lines are already divided by customer.
+    twice = snapshot_lines(lines, snapshots).withColumn("by_month", F.explode(F.lit([True, False])))
+    month, order = F.when(F.col("by_month"), month_of("order_date")), F.when(~F.col("by_month"), F.col("order_id"))
     in_history = [F.bool_or(snapshot.covers()).alias(f"in_{at}") for at, snapshot in enumerate(snapshots)]
-    rollup = dated.groupingSets([keys[:2], keys[::2]], *keys).agg(*spend.from_lines(*figures), *in_history)
+    grouped = twice.groupBy("customer_id", month.alias("month"), order.alias("order_id"))
+    rollup = grouped.agg(*spend.from_lines(*figures), *in_history)
     cases = [
         (
             F.col(f"in_{at}") | snapshot.targets("month"),
@@ -129,14 +131,14 @@ def customer_profile(
 
 
 def raw_features(
-    lines: DataFrame,
+    log: Log,
     snapshots: Sequence[Snapshot],
     names: Sequence[str],
     threshold: Amount = SPEND_THRESHOLD,
     seasons: Sequence[str] = (),
 ) -> DataFrame:
     """The named features before coding and filling. Scores and lifetime value are relative to the row's snapshot."""
-    profile = customer_profile(lines, snapshots, threshold, seasons)
+    profile = per_customer(log, lambda lines: customer_profile(lines, snapshots, threshold, seasons))
     profile = profile.select(*[name for name in profile.columns if name in {*KEYS, "label", *MEASURES, *names}])
     rows = select_features(customer_lifetime_value(rfm_scores(profile, ["year_month"]), by=["year_month"]), names)
     amounts = [name for name, kind in rows.dtypes if kind.startswith("decimal")]
@@ -154,23 +156,23 @@ def _encoded(raw: DataFrame, split: Split, names: tuple[str, ...]) -> FeatureSet
     return FeatureSet(coded, split, names, vocabulary)
 
 
-def features_expanding(lines: DataFrame, target_month: str, threshold: Amount = SPEND_THRESHOLD) -> FeatureSet:
+def features_expanding(log: Log, target_month: str, threshold: Amount = SPEND_THRESHOLD) -> FeatureSet:
     """24 features over all history, for learning from the month before the target. Null features stay null."""
     split, names = Split.month_ahead(target_month), month_ahead_features(target_month)
-    return _encoded(raw_features(lines, split, names, threshold, spend.same_month_before(target_month)), split, names)
+    return _encoded(raw_features(log, split, names, threshold, spend.same_month_before(target_month)), split, names)
 
 
-def features_year_over_year(lines: DataFrame, target_month: str, threshold: Amount = SPEND_THRESHOLD) -> FeatureSet:
+def features_year_over_year(log: Log, target_month: str, threshold: Amount = SPEND_THRESHOLD) -> FeatureSet:
     """24 features over twelve months, for learning from the same month last year. Nulls get training medians."""
     split = Split.year_over_year(target_month)
-    coded = _encoded(raw_features(lines, split, YEAR_OVER_YEAR_FEATURES, threshold), split, YEAR_OVER_YEAR_FEATURES)
+    coded = _encoded(raw_features(log, split, YEAR_OVER_YEAR_FEATURES, threshold), split, YEAR_OVER_YEAR_FEATURES)
     return replace(coded, rows=median_impute(coded.rows, coded.names, coded.is_training))
 
 
-def features_panel(lines: DataFrame, target_month: str, threshold: Amount = SPEND_THRESHOLD) -> FeatureSet:
+def features_panel(log: Log, target_month: str, threshold: Amount = SPEND_THRESHOLD) -> FeatureSet:
     """252 monthly line statistics, for learning from the same month last year."""
     split = Split.year_over_year(target_month)
-    rows = monthly_panel(lines, [snapshot.year_month for snapshot in split], threshold)
+    rows = per_customer(log, lambda lines: monthly_panel(lines, [own.year_month for own in split], threshold))
     return FeatureSet(settle(rows), split, tuple(panel_columns()))
 
 

@@ -1,9 +1,13 @@
-"""Point-in-time views of the transaction log."""
+"""Point-in-time views of the transaction log.
+
+They filter on the raw ``order_date``, which lets a scan skip row groups. On a log that is :func:`divided_by_month`
+they also derive the months from the cutoff, so that the files of all other months are not even listed.
+"""
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -15,6 +19,11 @@ from tillcast.defaults import TRAILING_MONTHS
 from tillcast.functions.months import in_month, month_start, shift_month
 from tillcast.operators.lookups import fan_out
 
+# Order lines: one table, or several that have no customer in common.
+Log = DataFrame | Sequence[DataFrame]
+
+_MONTH_PARTITION = {"month_of": "order_date"}
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -28,6 +37,11 @@ class Snapshot:
         """``expanding`` for all history, ``trailing`` for a fixed window."""
         return "expanding" if self.lookback_months is None else "trailing"
 
+    @property
+    def first_month(self) -> str | None:
+        """The month in which the history begins, unless it has no bound."""
+        return None if self.lookback_months is None else shift_month(self.year_month, -self.lookback_months)
+
     @property
     def cutoff(self) -> Column:
         """Midnight on the month's first day; that instant is no longer history."""
@@ -81,9 +95,26 @@ def attributable_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_attributable())
 
 
+def divided_by_month(lines: DataFrame, partition: str) -> DataFrame:
+    """Declare that the partition column holds the month of ``order_date`` as ``yyyy-MM``."""
+    return lines.withMetadata(partition, _MONTH_PARTITION)
+
+
+def _of_months(lines: DataFrame, *spans: tuple[str | None, str]) -> DataFrame:
+    """The attributable lines, without any month partitions that lie outside all spans of a first and a last month."""
+    for month in [F.col(field.name) for field in lines.schema if field.metadata == _MONTH_PARTITION]:
+        lines = lines.where(any_of(month.between(first or "", last) for first, last in spans))
+    return attributable_lines(lines)
+
+
+def per_customer(log: Log, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator that treats each customer alone to each table of the log, in that table's own partitioning."""
+    return summarise(log) if isinstance(log, DataFrame) else reduce(DataFrame.union, map(summarise, log))
+
+
 def history(lines: DataFrame, snapshot: Snapshot) -> DataFrame:
     """The snapshot's lines."""
-    return attributable_lines(lines).where(snapshot.covers())
+    return _of_months(lines, (snapshot.first_month, shift_month(snapshot.year_month, -1))).where(snapshot.covers())
 
 
 def history_expanding(lines: DataFrame, year_month: str) -> DataFrame:
@@ -98,12 +129,13 @@ def history_trailing(lines: DataFrame, year_month: str, months: int = TRAILING_M
 
 def month_slice(lines: DataFrame, year_month: str) -> DataFrame:
     """The lines dated in one calendar month."""
-    return attributable_lines(lines).where(in_month("order_date", year_month))
+    return _of_months(lines, (year_month, year_month)).where(in_month("order_date", year_month))
 
 
-def snapshot_lines(lines: DataFrame, snapshots: Iterable[Snapshot]) -> DataFrame:
+def snapshot_lines(lines: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
     """The lines in any of the snapshots' histories or target months."""
-    return attributable_lines(lines).where(any_of(snapshot.needs() for snapshot in snapshots))
+    spans = [(snapshot.first_month, snapshot.year_month) for snapshot in snapshots]
+    return _of_months(lines, *spans).where(any_of(snapshot.needs() for snapshot in snapshots))
 
 
 def eligible_customers(lines: DataFrame, snapshot: Snapshot) -> DataFrame:

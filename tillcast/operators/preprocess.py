@@ -7,9 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.operators.lookups import broadcast_if_small
+from tillcast.operators.lookups import broadcast_if_small, with_group_values
 from tillcast.operators.quantiles import exact_median
 from tillcast.operators.ranking import ordinal_rank
+from tillcast.session import small_table
 
 
 def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
@@ -57,6 +58,23 @@ def training_medians(train: DataFrame, features: Sequence[str]) -> dict[str, flo
     return dict(exact_median(feature_values(train, features), "value", ["feature"]).collect())
 
 
+def feature_profile(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per group and numeric feature, its rows and positive labels, its nulls, its range, mean and exact median."""
+    values = rows.select(*by, "label", F.posexplode(assemble_vector(features)).alias("at", "value"))
+    figures = values.groupBy(*by, "at").agg(
+        F.count("*").alias("customers"),
+        F.count_if(F.col("label") == 1).alias("positives"),
+        F.count_if(F.col("value").isNull()).alias("null_count"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"),
+    )
+    medians = exact_median(values, "value", [*by, "at"]).withColumnRenamed("median", "median_value")
+    names = F.broadcast(small_table(rows.sparkSession, enumerate(features), "at int, feature string"))
+    profile = with_group_values(figures, medians, [*by, "at"]).join(names, "at")
+    return profile.select(*by, "feature", *figures.drop(*by, "at").columns, "median_value")
+
+
 def _is_missing(name: str) -> Column:
     return F.col(name).isNull() | F.isnan(name)
 

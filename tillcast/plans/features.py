@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.defaults import ENSEMBLE_SEEDS, FOLDS, SPEND_THRESHOLD, TARGET_MONTH
+from tillcast.feature_store import FeatureStore
 from tillcast.functions.amounts import Amount
 from tillcast.operators import features, preprocess
 from tillcast.operators.correlations import rank_correlations
@@ -18,7 +19,7 @@ from tillcast.operators.lookups import stack
 from tillcast.operators.subsets import TREE_INPUTS, subset_vectors
 from tillcast.session import side_by_side
 from tillcast.sources.tables import ORDER_LINES
-from tillcast.workspace import settle
+from tillcast.workspace import job_folder, settle
 
 
 def features_month_ahead(
@@ -42,6 +43,33 @@ def features_monthly_panel(
     return features.features_panel(ORDER_LINES.read(spark, data_dir), target_month, threshold).rows
 
 
+def feature_store_build(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target_month: str = TARGET_MONTH,
+    threshold: Amount = SPEND_THRESHOLD,
+    store_dir: str | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Store the log by month and customer, build and store all three feature sets from it, and profile every feature.
+
+    A store that holds the same lines already keeps them.
+    """
+    store_dir = job_folder(spark, "feature-store", store_dir)
+    FeatureStore(spark, store_dir).log.store(ORDER_LINES.read(spark, data_dir), buckets)
+    return feature_store_refresh(spark, store_dir, target_month=target_month, threshold=threshold)
+
+
+def feature_store_refresh(
+    spark: SparkSession, store_dir: str, *, target_month: str = TARGET_MONTH, threshold: Amount = SPEND_THRESHOLD
+) -> DataFrame:
+    """Build and profile a month's feature sets from a store's own log. The store takes the data folder's place."""
+    store = FeatureStore(spark, store_dir)
+    store.build(target_month, threshold)
+    return store.profile(target_month)
+
+
 def category_codes(spark: SparkSession, data_dir: str, *, target_month: str = TARGET_MONTH) -> DataFrame:
     """The shared codes of segments and cohorts, with counts that show which ones training never saw."""
     split = Split.month_ahead(target_month)

@@ -117,3 +117,22 @@ _SUBSETS = [
 FEATURE_SUBSET_VECTORS = f"""
 WITH month_ahead AS MATERIALIZED ({FEATURES_MONTH_AHEAD}), year_over_year AS MATERIALIZED ({FEATURES_YEAR_OVER_YEAR})
 {' UNION ALL '.join(_SUBSETS)}"""
+
+
+def _profile(model: str, table: str) -> str:
+    return f"""
+SELECT '{model}' AS model_name, year_month, feature, count(*) AS customers, count(*) FILTER (label = 1) AS positives,
+    count(*) - count(value) AS null_count, min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value,
+    median(value) AS median_value
+FROM (SELECT year_month, label, COLUMNS(* EXCLUDE (customer_id, year_month, label))::DOUBLE FROM ({table}))
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (year_month, label))))
+GROUP BY year_month, feature"""
+
+
+FEATURE_STORE_BUILD = " UNION ALL ".join(
+    [
+        _profile("month_ahead", FEATURES_MONTH_AHEAD),
+        _profile("year_over_year", FEATURES_YEAR_OVER_YEAR),
+        _profile("network", FEATURES_MONTHLY_PANEL),
+    ]
+)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillcast.functions.amounts import net_sum
 from tillcast.functions.months import month_key
-from tillcast.operators.history import attributable_lines, is_attributable, month_slice
+from tillcast.operators.history import attributable_lines, divided_by_month, is_attributable, month_slice
 from tillcast.sources.outputs import write_months, write_table
 from tillcast.sources.tables import ORDER_LINES
 
@@ -42,8 +42,8 @@ class OrderArchive:
         write_table(month_slice(lines, year_month), f"{self._lines}/year_month={year_month}")
 
     def read(self, *months: str) -> DataFrame:
-        """The stored lines. If months are named, only their files are opened."""
-        stored = self._spark.read.schema(_SCHEMA).parquet(self._lines)
+        """The stored lines. If months are named, only their files are opened, as with any history filter."""
+        stored = divided_by_month(self._spark.read.schema(_SCHEMA).parquet(self._lines), "year_month")
         return stored.where(F.col("year_month").isin(*months)) if months else stored
 
     def quarantined(self) -> DataFrame:
