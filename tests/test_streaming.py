@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_table, by_key, run_sql
 from tests.faults import Stopped, stop_at_commit, stop_before_publishing
-from tests.jobs import JOBS, SQL, run_all, selected
+from tests.jobs import JOBS, SQL, run_all, selected, shuffled_rows
 from tests.tables import NAN, arrow_table, awkward_tables, frame, line
 from tillcast.models.settings import TreeSettings
 from tillcast.plans import streams, streams_sql
@@ -132,16 +132,6 @@ def test_a_stopped_backfill_resumes_to_the_result_of_an_unbroken_one(spark, awkw
         assert_same_table(finished.result(), JOBS[name](spark, awkward_dir, **BACKFILLS[name]).toArrow())
 
 
-def shuffled_rows(spark, group):
-    """The rows that all tasks of a job group have written to shuffles."""
-    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    context.listenerBus().waitUntilEmpty()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    # Skipped stages are soon forgotten.
-    ran = [stage for stage in stages if (known := tracker.getStageInfo(stage)) and known.numCompletedTasks]
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in ran)
-
-
 def test_a_small_batch_shuffles_no_more_when_the_state_is_ten_times_larger(spread_out, tmp_path):
     def cost(case):
         kind, customers = case

@@ -1,43 +1,60 @@
 """Stored tables under repeated, reordered and interrupted batches."""
 
 import random
-from unittest import mock
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, by_key, run_sql
-from tests.faults import Stopped, stop_at_commit
-from tillcast import workspace
+from tests.faults import Stopped, stop_at_commit, stop_before_publishing
 from tillcast.plans import loads, loads_sql
 from tillcast.session import small_table
-from tillcast.sources import keyed_table
-from tillcast.sources.commits import CommitLog
+from tillcast.sources.partitioned_table import PartitionedTable
 from tillcast.sources.tables import SAVED_SCORES
 from tillcast.sources.upserts import CurrentScoreTable, monthly_batches
 
 SCHEMA = "key int, amount bigint"
 
 
-def test_merges_equal_a_dictionary_across_compactions_and_removals(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 2)
-    table, draw, expected = keyed_table.KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), random.Random(4), {}
+def summed():
+    return [F.sum("amount").alias("amount")]
+
+
+def test_merges_equal_a_dictionary_across_repeats_and_removals(spark, tmp_path):
+    table, draw, expected = PartitionedTable(spark, str(tmp_path), SCHEMA, ["key"]), random.Random(4), {}
     for batch in map(str, range(7)):
-        increments, earlier = {key: draw.choice([-1, 1]) for key in draw.sample(range(12), 6)}, expected
-        merged = {key: earlier.get(key, 0) + increments.get(key, 0) for key in {*earlier, *increments}}
+        increments = {key: draw.choice([-1, 1]) for key in draw.sample(range(12), 6)}
+        merged = {key: expected.get(key, 0) + increments.get(key, 0) for key in {*expected, *increments}}
         expected = {key: amount for key, amount in merged.items() if amount}
         for _ in range(2):
-            rows = small_table(spark, increments.items(), SCHEMA)
-            table.merge(batch, rows, [F.sum("amount").alias("amount")], remove=F.col("amount") == 0)
+            table.merge(batch, small_table(spark, increments.items(), SCHEMA), summed(), remove=F.col("amount") == 0)
         assert sorted(table.read().collect()) == sorted(expected.items())
-        assert by_key(table.read(before=batch), "key", "amount") == earlier
-        changed = {key: expected[key] for key in increments if key in expected}
-        assert by_key(table.changes(batch), "key", "amount") == changed
+        on_disk = pd.read_parquet(tmp_path / "rows")
+        assert sorted(zip(on_disk["key"], on_disk["amount"])) == sorted(expected.items())
+
+
+def test_a_batch_stopped_at_any_point_counts_once_even_if_another_comes_next(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=2)
+    ones = small_table(spark, [(key, 1) for key in range(6)], SCHEMA)
+    table.merge("first", ones, summed())
+    with stop_before_publishing("_SUCCESS.batch"), pytest.raises(Stopped):
+        table.merge("second", ones, summed())
+    assert by_key(table.read(), "key", "amount") == dict.fromkeys(range(6), 1)
+
+    with stop_at_commit(str(tmp_path), "second"), pytest.raises(Stopped):
+        table.merge("second", ones, summed())
+    # This is what a crash in the middle of the overwrite would leave of one partition.
+    ones.limit(0).write.mode("overwrite").parquet(str(tmp_path / "rows/part=0"))
+    for batch in ("third", "second"):
+        table.merge(batch, ones, summed())
+    assert by_key(table.read(), "key", "amount") == dict.fromkeys(range(6), 3)
+    assert table.applied_batches() == ["first", "second", "third"]
 
 
 def test_a_batch_name_cannot_leave_the_table_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="batch name"):
-        keyed_table.KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]).upsert("../x", small_table(spark, [], SCHEMA))
+        PartitionedTable(spark, str(tmp_path), SCHEMA, ["key"]).upsert("../x", small_table(spark, [], SCHEMA))
 
 
 def test_a_load_stopped_within_a_batch_resumes_without_double_counting(spark, awkward_dir, tmp_path):
@@ -58,33 +75,22 @@ def test_score_batches_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_p
     assert spark.read.parquet(table.quarantine).count() == unusable.num_rows
 
 
-def test_a_batch_opens_and_compacts_only_the_parts_that_it_touches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 2)
+def test_a_batch_opens_and_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
     schema = "key int, month string, amount bigint"
-    table = keyed_table.KeyedTable(spark, str(tmp_path), schema, ["key", "month"], month="month")
+    table = PartitionedTable(spark, str(tmp_path), schema, ["key", "month"], month="month")
     table.upsert("first", small_table(spark, [(1, "2011-01", 1), (1, "2011-02", 1), (1, "../x", 1)], schema))
-    for key in range(2, 6):
+    january = set(tmp_path.glob("rows/part=2011-01/part-*"))
+    for key in (2, 3):
         table.upsert(str(key), small_table(spark, [(key, "2011-02", 1)], schema))
     february = table.read(matching=small_table(spark, [(1, "2011-02")], "key int, month string"))
-    assert len(february.inputFiles()) <= 2 and all("part=2011-02" in path for path in february.inputFiles())
-    assert len(list(tmp_path.glob("rows/*/part=2011-01"))) == 1 and table.read().count() == 7
+    assert february.count() == 1 and all("part=2011-02" in path for path in february.inputFiles())
+    assert january and set(tmp_path.glob("rows/part=2011-01/part-*")) == january and table.read().count() == 5
+    assert table.partitions() == ["2011-01", "2011-02", "other"]
 
 
 def test_a_table_keeps_the_buckets_that_it_began_with(spark, tmp_path):
     rows = small_table(spark, [(key, 1) for key in range(20)], SCHEMA)
     for buckets in (2, 5):
-        table = keyed_table.KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=buckets)
-        table.merge(str(buckets), rows.where(f"key % {buckets} = 0"), [F.sum("amount").alias("amount")])
+        table = PartitionedTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=buckets)
+        table.merge(str(buckets), rows.where(f"key % {buckets} = 0"), summed())
     assert by_key(table.read().where("key % 5 = 0"), "key", "amount") == {0: 2, 5: 1, 10: 2, 15: 1}
-
-
-def test_a_long_log_is_searched_in_few_steps_and_refuses_a_second_writer(spark, tmp_path):
-    log = CommitLog(spark, str(tmp_path))
-    for number in range(37):
-        assert CommitLog(spark, str(tmp_path)).length() == log.length() == number
-        log.append(number, f"load-{number}")
-    with mock.patch.object(workspace, "exists", wraps=workspace.exists) as looks:
-        assert CommitLog(spark, str(tmp_path)).length() == 37 and log.number_of("load-20") == 20
-    assert looks.call_count <= 14 and log.number_of("unknown") is None
-    with pytest.raises(FileExistsError):
-        log.append(36, "late")

@@ -9,8 +9,8 @@ from tillcast.functions.amounts import net_sum
 from tillcast.functions.months import in_month, month_key, month_of
 from tillcast.operators.scores import is_usable
 from tillcast.operators.spend import PURCHASE_SPAN, from_lines, from_parts, monthly_spend
-from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.outputs import write_table
+from tillcast.sources.partitioned_table import PartitionedTable
 
 
 def monthly_batches(rows: DataFrame, arrival: str) -> dict[str, DataFrame]:
@@ -19,7 +19,7 @@ def monthly_batches(rows: DataFrame, arrival: str) -> dict[str, DataFrame]:
     return {month: rows.where(in_month(arrival, month)) for (month,) in sorted(months)}
 
 
-class MonthlySpendTable(KeyedTable):
+class MonthlySpendTable(PartitionedTable):
     """Spend by customer and month of sale. A late line updates the month it is dated in."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -42,7 +42,7 @@ class MonthlySpendTable(KeyedTable):
         self.merge(batch, monthly.withColumn("year_month", month_key("month")), combine)
 
 
-class CurrentScoreTable(KeyedTable):
+class CurrentScoreTable(PartitionedTable):
     """Each customer's current score per model: of the latest month, then the latest save, then the highest.
 
     A rerun of an old month therefore never replaces a newer month's score, in whatever order the batches come.

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Lines arrive up to months late and all of them count, so no job drops rows behind a watermark. Each micro-batch is
-aggregated and merged with the rows that it touches in a stored table, so a closed month costs nothing until a late line
-reopens it. Only the orders seen so far lie in Spark's state store, where looking one up needs no scan.
+Running totals lie in Spark's state store. Each micro-batch hands on just the totals that it changed, and the job writes
+anew the partitions of its tables that hold them. Lines arrive up to months late and all of them count, so no job drops
+rows behind a watermark. The store is RocksDB, where a closed month takes no memory until a late line reopens it.
 """

@@ -10,8 +10,8 @@ from tillcast.functions.amounts import Amount, exceeds, net_sum
 from tillcast.functions.months import month_key
 from tillcast.operators.history import attributable_lines
 from tillcast.operators.ranking import running_totals
+from tillcast.sources.partitioned_table import BUCKETS
 from tillcast.streaming.job import StreamJob
-from tillcast.workspace import settle
 
 _CUSTOMER_MONTH = ("customer_id", "year_month")
 
@@ -41,8 +41,10 @@ class ThresholdAlertStream(StreamJob):
     A late line or refund can therefore move an alert to another time, or withdraw it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, threshold: Amount = SPEND_THRESHOLD):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, threshold: Amount = SPEND_THRESHOLD, partitions: int = BUCKETS
+    ):
+        super().__init__(spark, folder, partitions)
         self._threshold = threshold
         instants = "customer_id bigint, year_month string, order_date timestamp_ntz, spend decimal(28,2)"
         self._instants = self._table("instants", instants, *_CUSTOMER_MONTH, "order_date", month="year_month")
@@ -52,13 +54,13 @@ class ThresholdAlertStream(StreamJob):
         )
         self._alerts = self._table("alerts", alerts, *_CUSTOMER_MONTH, month="year_month")
 
-    def absorb(self, rows: DataFrame, batch: str) -> None:
-        new = attributable_lines(rows).groupBy("customer_id", "order_date").agg(net_sum("total").alias("spend"))
-        new = settle(new.withColumns({"year_month": month_key("order_date"), "is_new": F.lit(True)}))
-        known = self._instants.read(matching=new.select(*_CUSTOMER_MONTH).distinct(), before=batch)
-        both = known.unionByName(new, allowMissingColumns=True).groupBy(*self._instants.keys)
-        instants = settle(both.agg(net_sum("spend").alias("spend"), F.bool_or("is_new").alias("is_new")))
-        self._instants.upsert(batch, instants.where("is_new"))
+    def totals(self, stream: DataFrame) -> DataFrame:
+        return attributable_lines(stream).groupBy("customer_id", "order_date").agg(net_sum("total").alias("spend"))
+
+    def absorb(self, changed: DataFrame, batch: str) -> None:
+        changed = changed.withColumn("year_month", month_key("order_date"))
+        self._instants.upsert(batch, changed)
+        instants = self._instants.read(matching=changed.select(*_CUSTOMER_MONTH).distinct())
         self._alerts.upsert(batch, first_crossings(instants, self._threshold), remove=F.col("crossed_at").isNull())
 
     def result(self) -> DataFrame:

@@ -13,18 +13,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillcast import workspace
-from tillcast.sources.keyed_table import BUCKETS, KeyedTable
+from tillcast.sources.partitioned_table import BUCKETS, PartitionedTable
 from tillcast.sources.tables import ORDER_LINES, Table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def _stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
     """A session like ``spark`` whose streams keep their state in so many stores, by default in RocksDB."""
     session = spark.newSession()
-    for name, value in {_STATE_STORE: _ROCKS_DB, **spark.conf.getAll, _SHUFFLE_PARTITIONS: state_partitions}.items():
+    for name, value in {**_STATE_STORE, **spark.conf.getAll, _SHUFFLE_PARTITIONS: state_partitions}.items():
         if session.conf.get(name, None) != value:
             session.conf.set(name, value)
     return session
@@ -60,18 +63,19 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
         self.partitions = partitions
+        self._tables: list[PartitionedTable] = []
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The stream whose rows reach :meth:`absorb`; by default the source's own."""
-        return stream
+    @abstractmethod
+    def totals(self, stream: DataFrame) -> DataFrame:
+        """The aggregate of the source's stream that Spark keeps as state."""
 
     def side_outputs(self, stream: DataFrame) -> dict[str, DataFrame]:
         """Streams to append to Parquet folders of the given names."""
         return {}
 
     @abstractmethod
-    def absorb(self, rows: DataFrame, batch: str) -> None:
-        """Bring the stored tables up to date with one micro-batch. It may be cut short and repeated."""
+    def absorb(self, changed: DataFrame, batch: str) -> None:
+        """Update the stored tables with the totals that a micro-batch changed. It may be cut short and repeated."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -83,11 +87,15 @@ class StreamJob(ABC):
         session = _stream_session(self.spark, self.partitions)
         stream = self.source.read_stream(session, inbox, recursiveFileLookup="true", **options)
 
-        def absorb(rows: DataFrame, batch_id: int) -> None:
-            with _planning_like(self.spark, rows.sparkSession):
-                self.absorb(rows, str(batch_id))
+        def absorb(changed: DataFrame, batch_id: int) -> None:
+            # Spark stores a batch's state only if all of it is computed, so that is done even for a repeated batch.
+            changed = workspace.settle(changed)
+            with _planning_like(self.spark, changed.sparkSession):
+                for table in self._tables:
+                    table.recover()
+                self.absorb(changed, str(batch_id))
 
-        writers = {"tables": self.prepare(stream).writeStream.foreachBatch(absorb)}
+        writers = {"tables": self.totals(stream).writeStream.outputMode("update").foreachBatch(absorb)}
         for name, rows in self.side_outputs(stream).items():
             writers[name] = rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
 
@@ -134,5 +142,6 @@ class StreamJob(ABC):
             self.catch_up(inbox)
         return self.result()
 
-    def _table(self, name: str, schema: str, *keys: str, month: str | None = None) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, month, self.partitions)
+    def _table(self, name: str, schema: str, *keys: str, month: str | None = None) -> PartitionedTable:
+        self._tables.append(PartitionedTable(self.spark, f"{self.folder}/{name}", schema, keys, month, self.partitions))
+        return self._tables[-1]

@@ -9,6 +9,7 @@ from tillcast.defaults import SPEND_THRESHOLD
 from tillcast.functions.amounts import Amount, exceeds, net_sum
 from tillcast.functions.months import day_of_next_month, month_key, month_of
 from tillcast.operators.history import attributable_lines
+from tillcast.sources.partitioned_table import BUCKETS
 from tillcast.streaming.job import StreamJob
 
 GRACE_DAYS = 7
@@ -21,9 +22,14 @@ class MonthlySpendStream(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, threshold: Amount = SPEND_THRESHOLD, grace_days: int = GRACE_DAYS
+        self,
+        spark: SparkSession,
+        folder: str,
+        threshold: Amount = SPEND_THRESHOLD,
+        grace_days: int = GRACE_DAYS,
+        partitions: int = BUCKETS,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, partitions)
         self._threshold, self._grace_days = threshold, grace_days
         schema = (
             "customer_id bigint, year_month string, spend decimal(28,2), line_count bigint, "
@@ -34,17 +40,18 @@ class MonthlySpendStream(StreamJob):
     def side_outputs(self, stream: DataFrame) -> dict[str, DataFrame]:
         return {"late_lines": attributable_lines(stream).where(self._is_late())}
 
-    def absorb(self, rows: DataFrame, batch: str) -> None:
+    def totals(self, stream: DataFrame) -> DataFrame:
         is_late = self._is_late()
-        increments = attributable_lines(rows).groupBy("customer_id", month_of("order_date").alias("month")).agg(
+        return attributable_lines(stream).groupBy("customer_id", month_of("order_date").alias("month")).agg(
             net_sum("total", ~is_late).alias("spend"),
             F.count_if(~is_late).alias("line_count"),
             net_sum("total", is_late).alias("late_spend"),
             F.count_if(is_late).alias("late_lines"),
         )
-        sums = [F.sum(name).alias(name) for name in ("spend", "line_count", "late_spend", "late_lines")]
-        is_over = exceeds(F.sum("spend"), self._threshold).alias("over_threshold")
-        self._months.merge(batch, increments.withColumn("year_month", month_key("month")), [*sums, is_over])
+
+    def absorb(self, changed: DataFrame, batch: str) -> None:
+        derived = {"year_month": month_key("month"), "over_threshold": exceeds("spend", self._threshold)}
+        self._months.upsert(batch, changed.withColumns(derived))
 
     def result(self) -> DataFrame:
         return self._months.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.amounts import net_sum, ratio
 from tillcast.operators.cohorts import CELL, at_first_month, first_purchase_cohort
 from tillcast.operators.spend import monthly_spend
-from tillcast.sources.keyed_table import BUCKETS
+from tillcast.sources.partitioned_table import BUCKETS
 from tillcast.streaming.job import StreamJob
 from tillcast.workspace import settle
 
@@ -25,20 +25,21 @@ class CohortRetentionStream(StreamJob):
         self._months = self._table("months", months, "customer_id", "month")
         self._matrix = self._table("matrix", "cohort date, gap_month int, customers bigint, spend decimal(28,2)", *CELL)
 
-    def absorb(self, rows: DataFrame, batch: str) -> None:
-        new = settle(monthly_spend(rows).withColumn("is_new", F.lit(True)))
-        former = settle(self._months.read(matching=new.select("customer_id"), before=batch))
-        both = former.unionByName(new, allowMissingColumns=True).groupBy(*self._months.keys)
-        present = both.agg(net_sum("spend").alias("spend"), F.bool_or("is_new").alias("is_new"))
-        self._months.upsert(batch, present.where("is_new"))
+    def totals(self, stream: DataFrame) -> DataFrame:
+        return monthly_spend(stream)
 
+    def absorb(self, changed: DataFrame, batch: str) -> None:
         def share(months: DataFrame, sign: int) -> DataFrame:
             signed = {"customers": F.lit(sign), "spend": F.col("spend") * sign}
             return first_purchase_cohort(months).withColumns(signed)
 
-        shift = share(present.drop("is_new"), 1).unionByName(share(former, -1))
+        # The matrix goes first, as it needs the months as they were before this batch.
+        former = settle(self._months.read(matching=changed.select("customer_id")))
+        present = former.join(changed, self._months.keys, "left_anti").unionByName(changed)
+        shift = share(present, 1).unionByName(share(former, -1))
         sums = [F.sum("customers").alias("customers"), net_sum("spend").alias("spend")]
         self._matrix.merge(batch, shift.groupBy(*CELL).agg(*sums), sums, remove=F.col("customers") == 0)
+        self._months.upsert(batch, changed)
 
     def result(self) -> DataFrame:
         return self._matrix.read().withColumn("retention", ratio("customers", at_first_month("customers")))

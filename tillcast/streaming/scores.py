@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.defaults import MODELS, SPEND_THRESHOLD
 from tillcast.functions.amounts import Amount, add_up, fill_zero, ratio, threshold_flag
-from tillcast.functions.months import month_key
+from tillcast.functions.months import YEAR_MONTH, month_index, month_key, month_number
 from tillcast.operators.scores import SCORE_FILE, is_usable, latest_scores, power_blend
 from tillcast.operators.spend import monthly_spend
+from tillcast.sources.partitioned_table import BUCKETS
 from tillcast.sources.tables import SAVED_SCORES
 from tillcast.streaming.job import StreamJob
 from tillcast.workspace import settle
@@ -26,31 +27,27 @@ class ScoreBlendStream(StreamJob):
     source = SAVED_SCORES
     arrival = "saved_at"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, partitions: int = BUCKETS):
+        super().__init__(spark, folder, partitions)
         blends = "customer_id bigint, target_month string, model_count int, score double, updated_at timestamp_ntz"
-        counting = [f"{model} struct<saved_at timestamp_ntz, probability double>" for model in MODELS]
-        self._blends = self._table("blends", ", ".join([blends, *counting]), *_PREDICTED, month="target_month")
-
-    def absorb(self, rows: DataFrame, batch: str) -> None:
-        def latest(scores: DataFrame, of_model: dict[str, Column]) -> DataFrame:
-            return scores.groupBy(*_PREDICTED).agg(*[F.max(score).alias(model) for model, score in of_model.items()])
+        self._blends = self._table("blends", blends, *_PREDICTED, month="target_month")
 
+    def totals(self, stream: DataFrame) -> DataFrame:
         name, saved = F.col("model_name"), F.struct("saved_at", "probability")
-        usable = rows.where(is_usable() & name.isin(*MODELS))
-        new = settle(latest(usable, {model: F.when(name == model, saved) for model in MODELS}))
-        both = self._blends.read(matching=new.select(*_PREDICTED)).select(*new.columns).union(new)
-        counting = latest(both, {model: F.col(model) for model in MODELS})
+        counting = [F.max(F.when(name == model, saved)).alias(model) for model in MODELS]
+        return stream.where(is_usable() & name.isin(*MODELS)).groupBy(*_PREDICTED).agg(*counting)
+
+    def absorb(self, changed: DataFrame, batch: str) -> None:
         probabilities = {f"p_{model}": fill_zero(f"{model}.probability") for model in MODELS}
         blend = {
             "model_count": add_up(F.col(model).isNotNull().cast("int") for model in MODELS),
             "score": power_blend(),
             "updated_at": F.greatest(*[f"{model}.saved_at" for model in MODELS]),
         }
-        self._blends.upsert(batch, counting.withColumns(probabilities).withColumns(blend))
+        self._blends.upsert(batch, changed.withColumns(probabilities).withColumns(blend))
 
     def result(self) -> DataFrame:
-        return self._blends.read().drop(*MODELS)
+        return self._blends.read()
 
 
 class CalibrationStream(StreamJob):
@@ -60,8 +57,15 @@ class CalibrationStream(StreamJob):
     whose outcome it flips, up by a purchase or down by a refund.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, saved: DataFrame, threshold: Amount = SPEND_THRESHOLD):
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        saved: DataFrame,
+        threshold: Amount = SPEND_THRESHOLD,
+        partitions: int = BUCKETS,
+    ):
+        super().__init__(spark, folder, partitions)
         self._threshold = threshold
         band = "target_month string, model_name string, band int"
         scores = f"customer_id bigint, {band}, probability double"
@@ -76,20 +80,21 @@ class CalibrationStream(StreamJob):
         sizes = [F.count("*").alias("customers"), F.avg("probability").alias("mean_probability")]
         self._bands.upsert("scores", self._scores.read().groupBy(*_BAND).agg(*sizes).withColumn("positives", F.lit(0)))
 
-    def absorb(self, rows: DataFrame, batch: str) -> None:
-        monthly = monthly_spend(rows).withColumn("target_month", month_key("month"))
-        new = settle(monthly.join(self._bands.read(), "target_month", "left_semi"))
-        earlier = self._spend.read(new.select(*_PREDICTED), before=batch).withColumnRenamed("spend", "earlier")
-        moved = new.join(earlier, list(_PREDICTED), "left").withColumn("spend", F.col("spend") + fill_zero("earlier"))
-        flip = threshold_flag("spend", self._threshold) - fill_zero(threshold_flag("earlier", self._threshold))
-        moved = settle(moved.withColumn("flip", flip))
-        self._spend.upsert(batch, moved)
+    def totals(self, stream: DataFrame) -> DataFrame:
+        scored_months = [month_number(month) for month in self._scores.partitions() if YEAR_MONTH.fullmatch(month)]
+        return monthly_spend(stream.where(month_index("order_date").isin(scored_months)))
 
-        flipped = moved.where("flip != 0")
+    def absorb(self, changed: DataFrame, batch: str) -> None:
+        # The bands go first, as they need the spend as it was before this batch.
+        changed = changed.withColumn("target_month", month_key("month"))
+        earlier = self._spend.read(matching=changed.select(*_PREDICTED)).withColumnRenamed("spend", "earlier")
+        flip = threshold_flag("spend", self._threshold) - fill_zero(threshold_flag("earlier", self._threshold))
+        flipped = settle(changed.join(earlier, list(_PREDICTED), "left").withColumn("flip", flip).where("flip != 0"))
         scored = flipped.join(self._scores.read(matching=flipped.select(*_PREDICTED)), list(_PREDICTED))
         increments = scored.groupBy(*_BAND).agg(F.sum("flip").alias("positives"))
         kept = [F.max(name).alias(name) for name in ("customers", "mean_probability")]
         self._bands.merge(batch, increments, [F.sum("positives").alias("positives"), *kept])
+        self._spend.upsert(batch, changed)
 
     def result(self) -> DataFrame:
         return self._bands.read().withColumn("positive_rate", ratio("positives", "customers"))
