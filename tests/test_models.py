@@ -9,45 +9,36 @@ from pyspark.sql import functions as F
 
 from tests.compare import by_key, pairwise_auc
 from tests.jobs import run_all
-from tillcast.models import baselines, shards, trees
-from tillcast.models.binning import fit_binning
+from tests.planted import (
+    BEST_POSSIBLE_AUC,
+    CODED,
+    FEATURES,
+    LABELS,
+    MATRIX,
+    NETWORK,
+    SUBSETS,
+    TREES,
+    planted_rows,
+    predictions,
+)
+from tillcast.models import baselines, boosting, shards, trees
+from tillcast.models.binning import fit_binnings
+from tillcast.models.boosting import BoostedTrees
 from tillcast.models.network import BestStates, _backward, _forward, _initial_weights, _layers, cross_validate_network
 from tillcast.models.saved import SavedTrees
 from tillcast.models.search import search_subsets
 from tillcast.models.settings import GbtSettings, MlpSettings, NetworkSettings, TreeSettings
-from tillcast.models.shards import Member
+from tillcast.models.shards import Member, training_table
 from tillcast.models.stopping import TICKS, probability
-from tillcast.models.trees import BoostedTrees, cross_validate_trees, feature_importance
+from tillcast.models.trees import cross_validate_trees, feature_importance
 from tillcast.operators.features import FeatureSet
 from tillcast.operators.history import Split
 from tillcast.session import small_table
 
-FEATURES = ("signal", "gappy", "code", "noise", "constant", "absent")
-SUBSETS = {1: FEATURES, 2: ("noise",), 3: FEATURES}
-TREES = TreeSettings(folds=3, max_rounds=25, patience=8, depth=3)
-CODED = replace(TREES, categorical=("code",))
-NETWORK = NetworkSettings(folds=3, seeds=(42, 7), hidden_layers=(16, 8), max_epochs=14, patience=4, learning_rate=0.02)
-
-
-def _planted():
-    """The label depends on ``signal``, on whether ``gappy`` is missing and on whether ``code`` is odd."""
-    draw = np.random.default_rng(1)
-    signal, gappy, noise = draw.normal(size=(3, 900))
-    code, is_missing = draw.integers(0, 12, 900), draw.random(900) < 0.2
-    true_log_odds = 2 * signal + 3 * is_missing + 2 * (code % 2) - 3
-    labels = true_log_odds + draw.logistic(size=900) > 0
-    matrix = np.stack([signal, np.where(is_missing, np.nan, gappy), code, noise, np.ones(900), np.full(900, np.nan)], 1)
-    return labels.astype(int), matrix, pairwise_auc(labels, true_log_odds.tolist())
-
-
-LABELS, MATRIX, BEST_POSSIBLE_AUC = _planted()
-
 
 @pytest.fixture(scope="module")
 def train(spark):
-    rows = [(n, LABELS[n], *[None if np.isnan(value) else value for value in MATRIX[n]]) for n in range(len(LABELS))]
-    feature_columns = ", ".join(f"{name} double" for name in FEATURES)
-    return small_table(spark, rows, f"customer_id bigint, label int, {feature_columns}")
+    return planted_rows(spark)
 
 
 @pytest.fixture(scope="module")
@@ -70,12 +61,6 @@ def fitted(request):
     return request.getfixturevalue(request.param)
 
 
-def predictions(fitted):
-    """Every model's probabilities for all rows."""
-    inputs = fitted.ensemble.encode(MATRIX[:, [FEATURES.index(name) for name in fitted.ensemble.features]])
-    return {member: probability(model.log_odds(inputs)) for member, model in fitted.ensemble.models.items()}
-
-
 def held_out_rows(fitted, member):
     folds = by_key(fitted.table, "customer_id", "folds")
     return np.array([folds[n][fitted.fold_columns[member.variant_no]] == member.fold_no for n in range(len(LABELS))])
@@ -160,7 +145,7 @@ def test_trees_equal_those_of_a_plain_sequential_booster(train):
     assert len(model.trees) > trees.CARRY_EVERY
     for tree in model.trees:
         p = probability(log_odds)
-        slopes = np.rint(np.array([p - LABELS[rows], p * (1 - p)]) * trees.GRADIENT_UNIT) / trees.GRADIENT_UNIT
+        slopes = np.rint(np.array([p - LABELS[rows], p * (1 - p)]) * boosting.GRADIENT_UNIT) / boosting.GRADIENT_UNIT
         expected = grow_by_trial(bins, *slopes, settings, settings.depth)
         assert np.array_equal(tree.predict(bins), expected)
         log_odds += expected
@@ -181,10 +166,10 @@ def test_trees_are_the_same_from_many_shards_even_if_their_cache_is_lost(boosted
     assert all(np.array_equal(own, predictions(boosted)[member]) for member, own in predictions(sharded).items())
 
 
-def test_networks_are_the_same_within_rounding_from_few_shards_and_many(train):
+def test_networks_are_the_same_from_few_shards_and_many(train):
     settings = replace(NETWORK, seeds=(42,), group_rows=60, batch_size=16, max_epochs=8)
     few, many = (cross_validate_network(train, FEATURES, replace(settings, shard_rows=rows)) for rows in (900, 60))
-    assert all(own == pytest.approx(predictions(few)[member], abs=1e-3) for member, own in predictions(many).items())
+    assert all(np.array_equal(own, predictions(few)[member]) for member, own in predictions(many).items())
     assert many.mean_auc(42) > 0.78
 
 
@@ -210,7 +195,8 @@ def test_signal_in_the_rarest_of_many_categories_is_found(spark):
 
 
 def test_more_categories_than_a_byte_holds_stay_apart(train):
-    binning = fit_binning(train.withColumn("code", F.col("customer_id")), ["code"], ["code"], bins=32)
+    table = training_table(train.withColumn("code", F.col("customer_id")), ["code"], 2, [0])
+    (binning,) = fit_binnings(table, ["code"], ["code"], bins=32)
     assert len(np.unique(binning(np.arange(900.0)[:, None]))) == 900
 
 

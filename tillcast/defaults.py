@@ -14,6 +14,7 @@ SEED = 42
 ENSEMBLE_SEEDS = (42, 777, 111, 31, 17)
 TREE_PATIENCE = 100
 NETWORK_PATIENCE = 50
+SAVE_EVERY = 10
 DECISION_THRESHOLD = 0.5
 
 MONTH_AHEAD = "month_ahead"

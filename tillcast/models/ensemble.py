@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from statistics import fmean
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tillcast.models.shards import Encoder, Member, as_matrix
-from tillcast.models.stopping import LearningCurve, probability
+from tillcast.models.stopping import LearningCurve, mean_best_auc, probability
 from tillcast.operators.metrics import cv_auc_summary
 from tillcast.operators.preprocess import assemble_vector, require_columns
 from tillcast.session import ship_library, small_table
@@ -44,17 +44,28 @@ class Ensemble:
             self._shared[context.applicationId] = context.broadcast(replace(self))
         return self._shared[context.applicationId]
 
+    def predict(self, vectors: pa.Array) -> pa.Array:
+        """The mean of all models' probabilities for arrays of the features."""
+        inputs = self.encode(as_matrix(vectors, len(self.features)))
+        return pa.array(sum(probability(model.log_odds(inputs)) for model in self.models.values()) / len(self.models))
+
+    def probability(self, spark: SparkSession, vectors: Column) -> Column:
+        """:meth:`predict` as a column."""
+        shared = self.shared(spark)
+
+        def predict(own: pa.Array) -> pa.Array:
+            return shared.value.predict(own)
+
+        return F.arrow_udf(predict, "double")(vectors)
+
     def score(self, rows: DataFrame, keep: Sequence[str] = ("customer_id",), name: str = "probability") -> DataFrame:
         """The ``keep`` columns and the mean of all models' probabilities. Nothing is shuffled."""
         require_columns(rows, self.features)
-        shared, width = self.shared(rows.sparkSession), len(self.features)
+        shared = self.shared(rows.sparkSession)
 
         def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            models = shared.value.models
             for batch in batches:
-                inputs = shared.value.encode(as_matrix(batch["_vector"], width))
-                mean = sum(probability(model.log_odds(inputs)) for model in models.values()) / len(models)
-                yield batch.drop_columns("_vector").append_column(name, pa.array(mean))
+                yield batch.drop_columns("_vector").append_column(name, shared.value.predict(batch["_vector"]))
 
         schema = StructType([*rows.select(*keep).schema, StructField(name, DoubleType())])
         return rows.select(*keep, assemble_vector(self.features).alias("_vector")).mapInArrow(predict, schema)
@@ -62,12 +73,16 @@ class Ensemble:
 
 @dataclass(frozen=True)
 class CrossValidation:
-    """An ensemble with the table it was trained on. ``fold_columns`` says which seed's folds each variant used."""
+    """An ensemble with the table it was trained on. ``fold_columns`` says which seed's folds each variant used.
+
+    ``resumed_after`` counts the steps taken over from an earlier run, for the models that it had left unfinished.
+    """
 
     ensemble: Ensemble
     curves: Mapping[Member, LearningCurve]
     table: DataFrame
     fold_columns: Mapping[int, int]
+    resumed_after: Mapping[Member, int]
 
     def out_of_fold(self) -> DataFrame:
         """Per variant, every training customer's probability from the one model that held them out."""
@@ -95,9 +110,7 @@ class CrossValidation:
 
     def mean_auc(self, variant_no: int) -> float | None:
         """The mean of a variant's best held-out AUCs, over the folds that have both classes."""
-        curves = [curve for member, curve in self.curves.items() if member.variant_no == variant_no]
-        areas = [auc for curve in curves if (auc := curve.points[curve.best].valid_auc) is not None]
-        return fmean(areas) if areas else None
+        return mean_best_auc(curve for member, curve in self.curves.items() if member.variant_no == variant_no)
 
     def auc_report(self) -> DataFrame:
         """AUC per variant and fold at the best step, with each variant's mean and pooled out-of-fold AUC."""

@@ -50,7 +50,8 @@ class NetworkSettings:
 
     An epoch must gain ``min_gain`` in held-out AUC to count as the best. The learning rate shrinks by the factor
     ``rate_decay`` with each epoch, down to ``min_rate_share`` of itself. Groups of about ``group_rows`` customers train
-    apart for an epoch and are then averaged. ``shard_rows`` is the rows one task holds, and changes only rounding.
+    apart for an epoch. Their mean change is applied with a momentum that grows with their number, up to ``momentum``.
+    ``shard_rows`` is the rows one task holds, and has no bearing on the networks.
     """
 
     folds: int = FOLDS
@@ -64,6 +65,7 @@ class NetworkSettings:
     rate_decay: float = 0.95
     min_rate_share: float = 0.2
     weight_decay: float = 0.04
+    momentum: float = 0.9
     group_rows: int = 4096
     shard_rows: int = 50_000
 
@@ -71,6 +73,7 @@ class NetworkSettings:
         counts = (self.max_epochs, self.patience, self.batch_size, self.group_rows, self.shard_rows)
         _require(min(*counts, *self.hidden_layers) >= 1, "Counts must be at least 1")
         _require(min(self.learning_rate, self.min_rate_share) > 0, "The learning rate must stay positive")
+        _require(0 <= self.momentum < 1, "The momentum must lie in [0, 1)")
         _require(0 < len(self.seeds) == len(set(self.seeds)), "Give at least one seed, and none twice")
         _require(min(self.seeds) >= 0, "Seeds must not be negative")
 

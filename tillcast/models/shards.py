@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.folds import stratified_folds
+from tillcast.operators.lookups import stack
 from tillcast.operators.preprocess import assemble_vector, require_columns
 from tillcast.session import ship_library
 from tillcast.workspace import settle
@@ -24,6 +25,10 @@ from tillcast.workspace import settle
 FAN_IN = 8
 CHECKPOINT_EVERY = 8
 
+# A task's input travels to its Python worker over TCP, where a short message waits 40 ms for a delayed acknowledgement.
+# That is longer than a pass over it takes, so each shard is padded to at least this size.
+_LEAST_SHARD_BYTES = 1 << 18
+
 
 class Member(NamedTuple):
     """One model of an ensemble: a variant (feature subset or seed) and the fold it holds out."""
@@ -35,24 +40,32 @@ class Member(NamedTuple):
 class Group(NamedTuple):
     """Some customers' rows. ``folds`` has a column per seed, and ``carried`` is each model's state between passes."""
 
+    dataset: int
     customers: np.ndarray
     labels: np.ndarray
     folds: np.ndarray
     inputs: np.ndarray
     carried: Mapping[Member, np.ndarray]
+    padding: bytes = b""
 
 
 Encoder = Callable[[np.ndarray], np.ndarray]
-Step = Callable[[Group, Member, Any], tuple]
+Step = Callable[[Group, Member, Any], tuple | None]
 
 
 def training_table(train: DataFrame, features: Sequence[str], folds: int, seeds: Sequence[int]) -> DataFrame:
-    """``customer_id, label, features, folds`` with one fold number per seed, checkpointed."""
+    """``dataset, customer_id, label, features, folds`` with one fold number per seed, checkpointed."""
     require_columns(train, features)
-    fold_by_seed = [F.max(F.when(F.col("seed") == seed, F.col("fold_no"))) for seed in seeds]
-    dealt = stratified_folds(train, folds, seeds).groupBy("customer_id").agg(F.array(*fold_by_seed).alias("folds"))
     vectors = train.select("customer_id", "label", assemble_vector(features).alias("features"))
-    return settle(vectors.join(dealt, "customer_id"))
+    return joint_training_table([vectors], folds, seeds)
+
+
+def joint_training_table(datasets: Sequence[DataFrame], folds: int, seeds: Sequence[int]) -> DataFrame:
+    """One :func:`training_table` of several sets of ``customer_id, label, features``, each with folds of its own."""
+    keys, vectors = ["dataset", "customer_id"], settle(stack(dict(enumerate(datasets)), "dataset"))
+    fold_by_seed = F.array(*[F.max(F.when(F.col("seed") == seed, F.col("fold_no"))) for seed in seeds])
+    dealt = stratified_folds(vectors, folds, seeds, ["dataset"]).groupBy(*keys).agg(fold_by_seed.alias("folds"))
+    return settle(vectors.join(dealt, keys))
 
 
 def as_matrix(arrays: pa.Array, width: int) -> np.ndarray:
@@ -61,9 +74,8 @@ def as_matrix(arrays: pa.Array, width: int) -> np.ndarray:
 
 
 def _add(left: dict[Member, tuple], right: dict[Member, tuple]) -> dict[Member, tuple]:
-    if not (left and right):
-        return left or right
-    return {member: tuple(a + b for a, b in zip(sums, right[member])) for member, sums in left.items()}
+    both = {member: tuple(a + b for a, b in zip(left[member], right[member])) for member in left if member in right}
+    return {**left, **right, **both}
 
 
 @cache
@@ -72,13 +84,17 @@ def _spare_imports_from_collection() -> None:
     gc.freeze()
 
 
-def _as_groups(encode: Encoder, width: int, seeds: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_groups(
+    encoders: Sequence[Encoder], width: int, seeds: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     if batches := list(batches):
         shard = pa.concat_batches(batches)
         for start, length in zip(*np.unique(shard["group"], return_index=True, return_counts=True)[1:]):
             own = shard.slice(start, length)
-            inputs, folds = encode(as_matrix(own["features"], width)), as_matrix(own["folds"], seeds)
-            group = Group(own["customer_id"].to_numpy(), own["label"].to_numpy(), folds, inputs, {})
+            dataset, folds = own["dataset"][0].as_py(), as_matrix(own["folds"], seeds)
+            inputs = encoders[dataset](as_matrix(own["features"], width))
+            padding = bytes(0 if start else max(0, _LEAST_SHARD_BYTES - len(shard) * inputs[0].nbytes))
+            group = Group(dataset, own["customer_id"].to_numpy(), own["label"].to_numpy(), folds, inputs, {}, padding)
             yield pa.record_batch({"group": [pickle.dumps(group)]})
 
 
@@ -90,22 +106,27 @@ class ShardedRows:
     depend on the shards or the cluster, so a lost one is rebuilt as it was.
     """
 
-    def __init__(self, table: DataFrame, encode: Encoder, width: int, seeds: int, group_rows: int, shard_rows: int):
+    def __init__(
+        self, table: DataFrame, encoders: Sequence[Encoder], width: int, seeds: int, group_rows: int, shard_rows: int
+    ):
         ship_library(table.sparkSession)
-        self._context, rows = table.sparkSession.sparkContext, table.count()
-        groups = max(2, math.ceil(rows / group_rows))
-        shards = min(groups, max(math.ceil(rows / shard_rows), self._context.defaultParallelism))
+        self._context, sizes = table.sparkSession.sparkContext, dict(table.groupBy("dataset").count().collect())
+        self.groups = max(2, math.ceil(max(sizes.values(), default=0) / group_rows))
+        wanted = max(math.ceil(sum(sizes.values()) / shard_rows), self._context.defaultParallelism)
+        shards = min(self.groups * len(encoders), wanted)
         self._depth = max(1, math.ceil(math.log(shards, FAN_IN)))
-        if rows:
-            grouped = table.withColumn("group", F.pmod(F.xxhash64("customer_id"), F.lit(groups)).cast("int"))
-            dealt = grouped.repartitionById(shards, F.col("group") % shards)
-            spread = dealt.sortWithinPartitions("group", "customer_id")
-            packed = spread.mapInArrow(partial(_as_groups, encode, width, seeds), "group binary")
-            self._groups = packed.rdd.map(lambda row: pickle.loads(row.group))
-        else:
-            nobody = np.zeros(0, np.int64)
-            empty = Group(nobody, nobody, np.zeros((0, seeds)), encode(np.zeros((0, width))), {})
-            self._groups = self._context.parallelize([empty], 1)
+
+        number = F.col("dataset") * self.groups + F.pmod(F.xxhash64("customer_id"), F.lit(self.groups))
+        dealt = table.withColumn("group", number.cast("int")).repartitionById(shards, F.col("group") % shards)
+        spread = dealt.sortWithinPartitions("group", "customer_id")
+        packed = spread.mapInArrow(partial(_as_groups, encoders, width, seeds), "group binary")
+        self._groups = packed.rdd.map(lambda row: pickle.loads(row.group))
+
+        # A dataset without rows gets a group without rows, so that its models too receive their sums.
+        nobody, no_folds, no_inputs = np.zeros(0, np.int64), np.zeros((0, seeds)), np.zeros((0, width))
+        unfilled = {dataset: encode(no_inputs) for dataset, encode in enumerate(encoders) if dataset not in sizes}
+        if empty := [Group(dataset, nobody, nobody, no_folds, inputs, {}) for dataset, inputs in unfilled.items()]:
+            self._groups = self._groups.union(self._context.parallelize(empty, 1))
         self._cached = [self._groups.persist(StorageLevel.MEMORY_AND_DISK)]
         self._updates = 0
 
@@ -118,14 +139,15 @@ class ShardedRows:
     def sum_over_groups(self, step: Step, orders: Mapping[Member, Any], bulky: bool = False) -> dict[Member, tuple]:
         """Run ``step`` for every group and model in one Spark job, and return each model's results added up.
 
-        ``bulky`` orders are broadcast. They hold model weights, whose size follows from the settings, not the data.
+        A step that returns None adds nothing. ``bulky`` orders are broadcast. They hold model weights, whose size
+        follows from the settings, not the data.
         """
         shipped = self._context.broadcast(orders) if bulky else orders
 
         def add_group(sums: dict[Member, tuple], group: Group) -> dict[Member, tuple]:
             _spare_imports_from_collection()
             own = shipped.value if bulky else shipped
-            return _add(sums, {member: step(group, member, order) for member, order in own.items()})
+            return _add(sums, {member: found for member, order in own.items() if (found := step(group, member, order))})
 
         try:
             return self._groups.treeAggregate({}, add_group, _add, self._depth)

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import math
 import operator
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from statistics import fmean
 from typing import NamedTuple
 
 import numpy as np
@@ -90,6 +92,21 @@ class LearningCurve:
         self.points.append(CurvePoint(trained and trained.accuracy(), held_out.accuracy(), auc))
         return is_best
 
+    def state(self) -> dict[str, np.ndarray]:
+        """The points, with NaN for what is unknown, and the best step. The steps since then count against patience."""
+        return {"points": np.array(self.points, float), "best": np.array(self.best)}
+
+    def restore(self, state: Mapping[str, np.ndarray]) -> None:
+        """Go on from an earlier :meth:`state`."""
+        rows = state["points"].tolist()
+        self.points = [CurvePoint(*[None if math.isnan(figure) else figure for figure in row]) for row in rows]
+        self.best = int(state["best"])
+
+    @property
+    def steps(self) -> int:
+        """The number of steps so far."""
+        return len(self.points)
+
     @property
     def is_over(self) -> bool:
         """Whether patience or steps have run out. A fold that lacks a class has no AUC to improve, and ends at once."""
@@ -97,3 +114,9 @@ class LearningCurve:
             return False
         misses = len(self.points) - 1 - self.best
         return misses >= self.patience or len(self.points) >= self.max_steps or self.points[0].valid_auc is None
+
+
+def mean_best_auc(curves: Iterable[LearningCurve]) -> float | None:
+    """The mean of the best held-out AUCs, over the curves that have one."""
+    best = [curve.points[curve.best].valid_auc for curve in curves if curve.points]
+    return fmean(areas) if (areas := [auc for auc in best if auc is not None]) else None

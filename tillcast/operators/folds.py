@@ -11,15 +11,17 @@ from tillcast.defaults import FOLDS, SEED
 from tillcast.operators.ranking import ordinal_rank
 
 
-def stratified_folds(labelled: DataFrame, folds: int = FOLDS, seeds: Sequence[int] = (SEED,)) -> DataFrame:
+def stratified_folds(
+    labelled: DataFrame, folds: int = FOLDS, seeds: Sequence[int] = (SEED,), by: Sequence[str] = ()
+) -> DataFrame:
     """``seed, customer_id, label, fold_no`` for each seed and labelled customer, with folds numbered from 1.
 
     Each class is shuffled by a seeded hash of the customer id and dealt out in turn. So its folds differ in size by
-    one at most, and neither row order nor partitioning matters.
+    one at most, and neither row order nor partitioning matters. Each ``by`` group is dealt out on its own.
     """
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds")
-    seeded = labelled.select(F.explode(F.lit(list(seeds))).alias("seed"), "customer_id", "label")
+    seeded = labelled.select(F.explode(F.lit(list(seeds))).alias("seed"), *by, "customer_id", "label")
     shuffled = seeded.withColumn("draw", F.xxhash64("seed", "customer_id"))
-    dealt = ordinal_rank(shuffled, ["draw", "customer_id"], by=["seed", "label"])
+    dealt = ordinal_rank(shuffled, ["draw", "customer_id"], by=["seed", *by, "label"])
     return dealt.select(*seeded.columns, ((F.col("rank") - 1) % folds + 1).cast("int").alias("fold_no"))

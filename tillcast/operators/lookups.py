@@ -50,7 +50,7 @@ def fan_out(rows: DataFrame, cases: Iterable[tuple[Column, Mapping[str, object]]
     return rows.select("*", F.inline(F.array(*structs))).where("_applies").drop("_applies")
 
 
-def stack(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
+def stack(tables: Mapping[str, DataFrame] | Mapping[int, DataFrame], tag: str) -> DataFrame:
     """The rows of like tables together, with each table's key in a leading column named ``tag``."""
     return reduce(DataFrame.unionByName, [rows.select(F.lit(key).alias(tag), "*") for key, rows in tables.items()])
 

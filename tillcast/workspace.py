@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Files pass to and from the JVM in pieces of this size, as each piece is copied several times on its way.
+_PIECE_BYTES = 1 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors can reach. Only a local session may fall back on one that ends with the process."""
@@ -83,7 +86,8 @@ def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     files, located = _locate(spark, path)
     stream = files.create(located, True)
     try:
-        stream.write(content)
+        for start in range(0, len(content), _PIECE_BYTES):
+            stream.write(content[start : start + _PIECE_BYTES])
     finally:
         stream.close()
 
@@ -114,6 +118,12 @@ def read_file(spark: SparkSession, path: str) -> bytes:
     files, located = _locate(spark, path)
     stream = files.open(located)
     try:
-        return bytes(stream.readAllBytes())
+        return b"".join(iter(lambda: stream.readNBytes(_PIECE_BYTES), b""))
     finally:
         stream.close()
+
+
+def remove_own_file(spark: SparkSession, path: str) -> None:
+    """Remove a single file that the caller has written in this run and has since superseded."""
+    files, located = _locate(spark, path)
+    files.delete(located, False)
