@@ -7,12 +7,14 @@ from unittest import mock
 
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 
 from tests.compare import pairwise_auc, run_sql
-from tests.faults import Stopped
+from tests.faults import Stopped, stop_before_publishing
 from tests.jobs import JOBS, run_all
 from tests.tables import TABLES, predictable_tables
 from tillcast import propensity
+from tillcast.models.passes import PassLoop
 from tillcast.models.settings import GbtSettings, MlpSettings, NetworkSettings, TreeSettings
 from tillcast.plans.shared_sql import rfm_measures
 
@@ -44,6 +46,8 @@ STUDIES = [
     "tree_stopping_curve",
     "network_out_of_fold_scores",
     "network_training_curve",
+    "resumed_training_scores",
+    "tree_settings_search",
 ]
 
 
@@ -55,7 +59,7 @@ def output(tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(spark, predictable_dir, output):
     def run(name):
-        offered = {**QUICK, "output_dir": str(output / name)}
+        offered = {**QUICK, "save_every": 2, "break_after": 3, "output_dir": str(output / name)}
         options = {option: value for option, value in offered.items() if option in signature(JOBS[name]).parameters}
         return JOBS[name](spark, predictable_dir, **options).toArrow().to_pandas()
 
@@ -124,6 +128,40 @@ def test_a_stopped_run_on_csv_without_the_target_month_resumes_to_the_same_score
         replace(run, threshold=500).model_scores("network")
 
 
+def test_a_run_stopped_inside_a_training_goes_on_from_its_last_save(spark, results, predictable_dir, tmp_path):
+    run = propensity.ScoringRun(spark, predictable_dir, str(tmp_path), trees=QUICK["trees"], save_every=1)
+    with stop_before_publishing("000003-running.npz"), pytest.raises(Stopped):
+        run.model_scores("month_ahead")
+    with mock.patch.object(PassLoop, "finish", autospec=True, side_effect=PassLoop.finish) as finish:
+        resumed = run.model_scores("month_ahead").toArrow().to_pandas()
+    assert list(finish.call_args.args[0].resumed_after.values()) == [2] * 4 * 3
+    pd.testing.assert_frame_equal(by_customer(resumed), by_customer(results("month_ahead_tree_scores")))
+
+
+def test_the_recovery_drill_ends_in_the_scores_of_the_unbroken_jobs(results):
+    drilled = dict(list(results("resumed_training_scores").groupby("model_name")))
+    first_seed = results("network_out_of_fold_scores").query("seed == 42").drop(columns="seed")
+    for model, unbroken in {"month_ahead": results("tree_out_of_fold_scores"), "network": first_seed}.items():
+        assert by_customer(drilled[model][unbroken.columns]).equals(by_customer(unbroken))
+        assert set(drilled[model]["resumed_after"]) == {2}
+
+
+def test_the_settings_search_scores_the_target_month_with_its_saved_winner(results, truth, output):
+    scored, candidate = results("tree_settings_search"), ["learning_rate", "sampling"]
+    held_out, target = (scored[scored["year_month"] == month] for month in ("2010-12", "2011-12"))
+    assert list(held_out.groupby(candidate)["customer_id"].nunique()) == [240] * 4 and len(held_out) == 4 * 240
+    folds = held_out.groupby([*candidate, "fold_no"])
+    areas = pd.Series({key: pairwise_auc(own["label"], own["probability"]) for key, own in folds})
+    report = pd.read_parquet(output / "tree_settings_search/reports/settings_auc").sort_values([*candidate, "fold_no"])
+    assert list(report["fold_auc"]) == pytest.approx(list(areas))
+
+    _, winner = max((round(mean, 12), key) for key, mean in areas.groupby(level=[0, 1]).mean().items())
+    saved = PipelineModel.load(str(output / "tree_settings_search/models/1")).stages[-1].settings()
+    assert set(target[candidate].itertuples(index=False)) == {winner} == {(saved.learning_rate, saved.row_share)}
+    assert target["fold_no"].isna().all() and pairwise_auc(target["label"], target["probability"]) > 0.85
+    assert list(target["label"]) == list(truth["label"][target["customer_id"]])
+
+
 def test_reloaded_trees_score_as_they_did_before_saving(results):
     scores = results("score_with_saved_trees")
     assert list(scores["probability"]) == pytest.approx(list(scores["fresh_probability"]), abs=1e-12)

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import replace
+from functools import partial
+from itertools import product
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast import publishing
-from tillcast.defaults import MONTH_AHEAD, NETWORK, SPEND_THRESHOLD, TARGET_MONTH, YEAR_OVER_YEAR
+from tillcast.defaults import MONTH_AHEAD, NETWORK, SAVE_EVERY, SPEND_THRESHOLD, TARGET_MONTH, YEAR_OVER_YEAR
 from tillcast.functions.amounts import Amount, fill_zero
 from tillcast.functions.months import month_range, shift_month
-from tillcast.models import baselines
+from tillcast.models import baselines, stages
 from tillcast.models.ensemble import CrossValidation, Ensemble
 from tillcast.models.network import cross_validate_network
+from tillcast.models.progress import Recovery
 from tillcast.models.saved import SavedTrees
-from tillcast.models.search import search_subsets
+from tillcast.models.search import CALM_ROUNDS, QUORUM, search_subsets
 from tillcast.models.settings import GbtSettings, MlpSettings, NetworkSettings, TreeSettings
 from tillcast.models.trees import cross_validate_trees, feature_importance
+from tillcast.models.tuning import tune_trees
 from tillcast.operators.features import (
     CATEGORY_FEATURES,
     KEYS,
@@ -49,11 +55,12 @@ def propensity_end_to_end(
     threshold: Amount = SPEND_THRESHOLD,
     trees: TreeSettings = TreeSettings(),
     network: NetworkSettings = NetworkSettings(),
+    save_every: int = SAVE_EVERY,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Every roster customer's chance of passing the threshold: three ensembles and their blend, in a resumable run."""
     folder = job_folder(spark, "propensity", output_dir)
-    return ScoringRun(spark, data_dir, folder, target_month, threshold, trees, network).blended_scores()
+    return ScoringRun(spark, data_dir, folder, target_month, threshold, trees, network, save_every).blended_scores()
 
 
 def month_ahead_tree_scores(
@@ -209,6 +216,94 @@ def network_training_curve(
     return fitted.learning_curves().drop("variant_no").withColumnRenamed("step_no", "epoch_no")
 
 
+class _BrokenOff(Exception):
+    """Ends a training as a crash would: at once, and without a last save."""
+
+
+def resumed_training_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target_month: str = TARGET_MONTH,
+    threshold: Amount = SPEND_THRESHOLD,
+    trees: TreeSettings = TreeSettings(),
+    network: NetworkSettings = NetworkSettings(),
+    save_every: int = SAVE_EVERY,
+    break_after: int = 25,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """A recovery drill: held-out scores of trainings that were broken off and then finished from their saved state.
+
+    The month-ahead trees and the first seed's networks are stopped after ``break_after`` steps. Their scores are to be
+    those of the unbroken jobs. ``resumed_after`` counts the steps that a fold did not have to train again, and is null
+    for a fold that had ended before the break.
+    """
+    folder, lines = job_folder(spark, "recovery-drill", state_dir), ORDER_LINES.read(spark, data_dir)
+
+    def break_off(steps: int) -> None:
+        if steps >= break_after:
+            raise _BrokenOff
+
+    def drill(model: str) -> DataFrame:
+        if model == NETWORK:
+            features = features_panel(lines, target_month, threshold)
+            one_seed = replace(network, seeds=network.seeds[:1])
+            train = partial(cross_validate_network, features.train, features.names, one_seed)
+        else:
+            features = features_expanding(lines, target_month, threshold)
+            train = partial(cross_validate_trees, features.train, {ALL_FEATURES: features.names}, trees)
+        with suppress(_BrokenOff):
+            train(recovery=Recovery(f"{folder}/{model}", save_every, break_off))
+        fitted = train(recovery=Recovery(f"{folder}/{model}", save_every))
+        steps = [(member.fold_no, taken_over) for member, taken_over in fitted.resumed_after.items()]
+        by_fold = F.broadcast(small_table(spark, steps, "fold_no int, resumed_after int"))
+        scored = fitted.out_of_fold().join(by_fold, "fold_no", "left")
+        return scored.select("customer_id", "label", "fold_no", "resumed_after", "probability")
+
+    models = (MONTH_AHEAD, NETWORK)
+    return stack(dict(zip(models, side_by_side(spark, drill, models))), "model_name")
+
+
+def tree_settings_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target_month: str = TARGET_MONTH,
+    threshold: Amount = SPEND_THRESHOLD,
+    trees: TreeSettings = TreeSettings(),
+    learning_rates: tuple[float, ...] = (0.05, 0.1),
+    samplings: tuple[float, ...] = (0.6, 0.8),
+    stopping_folds: int = 5,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Tune the year-over-year trees' learning rate and sampling, then score the target month with the saved winner.
+
+    Every training customer has a held-out score from each candidate. Codes, medians, bins and stopping are learned
+    inside the fold, which sets one in ``stopping_folds`` of its own rows aside. Ties favour the higher rate, then the
+    higher sampling. The ``settings_auc`` report compares the candidates, and the winner is saved as the next Spark ML
+    ``PipelineModel`` under ``models``.
+    """
+    folder = job_folder(spark, "tuning", output_dir)
+    split, names = Split.year_over_year(target_month), YEAR_OVER_YEAR_FEATURES
+    raw = FeatureSet(settle(raw_features(ORDER_LINES.read(spark, data_dir), split, names, threshold)), split, names)
+    learner = stages.BoostedTreesClassifier.of(trees, stoppingFolds=stopping_folds)
+    grid = sorted(set(product(learning_rates, samplings)), reverse=True)
+    varied = (learner.learningRate, learner.rowShare, learner.featureShare)
+    candidates = [dict(zip(varied, (rate, share, share))) for rate, share in grid]
+    folds = stages.StratifiedFolds(numFolds=trees.folds, seed=trees.seed)
+    tuned = tune_trees(raw.train, stages.preparation(names, CATEGORY_FEATURES), learner, candidates, folds)
+
+    numbered = [(number, *values) for number, values in enumerate(grid)]
+    described = F.broadcast(small_table(spark, numbered, "candidate int, learning_rate double, sampling double"))
+    publishing.write_report(tuned.report.join(described, "candidate"), folder, "settings_auc")
+    reloaded = PipelineModel.load(publishing.save_model(spark, tuned.model, folder))
+    scored = reloaded.transform(raw.score).withColumn("candidate", F.lit(tuned.winner))
+    held_out = tuned.held_out.withColumn("year_month", F.lit(split.train.year_month))
+    both = held_out.unionByName(scored.select(*held_out.drop("fold_no").columns), allowMissingColumns=True)
+    kept = ("year_month", "learning_rate", "sampling", "customer_id", "label", "fold_no", "probability")
+    return both.join(described, "candidate").select(*kept)
+
+
 def feature_subset_comparison(
     spark: SparkSession,
     data_dir: str,
@@ -249,13 +344,15 @@ def feature_subset_search(
     models: tuple[str, ...] = tuple(TREE_INPUTS),
     generations: int = 2,
     candidates: int = 3,
+    quorum: float = QUORUM,
+    calm_rounds: int = CALM_ROUNDS,
 ) -> DataFrame:
     """New feature subsets for the tree ensembles, found by dropping rarely used features and ranked by AUC."""
     lines = ORDER_LINES.read(spark, data_dir)
 
     def search(model: str) -> DataFrame:
         features, _ = TREE_INPUTS[model](lines, target_month, threshold)
-        return search_subsets(features.train, features.names, trees, generations, candidates)
+        return search_subsets(features.train, features.names, trees, generations, candidates, quorum, calm_rounds)
 
     return stack(dict(zip(models, side_by_side(spark, search, models))), "model_name")
 
