@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm import arrays, tokens
+from tillcast.llm.commits import CommitLog
 from tillcast.llm.corpus import whole_text
 from tillcast.session import small_table
-from tillcast.sources.commits import CommitLog
 
 GROUP = ("source", "lang", "tokenizer")
 MEASURES = ("n_docs", "n_tokens", "n_bytes")
