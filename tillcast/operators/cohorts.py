@@ -14,6 +14,7 @@ from tillcast.operators.history import Snapshot, history
 from tillcast.operators.lookups import join_features
 from tillcast.operators.quantiles import exact_median
 from tillcast.operators.spend import monthly_spend
+from tillcast.workspace import settle
 
 CELL = ("cohort", "gap_month")
 
@@ -64,6 +65,9 @@ def cohort_cells(activity: DataFrame, **figures: tuple[str, Aggregate]) -> DataF
     The aggregate is a function of a column, or one of count, nunique, sum, min, max, std, mean and median.
     """
     plain = [_aggregate(how)(F.col(value)).alias(name) for name, (value, how) in figures.items() if how != "median"]
+    if len(plain) < len(figures):
+        # Selecting a median takes several passes.
+        activity = settle(activity)
     blocks = [activity.groupBy(*CELL).agg(*plain)] if plain else []
     blocks += [
         exact_median(activity, value, CELL).withColumnRenamed("median", name)

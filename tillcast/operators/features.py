@@ -17,10 +17,10 @@ from tillcast.operators.lifetime import LIFETIME_FEATURES, customer_lifetime_val
 from tillcast.operators.lookups import fan_out
 from tillcast.operators.panel import MEASURES as LINE_MEASURES
 from tillcast.operators.panel import monthly_panel, monthly_stats, panel_columns
-from tillcast.operators.preprocess import median_impute, require_columns
+from tillcast.operators.preprocess import fill_medians, require_columns, training_medians, with_gaps
 from tillcast.operators.rfm import MEASURES, SCORES, rfm_scores
 from tillcast.session import small_table
-from tillcast.workspace import settle
+from tillcast.workspace import settle, settle_measuring
 
 KEYS = ("customer_id", "year_month")
 CATEGORY_FEATURES = ("rfm_score", "cohort")
@@ -145,15 +145,20 @@ def raw_features(
     return rows.withColumns({name: F.col(name).cast("double") for name in amounts})
 
 
-def _encoded(raw: DataFrame, split: Split, names: tuple[str, ...]) -> FeatureSet:
-    """The rows with their categories coded. With 125 segments and one cohort a month at most, codes can be literals."""
-    raw = settle(raw)
-    found = raw.agg(*[F.sort_array(F.collect_set(name)).alias(name) for name in CATEGORY_FEATURES]).first().asDict()
+def _encoded(raw: DataFrame, split: Split, names: tuple[str, ...], filled: Sequence[str] = ()) -> FeatureSet:
+    """The rows with their categories coded, and with training medians in the gaps of the ``filled`` features.
+
+    With 125 segments and one cohort a month at most, codes can be literals.
+    """
+    values = {name: F.sort_array(F.collect_set(name)) for name in CATEGORY_FEATURES}
+    raw, found = settle_measuring(raw, incomplete=with_gaps(filled), **values)
+    incomplete = found.pop("incomplete")
     codes = [(name, category, code) for name, categories in found.items() for code, category in enumerate(categories)]
     vocabulary = small_table(raw.sparkSession, codes, "feature string, category string, code int")
     places = {name: F.array_position(F.lit(own).cast("array<string>"), F.col(name)) for name, own in found.items()}
     coded = raw.withColumns({name: (place - 1).cast("int") for name, place in places.items()})
-    return FeatureSet(coded, split, names, vocabulary)
+    built = FeatureSet(coded, split, names, vocabulary)
+    return replace(built, rows=fill_medians(coded, training_medians(built.train, incomplete)))
 
 
 def features_expanding(log: Log, target_month: str, threshold: Amount = SPEND_THRESHOLD) -> FeatureSet:
@@ -164,9 +169,9 @@ def features_expanding(log: Log, target_month: str, threshold: Amount = SPEND_TH
 
 def features_year_over_year(log: Log, target_month: str, threshold: Amount = SPEND_THRESHOLD) -> FeatureSet:
     """24 features over twelve months, for learning from the same month last year. Nulls get training medians."""
-    split = Split.year_over_year(target_month)
-    coded = _encoded(raw_features(log, split, YEAR_OVER_YEAR_FEATURES, threshold), split, YEAR_OVER_YEAR_FEATURES)
-    return replace(coded, rows=median_impute(coded.rows, coded.names, coded.is_training))
+    split, names = Split.year_over_year(target_month), YEAR_OVER_YEAR_FEATURES
+    numeric = [name for name in names if name not in CATEGORY_FEATURES]
+    return _encoded(raw_features(log, split, names, threshold), split, names, filled=numeric)
 
 
 def features_panel(log: Log, target_month: str, threshold: Amount = SPEND_THRESHOLD) -> FeatureSet:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.workspace import settle
+from tillcast.workspace import settle_measuring
 
 # Summaries are narrow, so this many rows stay within some tens of megabytes.
 BROADCAST_ROWS = 250_000
@@ -16,11 +16,8 @@ BROADCAST_ROWS = 250_000
 
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Count the summary and broadcast it only if it is small. Otherwise adaptive execution plans a shuffled join."""
-    observed = summary.observe("size", F.count("*"))
-    summary = settle(observed)
-    # Read from the finished query itself: an Observation would wait for a listener event, which may be dropped.
-    rows = observed._jdf.queryExecution().observedMetrics().apply("size").getLong(0)
-    return F.broadcast(summary) if rows <= BROADCAST_ROWS else summary
+    summary, found = settle_measuring(summary, rows=F.count("*"))
+    return F.broadcast(summary) if found["rows"] <= BROADCAST_ROWS else summary
 
 
 def with_group_values(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:

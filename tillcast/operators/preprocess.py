@@ -79,6 +79,12 @@ def _is_missing(name: str) -> Column:
     return F.col(name).isNull() | F.isnan(name)
 
 
+def with_gaps(features: Sequence[str]) -> Column:
+    """An aggregate that lists those of the features that miss a value."""
+    marks = [F.when(F.bool_or(_is_missing(name)), name).otherwise("") for name in features]
+    return F.array_remove(F.array(F.lit(""), *marks), "")
+
+
 def fill_medians(rows: DataFrame, medians: Mapping[str, float]) -> DataFrame:
     """Put the medians in place of missing values. Filled features are doubles, as a median may end in a half."""
     filled = {name: F.when(_is_missing(name), median).otherwise(F.col(name)) for name, median in medians.items()}
@@ -87,8 +93,8 @@ def fill_medians(rows: DataFrame, medians: Mapping[str, float]) -> DataFrame:
 
 def median_impute(rows: DataFrame, features: Sequence[str], is_training: Column) -> DataFrame:
     """Fill missing values in all rows with medians of the training rows. Complete features are left as they are."""
-    has_gaps = rows.agg(*[F.bool_or(_is_missing(name)).alias(name) for name in features]).first()
-    return fill_medians(rows, training_medians(rows.where(is_training), [name for name in features if has_gaps[name]]))
+    (incomplete,) = rows.agg(with_gaps(features)).first()
+    return fill_medians(rows, training_medians(rows.where(is_training), incomplete))
 
 
 def assemble_vector(features: Sequence[str]) -> Column:

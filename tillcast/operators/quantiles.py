@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tillcast.defaults import QUINTILES
 from tillcast.functions.amounts import add_up, ratio, whole_quotient
-from tillcast.operators.lookups import broadcast_if_small, with_group_values
-from tillcast.workspace import settle
+from tillcast.operators.lookups import BROADCAST_ROWS, with_group_values
+from tillcast.workspace import settle, settle_measuring
 
 # The first histogram has this many bins for each power of two, and a later one this many for each bin that it divides.
 BINS_PER_OCTAVE, FINER_BINS = 64, 1024
@@ -66,12 +66,13 @@ def _wanted_bins(values: DataFrame, parts: int) -> DataFrame:
 
 def _near_cuts(values: DataFrame, parts: int) -> DataFrame:
     """``key, start, last, value, copies`` for the values of narrow bins around the cuts, with each bin's ``start``."""
-    bins = broadcast_if_small(_wanted_bins(values, parts))
-    known = bins.where(F.col("low") == F.col("high")).selectExpr("key", "start", "last", "low AS value", "copies")
-    mixed = bins.where(F.col("low") != F.col("high"))
-    binned = values.selectExpr("key", "start AS outer_start", "bin", "value")
-    inside = binned.join(mixed, ["key", "outer_start", "bin"])
-    if mixed.where(F.col("copies") > NARROW_ROWS).isEmpty():
+    is_mixed = F.col("low") != F.col("high")
+    is_wide = is_mixed & (F.col("copies") > NARROW_ROWS)
+    bins, found = settle_measuring(_wanted_bins(values, parts), mixed=F.count_if(is_mixed), wide=F.count_if(is_wide))
+    known = bins.where(~is_mixed).selectExpr("key", "start", "last", "low AS value", "copies")
+    mixed = F.broadcast(bins.where(is_mixed)) if found["mixed"] <= BROADCAST_ROWS else bins.where(is_mixed)
+    inside = values.selectExpr("key", "start AS outer_start", "bin", "value").join(mixed, ["key", "outer_start", "bin"])
+    if not found["wide"]:
         return known.union(inside.select("key", "start", "last", "value", F.lit(1)))
     finer = inside.select("key", "start", "last", "value", _finer_bin(F.col("value")).alias("bin"))
     return known.union(_near_cuts(settle(finer), parts))

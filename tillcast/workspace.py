@@ -6,11 +6,13 @@ Every path goes through Hadoop's file system API, so it may be local, HDFS or an
 from __future__ import annotations
 
 import atexit
+import json
 import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -49,6 +51,15 @@ def settle(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def settle_measuring(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """:func:`settle`, with some small aggregates that are taken on the way instead of by another pass over the rows."""
+    figures = F.struct(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    observed = rows.observe("figures", F.to_json(figures, {"ignoreNullFields": "false"}))
+    settled = settle(observed)
+    # Read from the finished query itself: an Observation would wait for a listener event, which may be dropped.
+    return settled, json.loads(observed._jdf.queryExecution().observedMetrics().apply("figures").getString(0))
+
+
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
