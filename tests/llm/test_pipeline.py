@@ -22,7 +22,7 @@ def write_corpus(spark, folder, rows, labels):
 def test_planted_cases_are_caught_and_a_stopped_run_resumes(spark, tmp_path, byte_file):
     # The insult and the address are made up for the test.
     toxic = {1000 + n: f"{prose(100 + n)} grubwort grubworts" for n in range(8)}
-    junk, near_copy = prose(200).replace(" ", " ## "), prose(5).title().replace("É", "é")
+    junk, near_copy = prose(200).replace(" ", " ## "), prose(5).capitalize()
     planted = {2000: junk, 2001: near_copy, 2002: f"{prose(201)} x@mail.test"}
     rows = [*odd_rows(), *[(doc_id, text, "en", "web") for doc_id, text in {**toxic, **planted}.items()]]
     labels = [(doc_id, int(doc_id in toxic)) for doc_id, *_ in rows if doc_id != 1007]

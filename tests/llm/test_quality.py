@@ -1,7 +1,8 @@
 """Quality signals against plain Python, sketches against exact quantiles, and fences on planted junk."""
 
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from tillcast.llm import jobs, quality, quantile_sketch
 from tillcast.llm.corpus import read_labels
 from tillcast.llm.quality_signals import COUNTS, count_block
 from tillcast.session import small_table
+from tillcast.workspace import settle
 
 
 def plain_counts(text):
@@ -68,6 +70,47 @@ def test_what_is_normal_in_one_group_is_rejected_in_another(spark):
     assert all(name in rejected[-1 - at] for at, name in enumerate(junk))
 
 
+def plain_verdicts(rows):
+    """``base_failed, kept`` by id, from weighted quartiles of every text's own rounded value."""
+    counts = {row[0]: dict(zip(COUNTS, plain_counts(row[1]))) for row in rows}
+    failed = {n: c["n_words"] < 20 or 100 * c["n_repeat_words"] > 30 * c["n_words"] for n, c in counts.items()}
+    ids, _, langs, sources = map(np.array, zip(*[row for row in rows if not failed[row[0]]]))
+    growth, kept = 1.01 / 0.99, {n: not failed[n] for n in counts}
+    for part, whole, low_is_bad in quality.SIGNALS.values():
+        parts, wholes = (np.array([counts[n][name] for n in ids]) for name in (part, whole))
+        values = 2 * growth ** np.ceil(np.log((parts + 3 / 8) / wholes) / 2 / math.log(growth)) / (growth + 1)
+        for n, lang, source, root, scale in zip(ids, langs, sources, parts**0.5, wholes**0.5):
+            prior = (langs == lang) + 15 / len(ids)
+            weights = ((langs == lang) & (sources == source)) + 15 * prior / prior.sum()
+            lower, upper = np.quantile(values, [0.25, 0.75], weights=weights, method="inverted_cdf")
+            is_low = low_is_bad and (root + 1) / scale < lower - 3 * (upper - lower)
+            kept[n] &= not (is_low or (root - 1) / scale > upper + 3 * (upper - lower))
+    return {n: (failed[n], kept[n]) for n in counts}
+
+
+def test_verdicts_equal_plain_ones_from_clean_texts_to_junk_by_degrees(spread_out):
+    texts = [prose(n, 20 + 7 * n % 200) for n in range(173)]
+    texts += [prose(n, 90).replace(" ", " # ", n) for n in range(14)]
+    texts += [f"{prose(n, 15)} {prose(99 + n, 66 + n)} {prose(n, 15)}" for n in range(1, 9)]
+    rows = [(n, text, ["en", "de"][n % 2], ["news", "news", "forum"][n % 3]) for n, text in enumerate(texts)]
+    found = by_key(quality.judge(documents(spread_out, rows)), "doc_id", "base_failed", "kept")
+    assert found == plain_verdicts(rows)
+    assert {found[n][1] for n in range(173, 187)} == {found[n][0] for n in range(187, 195)} == {True, False}
+
+
+def test_every_fence_follows_its_own_group_and_one_document_more_changes_little(spark):
+    rows = [(n, prose(n, 40 + n % 60), "en", "news") for n in range(300)]
+    rows += [(n, prose(n, 900 + 30 * n, ("kal", "omi", "nes", "uta")), "en", "essays") for n in range(30)]
+    rows += [(n, prose(n).replace(" ", " * "), "en", f"{size} lists") for size in (49, 50) for n in range(size)]
+    docs, highs = documents(spark, rows), defaultdict(dict)
+    thresholds = settle(quality.fit_thresholds(quality.signal_sketches(docs)))
+    for row in thresholds.collect():
+        highs[row.source][row.signal] = row.high
+    assert highs["49 lists"] == pytest.approx(highs["50 lists"], rel=0.15)
+    assert all(highs["essays"][signal] != highs["news"][signal] for signal in quality.SIGNALS)
+    assert quality.drop_poor(docs, thresholds).count() == len(rows)
+
+
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = np.append(np.zeros(150), np.random.default_rng(0).lognormal(0, 3, 850))
     rows = small_table(spark, enumerate(values), "id int, value double")

@@ -4,6 +4,10 @@ Long words are normal in one language and symbols in one source, so no cutoff su
 is sketched per language and source, and a document is rejected if a signal lies far outside its own group's quartiles.
 Unlike a fixed percentile, such fences reject nothing from a group that is clean throughout, and they hold as long as
 less than a quarter of a group shares the same fault.
+
+Signals are rates of counts, and are compared by their square roots, on which chance moves any count by about a half.
+What is sketched is Anscombe's form of that root, which adds 3/8 to the count. So even a group without a single symbol
+has quartiles that lie apart, by as much as the lengths of its texts leave unknown, and no fence needs a fixed margin.
 """
 
 from __future__ import annotations
@@ -25,22 +29,28 @@ GROUP = ("lang", "source")
 # No threshold can rescue a document with fewer words, or with a larger percentage of them in repeated passages.
 MIN_WORDS, MAX_REPEAT_PERCENT = 20, 30
 
+# A text is outside a fence only if the root of its count is so by more than this: two standard deviations of chance.
+CHANCE = 1.0
+
 
 class Signal(NamedTuple):
-    """A ratio of two counts. ``least_spread`` stands in for the quartiles' distance where a group hardly varies."""
+    """The rate of one count per another."""
 
     part: str
     whole: str
-    least_spread: float
     low_is_bad: bool = False
 
+    def root(self, counts: Column, added: float = 0.0, shift: float = 0.0) -> Column:
+        """The rate's square root, with so much added to the count and to the count's root."""
+        return F.try_divide(F.sqrt(counts[self.part] + added) + shift, F.sqrt(counts[self.whole]))
+
 
 SIGNALS = {
-    "word_length": Signal("word_chars", "n_words", 0.25, low_is_bad=True),
-    "symbol_share": Signal("n_symbols", "word_chars", 0.005),
-    "capital_share": Signal("n_capitals", "word_chars", 0.04),
-    "dup_line_share": Signal("n_dup_lines", "n_lines", 0.07),
-    "stutter_share": Signal("n_stutters", "n_words", 0.03),
+    "word_length": Signal("word_chars", "n_words", low_is_bad=True),
+    "symbol_share": Signal("n_symbols", "word_chars"),
+    "capital_share": Signal("n_capitals", "word_chars"),
+    "dup_line_share": Signal("n_dup_lines", "n_lines"),
+    "stutter_share": Signal("n_stutters", "n_words"),
 }
 
 
@@ -48,11 +58,12 @@ SIGNALS = {
 class QualitySettings:
     """A fence lies ``reach`` times the quartiles' distance beyond the nearer quartile.
 
-    A group of fewer than ``min_docs`` documents takes the fences of its whole language, or failing that of the corpus.
+    A group's sketch is blended with its language's, which weighs as ``prior_docs`` documents, and that in turn with the
+    corpus's. So every document moves its group's fences, and the fewer there are, the more their language decides.
     """
 
-    reach: float = 6.0
-    min_docs: int = 50
+    reach: float = 3.0
+    prior_docs: float = 15.0
 
 
 def _base_failed(counts: Column) -> Column:
@@ -60,20 +71,13 @@ def _base_failed(counts: Column) -> Column:
     return (words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * words)
 
 
-def _signal_values(counts: Column) -> dict[str, Column]:
-    return {name: F.try_divide(counts[signal.part], counts[signal.whole]) for name, signal in SIGNALS.items()}
-
-
-def _as_map(columns: dict[str, Column]) -> Column:
-    return F.map_from_arrays(F.lit(list(columns)), F.array(*columns.values()))
-
-
 def _counted(docs: DataFrame) -> DataFrame:
     return settle(docs.select("doc_id", *GROUP, text_counts(docs.sparkSession).alias("counts")))
 
 
 def _sketches(counted: DataFrame) -> DataFrame:
-    signals = F.explode(_as_map(_signal_values(F.col("counts")))).alias("signal", "value")
+    roots = F.array(*[signal.root(F.col("counts"), added=3 / 8) for signal in SIGNALS.values()])
+    signals = F.explode(F.map_from_arrays(F.lit(list(SIGNALS)), roots)).alias("signal", "value")
     values = counted.where(~_base_failed(F.col("counts"))).select(*GROUP, signals)
     return quantile_sketch.sketch(values, F.col("value"), [*GROUP, "signal"])
 
@@ -84,23 +88,18 @@ def signal_sketches(docs: DataFrame) -> DataFrame:
 
 
 def fit_thresholds(sketches: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
-    """``lang, source, signal, low, high`` from :func:`signal_sketches`, or from the union of several deliveries'."""
-    # Merging the sketches of a language's sources, and then of all languages, gives the pools for small groups.
-    scopes = [(0, F.col("lang"), F.col("source")), (1, F.col("lang"), None), (2, None, None)]
-    names = ("level", *GROUP)
-    pools = F.array(*[F.struct(*[F.lit(part).alias(name) for part, name in zip(scope, names)]) for scope in scopes])
-    pooled = settle(sketches).withColumn("pool", F.explode(pools))
-    by = ["pool", "signal"]
-    quartiles = quantile_sketch.quantiles(quantile_sketch.merge(pooled, by), by, {"lower": 0.25, "upper": 0.75})
-    usable = quartiles.where((F.col("count") >= settings.min_docs) | (F.col("pool.level") == 2))
-    choices = pooled.select(*GROUP, *by).distinct().join(usable, by)
-    narrowest = choices.groupBy(*GROUP, "signal").agg(*[F.min_by(q, "pool.level").alias(q) for q in ("lower", "upper")])
-
-    least = _as_map({name: F.lit(signal.least_spread) for name, signal in SIGNALS.items()})[F.col("signal")]
-    margin = settings.reach * F.greatest(F.col("upper") - F.col("lower"), least)
+    """``lang, source, signal, low, high`` as rates, from :func:`signal_sketches` or the union of several of those."""
+    groups, languages = [*GROUP, "signal"], ["lang", "signal"]
+    own = settle(quantile_sketch.merge(sketches, groups))
+    corpus, pooled = quantile_sketch.merge(own, ["signal"]), quantile_sketch.merge(own, languages)
+    prior = quantile_sketch.blend(pooled, languages, corpus, ["signal"], settings.prior_docs)
+    blended = quantile_sketch.blend(own, groups, prior, languages, settings.prior_docs)
+    quartiles = quantile_sketch.quantiles(blended, groups, {"lower": 0.25, "upper": 0.75})
+
+    margin = settings.reach * (F.col("upper") - F.col("lower"))
     has_floor = F.col("signal").isin([name for name, signal in SIGNALS.items() if signal.low_is_bad])
-    low, high = F.when(has_floor, F.col("lower") - margin), F.col("upper") + margin
-    return narrowest.select(*GROUP, "signal", low.alias("low"), high.alias("high"))
+    low, high = F.when(has_floor, F.greatest(F.col("lower") - margin, F.lit(0))), F.col("upper") + margin
+    return quartiles.select(*groups, (low**2).alias("low"), (high**2).alias("high"))
 
 
 def _with_fences(rows: DataFrame, thresholds: DataFrame, name: str) -> DataFrame:
@@ -112,11 +111,11 @@ def _with_fences(rows: DataFrame, thresholds: DataFrame, name: str) -> DataFrame
 
 
 def _outliers(counts: Column, fences: Column) -> Column:
-    beyond = [
-        F.when((value < fences[name]["low"]) | (value > fences[name]["high"]), name)
-        for name, value in _signal_values(counts).items()
-    ]
-    return F.array_compact(F.array(*beyond))
+    def is_beyond(signal: Signal, fence: Column) -> Column:
+        least, most = (signal.root(counts, shift=shift) for shift in (-CHANCE, CHANCE))
+        return (most < F.sqrt(fence["low"])) | (least > F.sqrt(fence["high"]))
+
+    return F.array_compact(F.array(*[F.when(is_beyond(own, fences[name]), name) for name, own in SIGNALS.items()]))
 
 
 def _is_kept(counts: Column, fences: Column) -> Column:

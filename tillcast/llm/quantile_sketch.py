@@ -29,6 +29,14 @@ def merge(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*by, "bucket").agg(F.sum("count").alias("count"))
 
 
+def blend(sketches: DataFrame, by: Sequence[str], priors: DataFrame, within: Sequence[str], weight: float) -> DataFrame:
+    """Merge each group's sketch with that of the wider group ``within`` which it lies, scaled to ``weight`` values."""
+    scaled = F.col("count") * weight / F.sum("count").over(Window.partitionBy(*within))
+    shares = priors.select(F.struct(*within).alias("wider"), "bucket", scaled.alias("count"))
+    borrowed = sketches.select(*by).distinct().join(shares, F.struct(*within) == F.col("wider")).drop("wider")
+    return merge(sketches.unionByName(borrowed), by)
+
+
 def quantiles(sketches: DataFrame, by: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """Per group, its ``count`` and for each named share the lowest value that so many values do not exceed."""
     group = Window.partitionBy(*by)
