@@ -3,19 +3,23 @@
 import math
 import random
 import re
-from collections import Counter
+import time
+from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import product
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.compare import by_key
 from tests.jobs import recorded_plans
 from tests.llm.texts import documents, numbered, odd_rows, prose, same_rows
+from tillcast.functions.barriers import computed_once
 from tillcast.llm import jobs, pii
 from tillcast.llm.buckets import signed
 from tillcast.llm.corpus import read_documents
+from tillcast.llm.spans import rewrite
 
 
 def digits(match):
@@ -108,20 +112,51 @@ def test_a_name_is_masked_however_far_it_stands_from_the_entity(spark):
     assert clean[3:] == [" , 42, card [CARD]", " , 43, card [CARD]", *texts[5:]]
 
 
+def test_near_copies_of_a_page_with_an_address_disclose_nothing(spread_out):
+    # The name and the addresses are made up for the test.
+    pages = [prose(seed, 300).split() + [f"u{seed}@mail.test"] for seed in (0, 1)]
+    texts = [" ".join(pages[0]), " ".join([*pages[0], "."])]
+    texts += [" ".join([*pages[1][: 5 * n], f"edit{n}", *pages[1][5 * n + 9 :]]) for n in range(40)]
+    texts += [f"{prose(seed, 300)} Orlo o@mail.test" for seed in (2, 3)] + [prose(seed, 300) for seed in range(4, 200)]
+    clean = pii.sanitise(numbered(spread_out, texts)).orderBy("doc_id").toArrow()["text"].to_pylist()
+    assert clean[:42] == [re.sub(r"u.@mail\.test", "[EMAIL]", text) for text in texts[:42]]
+    assert not any("Orlo" in text for text in clean) and clean[44:] == texts[44:]
+
+
+def test_masking_takes_time_in_proportion_to_a_log_full_of_addresses(spark):
+    def seconds(lines):
+        # The address is made up for the test.
+        text = F.repeat(F.lit("😀 request served to 192.0.2.1\n"), F.col("id").cast("int"))
+        spans = "transform(sequence(20, int(30 * id), 30), n -> struct(n AS start, n + 9 AS end, '' AS replacement))"
+        log = spark.range(lines, lines + 1).select(computed_once(text.alias("text"), F.expr(spans).alias("spans")))
+        start = time.perf_counter()
+        assert log.select(rewrite(F.col("text"), F.col("spans"))).collect() == [("😀 request served to \n" * lines,)]
+        return time.perf_counter() - start
+
+    assert 25 * seconds(3_200) > seconds(32_000)
+
+
 def plain_disclosures(texts):
     entities = [{text[start:end] for _, start, end in plain_entities(text)} for text in texts]
     terms = [set(re.findall(r"\w+", text)) for text in texts]
     entity_docs, term_docs = (Counter(item for own in held for item in own) for held in (entities, terms))
-    found = {}
-    for (entity, term), together in Counter(pair for own in zip(entities, terms) for pair in product(*own)).items():
-        if together >= 2:
+    near_copies = [[at for at, other in enumerate(terms) if len(own & other) - len(own ^ other) >= 16] for own in terms]
+    family = [min([at, *own]) for at, own in enumerate(near_copies)]
+    witnesses, found = defaultdict(list), {}
+    for name, *held in zip(family, entities, terms):
+        for pair in product(*held):
+            witnesses[pair].append(name)
+    for (entity, term), names in witnesses.items():
+        if len(set(names)) >= 2:
+            together = len(names)
             share = 1 + math.log(together / term_docs[term], len(texts) / entity_docs[entity])
             found[term_key(term)] = max(share, found.get(term_key(term), share))
     return found
 
 
-@pytest.mark.parametrize("at_least", [-math.inf, 0.9])
-def test_disclosures_equal_those_of_all_pairs(spread_out, at_least):
+@pytest.mark.parametrize(("at_least", "block_entities"), [(-math.inf, 1), (0.9, pii.BLOCK_ENTITIES)])
+def test_disclosures_equal_those_of_all_pairs(spread_out, monkeypatch, at_least, block_entities):
+    monkeypatch.setattr(pii, "BLOCK_ENTITIES", block_entities)
     # The addresses are made up for the test. With 4 of 200 documents, a term reaches 0.9 in five but not in six.
     draw, addresses = random.Random(1), [f"u{n}@mail.test" for n in range(30)]
     texts = [f"five six {prose(seed, 20)} a@pair.test b@pair.test a@pair.test" for seed in range(4)]

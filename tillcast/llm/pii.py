@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm import spans
 from tillcast.llm.corpus import row_key, spare_name, whole_text
+from tillcast.llm.pii_families import families
 from tillcast.llm.pii_patterns import KINDS, TERM_CHARACTER, Kind, protected_phrases
 from tillcast.operators.lookups import broadcast_if_small
 from tillcast.workspace import settle
@@ -25,14 +26,17 @@ TERM = f"{TERM_CHARACTER}+"
 # A table of documents' risky terms is broadcast up to this many terms in all, of 16 bytes each.
 BROADCAST_TERMS = 250_000
 
+# A text's terms meet about this many of its entities in one task, so that a directory of addresses is spread over many.
+BLOCK_ENTITIES = 64
+
 
 @dataclass(frozen=True)
 class SanitiserSettings:
     """A term is generalised to its class from a disclosure of ``generalise_from``, and removed from ``remove_from``.
 
     It co-occurs with an entity wherever both stand in the same document. That must happen in ``min_documents``
-    documents. In all counts alike, equal texts are one document: copies of a text change no disclosure, while a
-    passage that different texts share counts for each of them.
+    documents that are not near copies of one another: else every rare word of a copied page would disclose its address.
+    In all counts alike, equal texts are one document, while a passage that different texts share counts for each.
     ``protected`` lists phrases to treat as entities, beside addresses and numbers.
     """
 
@@ -108,6 +112,14 @@ def _recurring_mentions(holders: DataFrame, settings: SanitiserSettings) -> Data
     return settle(mentions.join(broadcast_if_small(alike.agg(F.min("entity").alias("entity")).drop("texts")), "entity"))
 
 
+def _witnesses(holders: DataFrame, mentions: DataFrame) -> DataFrame:
+    """``text_key, terms, family`` of the texts with mentions, with their widest ``limit`` and number of ``blocks``."""
+    figures = F.max("limit").alias("limit"), F.ceil(F.count("*") / BLOCK_ENTITIES).alias("blocks")
+    texts = holders.drop("entities").join(broadcast_if_small(mentions.groupBy("text_key").agg(*figures)), "text_key")
+    named = texts.join(broadcast_if_small(families(texts.select("text_key", "terms"))), "text_key", "left")
+    return named.withColumn("family", F.coalesce("family", "text_key"))
+
+
 def _term_docs(docs: DataFrame, copies: DataFrame) -> DataFrame:
     """``term, term_docs``: how many distinct texts hold each term. The copies of a text share one count among them."""
     copied = broadcast_if_small(copies.where(F.col("copies") > 1))
@@ -129,17 +141,20 @@ def disclosures(
     rarity = total / F.col("entity_docs")
     limit = F.ceil(F.col("entity_docs") * F.pow(rarity, 1 - max(at_least, 0.0)))
     mentions = _recurring_mentions(holders, settings).withColumn("limit", limit)
-    widest, is_rare = F.max("limit").alias("limit"), F.col("term_docs") <= F.col("limit")
-    together, recurs = F.count("*").alias("together"), F.col("together") >= settings.min_documents
+    is_rare, recurs = F.col("term_docs") <= F.col("limit"), F.col("families") >= settings.min_documents
+    independent = F.count_distinct("family").alias("families")
 
-    terms = holders.join(broadcast_if_small(mentions.groupBy("text_key").agg(widest)), "text_key")
-    terms = terms.select("text_key", "limit", F.explode("terms").alias("term"))
-    candidates = terms.groupBy("term").agg(together, widest).where(recurs)
+    texts = _witnesses(holders, mentions)
+    terms = texts.withColumn("term", F.explode("terms")).drop("terms")
+    candidates = terms.groupBy("term").agg(independent, F.max("limit").alias("limit")).where(recurs)
     term_docs = _term_docs(docs, copies)
     rare = broadcast_if_small(term_docs.join(candidates, "term").where(is_rare).select("term", "term_docs"))
 
-    pairs = terms.drop("limit").join(rare, "term").join(mentions, "text_key").where(is_rare)
-    counted = pairs.groupBy("entity", "term", "entity_docs", "term_docs").agg(together).where(recurs)
+    each_block, own_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), F.pmod("entity", "blocks")
+    dealt = mentions.join(texts.select("text_key", "blocks"), "text_key").withColumn("block", own_block)
+    pairs = terms.drop("limit").join(rare, "term").withColumn("block", each_block).join(dealt, ["text_key", "block"])
+    grouped = pairs.where(is_rare).groupBy("entity", "term", "entity_docs", "term_docs")
+    counted = grouped.agg(F.count("*").alias("together"), independent).where(recurs)
     information = F.log(rarity)
     mutual = information + F.log(F.col("together") / F.col("term_docs"))
     most = counted.groupBy("term").agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))

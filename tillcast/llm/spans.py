@@ -7,6 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark finds a position by walking from the start of a text, so a text that is cut often is first divided into chunks.
+_CHUNK = 256
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Inside a lambda, Spark would compute it again for every element."""
@@ -47,13 +50,20 @@ def rewrite(text: Column, spans: Column) -> Column:
     ones stands for them all.
     """
 
-    def with_covered(covered: Column) -> Column:
+    def from_chunks(chunks: Column, covered: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first, last = ((position / _CHUNK).cast("int") for position in (start, end))
+            around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+            return around.substr(start % _CHUNK + 1, end - start)
+
         def up_to(span: Column, at: Column) -> Column:
-            untouched = text.substr(covered[at] + 1, span["start"] - covered[at])
-            return F.when(span["start"] >= covered[at], F.concat(untouched, span["replacement"]))
+            replaced = F.concat(between(covered[at], span["start"]), span["replacement"])
+            return F.when(span["start"] >= covered[at], replaced)
 
-        rest = text.substr(F.element_at(covered, -1) + 1, F.length(text))
-        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), between(F.element_at(covered, -1), F.length(text)))
+
+    def with_covered(covered: Column) -> Column:
+        return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}"), 0), lambda own: from_chunks(own, covered))
 
     covered = running(F.array_prepend(spans["end"], 0), F.greatest)
     return F.when(F.size(spans) > 0, let(covered, with_covered)).otherwise(text)
