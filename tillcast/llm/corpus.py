@@ -41,6 +41,11 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def other_columns(docs: DataFrame) -> Column:
+    """All columns but the text, as JSON. It can be compared and hashed whatever their types."""
+    return F.to_json(F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != "text"]))
+
+
 def spare_name(rows: DataFrame, wish: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken, name = {column.lower() for column in rows.columns}, f"_{wish}"

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm import arrays, components
 from tillcast.llm.buckets import bit_blocks, bucket_tables, mask_of
-from tillcast.llm.corpus import row_key, spare_name
+from tillcast.llm.corpus import other_columns, row_key, spare_name
 from tillcast.operators.lookups import broadcast_if_small
 from tillcast.workspace import settle
 
@@ -168,9 +168,12 @@ def group_copies(docs: DataFrame, settings: SimHashSettings = SimHashSettings())
 
 
 def drop_copies(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
-    """One row of each group, that with the smallest id, with its columns unchanged. Of repeated rows one stays."""
+    """One row of each group, that with the smallest id, with its columns unchanged.
+
+    Of rows equal in id and text, the one whose other columns come first as JSON stays.
+    """
     key, turn = spare_name(docs, "key"), spare_name(docs, "turn")
     leaders = _leaders(_rooted(_fingerprints(docs, settings), settings)).select(F.col("leader").alias(key))
     kept = docs.withColumn(key, row_key()).join(leaders, key, "left_semi")
-    repeats = Window.partitionBy(key).orderBy(key)
+    repeats = Window.partitionBy(key).orderBy(other_columns(docs))
     return kept.withColumn(turn, F.row_number().over(repeats)).where(F.col(turn) == 1).drop(key, turn)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillcast import workspace
 from tillcast.functions.amounts import whole_quotient
-from tillcast.llm.corpus import spare_name, whole_text
+from tillcast.llm.corpus import other_columns, spare_name, whole_text
 from tillcast.llm.spans import let
 from tillcast.operators.ranking import number_runs
 
@@ -99,8 +99,7 @@ class ShardPlan:
 
 def _content_key(docs: DataFrame) -> Column:
     """A hash of the whole row, which orders and tells apart rows that share an id or lack one."""
-    others = [docs[f"`{name}`"] for name in docs.columns if name != "text"]
-    return F.xxhash64("text", F.to_json(F.struct(*others)))
+    return F.xxhash64("text", other_columns(docs))
 
 
 def plan_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 0) -> ShardPlan:
