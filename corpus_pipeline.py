@@ -20,27 +20,47 @@ from tillcast.session import build_session
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the quality rules of their language and source."""
+    """Keep the documents that pass the quality rules of their language and source.
+
+    Null and empty texts go, and a null language or source is a group of its own. Texts of any length are judged whole.
+    Repeated rows share a verdict, a value on a fence stays, and extra columns pass unchanged whatever their names.
+    """
     return quality.drop_poor(docs)
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled ones among the documents, and keep those that score as harmless."""
+    """Learn toxicity from the labelled ones among the documents, and keep those that score as harmless.
+
+    Whole texts are scored, a null one as empty, and a score of exactly one half goes. Repeated rows share a verdict.
+    Rows without an id are scored but not learned from, and extra columns pass unchanged whatever their names.
+    """
     return jobs.toxicity_model(docs, sf_dir).drop_toxic(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Whole texts are compared, and those without words are one group. A row without an id stays only if its group has no
+    other. Of repeated rows one stays, chosen by its other columns. Extra columns pass unchanged whatever their names.
+    """
     return near_duplicates.drop_copies(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with personal data and the terms that disclose it masked, and its length measured anew."""
+    """Keep every document, with personal data and the terms that disclose it masked, and its length measured anew.
+
+    Null and empty texts stay as they are, long ones take time in proportion, and repeated rows are masked alike. Of
+    overlapping spans the first stands for all. Extra columns pass unchanged whatever their names.
+    """
     return pii.sanitise(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ``ids``, their checksum and its place in a training sequence."""
+    """One row per piece of a document: its token ``ids``, their checksum and its place in a training sequence.
+
+    A null or empty text is the end id alone, and a long one is cut into pieces. Repeated rows and rows without an id
+    are each packed. Extra columns are left out.
+    """
     pieces = packing.cut_pieces(docs, tokenizer_path(jobs.BYTE_TOKENIZER))
     return packing.pack(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
