@@ -4,4 +4,7 @@ An ensemble is dozens of models that differ only in fold, feature subset or seed
 AUC. Fitting them one by one would read the training rows thousands of times over. Instead the rows are cut into
 shards, and every Spark pass over the shards advances all unfinished models by one step. Tasks return sums of a fixed
 size, Spark adds them up per model, and only those totals leave the cluster.
+
+``passes`` is that loop and ``progress`` saves its state. ``trees`` with ``boosting``, and ``network``, are the
+learners; ``search`` and ``tuning`` choose features and settings, and ``stages`` offers the parts to Spark ML.
 """
