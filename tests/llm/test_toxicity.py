@@ -1,7 +1,9 @@
 """The toxicity classifier on held-out labels, and its features against plain counts."""
 
 import math
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -37,19 +39,49 @@ def test_an_unseen_form_of_an_insult_is_caught_and_odd_rows_stay(spark):
 
 def test_features_are_scaled_by_their_log_count_ratio(spark):
     labels = small_table(spark, enumerate([1, 1, 0, 0]), LABELS)
-    settings = toxicity.ToxicitySettings(lengths=(1,), iterations=2)
+    settings = toxicity.ToxicitySettings(lengths=(1,), telling_odds=math.inf, iterations=2)
     features = toxicity.train(numbered(spark, ["xx", "xy", "y", "z"]), labels, settings).features
     toxic_share, harmless_share = 6 / 11, 5 / 11
     documents_with = {"x": (2, 0), " ": (2, 2)}
     ratios = {n: math.log((a / toxic_share + 2) / (b / harmless_share + 2)) for n, (a, b) in documents_with.items()}
-    expected = [math.log1p(count * 1000 / 200) * ratios[name] for name, count in [(" ", 2), ("x", 3)]]
+    expected = [math.log1p(count * 1000 / 205) * ratios[name] for name, count in [(" ", 2), ("x", 3)]]
     assert sorted(features.of(pa.array(["XxX"]))[2]) == pytest.approx(expected)
 
 
+def test_scores_equal_those_of_a_dense_fit_on_every_n_gram(spark):
+    # The insult is made up for the test.
+    texts = [prose(n, 3 + n % 5, ("ka", "lo")) + "grub" * (n % 3 == 0) for n in range(40)]
+    labels, padded = np.arange(30) % 3 == 0, [f" {' '.join(text.split())} " for text in texts]
+    grams = [Counter(text[at : at + n] for n in (2, 3) for at in range(len(text) - n + 1)) for text in padded]
+    counts = np.array([[own[gram] for gram in sorted(set().union(*grams))] for own in grams])
+    present = np.array([(counts[:30][labels == label] > 0).sum(axis=0) for label in (False, True)])
+    shares = (present.sum(axis=1) + 1) / (present.sum() + 2)
+    ratios = []
+    for own in present.T:
+        odds = 0.02 * np.prod((own / max(own.sum(), 1) / shares) ** own)
+        harmless, toxic = own / shares + 2
+        ratios.append(math.log(toxic / harmless) * odds / (1 + odds))
+    rates = counts * 1000 / (np.array([len(text) for text in padded])[:, None] + 200)
+    inputs = np.column_stack([np.log1p(rates) * ratios, np.ones(40)])
+
+    known, weights, balance = inputs[:30], np.zeros(inputs.shape[1]), np.where(labels, 2, 1)
+    penalty = np.diag([10.0] * counts.shape[1] + [0])
+    for _ in range(20):
+        p = 1 / (1 + np.exp(-known @ weights))
+        slope = known.T @ (balance * (p - labels)) + penalty @ weights
+        weights -= np.linalg.solve(known.T * (balance * p * (1 - p)) @ known + penalty, slope)
+
+    docs, marks = numbered(spark, texts), small_table(spark, enumerate(labels.astype(int)), LABELS)
+    settings = toxicity.ToxicitySettings(lengths=(2, 3), tolerance=1e-7)
+    scored = toxicity.train(docs, marks, settings).score(docs).orderBy("doc_id")
+    assert [row.score for row in scored.collect()] == pytest.approx(1 / (1 + np.exp(-inputs @ weights)), abs=1e-3)
+
+
 @pytest.mark.parametrize(
     ("texts", "labels", "predicted"), [([], [], 0), (["a text"], [(0, 1)], 1), ([None, "b"], [(0, 0)], 0)]
 )
-def test_without_two_classes_every_text_gets_one_score(spark, texts, labels, predicted):
+def test_without_two_classes_every_text_gets_one_score(spark, caplog, texts, labels, predicted):
     model = toxicity.train(numbered(spark, texts), small_table(spark, labels, LABELS))
     (only,) = model.score(numbered(spark, ["some words", None])).select("score", "predicted").distinct().collect()
     assert only.predicted == predicted and model.score(documents(spark, [])).isEmpty()
+    assert "teach nothing" in caplog.text

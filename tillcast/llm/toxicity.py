@@ -7,27 +7,29 @@ characters carry over to inflected and misspelled words, and need no knowledge o
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillcast.llm import arrays
+from tillcast.llm import arrays, logistic
 from tillcast.llm.corpus import whole_text
 from tillcast.session import ship_library
 from tillcast.workspace import settle
 
-HASH_BITS = 22
+logger = logging.getLogger(__name__)
 
-# An n-gram's value is the logarithm of its rate per thousand characters. Shorter texts count as 200 characters long.
-_PER_CHARACTERS, _LEAST_CHARACTERS = 1000, 200
+# Every n-gram is hashed to one of 2^18 features, which bounds the model.
+HASH_BITS = logistic.COLUMN_BITS
+
+# An n-gram's value is the logarithm of its rate per thousand characters. Each text counts as 200 characters longer than
+# it is, which keeps the rates of very short ones in bounds.
+_PER_CHARACTERS, _ADDED_CHARACTERS = 1000, 200
 
 # 2^64 divided by the golden ratio, for multiplicative hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -35,20 +37,26 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # There are several n-grams to a character, so blocks are smaller than elsewhere.
 _BLOCK_BYTES = 1 << 16
 
+# A task of the fit takes on the n-grams of about this many bytes of text. Each returns a megabyte per pass.
+_TASK_BYTES, _MAX_TASKS = 3 << 20, 128
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """``examples_per_class`` bounds the labelled documents learned from, and ``features`` the n-grams of the model.
+    """``examples_per_class`` bounds the labelled documents learned from. All n-grams of the ``lengths`` are used.
 
     ``smoothing`` is the number of documents added to each n-gram's counts, and ``l2`` the penalty on the summed loss.
+    Each ratio is weighed by the chance that the classes really differ in its n-gram, from the prior ``telling_odds``.
+    Else the chance differences of a text's thousands of ordinary n-grams would drown its few telling ones.
     """
 
     lengths: tuple[int, ...] = (4, 5, 6)
-    features: int = 4096
     examples_per_class: int = 10_000
     smoothing: float = 2.0
+    telling_odds: float = 0.02
     l2: float = 10.0
     iterations: int = 60
+    tolerance: float = 1e-3
 
 
 def _gram_counts(texts: pa.Array, lengths: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,30 +77,21 @@ def _gram_counts(texts: pa.Array, lengths: tuple[int, ...]) -> tuple[np.ndarray,
     keys = np.concatenate(keys).astype(np.min_scalar_type(len(padded) << HASH_BITS))
     keys, counts = np.unique(keys, return_counts=True)
     rows = (keys >> HASH_BITS).astype(np.intp)
-    return rows, keys & (1 << HASH_BITS) - 1, counts * (_PER_CHARACTERS / sizes.clip(min=_LEAST_CHARACTERS))[rows]
+    return rows, keys & (1 << HASH_BITS) - 1, counts * (_PER_CHARACTERS / (sizes + _ADDED_CHARACTERS))[rows]
 
 
 @dataclass(frozen=True)
 class Features:
-    """The model's n-grams as ascending hashes, with their log-count ratios."""
+    """The lengths of the n-grams, and the log-count ratio of each hash."""
 
     lengths: tuple[int, ...]
-    hashes: np.ndarray
     ratios: np.ndarray
 
-    @cached_property
-    def _column_of_hash(self) -> np.ndarray:
-        columns = np.full(1 << HASH_BITS, -1, np.int32)
-        columns[self.hashes] = np.arange(len(self.hashes))
-        return columns
-
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The texts as a sparse matrix: row offsets, columns and scaled values."""
         rows, hashes, rates = _gram_counts(texts, self.lengths)
-        columns = self._column_of_hash[hashes]
-        used = np.flatnonzero(columns >= 0)
-        offsets = rows[used].searchsorted(np.arange(len(texts) + 1))
-        return offsets, columns[used], np.log1p(rates[used]) * self.ratios[columns[used]]
+        columns = hashes.astype(np.int32)
+        return rows.searchsorted(np.arange(len(texts) + 1)), columns, np.log1p(rates) * self.ratios[columns]
 
 
 @dataclass(frozen=True)
@@ -145,30 +144,22 @@ def _document_counts(lengths: tuple[int, ...], batches: Iterable[pa.RecordBatch]
     yield pa.record_batch({"hash": seen, "harmless": counts[0, seen], "toxic": counts[1, seen]})
 
 
-def _telling_features(examples: DataFrame, settings: ToxicitySettings) -> Features:
-    """The n-grams whose counts differ most surely between the classes, by the G-test."""
-    count = partial(_document_counts, settings.lengths)
+def _scaled_features(examples: DataFrame, settings: ToxicitySettings) -> Features:
+    """Count for each hash the examples of either class that have it. A hash that none has gets the ratio 0."""
+    count, classes = partial(_document_counts, settings.lengths), ("harmless", "toxic")
     partial_counts = examples.mapInArrow(count, "hash bigint, harmless int, toxic int")
-    summed = [F.sum(name).alias(name) for name in ("harmless", "toxic")]
-    counts = settle(partial_counts.groupBy("hash").agg(*summed))
-    totals = {name: (total or 0) + 1 for name, total in counts.agg(*summed).first().asDict().items()}
-    shares, both = {name: total / sum(totals.values()) for name, total in totals.items()}, F.expr("harmless + toxic")
-    surprise = sum(F.col(name) * F.log(F.greatest(name, F.lit(1)) / (both * share)) for name, share in shares.items())
-    harmless, toxic = (F.col(name) / share + settings.smoothing for name, share in shares.items())
-    best = counts.orderBy(surprise.desc(), "hash").limit(settings.features)
-    chosen = best.select("hash", F.log(toxic / harmless).alias("ratio")).toArrow().sort_by("hash")
-    return Features(settings.lengths, chosen["hash"].to_numpy(), chosen["ratio"].to_numpy())
-
-
-def _as_vectors(features: Features, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in arrays.text_blocks(batch["text"], _BLOCK_BYTES):
-            offsets, columns, values = features.of(batch["text"][block])
-            count = len(offsets) - 1
-            sparse, width = np.zeros(count, np.int8), np.full(count, len(features.hashes), np.int32)
-            parts = [sparse, width, arrays.list_array(columns, offsets), arrays.list_array(values, offsets)]
-            vectors = pa.StructArray.from_arrays(parts, VectorUDT.sqlType().names)
-            yield pa.record_batch({"label": batch["toxic"][block], "features": vectors})
+    summed = partial_counts.groupBy("hash").agg(*[F.sum(name).alias(name) for name in classes]).toArrow()
+    counts = np.zeros((2, 1 << HASH_BITS))
+    counts[:, summed["hash"].to_numpy()] = [summed[name].to_numpy() for name in classes]
+    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
+    harmless, toxic = counts / shares + settings.smoothing
+    evidence = (counts * np.log(counts.clip(min=1) / counts.sum(axis=0).clip(min=1) / shares)).sum(axis=0)
+    return Features(settings.lengths, np.log(toxic / harmless) / (1 + np.exp(-evidence) / settings.telling_odds))
+
+
+def _as_entries(lengths: tuple[int, ...], texts: pa.Array) -> pa.Array:
+    rows, hashes, rates = _gram_counts(texts, lengths)
+    return logistic.packed(rows.searchsorted(np.arange(len(texts) + 1)), hashes, np.log1p(rates))
 
 
 def train(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
@@ -179,17 +170,19 @@ def train(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = Toxic
     """
     ship_library(docs.sparkSession)
     examples = _examples(docs, labels, settings.examples_per_class)
-    harmless, toxic = examples.agg(*[F.count_if(F.col("toxic") == label) for label in (0, 1)]).first()
-    features = _telling_features(examples, settings)
-    if not (harmless and toxic and len(features.hashes)):
+    classes = [F.count_if(F.col("toxic") == label) for label in (0, 1)]
+    harmless, toxic, size = examples.agg(*classes, F.sum(F.octet_length("text"))).first()
+    features = _scaled_features(examples, settings)
+    if not (harmless and toxic and features.ratios.any()):
+        logger.warning("%d harmless and %d toxic examples teach nothing, so all texts get one score", harmless, toxic)
         prior = float(np.log((toxic + 0.05) / (harmless + 0.45)))
-        return ToxicityModel(features, np.zeros(len(features.hashes)), prior)
+        return ToxicityModel(features, np.zeros(len(features.ratios)), prior)
 
-    schema = StructType().add("label", "integer").add("features", VectorUDT())
-    weight = F.when(F.col("label") == 1, harmless / toxic).otherwise(1.0)
-    vectors = settle(examples.mapInArrow(partial(_as_vectors, features), schema).withColumn("weight", weight))
-    learner = LogisticRegression(
-        weightCol="weight", regParam=settings.l2 / (2 * harmless), standardization=False, maxIter=settings.iterations
+    entries = arrays.per_text(docs.sparkSession, partial(_as_entries, settings.lengths), "binary", _BLOCK_BYTES)
+    rows = examples.repartition(min(size // _TASK_BYTES + 1, _MAX_TASKS)).select(
+        F.col("toxic").alias("label"),
+        F.when(F.col("toxic") == 1, harmless / toxic).otherwise(1.0).alias("weight"),
+        entries.alias("entries"),
     )
-    fitted = learner.fit(vectors)
-    return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
+    search = logistic.Search(settings.l2, settings.iterations, settings.tolerance)
+    return ToxicityModel(features, *logistic.fit(rows, features.ratios, search))
