@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -57,11 +56,16 @@ def test_a_long_chain_spread_over_tasks_becomes_one_star(spread_out):
     assert sorted(components.connected_components(links).collect()) == [(node, -100) for node in range(-99, 100)]
 
 
-def test_a_nodes_two_roots_meet_even_at_the_border_of_a_block(monkeypatch):
-    monkeypatch.setattr(components, "BLOCK_LINKS", 1)
-    batches = pa.table({"node": [7, 8, 8, 9], "root": [0, 1, 2, 3]}).to_batches(max_chunksize=2)
-    links = [tuple(link.values()) for batch in components._small_star(batches) for link in batch.to_pylist()]
-    assert sorted(links) == [(2, 1), (7, 0), (8, 1), (9, 3)]
+def test_a_nodes_roots_meet_even_if_no_task_ever_holds_two_of_them(spread_out, monkeypatch):
+    monkeypatch.setattr(components, "_contract", lambda batches: batches)
+    links = small_table(spread_out, [(7, 0), (8, 1), (8, 2), *[(99, root) for root in range(20, 60)]], components.LINKS)
+    expected = [(2, 1), (7, 0), (8, 1), *[(node, 20) for node in [*range(21, 60), 99]]]
+    assert sorted(components.connected_components(links).collect()) == expected
+
+
+def test_of_rows_equal_in_id_and_text_the_same_one_always_stays(spark):
+    rows = [(1, prose(0), "en", source) for source in ("web", "books", "news")]
+    assert [row.source for row in near_duplicates.drop_copies(documents(spark, rows)).collect()] == ["books"]
 
 
 def test_a_hot_bucket_is_split_and_loses_nothing(spark):

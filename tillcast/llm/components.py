@@ -3,6 +3,7 @@
 Rounds alternate the two star operations of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), and
 each task also contracts whatever is connected among the links that it holds. Links point from the larger node to the
 smaller and are dealt out by the larger, so the many links into the centre of a big component never meet in one task.
+Nor need the links out of one node: its least root is found by partial aggregation, and joined back to them.
 """
 
 from __future__ import annotations
@@ -47,25 +48,17 @@ def contracted(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch(list(star_links(np.hstack(block))), ["node", "root"])
 
 
-def _cut_between_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Sorted links in parts that split a node's links only if they fill a batch. Else two roots might never meet."""
-    held = np.zeros((2, 0), np.int64)
-    for batch in filter(len, batches):
-        links = np.hstack([held, [batch["node"].to_numpy(), batch["root"].to_numpy()]])
-        cut = links[0].searchsorted(links[0, -1]) or links.shape[1]
-        yield links[:, :cut]
-        held = links[:, cut:]
-    yield held
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return contracted(np.array([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches)
 
 
-def _small_star(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return contracted(_cut_between_nodes(batches))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """The links, each leading on to its root's own root if there is one."""
-    onward = links.select(F.col("node").alias("root"), F.col("root").alias("further"))
-    return links.join(onward, "root", "left").select("node", F.coalesce("further", "root").alias("root"))
+def _both_stars(links: DataFrame) -> DataFrame:
+    """Link each node and all its roots to the least of them, and lead each link on to its root's own least root."""
+    # With both sides of a join settled, adaptive execution is free to split a node that has very many links.
+    least = settle(links.groupBy("node").agg(F.min("root").alias("least")))
+    other_roots = links.join(least, "node").where("root > least").select("root", "least")
+    onward = least.union(other_roots).join(least.toDF("least", "further"), "least", "left")
+    return onward.select("node", F.coalesce("further", "least").alias("root"))
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -82,7 +75,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ship_library(links.sparkSession)
     while True:
-        links = settle(links.repartition("node").sortWithinPartitions("node").mapInArrow(_small_star, LINKS))
+        links = settle(links.hint("rebalance", "node").sortWithinPartitions("node").mapInArrow(_contract, LINKS))
         if _are_stars(links):
             return links
-        links = _large_star(links)
+        links = _both_stars(links)
