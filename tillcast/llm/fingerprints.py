@@ -75,7 +75,9 @@ def neighbours(distinct: DataFrame, radius: int = 3, blocks: int = 6, part_size:
         raise ValueError("There must be more blocks than the radius, and no more than bits")
     # Masking the other blocks out keys a table just as permuting the chosen ones to the front would.
     masks = [mask_of(list(chain(*leading))) for leading in combinations(bit_blocks(blocks), blocks - radius)]
-    members = distinct.withColumn("member", F.struct("fingerprint", "copies"))
+    # Each fingerprint enters every table, so its small partitions are divided first.
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members = distinct.repartition(tasks, "fingerprint").withColumn("member", F.struct("fingerprint", "copies"))
     table = settle(bucket_tables(members, masks, "member", part_size).where("parts > 1 OR size(members) > 1"))
     askers = table.selectExpr("table", "key", "members AS askers", "explode(sequence(0, parts - 1)) AS part")
     met = askers.join(table, ["table", "key", "part"])
