@@ -13,13 +13,14 @@ from tillcast.models.settings import NetworkSettings, TreeSettings
 
 
 def test_options_become_typed_job_arguments():
-    options = "--threshold 250.50 --trees-max-rounds 50 --network-seeds 1 2 --output-dir out".split()
+    options = "--threshold 250.50 --trees-max-rounds 50 --network-seeds 1 2 --save-every 5 --output-dir out".split()
     parsed = cli.build_parser().parse_args(["propensity_end_to_end", "data", *options])
     assert cli.job_arguments(JOBS[parsed.job], parsed) == {
         "target_month": "2011-12",
         "threshold": Decimal("250.50"),
         "trees": TreeSettings(max_rounds=50),
         "network": NetworkSettings(seeds=(1, 2)),
+        "save_every": 5,
         "output_dir": "out",
     }
 

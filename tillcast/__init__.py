@@ -9,6 +9,8 @@ threshold in a target month?
 ``models``     cross-validated boosted trees and networks, trained over sharded rows
 ``streaming``  Structured Streaming jobs that keep stored tables current
 ``plans``      ready-made jobs over a folder of tables
+
+``propensity`` is the whole scoring run, and ``feature_store`` keeps the log and the feature tables for repeated use.
 """
 
 __version__ = "0.1.0"
