@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from tests.faults import Stopped, stop_before_publishing
 from tests.llm.texts import documents, library_ids, odd_rows
 from tillcast.llm import jobs
 from tillcast.llm.corpus import read_documents
@@ -58,6 +59,16 @@ def test_an_empty_store_can_be_read_and_is_never_overwritten(spark, tmp_path, wo
         write_tokens(documents(spark, []), word_file, str(tmp_path), 1)
 
 
+def test_a_stopped_write_shows_nothing_and_can_be_run_again(spark, tmp_path, word_file):
+    with stop_before_publishing("tokens"), pytest.raises(Stopped):
+        write_tokens(documents(spark, odd_rows()[:3]), word_file, str(tmp_path), 1)
+    assert not (tmp_path / "tokens").exists()
+
+    store = write_tokens(documents(spark, odd_rows()), word_file, str(tmp_path), 1)
+    assert store.documents().orderBy("start").collect() == stored_form(odd_rows(), word_file)
+    assert len(pq.read_table(tmp_path / "tokens")) == len(odd_rows())
+
+
 def test_the_report_holds_places_and_checksums(spark, sample_dir, word_file):
     expected = stored_form(read_documents(spark, sample_dir).select("doc_id", "text").collect(), word_file)
     expected = [(*place, zlib.crc32(np.array(ids, "<u4"))) for *place, ids in expected]

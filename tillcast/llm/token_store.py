@@ -1,7 +1,8 @@
 """Token ids as Parquet, laid out so that one document, a stretch of tokens or the metadata can be read alone.
 
 A store is a folder of two tables. ``tokens`` has a file per shard, a range of ``doc_id``, with the ids in a list
-column. ``shards`` says how many ids lie before each shard. It is written last, so a store that lacks it is unfinished.
+column. ``shards`` says how many ids lie before each shard. It lies inside ``tokens`` under a name that Parquet readers
+skip, so one rename publishes both, and a write that was stopped can simply be run again.
 Rows are sorted, so the statistics of row groups and the page indexes narrow a read down to a few pages.
 """
 
@@ -11,9 +12,11 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillcast import workspace
 from tillcast.llm import arrays, tokens
 from tillcast.llm.corpus import whole_text
 from tillcast.operators.lookups import broadcast_if_small
@@ -61,11 +64,11 @@ class TokenStore:
 
     def shards(self) -> DataFrame:
         """``shard, n_docs``, and the stretch ``first`` to ``end`` of all ids that the shard holds."""
-        return self.spark.read.schema(_SHARDS).parquet(f"{self.folder}/shards")
+        return self.spark.read.schema(_SHARDS).parquet(f"{self.folder}/tokens/_shards")
 
     def documents(self) -> DataFrame:
         """``doc_id, start, n_tokens, ids``. A filter on ``doc_id`` skips pages, and unused ``ids`` are not read."""
-        return self._located(_stored_rows(self.spark, self.folder))
+        return self._located(self._rows())
 
     def stretch(self, start: int, end: int) -> DataFrame:
         """The ids at the positions ``start`` up to ``end``, as the parts of :meth:`documents` that lie there."""
@@ -79,9 +82,12 @@ class TokenStore:
         first = F.greatest("start", F.lit(start))
         count = F.least(F.col("start") + F.col("n_tokens"), F.lit(end)) - first
         ids = F.slice("ids", (first - F.col("start") + 1).cast("int"), count.cast("int"))
-        rows = self._located(_stored_rows(self.spark, self.folder).where(from_start & up_to_end))
+        rows = self._located(self._rows().where(from_start & up_to_end))
         return rows.select("doc_id", first.alias("start"), count.alias("n_tokens"), ids.alias("ids"))
 
+    def _rows(self) -> DataFrame:
+        return self.spark.read.schema(_TOKENS).parquet(f"{self.folder}/tokens")
+
     def _located(self, rows: DataFrame) -> DataFrame:
         return rows.join(broadcast_if_small(self.shards()), "shard").select(
             "doc_id",
@@ -91,17 +97,16 @@ class TokenStore:
         )
 
 
-def _stored_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_TOKENS).parquet(f"{folder}/tokens")
-
-
 def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int, layout: Layout = Layout()) -> TokenStore:
-    """Encode the documents, end each with ``end_id``, and store them in ascending ``doc_id`` in a new folder.
+    """Encode the documents, end each with ``end_id``, and store them in ascending ``doc_id``.
 
     A null or empty text is the end id alone. Rows with a null id come first, and repeated ids are all stored, in the
     order of their texts' hashes. Other columns are ignored. No rows give an empty store. The texts are shuffled once.
+    A folder that holds a finished store is refused. Whatever a stopped write has left in it is ignored.
     """
-    spark = docs.sparkSession
+    spark, path = docs.sparkSession, f"{folder}/tokens"
+    if workspace.exists(spark, path):
+        raise AnalysisException(f"The token store {path} already exists")
     ship_library(spark)
     definition = tokens.share_tokenizer(spark, tokenizer)
 
@@ -118,11 +123,12 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int, layo
     rows = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).withColumn("tie", F.xxhash64("text"))
     ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     encoded = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(encode_shard, _TOKENS)
-    encoded.write.options(**layout.writer_options()).parquet(f"{folder}/tokens")
+    encoded.write.options(**layout.writer_options()).parquet(draft := workspace.draft_of(path))
 
-    by_shard = _stored_rows(spark, folder).groupBy("shard")
+    by_shard = spark.read.schema(_TOKENS).parquet(draft).groupBy("shard")
     sizes = by_shard.agg(F.count("*").alias("n_docs"), F.max("shard_end").alias("n"))
     end = F.sum("n").over(Window.orderBy("shard"))
     shards = sizes.select("shard", "n_docs", (end - F.col("n")).alias("first"), end.alias("end"))
-    shards.write.parquet(f"{folder}/shards")
+    shards.write.parquet(f"{draft}/_shards")
+    workspace.publish(spark, draft, path)
     return TokenStore(spark, folder)
