@@ -2,13 +2,14 @@
 
 import bisect
 import random
+import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
 from tests.llm.texts import documents, library_ids, odd_rows, same_rows
-from tillcast.llm import packing
+from tillcast.llm import jobs, packing
 from tillcast.session import small_table
 
 PIECES = "doc_id bigint, piece int, length bigint"
@@ -32,13 +33,26 @@ def sequences_of(packed, capacity):
     return len(filled)
 
 
-def test_documents_are_cut_packed_and_assembled_without_loss(spark, byte_file):
-    rows, expected = odd_rows(), []
+def plain_pieces(rows, path, capacity):
+    """``doc_id, piece, start, length, ids`` from the library's own ids."""
     for doc_id, text, *_ in rows:
-        ids = np.array([*library_ids(byte_file, text), 0], "<u4")
-        ends = range((len(ids) - 1) % 256 + 1, len(ids) + 1, 256)
+        ids = np.array([*library_ids(path, text), 0], "<u4")
+        ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
         for piece, (start, end) in enumerate(zip([0, *ends], ends)):
-            expected.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))
+            yield doc_id, piece, start, end - start, ids[start:end].tobytes()
+
+
+def test_the_report_holds_every_piece_with_its_checksum(spark, tmp_path, byte_file):
+    documents(spark, odd_rows()).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(*place, zlib.crc32(ids)) for *place, ids in plain_pieces(odd_rows(), byte_file, 2048)]
+    found = jobs.packed_pieces(spark, str(tmp_path)).collect()
+    assert same_rows([(row.doc_id, row.piece, row.start, row.length, row.ids_crc32) for row in found], expected)
+    assert sequences_of(found, 2048) <= best_fit_decreasing([row.length for row in found], 2048) + 1
+
+
+def test_documents_are_cut_packed_and_assembled_without_loss(spark, byte_file):
+    rows = odd_rows()
+    expected = list(plain_pieces(rows, byte_file, 256))
     packed = packing.pack(packing.cut_pieces(documents(spark, rows), byte_file, capacity=256), capacity=256)
     found, sequences = packed.collect(), {row.sequence_id: row for row in packing.assemble_sequences(packed).collect()}
     assert same_rows([row[:5] for row in found], expected) and sequences_of(found, 256) == len(sequences)
