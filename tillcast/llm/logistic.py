@@ -13,7 +13,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillcast.llm import arrays
 
@@ -24,6 +26,10 @@ COLUMN_BITS, _VALUE_UNIT = 18, 2048
 
 _BLOCK_BYTES = 1 << 19
 
+# The tasks' slopes are added up in this many slices. A quarter megabyte each, the driver's JVM frees them at once.
+_SLICES = 8
+_SLICE_SCHEMA = "slice bigint, slopes binary, error double, loss double"
+
 # The bias is the weight of a constant feature of this size, which puts it on a par with a row's other values together.
 _CONSTANT = 10.0
 
@@ -50,6 +56,15 @@ def _unpacked(rows: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return byte_offsets // entries.itemsize, columns.astype(np.intp), values.astype(np.float32)
 
 
+def _added_slice(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One slice's totals. They are added in the order of the tasks, so that they round alike in every run."""
+    if batches := list(batches):
+        own = pa.concat_batches(batches).sort_by("task").to_pydict()
+        slopes = sum(np.frombuffer(part, np.float32).astype(float) for part in own["slopes"])
+        totals = {"slopes": [slopes.tobytes()], "error": [sum(own["error"])], "loss": [sum(own["loss"])]}
+        yield pa.record_batch({"slice": own["slice"][:1], **totals})
+
+
 def _sums(rows: DataFrame, weights: np.ndarray, bias: float) -> tuple[np.ndarray, float, float]:
     """The loss's slope in each weight and in the bias, and the loss itself."""
     # In single precision, weights and slopes fit a core's cache, where their scattered use is several times faster.
@@ -64,13 +79,18 @@ def _sums(rows: DataFrame, weights: np.ndarray, bias: float) -> tuple[np.ndarray
             errors = balance * ((1 + np.tanh(log_odds / 2)) / 2 - labels)
             np.add.at(slopes, columns, values * errors.astype(np.float32).repeat(np.diff(offsets)))
             error, loss = error + errors.sum(), loss + balance @ (np.logaddexp(0, log_odds) - labels * log_odds)
-        yield pa.record_batch({"slopes": [slopes.tobytes()], "error": [error], "loss": [loss]})
+        for number, own in enumerate(np.split(slopes, _SLICES)):
+            sums = {"slice": [number], "slopes": [own.tobytes()], "error": [error], "loss": [loss]}
+            yield pa.record_batch({**sums, "task": [TaskContext.get().partitionId()]})
 
+    dealt = rows.mapInArrow(of_task, f"{_SLICE_SCHEMA}, task bigint").repartitionById(_SLICES, F.expr("int(slice)"))
     try:
-        slopes, errors, losses = zip(*rows.mapInArrow(of_task, "slopes binary, error double, loss double").collect())
+        slices = dealt.mapInArrow(_added_slice, _SLICE_SCHEMA).rdd
+        _, slopes, errors, losses = zip(*sorted(slices.collect()))
+        slices.cleanShuffleDependencies()
     finally:
         shared.destroy()
-    return sum(np.frombuffer(own, np.float32).astype(float) for own in slopes) / _VALUE_UNIT, sum(errors), sum(losses)
+    return np.frombuffer(b"".join(slopes)) / _VALUE_UNIT, errors[0], losses[0]
 
 
 def _direction(slope: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -91,7 +111,7 @@ def fit(rows: DataFrame, scales: np.ndarray, search: Search) -> tuple[np.ndarray
     """The weights and the unpenalised bias that minimise the loss, where each column counts times its scale.
 
     ``rows`` has ``label``, ``weight`` and :func:`packed` ``entries``. They are a sample of bounded size in a bounded
-    number of partitions, each of which returns one vector per pass.
+    number of partitions. Their vectors are added up on the executors, so the driver receives just one per pass.
     """
     penalty, history = np.append(np.full(len(scales), search.l2), 0), deque(maxlen=HISTORY)
     (weights, step, slope), loss = np.zeros((3, len(penalty))), np.inf

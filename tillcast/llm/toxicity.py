@@ -37,7 +37,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # There are several n-grams to a character, so blocks are smaller than elsewhere.
 _BLOCK_BYTES = 1 << 16
 
-# A task of the fit takes on the n-grams of about this many bytes of text. Each returns a megabyte per pass.
+# A task of the fit takes on the n-grams of about this many bytes of text. Each shuffles a megabyte per pass.
 _TASK_BYTES, _MAX_TASKS = 3 << 20, 128
 
 
