@@ -85,9 +85,7 @@ def _sums(rows: DataFrame, weights: np.ndarray, bias: float) -> tuple[np.ndarray
 
     dealt = rows.mapInArrow(of_task, f"{_SLICE_SCHEMA}, task bigint").repartitionById(_SLICES, F.expr("int(slice)"))
     try:
-        slices = dealt.mapInArrow(_added_slice, _SLICE_SCHEMA).rdd
-        _, slopes, errors, losses = zip(*sorted(slices.collect()))
-        slices.cleanShuffleDependencies()
+        _, slopes, errors, losses = zip(*sorted(dealt.mapInArrow(_added_slice, _SLICE_SCHEMA).collect()))
     finally:
         shared.destroy()
     return np.frombuffer(b"".join(slopes)) / _VALUE_UNIT, errors[0], losses[0]
