@@ -1,5 +1,8 @@
 """Sums over many shards meet on the executors."""
 
+import pickle
+from unittest import mock
+
 import numpy as np
 import pytest
 
@@ -37,3 +40,12 @@ def test_added_tallies_count_beyond_what_their_parts_hold():
     total = sum([part] * 399, part)
     assert (total.negatives.tolist(), total.positives.tolist()) == ([80_000, 80_000], [0, 80_000])
     assert (total.auc(), total.accuracy()) == (0.75, 2 / 3)
+
+
+def test_many_tallies_are_merged_once_and_travel_as_one():
+    part = Tally.of(np.arange(1000), np.arange(1000) % 2)
+    with mock.patch.object(np, "bincount", wraps=np.bincount) as counting:
+        sent = pickle.dumps(sum([part] * 59, part))
+    assert counting.call_count == 2
+    assert len(sent) == len(pickle.dumps(part))
+    assert pickle.loads(sent).positives.tolist() == [0, 60] * 500
