@@ -5,6 +5,7 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from tests.planted import FEATURES, LABELS, planted_rows
 from tests.traffic import traffic
@@ -49,3 +50,16 @@ def test_many_tallies_are_merged_once_and_travel_as_one():
     assert counting.call_count == 2
     assert len(sent) == len(pickle.dumps(part))
     assert pickle.loads(sent).positives.tolist() == [0, 60] * 500
+
+
+def test_rows_for_one_more_shard_than_cores_are_spread_over_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    columns = ["0 AS dataset", "id AS customer_id", "0 AS label", "array(1D) AS features", "array(1) AS folds"]
+    table, member = spark.range(1000 * (cores + 1)).selectExpr(*columns), Member(0, 1)
+
+    def step(group, member, order):
+        return [TaskContext.get().partitionId()], len(group.labels)
+
+    with ShardedRows(table, [squash], 1, 1, group_rows=100, shard_rows=1000) as rows:
+        tasks, count = rows.sum_over_groups(step, {member: None})[member]
+    assert (len(set(tasks)), count) == (2 * cores, 1000 * (cores + 1))
