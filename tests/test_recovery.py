@@ -77,6 +77,13 @@ def test_state_of_other_settings_or_other_input_is_refused(spark, tmp_path):
     assert sorted(recovery.claim(rounded_otherwise, FEATURES, TREES).collect()) == sorted(table.collect())
 
 
+def test_unchanged_rows_are_recognised_without_comparing_them_value_by_value(spark, tmp_path):
+    recovery, table = Recovery(str(tmp_path)), training_table(planted_rows(spark), FEATURES, 3, [42])
+    recovery.claim(table, FEATURES, TREES)
+    with mock.patch("tillcast.models.progress._is_close", lambda one, other: F.raise_error("compared").cast("boolean")):
+        assert recovery.claim(table, FEATURES, TREES).count() == table.count()
+
+
 def test_a_state_file_of_many_pieces_comes_back_whole(spark, tmp_path):
     content = np.random.default_rng(0).bytes(2_500_000)
     workspace.publish_file(spark, str(tmp_path / "state"), content)
