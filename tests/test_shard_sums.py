@@ -1,6 +1,9 @@
 """Sums over many shards meet on the executors."""
 
+import operator
 import pickle
+import tracemalloc
+from functools import reduce
 from unittest import mock
 
 import numpy as np
@@ -52,6 +55,18 @@ def test_many_tallies_are_merged_once_and_travel_as_one():
     assert pickle.loads(sent).positives.tolist() == [0, 60] * 500
 
 
+def test_a_running_sum_of_tallies_does_not_keep_all_its_parts():
+    ticks = np.arange(5000)
+    tracemalloc.start()
+    try:
+        total = reduce(operator.add, (Tally.of(ticks, ticks % 2) for _ in range(1000)))
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 3_000_000
+    assert (total.negatives.tolist(), total.positives.tolist()) == ([1000, 0] * 2500, [0, 1000] * 2500)
+
+
 def test_rows_for_one_more_shard_than_cores_are_spread_over_all_cores(spark):
     cores = spark.sparkContext.defaultParallelism
     columns = ["0 AS dataset", "id AS customer_id", "0 AS label", "array(1D) AS features", "array(1) AS folds"]

@@ -20,6 +20,9 @@ import numpy as np
 TICKS = 4096
 MAX_TICKS = 16 * TICKS
 
+# So many added tallies may wait for their merge, which bounds a sum's size however many rows it counts.
+_WAITING_TALLIES = 64
+
 
 def probability(ticks: np.ndarray) -> np.ndarray:
     """The probabilities that log-odds on the grid stand for."""
@@ -52,7 +55,8 @@ def _counted(ticks: np.ndarray, negatives: np.ndarray, positives: np.ndarray) ->
 class Tally:
     """The number of negatives and positives at each distinct score, lowest first.
 
-    A merge walks the whole range of scores. So added tallies are merged all at once, when they are read or sent on.
+    A merge walks the whole range of scores. So added tallies are merged all at once: when they are read or sent on, or
+    when many are waiting.
     """
 
     def __init__(self, *parts: _Counts):
@@ -64,7 +68,8 @@ class Tally:
         return cls(_counted(ticks.clip(-MAX_TICKS, MAX_TICKS), 1 - labels, labels))
 
     def __add__(self, other: Tally) -> Tally:
-        return Tally(*self._parts, *other._parts)
+        total = Tally(*self._parts, *other._parts)
+        return Tally(total._merged) if len(total._parts) > _WAITING_TALLIES else total
 
     def __reduce__(self) -> tuple:
         return Tally, (self._merged,)
