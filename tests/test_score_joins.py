@@ -16,3 +16,7 @@ def joins_by_customer(scores):
 
 def test_held_out_scores_meet_their_categories_in_a_shuffle(spark, predictable_dir):
     assert joins_by_customer(models.categorical_tree_fit(spark, predictable_dir, trees=STUMPS)) == {"SortMergeJoin"}
+
+
+def test_fresh_and_reloaded_scores_meet_in_a_shuffle(spark, predictable_dir):
+    assert joins_by_customer(models.score_with_saved_trees(spark, predictable_dir, trees=STUMPS)) == {"SortMergeJoin"}
